@@ -1,0 +1,171 @@
+"""One entry point for all kinds of source, which resumes where a stopped run left off."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Collection, Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quayside.config import (
+    Config,
+    Settings,
+    open_bucket,
+    open_database,
+    open_feeds,
+    open_files,
+    read_config,
+)
+from quayside.datasets.school_marks import load_students
+from quayside.functions.text import utf8_text
+from quayside.plans import feed_landing, json_exports, object_loads, workbook_loads
+from quayside.plans.database_exports import ingest_by_catalog, ingest_by_config
+from quayside.plans.table_loads import load_by_config
+from quayside.runtime import local_rows, side_by_side
+from quayside.sinks.mirror import ObjectMirror
+from quayside.sinks.zone import LandingZone
+from quayside.storage import paths
+
+log = logging.getLogger(__name__)
+
+
+def run_tasks(
+    spark: SparkSession,
+    config: Config,
+    root: str,
+    run_date: date,
+    only: Collection[str] | None = None,
+    variables: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Make one attempt at the config's ``tasks``, or ``only`` some, side by side.
+
+    Each task that finishes is recorded under ``<root>/_runs/<date>/``. A later attempt for the
+    same date skips those and does the others anew, which every kind of task can do without
+    doubling anything. Returns the finished tasks: ``task``, the ``n_rows`` in its output, and the
+    ``attempt_no`` that wrote it.
+    """
+    tasks = read_config(config, variables)["tasks"]
+    for name, task in tasks.items():
+        if task.get("kind") not in _KINDS:
+            raise ValueError(f"task {name} needs a kind, one of {', '.join(_KINDS)}")
+    if unknown := set(only or ()) - set(tasks):
+        raise ValueError(f"the config has no task {', '.join(sorted(unknown))}")
+
+    state = f"{root}/_runs/{run_date.isoformat()}"
+    attempt_no = 1 + sum(n.endswith(".json") for n in paths.names_in(spark, f"{state}/attempts"))
+    chosen = [name for name in tasks if only is None or name in only]
+    paths.create_json(spark, f"{state}/attempts/{attempt_no}.json", {"tasks": chosen})
+
+    def finish(name: str) -> tuple | None:
+        record = f"{state}/finished/{paths.folder_name(name)}.json"
+        if paths.exists(spark, record):
+            log.info("task %s has already finished", name)
+            outcome = paths.read_json(spark, record)
+        elif name in chosen:
+            task = {"name": paths.folder_name(name), **tasks[name]}
+            n_rows = _KINDS[task["kind"]](spark, task, root, run_date)
+            outcome = {"n_rows": n_rows, "attempt_no": attempt_no}
+            paths.create_json(spark, record, outcome)
+            log.info("task %s finished with %d rows", name, n_rows)
+        else:
+            return None
+        return name, outcome["n_rows"], outcome["attempt_no"]
+
+    finished = filter(None, side_by_side(spark, finish, tasks))
+    return local_rows(spark, finished, "task string, n_rows bigint, attempt_no int")
+
+
+def _database_export(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    source = task["source"]
+    if "table" in source:
+        manifest = ingest_by_config(spark, task, root, run_date)
+    else:
+        database = open_database(spark, source["database"])
+        manifest = ingest_by_catalog(database, root, run_date, source.get("schema"))
+    return manifest.agg(F.sum("n_rows")).first()[0] or 0
+
+
+def _table_loads(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    return sum(report.n_stored for report in load_by_config(spark, task, root))
+
+
+def _json_export(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    files, name = open_files(spark, task["source"], ".json"), task["name"]
+    body = F.col("body") if "body" in files.columns else utf8_text(F.col("content"))
+    files = files.select(files.columns[0], body.alias("body"))
+    if "schema" not in task:
+        return json_exports.export_inferred(files, root, name).count()
+    if "record_path" not in task:
+        return json_exports.export_flat(files, task["schema"], root, name).count()
+    layout = task["schema"], task["record_path"]
+    return json_exports.export_records(files, *layout, root, name, task.get("meta", ())).count()
+
+
+def _students(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    files = open_files(spark, task["source"], ".json")
+    return load_students(files, f"{root}/destination/students").table.count()
+
+
+def _sheet_export(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    files = open_files(spark, task["source"], ".xlsx")
+    workbooks = files.select(files.columns[0], "content")
+    sheet, types, formats = task["sheet"], task["types"], task.get("formats")
+    return workbook_loads.export_declared_sheet(workbooks, sheet, types, root, formats).count()
+
+
+def _sheet_rows(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    workbooks = open_files(spark, task["source"], ".xlsx")
+    return workbook_loads.load_rows(workbooks, task["sheets"], root).count()
+
+
+def _object_snapshot(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    bucket, prefix = open_bucket(spark, task["source"]), task["source"].get("prefix", "")
+    return object_loads.full_load_snapshot(bucket, prefix, root).count()
+
+
+def _object_dated_load(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    bucket, prefix = open_bucket(spark, task["source"]), task["source"].get("prefix", "")
+    return object_loads.full_load_dated(bucket, prefix, root, run_date).count()
+
+
+def _object_sync(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    bucket, prefix = open_bucket(spark, task["source"]), task["source"].get("prefix", "")
+    mirror = ObjectMirror(spark, f"{object_loads.copy_folder(prefix, root)}/mirror")
+    return object_loads.sync_objects(bucket, prefix, mirror).dropna(subset="digest").count()
+
+
+def _feed_backfill(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    zone = LandingZone(spark, root)
+    feed_landing.feed_backfill(open_feeds(spark, task["source"]), zone, task.get("versions", 10))
+    return zone.versions().count()
+
+
+def _feed_latest(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    zone = LandingZone(spark, root)
+    feed_landing.feed_incremental_load(open_feeds(spark, task["source"]), zone)
+    return zone.versions().count()
+
+
+def _feed_import(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    zone, recorded = LandingZone(spark, root), open_feeds(spark, task["source"])
+    feed_landing.land_missing(recorded, zone, recorded.archives)
+    return zone.versions().count()
+
+
+# Each kind of task does its work and returns the number of rows in its output.
+_KINDS: dict[str, Callable[[SparkSession, Settings, str, date], int]] = {
+    "database_export": _database_export,
+    "table_loads": _table_loads,
+    "json_export": _json_export,
+    "students": _students,
+    "sheet_export": _sheet_export,
+    "sheet_rows": _sheet_rows,
+    "object_snapshot": _object_snapshot,
+    "object_dated_load": _object_dated_load,
+    "object_sync": _object_sync,
+    "feed_backfill": _feed_backfill,
+    "feed_latest": _feed_latest,
+    "feed_import": _feed_import,
+}
