@@ -35,9 +35,12 @@ def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def csv_cells(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``column_name`` and ``value`` of the records that fit their header."""
     kept = [name for name in files.columns if name != "content"]
-    records = _split(_with_headers(files)).where("fits_header")
+    first_uses = F.transform(
+        "_header", lambda name, place: F.when(F.array_position("_header", name) == place + 1, name)
+    )
+    records = _split(_with_headers(files).withColumn("_header", first_uses)).where("fits_header")
     cells = records.select(*kept, "record_no", F.inline(F.arrays_zip("_header", "_fields")))
-    return cells.select(
+    return cells.dropna(subset="_header").select(
         *kept,
         "record_no",
         F.col("_header").alias("column_name"),

@@ -1,0 +1,87 @@
+import json
+from datetime import date
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+
+from quayside.cli import main
+from quayside.config import open_database, read_config
+from quayside.plans.runs import run_tasks
+from quayside.runtime import scratch_folder
+from tests.support import assert_rows, stop_before, workbook_of
+
+DAY = date(2025, 12, 8)
+
+
+@pytest.fixture
+def config(tmp_path):
+    """Tasks over real files in folders."""
+    files = {
+        "in/a.json": b'\xef\xbb\xbf{"room": "K", "people": [{"id": 1}, {"id": 2}]}',
+        "in/b.xlsx": workbook_of({"S": [["n"], [1], [2], [3]]}),
+        "site/static/latest/version.txt": b"2",
+        "site/static/1/google_transit.zip": b"one",
+        "site/static/2/google_transit.zip": b"two",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    folder = {"root": str(tmp_path), "prefix": "in/"}
+    servers = {"servers": {"7": (tmp_path / "site").as_uri()}, "requests": {"max_attempts": 1}}
+    layout = {"schema": "room string, people array<struct<id: int>>", "record_path": "people"}
+    tasks = {
+        "people": {"kind": "json_export", "source": folder, **layout, "meta": ["room"]},
+        "guessed": {"kind": "json_export", "source": folder},
+        "numbers": {"kind": "sheet_export", "source": folder, "sheet": "S", "types": {"n": "int"}},
+        "copy": {"kind": "object_dated_load", "source": folder},
+        "mirror": {"kind": "object_sync", "source": folder},
+        "feeds": {"kind": "feed_latest", "source": servers},
+    }
+    return {"tasks": tasks}
+
+
+def test_a_second_attempt_redoes_only_the_unfinished_task(spark, config, root):
+    with stop_before("finished/numbers"):
+        run_tasks(spark, config, root, DAY)
+    exported = set(Path(root, "destination/json").rglob("part-*"))
+    report = run_tasks(spark, config, root, DAY)
+    finished_first = {"people": 2, "guessed": 2, "copy": 2, "mirror": 2, "feeds": 1}
+    assert_rows(report, [("numbers", 3, 2), *((*task, 1) for task in finished_first.items())])
+    assert set(Path(root, "destination/json").rglob("part-*")) == exported
+
+
+def test_the_command_line_runs_chosen_tasks(spark, config, tmp_path, root, capsys):
+    config["tasks"]["numbers"]["sheet"] = "${sheet}"
+    path = tmp_path / "tasks.json"
+    path.write_text(json.dumps(config))
+    main([str(path), "--root", root, "--date", "2025-12-08", "--only", "numbers", "--set", "sheet=S"])
+    assert "|numbers|3     |1         |" in capsys.readouterr().out
+
+
+def test_mistakes_in_a_config_are_refused_before_any_work(spark, config, root):
+    with pytest.raises(ValueError, match="no task absent"):
+        run_tasks(spark, config, root, DAY, only=["absent"])
+    with pytest.raises(ValueError, match="needs a kind"):
+        run_tasks(spark, {"tasks": {"odd": {"kind": "fax"}}}, root, DAY)
+    with pytest.raises(ValueError, match="never_set"):
+        read_config({"host": "${never_set}"})
+    assert not Path(root).exists()
+
+
+def test_secrets_come_from_the_environment(spark, monkeypatch):
+    # A made-up password for this test.
+    monkeypatch.setenv("DB_PASSWORD", "made-up")
+    settings = {"db_type": "postgresql", "host": "db.invalid", "port": 5432, "database": "shop"}
+    database = open_database(spark, read_config(settings | {"password": "${DB_PASSWORD}"}))
+    assert database.options["url"] == "jdbc:postgresql://db.invalid:5432/shop"
+    assert database.options["password"] == "made-up"
+
+
+def test_a_cluster_needs_a_shared_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(cluster, "job").startswith("hdfs:///shared/quayside/job-")
+    cluster.conf.clear()
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "job")
