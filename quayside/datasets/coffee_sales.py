@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.times import micros_between
 from quayside.operators.baselines import forecast_by_weekday
 from quayside.operators.changes import reconcile_counts
+from quayside.operators.groups import Total
 from quayside.operators.profile import estimate_quantiles
 from quayside.plans.totals import Totals
 
@@ -57,13 +58,13 @@ def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:
     return reconcile_counts(source, stored, _store_and_day(), _amount())
 
 
-def count_arrivals(sales: DataFrame) -> DataFrame:
-    """Rows per store and arrival date, how many came over an hour late, and the greatest lag."""
-    return sales.groupBy("store_id", F.col("recorded_at").cast("date").alias("arrival_date")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(_lag() > _LATE_AFTER_MICROS).alias("n_late"),
-        F.max(_lag()).alias("max_lag_micros"),
-    )
+def arrival_totals() -> dict[str, Total]:
+    """How many rows arrived, how many of them over an hour late, and the greatest lag."""
+    return {
+        "n_rows": (F.sum, F.lit(1)),
+        "n_late": (F.sum, F.when(_lag() > _LATE_AFTER_MICROS, 1).otherwise(0)),
+        "max_lag_micros": (F.max, _lag()),
+    }
 
 
 def estimate_lags(sales: DataFrame) -> DataFrame:

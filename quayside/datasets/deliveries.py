@@ -91,14 +91,19 @@ def order_changes(bucket: VersionedBucket, prefix: str, since: date | datetime)
 def detect_anomalies(bucket: Bucket, prefix: str, threshold: float = 4.0) -> DataFrame:
     """Score every CSV file against what is normal for its branch.
 
-    A file is measured by its ``size`` in records, the ``width`` of a record in bytes, the typical
+    A file is measured by its ``size`` in records, the typical ``width`` of a record and
     ``value`` of an order, its ``delay`` after the orders it holds, and its share of ``faults``.
     ``score`` is the greatest distance from normal, in standard deviations, and ``reasons`` names
     the measures beyond ``threshold``.
     """
     files = materialize(_measure_files(bucket, prefix))
     scored = robust_scores(files, "branch", _LEAST_SPREADS)
-    distances = {name: F.abs(f"{name}_score") for name in _LEAST_SPREADS}
+    # Averages over a file that is smaller than usual scatter more, so they count for less.
+    trust = F.least(F.lit(1.0), F.exp((F.col("size") - F.col("usual.size")) / 2))
+    distances = {
+        name: F.abs(f"scores.{name}") * (1 if name in ("size", "delay") else trust)
+        for name in _LEAST_SPREADS
+    }
     reasons = [F.when(distance > threshold, name) for name, distance in distances.items()]
     score = F.greatest(*distances.values())
     return scored.select(
@@ -126,6 +131,7 @@ def _measure_files(bucket: Bucket, prefix: str) -> DataFrame:
         .groupBy("object_key")
         .agg(
             F.count("*").alias("n_records"),
+            F.avg(F.log(F.length("record"))).alias("width"),
             F.percentile_approx(F.asinh("amount"), 0.5).alias("value"),
             F.percentile_approx("order_date", 0.5).cast("timestamp_ntz").alias("ordered_at"),
             F.avg(is_faulty.cast("int")).alias("faults"),
@@ -136,7 +142,6 @@ def _measure_files(bucket: Bucket, prefix: str) -> DataFrame:
         {
             "branch": F.substring_index(F.substr("object_key", F.lit(len(prefix) + 1)), "/", 1),
             "size": F.log1p("n_records"),
-            "width": F.log(F.try_divide("n_bytes", "n_records")),
             "delay": micros_between(F.col("ordered_at"), F.col("last_modified")) / _MICROS_PER_HOUR,
         }
     )

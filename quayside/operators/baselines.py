@@ -66,7 +66,7 @@ def forecast_by_weekday(
 
 
 def robust_scores(rows: DataFrame, group: str, least_spreads: Mapping[str, float]) -> DataFrame:
-    """Add ``<measure>_score``: how many standard deviations a row lies from its group's median.
+    """Add structs ``usual``, the group's medians, and ``scores``, the standard deviations off them.
 
     Medians and median absolute deviations are used, so that outliers do not hide themselves. A
     small group borrows most of its spread from all groups. ``least_spreads`` names the measures,
@@ -79,8 +79,8 @@ def robust_scores(rows: DataFrame, group: str, least_spreads: Mapping[str, float
 
     # Stored, the small sides have a known size: Spark broadcasts them or splits skewed groups.
     centres = F.struct(*(median(F.col(name)).alias(name) for name in least_spreads))
-    centred = rows.join(materialize(rows.groupBy(group).agg(centres.alias("_centre"))), group)
-    offsets = {name: F.col(name) - F.col("_centre")[name] for name in least_spreads}
+    centred = rows.join(materialize(rows.groupBy(group).agg(centres.alias("usual"))), group)
+    offsets = {name: F.col(name) - F.col("usual")[name] for name in least_spreads}
 
     deviations = {name: median(F.abs(offset)) for name, offset in offsets.items()}
     pooled = centred.agg(*deviations.values()).first()
@@ -91,5 +91,5 @@ def robust_scores(rows: DataFrame, group: str, least_spreads: Mapping[str, float
         spreads.append(F.greatest(sigma, F.lit(floor)).alias(name))
     per_group = materialize(centred.groupBy(group).agg(F.struct(*spreads).alias("_spread")))
 
-    scores = [(offsets[name] / F.col("_spread")[name]).alias(f"{name}_score") for name in offsets]
-    return centred.join(per_group, group).select(*rows.columns, *scores)
+    scores = F.struct(*((offsets[name] / F.col("_spread")[name]).alias(name) for name in offsets))
+    return centred.join(per_group, group).select(*rows.columns, "usual", scores.alias("scores"))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import column, quoted
 
+# An aggregate that combines with itself, as sum, min and max do, and the value that it takes.
+Total = tuple[Callable[[Column], Column], Column]
+
 _SALTS = 4096
 # Ordered groups are cut into blocks of 2**12 neighbouring positions.
 _BLOCK_BITS = 12
@@ -48,16 +51,12 @@ def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    **totals: tuple[Callable[[Column], Column], Column],
+    rows: DataFrame, keys: Sequence[str], row_id: str, **totals: Total
 ) -> DataFrame:
-    """Put aggregates of a whole group on each of its rows, such as ``size=(F.sum, F.lit(1))``.
+    """Put totals of a whole group on each of its rows, such as ``size=(F.sum, F.lit(1))``.
 
-    Each aggregate must combine with itself, as ``sum``, ``min`` and ``max`` do, and keys must
-    not be null. Groups are salted by ``row_id``: only one subtotal per salt meets in a window,
-    and the join back is on key and salt. ``rows`` is read twice.
+    Groups are salted by ``row_id``: only one subtotal per salt meets in a window, and the join
+    back is on key and salt. Keys must not be null. ``rows`` is read twice.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS)))
     subtotals = salted.groupBy(*keys, "_salt").agg(

@@ -37,8 +37,9 @@ def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{root}/arrivals"
 
     def job(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
-        counts = coffee_sales.count_arrivals(stream)
-        return tables.keep_totals(counts, path, ["store_id", "arrival_date"], checkpoint)
+        dated = stream.withColumn("arrival_date", F.to_date("recorded_at"))
+        keys, totals = ["store_id", "arrival_date"], coffee_sales.arrival_totals()
+        return tables.keep_totals(dated, path, keys, totals, checkpoint)
 
     _deliver(inputs.sales(spark, data_dir), "recorded_at", coffee_sales.SCHEMA, root, job)
     return StoredTable(spark, path).read()

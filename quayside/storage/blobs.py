@@ -64,7 +64,7 @@ class Folder:
 
     def entries(self, folder: str) -> Iterator[tuple[str, int | None, datetime | None]]:
         """Path, size and UTC modification time of what a folder holds. Folders end in ``/``."""
-        selector = arrow_fs.FileSelector(self._locate(folder), allow_not_found=bool(folder))
+        selector = arrow_fs.FileSelector(self._locate(folder), allow_not_found=True)
         for entry in self._files.get_file_info(selector):
             if entry.is_file:
                 modified = datetime(1970, 1, 1) + timedelta(microseconds=entry.mtime_ns // 1000)
@@ -79,6 +79,8 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     Paths are relative to ``root``. The tree is walked one level at a time, with the folders of
     each level shared out among the executors.
     """
+    if not paths.exists(spark, root):
+        raise FileNotFoundError(f"No such file or folder: {root}")
     folder = Folder(spark, root)
     is_folder = F.col("path").endswith("/")
     pending = local_rows(spark, [(prefix[: prefix.rfind("/") + 1],)], "folder string")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayside.operators.groups import Total
 from quayside.runtime import cached
-from quayside.sinks.merge import replace_keys, unseen
+from quayside.sinks.merge import merge, unseen
 from quayside.sinks.table import StoredTable
+from quayside.storage import paths
 
 
 def append_once(
@@ -30,16 +33,27 @@ def append_once(
 
 
 def keep_totals(
-    totals: DataFrame, path: str, keys: Sequence[str], checkpoint: str
+    stream: DataFrame, path: str, keys: Sequence[str], totals: Mapping[str, Total], checkpoint: str
 ) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregation by ``keys``.
+    """Keep a table of ``totals`` per key up to date. No row is too late to count.
 
-    Each batch brings the new totals of the groups that it touched, so storing it twice is harmless.
+    Each batch's subtotals are merged into the table, which is the only state: without a watermark
+    a streaming aggregation could never let go of a group. The table records the batch number in
+    the same step, so a batch that is delivered again is not added twice.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            replace_keys(StoredTable(batch.sparkSession, path), changed.select(*keys), changed)
+    def combine(subtotals: DataFrame) -> DataFrame:
+        combined = [aggregate(F.col(name)).alias(name) for name, (aggregate, _) in totals.items()]
+        return subtotals.groupBy(*keys).agg(*combined)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(store)
-    return writer.option("checkpointLocation", checkpoint)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        table = StoredTable(spark, path)
+        # Batch numbers start again with a new checkpoint, which also brings a new query id.
+        query_id = paths.read_json(spark, f"{checkpoint}/metadata")["id"]
+        if batch_id > table.progress.get(query_id, -1):
+            with cached(combine(batch)) as subtotals:
+                merge(table, subtotals, keys, combine, progress={query_id: batch_id})
+
+    values = stream.select(*keys, *(value.alias(name) for name, (_, value) in totals.items()))
+    return values.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)

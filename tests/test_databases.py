@@ -58,7 +58,8 @@ def derby(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     database = JdbcDatabase(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     database.execute(*DDL)
-    frame(spark, SCHEMA, *ROWS).write.jdbc(database.options["url"], '"Order Lines"', "append")
+    # Spark's Derby dialect can write null text only to the column type that it creates itself.
+    JdbcTable(database, "Order Lines").append(frame(spark, SCHEMA, *ROWS))
     return database
 
 
@@ -138,7 +139,7 @@ def test_only_newer_rows_and_chosen_columns_are_read(derby, dump, capsys):
 
 def test_loads_between_database_tables(spark, derby):
     derby.execute('CREATE SCHEMA "lake"')
-    copy = JdbcTable(derby, "copy", schema="lake", column_types="Name VARCHAR(40)")
+    copy = JdbcTable(derby, "copy", schema="lake")
     source = db_table_scan(derby, "Order Lines")
     assert incremental_append(source.where("Id IN (1, 3)"), copy, "At") == (None, 2)
     assert incremental_append(source, copy, "At") == (ROWS[0][4], 3)
@@ -150,7 +151,7 @@ def test_loads_between_database_tables(spark, derby):
 
 
 def test_a_failed_load_leaves_a_database_table_as_it_was(spark, derby):
-    table = JdbcTable(derby, "Order Lines", column_types="Name VARCHAR(40)")
+    table = JdbcTable(derby, "Order Lines")
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         table.replace(frame(spark, SCHEMA, ROWS[0], ROWS[0]))
     assert_rows(table.read(), ROWS)

@@ -3,7 +3,11 @@
 from datetime import date, datetime
 from functools import partial
 
+import pytest
+from pyspark.sql import functions as F
+
 from quayside.datasets.school_marks import FILE_SCHEMA
+from quayside.sinks.merge import merge
 from quayside.sinks.mirror import ObjectMirror
 from quayside.sinks.table import StoredTable
 from quayside.sinks.zone import LandingZone
@@ -24,6 +28,11 @@ def run_with_a_stop(spark, root, job, schema, deliveries, stop_at="_receipts"):
     replay(third, *stream)
 
 
+def count_keys(root):
+    totals = {"n": (F.sum, F.lit(1))}
+    return partial(tables.keep_totals, path=f"{root}/table", keys=["key"], totals=totals)
+
+
 def test_each_key_is_appended_once(spark, root):
     job = partial(tables.append_once, path=f"{root}/table", keys=["key"])
     run_with_a_stop(spark, root, job, "key int", [[(1,), (1,)], [(1,), (2,)], [(2,), (0,), (1,)]])
@@ -31,13 +40,29 @@ def test_each_key_is_appended_once(spark, root):
 
 
 def test_totals_count_each_row_once(spark, root):
-    def job(stream, checkpoint):
-        return tables.keep_totals(stream.groupBy("key").count(), f"{root}/table", ["key"], checkpoint)
-
-    run_with_a_stop(spark, root, job, "key int", [[(1,), (None,)], [(None,), (2,)], [(2,), (None,)]])
+    deliveries = [[(1,), (None,)], [(None,), (2,)], [(2,), (None,)]]
+    run_with_a_stop(spark, root, count_keys(root), "key int", deliveries)
     assert_rows(StoredTable(spark, f"{root}/table").read(), [(1, 1), (2, 2), (None, 3)])
 
 
+def test_a_batch_that_was_stored_but_not_checkpointed_is_not_added_twice(spark, root, monkeypatch):
+    def merge_and_stop(*arguments, **options):
+        merge(*arguments, **options)
+        raise InterruptedError("stopped by the test")
+
+    def deliver(stream):
+        job = partial(count_keys(root), checkpoint=f"{root}/{stream}/checkpoint")
+        replay([frame(spark, "key int", (1,))], f"{root}/{stream}/inbox", "key int", job)
+
+    monkeypatch.setattr(tables, "merge", merge_and_stop)
+    with pytest.raises(Exception, match="stopped by the test"):
+        deliver("first")
+    monkeypatch.undo()
+    deliver("first")
+    deliver("second")
+    assert_rows(StoredTable(spark, f"{root}/table").read(), [(1, 3)])
+
+
 def test_a_stop_between_the_outputs_doubles_no_student(spark, root):
     files = [(1, "flat", LATE, "[{}]"), (2, "flat", LATE, "[{}, {}]"), (3, "flat", LATE, "[{")]
     deliveries = [files[:1] * 2, files, [*files, (4, "flat", EARLY, "[]")]]

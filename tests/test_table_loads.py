@@ -49,8 +49,9 @@ def test_a_stopped_append_is_invisible_and_is_made_good(spark, root, table, rows
     assert incremental_append(rows(*source), reopened, "at") == (1, 3)
     assert incremental_append(rows(*source), reopened, "at") == (3, 0)
     assert_rows(StoredTable(spark, root).read(), source)
-    (leftover,) = reopened.unused_paths()
-    assert_rows(spark.read.parquet(leftover), source[-1:])
+    stopped_load, empty_load = reopened.unused_paths()
+    assert_rows(spark.read.parquet(stopped_load), source[-1:])
+    assert_rows(spark.read.parquet(empty_load), [])
 
 
 def test_a_reader_keeps_the_table_as_it_was(table, rows):
