@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import micros_between
 from quayside.operators.baselines import forecast_by_weekday
-from quayside.operators.changes import reconcile_counts
+from quayside.operators.changes import compare_groups
 from quayside.operators.groups import Total
 from quayside.operators.profile import estimate_quantiles
 from quayside.plans.totals import Totals
@@ -55,7 +55,7 @@ def daily_totals() -> Totals:
 
 def reconcile(source: DataFrame, stored: DataFrame) -> DataFrame:
     """The stores and days for which a loaded table has another number of rows than its source."""
-    return reconcile_counts(source, stored, _store_and_day(), _amount())
+    return compare_groups(source, stored, _store_and_day(), _amount()).where("n_source != n_stored")
 
 
 def arrival_totals() -> dict[str, Total]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import header_names
@@ -88,6 +88,26 @@ def order_changes(bucket: VersionedBucket, prefix: str, since: date | datetime)
     )
 
 
+def missing_deliveries(bucket: Bucket, prefix: str, today: date) -> DataFrame:
+    """The whole weeks since each branch's first delivery for which it has no file.
+
+    A file belongs to the week, from Monday, of the date in its name ``sales_<date>.csv``.
+    """
+    named = F.regexp_extract("object_key", r"/sales_([0-9-]{10})[^/]*\z", 1)
+    week = F.trunc(parse_time(named, "yyyy-MM-dd").cast("date"), "week").alias("week")
+    this_week = F.trunc(F.lit(today), "week")
+    # A branch's set has one entry per calendar week, however many files it delivers.
+    delivered = (
+        bucket.listing(prefix, ".csv")
+        .select(_branch(prefix).alias("branch"), week)
+        .where(F.col("week") < this_week)
+        .groupBy("branch")
+        .agg(F.collect_set("week").alias("weeks"))
+    )
+    due = F.sequence(F.array_min("weeks"), this_week - 7, F.expr("INTERVAL 7 DAYS"))
+    return delivered.select("branch", F.explode(F.array_except(due, "weeks")).alias("week"))
+
+
 def detect_anomalies(bucket: Bucket, prefix: str, threshold: float = 4.0) -> DataFrame:
     """Score every CSV file against what is normal for its branch.
 
@@ -118,6 +138,10 @@ def detect_anomalies(bucket: Bucket, prefix: str, threshold: float = 4.0) -> Dat
     )
 
 
+def _branch(prefix: str) -> Column:
+    return F.substring_index(F.substr("object_key", F.lit(len(prefix) + 1)), "/", 1)
+
+
 def _typed_records(files: DataFrame) -> DataFrame:
     return convert_types(csv_records(files, list(ORDER_TYPES)), ORDER_TYPES, on_error="null")
 
@@ -140,7 +164,7 @@ def _measure_files(bucket: Bucket, prefix: str) -> DataFrame:
     files = bucket.listing(prefix, ".csv").join(contents, "object_key", "left")
     return files.fillna(0, "n_records").withColumns(
         {
-            "branch": F.substring_index(F.substr("object_key", F.lit(len(prefix) + 1)), "/", 1),
+            "branch": _branch(prefix),
             "size": F.log1p("n_records"),
             "delay": micros_between(F.col("ordered_at"), F.col("last_modified")) / _MICROS_PER_HOUR,
         }

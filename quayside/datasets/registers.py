@@ -58,7 +58,7 @@ _ISSUE_ORDER = ["published_at", "workbook_id", "sheet_row"]
 
 
 def liquidator_changes(workbooks: DataFrame, old_month: str, new_month: str) -> DataFrame:
-    """Who was ``added``, ``removed`` or ``changed`` in status, firm or locality between two months."""
+    """Who was added or removed between two months, or changed status, firm or locality."""
     old_sheet, new_sheet = LIQUIDATOR_SHEET + old_month, LIQUIDATOR_SHEET + new_month
     watched = {"LIQ_STATUS": "status", "LIQ_FIRM": "firm", "LIQ_ADD_LOCAL": "local"}
     rows = bind_text(sheet_rows(workbooks, f"{old_sheet}|{new_sheet}"), ["LIQ_NUM", *watched])

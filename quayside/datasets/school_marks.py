@@ -64,7 +64,7 @@ def students_of(classes: DataFrame, *kept: str) -> DataFrame:
 
 
 def load_students(files: DataFrame, folder: str) -> Routed:
-    """Load all students, with their file's header, and quarantine files that are not well-formed."""
+    """Load all students with their file's header, and quarantine the broken files."""
     is_broken = F.col("document").isNull()
     rows = read_classes(files).select(
         "file_id",
@@ -159,4 +159,5 @@ def _document(read: Reader) -> Column:
     well_formed = F.when(shape == "flat", read("array<struct<>>").isNotNull()).when(
         shape.isin(*SHAPES), read("struct<>").isNotNull()
     )
-    return F.when(well_formed, F.struct(students.alias("students"), F.struct(*header).alias("header")))
+    document = F.struct(students.alias("students"), F.struct(*header).alias("header"))
+    return F.when(well_formed, document)

@@ -104,7 +104,7 @@ def validate_archives(responses: DataFrame) -> DataFrame:
 
 
 def member_changes(responses: DataFrame) -> DataFrame:
-    """The members ``added``, ``removed`` or ``changed`` since the feed's previous readable version."""
+    """The members added, removed or changed since the feed's previous readable version."""
     members = F.map_filter("entries", lambda name, _: ~name.endswith("/")).alias("members")
     readable = archive_entries(_answered(responses)).where("error IS NULL")
     digests = materialize(readable.select(*VERSION_KEY, members))
@@ -116,7 +116,9 @@ def member_changes(responses: DataFrame) -> DataFrame:
         F.col("members").alias("previous_members"),
     )
     paired = F.map_zip_with(
-        "previous_members", "members", lambda _, old, new: F.struct(old.alias("old"), new.alias("new"))
+        "previous_members",
+        "members",
+        lambda _, old, new: F.struct(old.alias("old"), new.alias("new")),
     )
     sides = (
         versions.join(previous, ["feed_id", "position"])
@@ -135,7 +137,8 @@ def stop_history(responses: DataFrame, folder: str) -> DataFrame:
     stop_id, *details = TABLES["stops"]
     listed = _records(_members(responses, ["stops"]), "stops").dropna(subset=stop_id)
     with cached(listed) as records:
-        snapshots = number_within(records.select(*VERSION_KEY).distinct(), ["feed_id"], "feed_version")
+        versions = records.select(*VERSION_KEY).distinct()
+        snapshots = number_within(versions, ["feed_id"], "feed_version")
         placed = records.join(snapshots, VERSION_KEY)
         stops = latest_per_key(placed, [*VERSION_KEY, stop_id], ["record_no"]).drop("record_no")
         stretches = consecutive_runs(stops, ["feed_id", stop_id, *details], "position").select(
@@ -182,12 +185,10 @@ def undefined_ids(responses: DataFrame) -> DataFrame:
 
 def route_summary(responses: DataFrame) -> DataFrame:
     """Trips, stops and hours of service per route, in each feed's greatest readable version."""
-    answered = _answered(responses)
-    readable = archive_extract(answered, members=()).where("error IS NULL")
-    newest = materialize(readable.groupBy("feed_id").agg(F.max("feed_version").alias("feed_version")))
-    members = materialize(
-        _members(responses.join(newest, VERSION_KEY, "left_semi"), ["routes", "trips", "stop_times"])
-    )
+    readable = archive_extract(_answered(responses), members=()).where("error IS NULL")
+    greatest = latest_per_key(readable.select(*VERSION_KEY), ["feed_id"], ["feed_version"])
+    newest = responses.join(materialize(greatest), VERSION_KEY, "left_semi")
+    members = materialize(_members(newest, ["routes", "trips", "stop_times"]))
 
     routes = _records(members, "routes").select(*VERSION_KEY, "route_id").dropna().distinct()
     trips = _records(members, "trips").select("feed_id", "route_id", "trip_id").dropna().distinct()

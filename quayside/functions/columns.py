@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import count
 from operator import add
 from typing import Any
 
@@ -23,6 +24,16 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Number the names that Spark, which ignores case, would take for an earlier one."""
+    taken = {}
+    for name in names:
+        numbered = (name if number == 1 else f"{name}_{number}" for number in count(1))
+        free = next(candidate for candidate in numbered if candidate.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())
+
+
 def literal(value: Any, data_type: DataType) -> Column:
     """A literal of the given type. Zone-less times bypass the machine's time zone."""
     if isinstance(value, datetime) and isinstance(data_type, TimestampNTZType):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,30 +38,20 @@ def only_changes(
     return sides.where(~old.eqNullSafe(new)).withColumn("change", change)
 
 
-def reconcile_counts(
-    source: DataFrame, stored: DataFrame, groups: dict[str, Column], amount: Column
+def compare_groups(
+    source: DataFrame, stored: DataFrame, groups: Mapping[str, Column], amount: Column
 ) -> DataFrame:
-    """The groups with different row counts on the two sides, and the ``amount_missing``."""
-    is_source = F.col("_is_source")
-    both = [
-        side.select(
-            *(group.alias(name) for name, group in groups.items()),
-            amount.alias("_amount"),
-            F.lit(flag).alias("_is_source"),
-        )
-        for side, flag in ((source, True), (stored, False))
-    ]
-    signed = F.when(is_source, F.col("_amount")).otherwise(-F.col("_amount"))
+    """Per group, the rows on each side (``n_source``, ``n_stored``) and the ``amount_missing``."""
+    keys = [group.alias(name) for name, group in groups.items()]
     return (
-        both[0]
-        .union(both[1])
+        source.select(*keys, amount.alias("_amount"), F.lit(True).alias("_is_source"))
+        .union(stored.select(*keys, -amount, F.lit(False)))
         .groupBy(*groups)
         .agg(
-            F.count_if(is_source).alias("n_source"),
-            F.count_if(~is_source).alias("n_stored"),
-            F.coalesce(F.sum(signed), F.lit(0)).alias("amount_missing"),
+            F.count_if("_is_source").alias("n_source"),
+            F.count_if(~F.col("_is_source")).alias("n_stored"),
+            F.coalesce(F.sum("_amount"), F.lit(0)).alias("amount_missing"),
         )
-        .where(F.col("n_source") != F.col("n_stored"))
     )
 
 

@@ -82,12 +82,11 @@ def repeated_objects(bucket: Bucket, prefix: str) -> DataFrame:
         digest=F.md5("content"),
         sha256=F.sha2("content", 256),
     )
-    earliest = (F.min, F.struct(*VERSION_ORDER, "object_key"))
+    filled = materialize(objects.where("n_bytes > 0"))
+    earliest = (F.min, F.struct(*VERSION_ORDER, F.col("object_key").alias("original_key")))
     return (
-        with_group_totals(
-            materialize(objects.where("n_bytes > 0")), ["sha256"], "object_key", original=earliest
-        )
-        .select("object_key", F.col("original.object_key").alias("original_key"), "n_bytes", "digest")
+        with_group_totals(filled, ["sha256"], "object_key", earliest=earliest)
+        .select("object_key", "earliest.original_key", "n_bytes", "digest")
         .where(F.col("object_key") != F.col("original_key"))
     )
 

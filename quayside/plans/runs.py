@@ -23,9 +23,10 @@ from quayside.functions.text import utf8_text
 from quayside.plans import feed_landing, json_exports, object_loads, workbook_loads
 from quayside.plans.database_exports import ingest_by_catalog, ingest_by_config
 from quayside.plans.table_loads import load_by_config
-from quayside.runtime import local_rows, side_by_side
+from quayside.runtime import local_rows, side_by_side, spread
 from quayside.sinks.mirror import ObjectMirror
 from quayside.sinks.zone import LandingZone
+from quayside.sources.feeds import VERSION_KEY
 from quayside.storage import paths
 
 log = logging.getLogger(__name__)
@@ -150,7 +151,7 @@ def _feed_latest(spark: SparkSession, task: Settings, root: str, run_date: date)
 
 def _feed_import(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
     zone, recorded = LandingZone(spark, root), open_feeds(spark, task["source"])
-    feed_landing.land_missing(recorded, zone, recorded.archives)
+    zone.land(spread(recorded.archives).join(zone.versions(), VERSION_KEY, "left_anti"))
     return zone.versions().count()
 
 

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from quayside.config import Config, Settings, open_database, read_config
 from quayside.functions.columns import column, first_match
 from quayside.functions.times import moment
-from quayside.operators.groups import latest_per_key
+from quayside.operators.changes import compare_groups
+from quayside.operators.groups import latest_per_key, with_keys_in
 from quayside.operators.incremental import Mark, not_yet_loaded
-from quayside.runtime import side_by_side
+from quayside.operators.profile import row_checksum
+from quayside.runtime import materialize_counted, side_by_side
 from quayside.sinks.exports import Routed, export_with_quarantine, replace_partitions
-from quayside.sinks.merge import unseen, upsert
+from quayside.sinks.merge import replace_keys, unseen, upsert
 from quayside.sinks.table import StoredTable
 from quayside.sources.database import Database, db_table_scan
 from quayside.storage.paths import folder_name
@@ -97,10 +99,26 @@ def lookback_reload(source: DataFrame, folder: str, day: str, since: date | None
     return replace_partitions(source.where(recent), folder, [day])
 
 
+def repair_table(source: DataFrame, destination: StoredTable, groups: Sequence[str]) -> DataFrame:
+    """Make a table equal to its source by reloading only the groups, such as days, that differ.
+
+    Groups are compared by row count and checksum, which finds missed, changed and deleted rows
+    alike. Returns the reloaded groups with their ``n_source`` and former ``n_stored`` rows.
+    """
+    keys = {name: column(name) for name in groups}
+    compared = compare_groups(source, destination.read(), keys, row_checksum(source))
+    differing = compared.where("n_source != n_stored OR amount_missing != 0")
+    reloaded, n_groups = materialize_counted(differing.drop("amount_missing"))
+    if n_groups:
+        stale = reloaded.select(*groups)
+        replace_keys(destination, stale, with_keys_in(source, stale))
+    return reloaded
+
+
 def validated_load(source: DataFrame, folder: str, faults: Sequence[tuple[str, Column]]) -> Routed:
     """Load rows whole, each with its ``outcome``: the first of ``faults`` it has, or ``loaded``."""
-    judged = source.withColumn("outcome", first_match(faults, "loaded"))
-    return export_with_quarantine(judged, folder, F.col("outcome") != "loaded")
+    checked = source.withColumn("outcome", first_match(faults, "loaded"))
+    return export_with_quarantine(checked, folder, F.col("outcome") != "loaded")
 
 
 def load_by_config(

@@ -69,7 +69,8 @@ def load_converted_sheets(
 
     def load(rows: DataFrame) -> Routed:
         converted = convert_types(bind_text(rows, list(types)), types, formats, on_error="report")
-        return export_with_quarantine(converted, f"{root}/destination/{name}", F.size("rejects") > 0)
+        folder = f"{root}/destination/{name}"
+        return export_with_quarantine(converted, folder, F.size("rejects") > 0)
 
     return _run(workbooks, sheet_pattern, load, f"{root}/reports/{name}")
 

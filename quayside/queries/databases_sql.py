@@ -44,7 +44,8 @@ INVOICES_AFTER_MARK = "SELECT * FROM invoices WHERE invoice_date > '2025-11-01'"
 CONFIG_MANIFEST = f"""
 WITH {_PROFILES}, listed AS (
     SELECT unnest(['albums', 'artists', 'customers', 'employees', 'genres', 'invoice_items',
-                   'invoices', 'media_types', 'playlist_track', 'playlists', 'tracks']) AS table_name
+                   'invoices', 'media_types', 'playlist_track', 'playlists',
+                   'tracks']) AS table_name
 )
 SELECT table_name, if(n_rows IS NULL, 'missing', 'exported') AS status,
        CASE WHEN n_rows IS NOT NULL

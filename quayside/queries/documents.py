@@ -32,8 +32,9 @@ def json_nested_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the students of the nested files, with school and class repeated on each."""
     files, root = _of_shape(spark, data_dir, "nested"), scratch_folder(spark, "json")
     meta = ["school_name", "class.level", "class.room", "class.teacher"]
-    exported = json_exports.export_records(files, SHAPES["nested"], "students", root, "nested", meta)
-    return _without_dots(exported)
+    return _without_dots(
+        json_exports.export_records(files, SHAPES["nested"], "students", root, "nested", meta)
+    )
 
 
 def json_header_join_export(spark: SparkSession, data_dir: str) -> DataFrame:

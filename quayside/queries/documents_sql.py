@@ -100,7 +100,8 @@ FROM files LEFT JOIN counts USING (file_id)
 NEWEST_MARKS = f"""
 {WITH_STUDENTS}
 SELECT id, name, math, physics, chemistry, file_id, arrived_at FROM students WHERE id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC, file_id DESC, position DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY arrived_at DESC, file_id DESC, position DESC) = 1
 """
 
 SUBJECT_SUMMARY = f"""

@@ -93,7 +93,8 @@ def feed_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     servers, zone = inputs.feed_servers(spark, data_dir), _new_zone(spark)
     zone.land(servers.fetch(announcements(servers.polls).select(*VERSION_KEY).distinct()))
     requests = zone.with_content(feed_landing.fill_gaps(servers, zone))
-    return requests.select(*VERSION_KEY, F.col("event").alias("action"), *fingerprint()).drop("n_bytes")
+    action, digest = F.col("event").alias("action"), F.md5("content").alias("digest")
+    return requests.select(*VERSION_KEY, action, digest)
 
 
 def feed_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +112,13 @@ def feed_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return n_removed.join(kept, "feed_id", "right").fillna(0, "n_removed")
 
 
+def feed_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file of a pruned zone, checked against its journal."""
+    zone = _new_zone(spark)
+    zone.land(inputs.feed_responses(spark, data_dir))
+    feed_landing.apply_retention(zone, keep=10)
+    return zone.audit()
+
+
 def _new_zone(spark: SparkSession) -> LandingZone:
     return LandingZone(spark, scratch_folder(spark, "zone"))

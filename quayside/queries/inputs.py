@@ -63,6 +63,5 @@ def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_servers(spark: SparkSession, data_dir: str) -> RecordedFeeds:
-    return RecordedFeeds(
-        read_dataset(spark, data_dir, "feed_archives"), read_dataset(spark, data_dir, "feed_pointers")
-    )
+    archives = read_dataset(spark, data_dir, "feed_archives")
+    return RecordedFeeds(archives, polls=read_dataset(spark, data_dir, "feed_pointers"))

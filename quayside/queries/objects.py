@@ -37,7 +37,8 @@ def objects_dated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def objects_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it takes to bring a copy made on 1 November up to date."""
-    bucket, mirror = sales_bucket(spark, data_dir), ObjectMirror(spark, scratch_folder(spark, "sync"))
+    bucket = sales_bucket(spark, data_dir)
+    mirror = ObjectMirror(spark, scratch_folder(spark, "sync"))
     object_loads.sync_objects(bucket.before(NOVEMBER), SALES_PREFIX, mirror)
     return object_loads.sync_objects(bucket, SALES_PREFIX, mirror)
 
@@ -68,6 +69,11 @@ def objects_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.order_changes(sales_bucket(spark, data_dir), SALES_PREFIX, NOVEMBER)
 
 
+def objects_missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks for which a branch's file never came or was deleted."""
+    return deliveries.missing_deliveries(sales_bucket(spark, data_dir), SALES_PREFIX, RUN_DATE)
+
+
 def delivery_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file, scored by how little it resembles its branch's other files."""
     return deliveries.detect_anomalies(sales_bucket(spark, data_dir), SALES_PREFIX)

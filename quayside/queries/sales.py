@@ -112,6 +112,16 @@ def coffee_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return coffee_sales.reconcile(source, first_load.union(increment))
 
 
+def coffee_load_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table appended by ``sold_at``, after reloading the store days that missed late rows."""
+    destination = _new_table(spark, "repair")
+    for seen in inputs.sales_by_run(spark, data_dir).values():
+        dated = seen.withColumn("sale_date", F.to_date("sold_at"))
+        table_loads.incremental_append(dated, destination, "sold_at")
+    table_loads.repair_table(dated, destination, ["store_id", "sale_date"])
+    return destination.read().drop("sale_date")
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole table after a trip through CSV, which changes nothing."""
     folder = f"{scratch_folder(spark, 'csv')}/coffee_sales.csv"

@@ -47,7 +47,8 @@ def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many files, broken files and students a stream of JSON files brought each day."""
-    root, files = scratch_folder(spark, "json-stream"), read_dataset(spark, data_dir, "class_documents")
+    root = scratch_folder(spark, "json-stream")
+    files = read_dataset(spark, data_dir, "class_documents")
     job = partial(students.ingest_students, folder=root)
     _deliver(files, "arrived_at", school_marks.FILE_SCHEMA, root, job)
     return students.ingest_summary(spark, root)
@@ -55,7 +56,8 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_objects_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects in a mirror that follows the bucket's writes and deletes."""
-    root, changes = scratch_folder(spark, "bucket-stream"), inputs.sales_bucket(spark, data_dir).history
+    root = scratch_folder(spark, "bucket-stream")
+    changes = read_dataset(spark, data_dir, "sales_objects")
     job = partial(objects.mirror_changes, prefix=inputs.SALES_PREFIX, path=f"{root}/mirror")
     _deliver(changes, "last_modified", objects.CHANGE_SCHEMA, root, job)
     mirrored = ObjectMirror(spark, f"{root}/mirror").objects()

@@ -26,7 +26,8 @@ def feed_member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six timetable tables, and count the rows and nulls each got from each version."""
-    tables = timetables.load_tables(feed_responses(spark, data_dir), scratch_folder(spark, "tables"))
+    root = scratch_folder(spark, "timetables")
+    tables = timetables.load_tables(feed_responses(spark, data_dir), root)
     rows = [
         table.read().select(
             *VERSION_KEY,

@@ -9,14 +9,22 @@ from quayside.datasets import registers
 from quayside.plans import workbook_loads
 from quayside.queries import inputs
 from quayside.runtime import scratch_folder
-from quayside.sources.workbooks import sheet_inventory, sheet_rows
+from quayside.sources.workbooks import sheet_inventory, sheet_rows, workbook_sheet_scan
+
+NEWEST_AUDITORS = "REG_AUDITOR_202511"
+NEWEST_LIQUIDATORS = "LIQUIDATOR_202510"
+
+
+def auditor_sheet_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest auditor sheet of all workbooks as text, with whatever columns they have."""
+    return workbook_sheet_scan(_files(spark, data_dir), NEWEST_AUDITORS).drop("sheet_name")
 
 
 def auditor_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the newest auditor sheet of all workbooks, converting its types after reading."""
     return workbook_loads.export_converted_sheet(
         _files(spark, data_dir),
-        "REG_AUDITOR_202511",
+        NEWEST_AUDITORS,
         registers.AUDITOR_TYPES,
         scratch_folder(spark, "auditors"),
         registers.FORMATS,
@@ -27,7 +35,7 @@ def liquidator_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the newest liquidator sheet of all workbooks, read under its declared schema."""
     return workbook_loads.export_declared_sheet(
         _files(spark, data_dir),
-        "LIQUIDATOR_202510",
+        NEWEST_LIQUIDATORS,
         registers.LIQUIDATOR_TYPES,
         scratch_folder(spark, "liquidators"),
         registers.FORMATS,

@@ -64,7 +64,7 @@ class JdbcTable:
             self._writer(rows, staging).mode("append").save()
             (n_staged,) = database.query(f"SELECT COUNT(*) AS n_rows FROM {staging}").first()
             if n_staged != n_rows:
-                raise RuntimeError(f"staged {n_staged} rows instead of {n_rows}; run the load again")
+                raise RuntimeError(f"staged {n_staged} rows, not {n_rows}; run the load again")
             insert = f"INSERT INTO {self._relation} ({columns}) SELECT {columns} FROM {staging}"
             database.execute(*before, insert)
         finally:

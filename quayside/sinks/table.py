@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
@@ -55,9 +56,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark, self.path, self.partition_by = spark, path, list(partition_by)
         self.load_no, self.schema, self.progress, self._loads = 0, None, {}, []
-        receipts = [n for n in paths.names_in(spark, f"{path}/_receipts") if n.endswith(".json")]
-        if receipts:
-            newest = max(int(name.removesuffix(".json")) for name in receipts)
+        if newest := self._find_newest():
             self._adopt(newest, paths.read_json(spark, self._receipt_path(newest)))
 
     @property
@@ -87,7 +86,7 @@ class StoredTable:
         return high_water_mark(self.read(), cursor) if self._loads else Mark()
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        """Add rows, creating the table with their schema if need be."""
+        """Add rows, creating the table if need be. New columns are null in earlier rows."""
         return self.rewrite([], rows, progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
@@ -159,12 +158,22 @@ class StoredTable:
         self.schema = StructType.fromJson(receipt["schema"])
         self._loads, self._scan = [_Load(**load) for load in receipt["loads"]], None
 
+    def _find_newest(self) -> int:
+        """Receipts are numbered without gaps, so a few probes find the last of any number."""
+
+        def is_free(load_no: int) -> bool:
+            return not paths.exists(self.spark, self._receipt_path(load_no))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def _conform(self, rows: DataFrame) -> DataFrame:
-        expected = {field.name: field.dataType.simpleString() for field in self.schema}
-        if dict(rows.dtypes) != expected:
-            differing = sorted(dict(rows.dtypes).items() ^ expected.items())
-            raise ValueError(f"rows do not fit {self.path}; the columns differ in {differing}")
-        return rows.selectExpr(*map(quoted, expected))
+        stored = {field.name: field.dataType.simpleString() for field in self.schema}
+        if lacking := stored.items() - set(rows.dtypes):
+            raise ValueError(f"the columns differ from {self.path} in {sorted(lacking)}")
+        return rows.selectExpr(*map(quoted, stored | dict(rows.dtypes)))
 
     def _scan_loads(self, loads: Sequence[_Load]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quayside.functions.columns import first_match
 from quayside.operators.groups import latest_per_key
 from quayside.runtime import local_rows
 from quayside.sinks.table import StoredTable
 from quayside.sources.feeds import VERSION_KEY, is_served
-from quayside.storage.blobs import read_files, write_files
+from quayside.storage.blobs import list_files, read_files, write_files
 
 _JOURNAL = (
     "feed_id bigint, feed_version bigint, batch_no int, event string, http_status int,"
@@ -31,7 +33,7 @@ class LandingZone:
         self._journal = StoredTable(spark, f"{self.path}/_journal")
 
     def journal(self) -> DataFrame:
-        """Every ``event`` so far: a version was ``loaded``, ``failed`` to load or was ``removed``."""
+        """Every ``event`` so far, which is ``loaded``, ``failed`` or ``removed``."""
         if not self._journal.exists:
             return local_rows(self.spark, [], _JOURNAL)
         return self._journal.read()
@@ -50,16 +52,16 @@ class LandingZone:
         """Journal rows with the ``content`` of each loaded version's file, in place of its size."""
         path = F.when(F.col("event") == "loaded", archive_path())
         cores = self.spark.sparkContext.defaultParallelism
-        return read_files(events.drop("n_bytes").withColumn("path", path).repartition(cores), self.path)
+        located = events.drop("n_bytes").withColumn("path", path)
+        return read_files(located.repartition(cores), self.path)
 
     def land(self, responses: DataFrame) -> DataFrame:
         """Store the served archives among ``responses`` and return the batch's journal rows.
 
         A version that is landed again is replaced; all others are left alone.
         """
-        located = responses.select(
-            *VERSION_KEY, "http_status", "content", F.when(is_served(), archive_path()).alias("path")
-        )
+        path = F.when(is_served(), archive_path()).alias("path")
+        located = responses.select(*VERSION_KEY, "http_status", "content", path)
         event = F.when(F.col("path").isNotNull(), "loaded").otherwise("failed")
         return self._record(write_files(located, self.path).withColumn("event", event))
 
@@ -75,17 +77,30 @@ class LandingZone:
     def unused_paths(self) -> DataFrame:
         """The ``path`` of each archive that was removed and not landed again."""
         removed = self.journal().where(F.col("event") == "removed")
-        gone = removed.join(self.versions(), VERSION_KEY, "left_anti")
-        return gone.select(F.concat(F.lit(f"{self.path}/"), archive_path()).alias("path")).distinct()
+        gone = removed.select(*VERSION_KEY).subtract(self.versions().select(*VERSION_KEY))
+        return gone.select(F.concat(F.lit(f"{self.path}/"), archive_path()).alias("path"))
+
+    def audit(self) -> DataFrame:
+        """Compare the files with the journal: one ``verdict`` per ``path``, with its ``n_bytes``.
+
+        A version that is held is ``ok``, ``missing`` or of the ``wrong_size``. Any other file, from
+        a removed version or a stopped batch, is ``unused``.
+        """
+        files = list_files(self.spark, self.path, prefix="feed_id=")
+        size, recorded = F.col("n_bytes"), F.col("recorded")
+        held = self.versions().select(archive_path().alias("path"), size.alias("recorded"))
+        faults = [
+            ("unused", recorded.isNull()),
+            ("missing", size.isNull()),
+            ("wrong_size", size != recorded),
+        ]
+        verdict = first_match(faults, "ok").alias("verdict")
+        return files.join(held, "path", "full").select("path", size, verdict)
 
     def _record(self, events: DataFrame) -> DataFrame:
         batch_no = self._journal.load_no + 1
-        columns = (declared.split() for declared in _JOURNAL.split(","))
-        self._journal.append(
-            events.withColumn("batch_no", F.lit(batch_no)).selectExpr(
-                *(f"CAST({name} AS {kind}) {name}" for name, kind in columns)
-            )
-        )
+        entries = events.withColumn("batch_no", F.lit(batch_no))
+        self._journal.append(entries.to(StructType.fromDDL(_JOURNAL)))
         return self.journal().where(F.col("batch_no") == batch_no)
 
 

@@ -53,7 +53,8 @@ def archive_extract(
             return [(None, None, repr(error))]
         return [(None, None, None), *((name, data, None) for name, data in unpacked.items())]
 
-    return expand_rows(archives, ["content"], extract, "member string, content binary, error string")
+    ddl = "member string, content binary, error string"
+    return expand_rows(archives, ["content"], extract, ddl)
 
 
 def archive_entries(archives: DataFrame) -> DataFrame:

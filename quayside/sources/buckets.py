@@ -52,7 +52,8 @@ class FolderBucket:
 
     def download(self, listed: DataFrame) -> DataFrame:
         located = listed.select("object_key", *VERSION_ORDER, F.col("object_key").alias("path"))
-        return read_files(located.repartition(self.spark.sparkContext.defaultParallelism), self.root)
+        cores = self.spark.sparkContext.defaultParallelism
+        return read_files(located.repartition(cores), self.root)
 
 
 @dataclass(frozen=True)

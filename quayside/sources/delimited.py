@@ -22,14 +22,11 @@ def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     kept = [name for name in files.columns if name != "content"]
     places = F.array(*(F.array_position("_header", name).cast("int") - 1 for name in columns))
     records = _split(_with_headers(files).withColumn("_places", places))
-    values = {name: unquote(F.get("_fields", F.col("_places")[i])) for i, name in enumerate(columns)}
-    return records.select(
-        *kept,
-        "record_no",
-        "record",
-        "fits_header",
-        *(F.nullif(value, F.lit("")).alias(name) for name, value in values.items()),
-    )
+    values = [
+        F.nullif(unquote(F.get("_fields", F.col("_places")[index])), F.lit("")).alias(name)
+        for index, name in enumerate(columns)
+    ]
+    return records.select(*kept, "record_no", "record", "fits_header", *values)
 
 
 def csv_cells(files: DataFrame) -> DataFrame:

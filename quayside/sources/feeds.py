@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import cast_if, trimmed
 from quayside.functions.times import moment
 from quayside.operators.groups import latest_per_key
+from quayside.runtime import materialize
 
 VERSION_KEY = ["feed_id", "feed_version"]
 
@@ -66,13 +67,12 @@ class RecordedFeeds:
         return self.archives.select(*VERSION_KEY).union(announced)
 
     def fetch(self, versions: DataFrame, template: str = ARCHIVE_TEMPLATE) -> DataFrame:
-        answers = self.archives.select(*VERSION_KEY, F.struct("http_status", "content").alias("_"))
-        status = F.when(F.col("_").isNull(), 404).otherwise(F.col("_.http_status"))
-        return versions.join(answers, VERSION_KEY, "left").select(
-            *versions.columns,
-            url_path(template).alias("url_path"),
-            status.alias("http_status"),
-            "_.content",
+        """Once stored the requests have a known size, so a few of them shuffle no archive."""
+        requests = materialize(versions).withColumn("url_path", url_path(template))
+        answers = self.archives.select(*VERSION_KEY, "http_status", "content")
+        unknown = requests.join(answers, VERSION_KEY, "left_anti")
+        return requests.join(answers, VERSION_KEY).unionByName(
+            unknown.withColumn("http_status", F.lit(404)), allowMissingColumns=True
         )
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import distinct_names
 from quayside.functions.json_values import descend
 from quayside.sources.json_files import parse_files
 from quayside.sources.json_paths import discover_paths
@@ -75,7 +75,7 @@ def flatten_inferred(files: DataFrame, layout: Layout, sep: str = ".") -> DataFr
         .select(*kept, "position", *_values(F.col("_record"), layout, in_header=False), "_header.*")
     )
     names = [sep.join(column.keys) or "value" for column in layout.columns]
-    return rows.toDF(*_distinct([*kept, "position", *names]))
+    return rows.toDF(*distinct_names([*kept, "position", *names]))
 
 
 def _fullest_array(found: Sequence[Row]) -> tuple[str, ...]:
@@ -114,12 +114,3 @@ def _values(holder: Column, layout: Layout, in_header: bool) -> list[Column]:
                 typed = F.when(F.try_variant_get(value, "$", "struct<>").isNull(), typed)
             values.append(typed.alias(f"_{index}"))
     return values
-
-
-def _distinct(names: Sequence[str]) -> list[str]:
-    taken = {}
-    for name in names:
-        numbered = (name if number == 1 else f"{name}_{number}" for number in count(1))
-        free = next(candidate for candidate in numbered if candidate.lower() not in taken)
-        taken[free.lower()] = free
-    return list(taken.values())

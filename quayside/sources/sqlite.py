@@ -61,7 +61,9 @@ class SqliteDatabase(Database):
                 for row in connection.execute(f"SELECT * FROM {relation} WHERE {ranges[index]}"):
                     yield tuple(v if raw or v is None else str(v) for v, raw in zip(row, is_binary))
 
-        carried = (f"{quoted(n)} {'binary' if raw else 'string'}" for n, raw in zip(types, is_binary))
+        carried = (
+            f"{quoted(name)} {'binary' if raw else 'string'}" for name, raw in zip(types, is_binary)
+        )
         tasks = self.spark.range(len(ranges), numPartitions=len(ranges))
         rows = expand_rows(tasks, ["id"], read_range, ", ".join(carried))
         return rows.withColumns({name: column(name).cast(kind) for name, kind in types.items()})
@@ -76,7 +78,8 @@ class SqliteDatabase(Database):
             }
 
     def _row_id_ranges(self, relation: str) -> list[str]:
-        span = f"SELECT (SELECT MIN(_rowid_) FROM {relation}), (SELECT MAX(_rowid_) FROM {relation})"
+        ends = (f"(SELECT {end}(_rowid_) FROM {relation})" for end in ("MIN", "MAX"))
+        span = f"SELECT {', '.join(ends)}"
         with _connect(self._uri) as connection:
             try:
                 low, high = connection.execute(span).fetchone()

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.columns import column, first_match
+from quayside.functions.columns import column, distinct_names, first_match
 from quayside.functions.times import from_day_serial
 from quayside.operators.convert import Formats, Types, convert_text
 from quayside.operators.expand import expand_rows
+from quayside.runtime import materialize
 from quayside.sources import xlsx
 
 _UNBOUND = ("header", "texts", "is_number", "date1904", "error")
@@ -27,17 +28,19 @@ _MAX_COLUMNS = 16_384
 
 
 def workbook_sheet_scan(workbooks: DataFrame, sheet: str) -> DataFrame:
-    """A named sheet as text, with every column that any workbook gives it.
+    """A named sheet as text, with every column that any workbook gives it, in their usual order.
 
-    Finding the columns takes a pass of its own; `bind_text` needs none when they are known.
+    The rows are stored while the columns are found. If these are known, use `bind_text`.
     """
-    rows = sheet_rows(workbooks, re.escape(sheet))
+    rows = materialize(sheet_rows(workbooks, re.escape(sheet)))
     named = rows.where("sheet_row = 1").select(F.posexplode("header").alias("place", "name"))
     ordered = named.dropna().groupBy("name").agg(F.mode("place", True).alias("place"))
-    found = ordered.orderBy("place", "name").take(_MAX_COLUMNS + 1)
-    if len(found) > _MAX_COLUMNS:
+    names = [name for name, _ in ordered.orderBy("place", "name").take(_MAX_COLUMNS + 1)]
+    if len(names) > _MAX_COLUMNS:
         raise ValueError(f"row 1 of {sheet} has too many different names to be a header")
-    return bind_text(rows, [name for name, _ in found])
+    kept = [name for name in rows.columns if name not in _UNBOUND]
+    bound = rows.where("sheet_row > 1").select(*kept, *(_under("texts", name) for name in names))
+    return bound.toDF(*distinct_names(kept + names))
 
 
 def workbook_typed_scan(
@@ -100,8 +103,8 @@ def sheet_problems(rows: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     if required:
         lacking = F.nullif(F.array_join(_lacking(required), ", "), F.lit(""))
         problem = F.coalesce(problem, F.concat(F.lit("missing columns: "), lacking))
-    judged = rows.where("sheet_row = 1 OR error IS NOT NULL").withColumn("problem", problem)
-    return judged.dropna(subset="problem").drop(*_UNBOUND, "sheet_row")
+    checked = rows.where("sheet_row = 1 OR error IS NOT NULL").withColumn("problem", problem)
+    return checked.dropna(subset="problem").drop(*_UNBOUND, "sheet_row")
 
 
 def sheet_inventory(rows: DataFrame, layouts: Mapping[str, Sequence[str]]) -> DataFrame:

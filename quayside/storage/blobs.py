@@ -12,7 +12,6 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from functools import cached_property
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
@@ -29,23 +28,18 @@ _OBJECT_STORES = {"s3", "gcs"}
 
 
 class Folder:
-    """A root folder that can be sent to tasks; each connects on first use."""
+    """A root folder that can be sent to tasks. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         uri = paths.qualified(spark, root)
-        self._scheme, self._host, self._root = re.fullmatch(r"(\w+):(//[^/]*)?(.*)", uri).groups()
-
-    @cached_property
-    def _files(self) -> arrow_fs.FileSystem:
-        if self._scheme == "file":
-            return arrow_fs.LocalFileSystem()
-        scheme = _ARROW_SCHEMES.get(self._scheme, self._scheme)
-        files, top = arrow_fs.FileSystem.from_uri(f"{scheme}:{self._host}/")
-        return arrow_fs.SubTreeFileSystem(top or "/", files)
+        scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri).groups("")
+        self._files, top = arrow_fs.FileSystem.from_uri(
+            f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
+        )
+        self._root = (top.rstrip("/") + path).rstrip("/")
 
     def _locate(self, path: str) -> str:
-        located = f"{self._root}/{path}".rstrip("/")
-        return located if self._scheme == "file" else located.lstrip("/")
+        return f"{self._root}/{path}".rstrip("/")
 
     def read(self, path: str) -> bytes:
         with self._files.open_input_stream(self._locate(path), compression=None) as stream:
@@ -54,7 +48,7 @@ class Folder:
     def write(self, path: str, content: bytes) -> None:
         """Create or replace a file. No reader, and no repeated task, sees half of it."""
         final = draft = self._locate(path)
-        if _ARROW_SCHEMES.get(self._scheme, self._scheme) not in _OBJECT_STORES:
+        if self._files.type_name not in _OBJECT_STORES:
             self._files.create_dir(posixpath.dirname(final))
             draft = f"{final}.{uuid.uuid4().hex}.draft"
         with self._files.open_output_stream(draft, compression=None) as stream:

@@ -23,8 +23,9 @@ def mirror_changes(changes: DataFrame, prefix: str, path: str, checkpoint: str)
         mirror = ObjectMirror(batch.sparkSession, path)
         version = F.struct(*VERSION_ORDER)
         known = mirror.state().select("object_key", version.alias("known"))
-        newest = latest_per_key(batch, ["object_key"], VERSION_ORDER).join(known, "object_key", "left")
-        mirror.apply(newest.where(F.col("known").isNull() | (version > F.col("known"))))
+        is_newer = F.col("known").isNull() | (version > F.col("known"))
+        newest = latest_per_key(batch, ["object_key"], VERSION_ORDER)
+        mirror.apply(newest.join(known, "object_key", "left").where(is_newer))
 
     writer = VersionedBucket(changes).changes(prefix).writeStream.foreachBatch(store)
     return writer.option("checkpointLocation", checkpoint)

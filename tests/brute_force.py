@@ -138,7 +138,9 @@ def sheets_of(data_dir, pattern=".*"):
 
 def bound_rows(data_dir, pattern):
     """In order of issue: (workbook, sheet name, header names, row number, texts, kinds)."""
-    sheets = sorted(sheets_of(data_dir, pattern), key=lambda s: (s[0]["published_at"], s[0]["workbook_id"]))
+    sheets = sorted(
+        sheets_of(data_dir, pattern), key=lambda s: (s[0]["published_at"], s[0]["workbook_id"])
+    )
     for book, name, header, grid in sheets:
         places = {text: column for column, text in reversed(header.items())}
         for row_no, cells in sorted(grid.items()):
@@ -172,7 +174,9 @@ def liquidator_sheet_export(data_dir):
 
     for book, _, names, row_no, texts, kinds in bound_rows(data_dir, "LIQUIDATOR_202510"):
         if names >= set(LIQUIDATOR_TYPES):
-            values = (value(n, texts.get(n), kinds.get(n), book["date1904"]) for n in LIQUIDATOR_TYPES)
+            values = (
+                value(n, texts.get(n), kinds.get(n), book["date1904"]) for n in LIQUIDATOR_TYPES
+            )
             yield book["workbook_id"], row_no, *values
 
 
@@ -224,7 +228,10 @@ def liquidator_release_changes(data_dir):
 
 
 def register_status_history(data_dir):
-    for register, sheet, short in (("auditor", "REG_AUDITOR", "AUD"), ("liquidator", "LIQUIDATOR", "LIQ")):
+    for register, sheet, short in (
+        ("auditor", "REG_AUDITOR", "AUD"),
+        ("liquidator", "LIQUIDATOR", "LIQ"),
+    ):
         people = defaultdict(dict)
         for _, name, _, _, texts, _ in bound_rows(data_dir, sheet + r"_\d{4}(0[1-9]|1[0-2])"):
             if f"{short}_NUM" in texts:
@@ -246,7 +253,14 @@ def valid_documents(data_dir):
 
 
 def json_schema_discovery(data_dir):
-    names = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "number"}
+    names = {
+        dict: "object",
+        list: "array",
+        str: "string",
+        bool: "boolean",
+        int: "integer",
+        float: "number",
+    }
 
     def walk(value, path):
         yield path, names.get(type(value), "null")
@@ -333,7 +347,9 @@ def objects_row_changes(data_dir):
     def load(before):
         records = fitting_records(current_objects(data_dir, before=before))
         orders = (bind(header, record) for _, _, header, record in records)
-        return {o["order_ref"]: [o[name] for name in ORDER_COLUMNS] for o in orders if o["order_ref"]}
+        return {
+            o["order_ref"]: [o[name] for name in ORDER_COLUMNS] for o in orders if o["order_ref"]
+        }
 
     old, new = load(datetime(2025, 11, 1)), load(datetime.max)
     for key in old | new:
@@ -439,7 +455,9 @@ def feed_stop_history(data_dir):
     for (feed, stop_id), positions in stops.items():
         versions = snapshots[feed]
         for first, last, details in runs(positions):
-            yield feed, stop_id, versions[first], versions[last], *details, last == len(versions) - 1
+            yield feed, stop_id, versions[first], versions[last], *details, last == len(
+                versions
+            ) - 1
 
 
 def feed_undefined_ids(data_dir):
@@ -459,7 +477,9 @@ def feed_undefined_ids(data_dir):
 def feed_route_summary(data_dir):
     newest = {feed: (version, m) for (feed, version), m in readable_archives(data_dir).items()}
     for feed, (version, members) in newest.items():
-        routes, trips, stop_times = (member_records(members, t) for t in ("routes", "trips", "stop_times"))
+        routes, trips, stop_times = (
+            member_records(members, t) for t in ("routes", "trips", "stop_times")
+        )
         for route in {record["route_id"] for record in routes} - {None}:
             its_trips = {trip["trip_id"] for trip in trips if trip["route_id"] == route} - {None}
             calls = [call for call in stop_times if call["trip_id"] in its_trips]

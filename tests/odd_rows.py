@@ -1,4 +1,4 @@
-"""Awkward rows for every source table. All are made up for the tests, and some are damaged on purpose."""
+"""Awkward rows for every source table: all made up for the tests, some damaged on purpose."""
 
 import zipfile
 from datetime import datetime
@@ -14,11 +14,26 @@ BIG = 2**62
 SEPTEMBER, OCTOBER, NOVEMBER, DECEMBER = (datetime(2025, month, 1) for month in (9, 10, 11, 12))
 # This time does not exist in the tests' session zone, where the clocks go forward that night.
 SKIPPED_HOUR = datetime(2025, 10, 5, 2, 30, 0, 1)
-TEXTS = ["", " ", "NULL", "\\N", '"', '""', "a\\", "a\r\nb", "a\rb", "#,", "﻿é\U0001f600", "\t\n"]
+TEXTS = [
+    "",
+    " ",
+    "NULL",
+    "\\N",
+    '"',
+    '""',
+    "a\\",
+    "a\r\nb",
+    "a\rb",
+    "#,",
+    "\ufeffé\U0001f600",
+    "\t\n",
+]
 
 
 def _sale(number, sold_at, recorded_at, store=1, quantity=1, price="2.50", voided=False, note=None):
-    return BIG + number, sold_at, recorded_at, store, None, note, "", quantity, price and Decimal(price), None, voided, note
+    return BIG + number, sold_at, recorded_at, store, None, note, "", quantity, price and Decimal(
+        price
+    ), None, voided, note
 
 
 def _customer(number, phone, email, rep=None):
@@ -56,7 +71,9 @@ ODD_ROWS = {
         _sale(1, SEPTEMBER, OCTOBER, store=-1, voided=True),
         _sale(1, OCTOBER, NOVEMBER, store=None, voided=None),
         _sale(1, OCTOBER, NOVEMBER, store=None, voided=None),
-        _sale(2, datetime(1600, 2, 29), SEPTEMBER, store=-2, quantity=2**31 - 1, price="99999999.99"),
+        _sale(
+            2, datetime(1600, 2, 29), SEPTEMBER, store=-2, quantity=2**31 - 1, price="99999999.99"
+        ),
         _sale(3, SEPTEMBER, SEPTEMBER, store=-3),
         _sale(3, None, SKIPPED_HOUR, store=-3, quantity=None, price=None),
         _sale(4, OCTOBER.replace(day=5), SKIPPED_HOUR, store=-4),
@@ -75,7 +92,10 @@ ODD_ROWS = {
         _employee(31, 99),
     ],
     "customers": [
-        *(_customer(i, f"+0 (555) {i // 2:04}", f" Odd{(i + 1) // 2}@X.test\n", -24) for i in range(40)),
+        *(
+            _customer(i, f"+0 (555) {i // 2:04}", f" Odd{(i + 1) // 2}@X.test\n", -24)
+            for i in range(40)
+        ),
         _customer(40, "123456", "none", -31),
         _customer(41, "12-34-56", "none", -99),
         _customer(42, "１２３４５６７", "odd0@x.test"),
@@ -101,21 +121,44 @@ ODD_ROWS = {
                 ("flat", '[{"id": "A"}]]'),
                 ("flat", "[{'id': 'A'}]"),
                 ("flat", '[{"id": "A"}] // comment'),
-                ("flat", ' \n[1, "x", [], null, {}, {"id": 7, "name": "", "math": 64.0, "physics": 1e2}]\n'),
-                ("flat", '[{"id": "A", "math": 9223372036854775807, "physics": 9223372036854775808}]'),
-                ("flat", '[{"id": "A", "ID": "B", "name": "\\u00e9\\r\\n\\"", "math": true}, {"id": "A"}]'),
+                (
+                    "flat",
+                    ' \n[1, "x", [], null, {},'
+                    ' {"id": 7, "name": "", "math": 64.0, "physics": 1e2}]\n',
+                ),
+                (
+                    "flat",
+                    '[{"id": "A", "math": 9223372036854775807, "physics": 9223372036854775808}]',
+                ),
+                (
+                    "flat",
+                    '[{"id": "A", "ID": "B", "name": "\\u00e9\\r\\n\\"", "math": true},'
+                    ' {"id": "A"}]',
+                ),
                 ("flat", '{"students": [{"id": "A"}]}'),
                 ("flat", "[]"),
                 ("Flat", "[{}]"),
                 ("roster", "null"),
                 ("roster", '"text"'),
-                ("roster", '{"class": {"level": 1}, "students": [{"id": "", "grade": {"math": 5}}]}'),
-                ("roster", '{"school_name": 5, "class": "1a", "students": [{"math": -0, "physics": 100}]}'),
+                (
+                    "roster",
+                    '{"class": {"level": 1}, "students": [{"id": "", "grade": {"math": 5}}]}',
+                ),
+                (
+                    "roster",
+                    '{"school_name": 5, "class": "1a", "students": [{"math": -0, "physics": 100}]}',
+                ),
                 ("nested", '{"class": "1a", "students": [{"id": "B", "math": 5, "grade": [5]}]}'),
                 ("nested", '{"class": {"facility": {"monitor": true}}, "students": [{}]}'),
                 ("nested", '{"students": {"id": "B"}}'),
-                ("deep", '{"class": {"level": "1", "facility": {"monitor": 1, "projector": false}}}'),
-                ("deep", '{"class.level": 3, "class": {"facility": []}, "students": [null, 1, {}]}'),
+                (
+                    "deep",
+                    '{"class": {"level": "1", "facility": {"monitor": 1, "projector": false}}}',
+                ),
+                (
+                    "deep",
+                    '{"class.level": 3, "class": {"facility": []}, "students": [null, 1, {}]}',
+                ),
                 ("deep", "{}"),
             ],
             start=1,
@@ -124,7 +167,11 @@ ODD_ROWS = {
     "register_workbooks": [
         (-1, DECEMBER, None),
         (-2, DECEMBER, zip_of(("notes.txt", "an archive, but no workbook"))),
-        (-3, DECEMBER, workbook_of({"REG_AUDITOR_202511": _RAW_CELLS, "Empty": []}, shared=_SHARED)),
+        (
+            -3,
+            DECEMBER,
+            workbook_of({"REG_AUDITOR_202511": _RAW_CELLS, "Empty": []}, shared=_SHARED),
+        ),
         (
             -4,
             DECEMBER,
@@ -157,7 +204,10 @@ ODD_ROWS = {
                         _liquidator("5.0", "45000"),
                         _liquidator(None, 2957003.99999999),
                     ],
-                    "LIQUIDATOR_202509": [list(LIQUIDATOR_TYPES), _liquidator("odd", 0, status=None)],
+                    "LIQUIDATOR_202509": [
+                        list(LIQUIDATOR_TYPES),
+                        _liquidator("odd", 0, status=None),
+                    ],
                     "LIQUIDATOR_202501": [["LIQ_NUM"], ["odd"]],
                     "LIQUIDATOR_202412": [["LIQ_NUM"], ["odd"]],
                 },
@@ -167,10 +217,25 @@ ODD_ROWS = {
     ],
     "sales_objects": [
         (-1, _ORDERS + "a.csv", OCTOBER, b"order_ref,amount\nodd1,1\nodd2,2\nodd3,3\nodd3,4"),
-        (-2, _ORDERS + "a.csv", NOVEMBER, b'\xef\xbb\xbf\r\n" Amount ",ORDER_REF\r\n\r\n1,odd1\r\n 2,odd2\r\n'),
+        (
+            -2,
+            _ORDERS + "a.csv",
+            NOVEMBER,
+            b'\xef\xbb\xbf\r\n" Amount ",ORDER_REF\r\n\r\n1,odd1\r\n 2,odd2\r\n',
+        ),
         (-3, _ORDERS + "a.csv", NOVEMBER, None),
-        (-4, _ORDERS + "b.csv", OCTOBER, b'product,product,,quantity\nx"y,z,0,-0\n"a"b"c",,,1\r2\n"",,,\n,,,"open\n,'),
-        (-5, _ORDERS + "_c.csv", OCTOBER, b"order_date,amount\n2025-02-30,1.234\n0000-01-01,.5\n\t2024-02-29 ,-1.5\n\xe9,1.\n \n"),
+        (
+            -4,
+            _ORDERS + "b.csv",
+            OCTOBER,
+            b'product,product,,quantity\nx"y,z,0,-0\n"a"b"c",,,1\r2\n"",,,\n,,,"open\n,',
+        ),
+        (
+            -5,
+            _ORDERS + "_c.csv",
+            OCTOBER,
+            b"order_date,amount\n2025-02-30,1.234\n0000-01-01,.5\n\t2024-02-29 ,-1.5\n\xe9,1.\n \n",
+        ),
         (-6, _ORDERS + ".csv", OCTOBER, b"\n\r\n"),
         (-7, _ORDERS + "d.CSV", OCTOBER, b"order_ref\nhidden"),
         (-8, _ORDERS + "../e.csv", OCTOBER, b""),
@@ -188,7 +253,13 @@ ODD_ROWS = {
         (-1, 931, OCTOBER, 200, _BAD_CHECKSUM.replace(b"sound", b"wrong")),
         (-1, 932, OCTOBER, 500, _timetable(stops="stop_id\n9")),
         (-1, 933, OCTOBER, 200, b""),
-        (-1, 935, NOVEMBER, 200, zip_of(("stops.txt", "old"), ("stops.txt", "stop_id\n2"), ("a/../", ""))),
+        (
+            -1,
+            935,
+            NOVEMBER,
+            200,
+            zip_of(("stops.txt", "old"), ("stops.txt", "stop_id\n2"), ("a/../", "")),
+        ),
         (-1, 936, SEPTEMBER, 200, zip_of(("/abs", "x"), ("..a/b..", ""))),
         (
             -1,
@@ -199,7 +270,8 @@ ODD_ROWS = {
                 routes='route_id\nr1\nr1\nr2\nr3\n""',
                 trips="trip_id,route_id\nt1,r1\nt1,r2\nt1,r2\n,r3\nt2,r9\nt3",
                 stop_times="trip_id,stop_id,arrival_time,departure_time,stop_sequence\n"
-                "t1,01,99:59:59,0:00:00,007,extra\nt1,1, 1:00:00,1:60:00,-1\nt1\nt9,1,100:00:00,,1234567890",
+                "t1,01,99:59:59,0:00:00,007,extra\nt1,1, 1:00:00,1:60:00,-1\nt1\n"
+                "t9,1,100:00:00,,1234567890",
             ),
         ),
         (-2, 0, OCTOBER, 200, _timetable(agency="agency_id")),

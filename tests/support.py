@@ -6,6 +6,7 @@ import zipfile
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from string import ascii_uppercase
 from unittest.mock import patch
 from xml.sax.saxutils import escape
 
@@ -96,26 +97,33 @@ def workbook_of(sheets, date1904=False, shared=""):
             f'<workbook xmlns="{SPREADSHEET_NS}" xmlns:r="{LINKS_NS}">'
             f'<workbookPr date1904="{int(date1904)}"/><sheets>{listed}</sheets></workbook>',
         ),
-        ("xl/_rels/workbook.xml.rels", _links([*links, ("s", "sharedStrings", "sharedStrings.xml")])),
+        (
+            "xl/_rels/workbook.xml.rels",
+            _links([*links, ("s", "sharedStrings", "sharedStrings.xml")]),
+        ),
         ("xl/sharedStrings.xml", f'<sst xmlns="{SPREADSHEET_NS}">{shared}</sst>'),
         *((f"xl/{parts[name]}", _sheet(rows)) for name, rows in sheets.items()),
     )
 
 
 def _links(links):
-    listed = (f'<Relationship Id="{i}" Type="{LINKS_NS}/{kind}" Target="{to}"/>' for i, kind, to in links)
+    listed = (
+        f'<Relationship Id="{i}" Type="{LINKS_NS}/{kind}" Target="{to}"/>' for i, kind, to in links
+    )
     return f"<Relationships>{''.join(listed)}</Relationships>"
 
 
 def _sheet(rows):
     if not isinstance(rows, str):
-        rows = "".join(
-            f'<row r="{no}">{"".join(_cell(f"{chr(65 + i)}{no}", v) for i, v in enumerate(row))}</row>'
-            for no, row in enumerate(rows, start=1)
-        )
+        rows = "".join(_row(row_no, values) for row_no, values in enumerate(rows, start=1))
     return f'<worksheet xmlns="{SPREADSHEET_NS}"><sheetData>{rows}</sheetData></worksheet>'
 
 
+def _row(row_no, values):
+    cells = "".join(_cell(f"{letter}{row_no}", v) for letter, v in zip(ascii_uppercase, values))
+    return f'<row r="{row_no}">{cells}</row>'
+
+
 def _cell(address, value):
     if value is None:
         return ""

@@ -24,7 +24,9 @@ OBJECTS = {
 def bucket_of(spark, folder, objects):
     """Every file gets the same time, so a rewrite shows only if its size differs."""
     outside = {"org/sales_archive/old.csv": b"0", "org/Sales/stray.csv": b"0"}
-    for key, content in ({PREFIX + key: content for key, content in objects.items()} | outside).items():
+    for key, content in (
+        {PREFIX + key: content for key, content in objects.items()} | outside
+    ).items():
         (folder / key).parent.mkdir(parents=True, exist_ok=True)
         (folder / key).write_bytes(content)
         os.utime(folder / key, (86_400, 86_400))
@@ -57,7 +59,9 @@ def test_a_snapshot_replaces_the_earlier_one(before, after, root):
     first = object_loads.full_load_snapshot(before, PREFIX, root)
     assert_rows(first.drop("last_modified"), OBJECTS.items())
     second = object_loads.full_load_snapshot(after, PREFIX, root)
-    assert_rows(second.drop("last_modified"), [("a/x.csv", b"1"), ("b/x.csv", b"22"), ("new", b"3")])
+    assert_rows(
+        second.drop("last_modified"), [("a/x.csv", b"1"), ("b/x.csv", b"22"), ("new", b"3")]
+    )
     assert Path(root, "destination/sales/snapshot/_SUCCESS").exists()
 
 
@@ -67,7 +71,9 @@ def test_an_unfinished_date_is_not_read_until_it_is_loaded_again(spark, before,
 
     monday, tuesday = date(2025, 12, 1), date(2025, 12, 2)
     copy = object_loads.full_load_dated(before, PREFIX, root, monday)
-    unfinished = copy.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished = copy.limit(1).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
     unfinished.parquet(f"{root}/destination/sales/ingestion_date={tuesday}")
     assert_rows(counts(), [(monday, 5)])
     object_loads.full_load_dated(after, PREFIX, root, tuesday)
@@ -84,7 +90,9 @@ def test_a_sync_moves_only_what_changed(spark, before, after, root):
     assert_rows(sync(after), [("unchanged", 3)])
 
     mirror = ObjectMirror(spark, root)
-    assert_rows(mirror.table.read().where("load_no > 1").select("content").dropna(), [(b"22",), (b"3",)])
+    assert_rows(
+        mirror.table.read().where("load_no > 1").select("content").dropna(), [(b"22",), (b"3",)]
+    )
     mirror.compact()
     for held in (mirror.objects(), mirror.table.read()):
         assert_rows(held.select("content").dropna(), [(b"1",), (b"22",), (b"3",)])

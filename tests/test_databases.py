@@ -105,7 +105,9 @@ def test_the_catalog_export_skips_views_and_system_tables(spark, database, root)
     assert_rows(read_csv_export(spark, folder, frame(spark, SCHEMA).schema), ROWS)
 
 
-def test_the_config_export_reports_missing_tables_and_keeps_other_dates(spark, sqlite, tmp_path, root):
+def test_the_config_export_reports_missing_tables_and_keeps_other_dates(
+    spark, sqlite, tmp_path, root
+):
     config = tmp_path / "export.yml"
     config.write_text(
         "source:\n  database:\n    host: ${folder}/shop\n    db_type: sqlite\n"
@@ -113,7 +115,9 @@ def test_the_config_export_reports_missing_tables_and_keeps_other_dates(spark, s
     )
     for day in (DAY.replace(day=7), DAY, DAY):
         manifest = ingest_by_config(spark, config, root, day, {"folder": str(tmp_path)})
-    assert_rows(manifest.select("table_name", "status"), [("absent", "missing"), ("empty", "exported")])
+    assert_rows(
+        manifest.select("table_name", "status"), [("absent", "missing"), ("empty", "exported")]
+    )
     outputs = sorted(path.name for path in Path(root, "destination/config_driven").iterdir())
     assert outputs == ["2025-12-07__empty.csv", "2025-12-08__empty.csv"]
 
@@ -165,7 +169,9 @@ def test_a_failed_load_leaves_a_database_table_as_it_was(spark, derby):
         ("UPDATE parent SET name = 'renamed'", 2),
     ],
 )
-def test_an_export_stays_consistent_under_writes(spark, tmp_path, root, monkeypatch, write, attempts):
+def test_an_export_stays_consistent_under_writes(
+    spark, tmp_path, root, monkeypatch, write, attempts
+):
     path, pending = tmp_path / "busy.db", [write]
     run_script(
         path,
@@ -180,5 +186,7 @@ def test_an_export_stays_consistent_under_writes(spark, tmp_path, root, monkeypa
         return exported
 
     monkeypatch.setattr(database_exports, "csv_export", export_and_write)
-    manifest = export_consistently(SqliteDatabase(spark, str(path)), {"parent": "id", "child": "id"}, root)
+    manifest = export_consistently(
+        SqliteDatabase(spark, str(path)), {"parent": "id", "child": "id"}, root
+    )
     assert_rows(manifest.drop("output"), [("parent", 1, 1, attempts), ("child", 1, 1, attempts)])

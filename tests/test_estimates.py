@@ -55,9 +55,13 @@ def test_lag_quantiles_per_store(spark, data_dir):
     lags = defaultdict(list)
     for row in rows_of(data_dir, "coffee_sales"):
         if row["sold_at"]:
-            lags[row["store_id"]].append((row["recorded_at"] - row["sold_at"]) // timedelta.resolution)
+            lags[row["store_id"]].append(
+                (row["recorded_at"] - row["sold_at"]) // timedelta.resolution
+            )
     estimates = sales.approx_arrival_lag(spark, data_dir).collect()
-    assert_rows([row[:2] for row in estimates], [(store, len(held)) for store, held in lags.items()])
+    assert_rows(
+        [row[:2] for row in estimates], [(store, len(held)) for store, held in lags.items()]
+    )
     for store, _, *quantiles in estimates:
         for share, value in zip((0.5, 0.95, 0.99), quantiles):
             assert_quantile(sorted(lags[store]), share, value)
@@ -84,7 +88,9 @@ def test_the_forecast_is_as_good_as_weekday_means_on_later_days(spark, data_dir)
 
 def test_the_forecast_ignores_the_days_that_it_predicts(spark):
     days = [date(2025, 1, 1) + timedelta(offset) for offset in range(11)]
-    volumes = frame(spark, "key int, day date, volume int", *((1, d, 4) for d in days[:9]), (1, days[9], 999))
+    volumes = frame(
+        spark, "key int, day date, volume int", *((1, d, 4) for d in days[:9]), (1, days[9], 999)
+    )
     forecast = forecast_by_weekday(volumes, "key", days[0], days[8], horizon_days=2)
     assert_rows(forecast, [(1, days[9], 999, 4.0), (1, days[10], 0, 4.0)])
 
@@ -99,12 +105,16 @@ def test_planted_faults_are_flagged_for_the_right_reason(spark):
             planted[key] = fault
             n_orders = 2 if fault == "size" else int((20 + 15 * branch) * chance.uniform(0.8, 1.2))
             price = (10 + 5 * branch) * (100 if fault == "value" else 1)
-            product, quantity = "tea" * (30 if fault == "width" else 1), "?" if fault == "faults" else 1
+            product, quantity = "tea" * (
+                30 if fault == "width" else 1
+            ), "?" if fault == "faults" else 1
             lines = ["order_ref,order_date,product,quantity,amount"] + [
                 f"{n:06},{day.date()},{product},{quantity},{price * chance.uniform(0.5, 1.5):.2f}"
                 for n in range(n_orders)
             ]
-            delay = timedelta(days=branch + (20 if fault == "delay" else 0), hours=chance.uniform(0, 9))
+            delay = timedelta(
+                days=branch + (20 if fault == "delay" else 0), hours=chance.uniform(0, 9)
+            )
             history.append((len(history), key, day + delay, "\n".join(lines).encode()))
     scored = detect_anomalies(VersionedBucket(frame(spark, CHANGE_SCHEMA, *history)), "p/")
     expected = [(key, fault is not None, fault) for key, fault in planted.items()]
@@ -112,5 +122,9 @@ def test_planted_faults_are_flagged_for_the_right_reason(spark):
 
 
 def test_every_sample_delivery_is_scored(spark, data_dir):
-    scored = objects.delivery_anomaly_detection(spark, data_dir).dropna(subset=["score", "is_anomaly"])
-    assert_rows(scored.select("object_key"), [(row["object_key"],) for row in current_objects(data_dir)])
+    scored = objects.delivery_anomaly_detection(spark, data_dir).dropna(
+        subset=["score", "is_anomaly"]
+    )
+    assert_rows(
+        scored.select("object_key"), [(row["object_key"],) for row in current_objects(data_dir)]
+    )

@@ -14,7 +14,7 @@ from quayside.storage.paths import folder_name
 from tests.odd_rows import SKIPPED_HOUR, TEXTS
 from tests.support import assert_rows, frame
 
-VALUES = st.none() | st.text(st.sampled_from('aN ,"\\\r\n\t#\x00﻿ '), max_size=6)
+VALUES = st.none() | st.text(st.sampled_from('aN ,"\\\r\n\t#\x00\ufeff '), max_size=6)
 
 
 @settings(max_examples=6, deadline=None, database=None)
@@ -29,7 +29,15 @@ def test_every_flat_type_survives_csv(spark, root):
     rows = frame(
         spark,
         ddl,
-        (SKIPPED_HOUR, datetime(1880, 1, 1), date.min, Decimal("1e-9"), 0.1 + 0.2, True, bytes(range(256))),
+        (
+            SKIPPED_HOUR,
+            datetime(1880, 1, 1),
+            date.min,
+            Decimal("1e-9"),
+            0.1 + 0.2,
+            True,
+            bytes(range(256)),
+        ),
         (datetime.max, SKIPPED_HOUR, date.max, Decimal(-(10**27)), float("-inf"), False, b""),
         (datetime.min, *[None] * 6),
         (None,) * 7,

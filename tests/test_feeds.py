@@ -18,9 +18,13 @@ from tests.support import assert_rows, frame, stop_before, zip_of
 def servers_of(spark, archives, latest=None):
     """Servers from {(feed, version): content} and {feed: latest version}."""
     answers = [(*key, 200, content) for key, content in archives.items()]
-    polls = [(feed, datetime(2025, 1, 1), f"{version}\n") for feed, version in (latest or {}).items()]
+    polls = [
+        (feed, datetime(2025, 1, 1), f"{version}\n") for feed, version in (latest or {}).items()
+    ]
     return RecordedFeeds(
-        frame(spark, "feed_id bigint, feed_version bigint, http_status int, content binary", *answers),
+        frame(
+            spark, "feed_id bigint, feed_version bigint, http_status int, content binary", *answers
+        ),
         frame(spark, "feed_id bigint, polled_at timestamp_ntz, body string", *polls),
     )
 
@@ -30,14 +34,26 @@ def archives_under(root):
 
 
 def test_an_archive_counts_whole_or_not_at_all(spark):
-    sound = zip_of(("a", "old"), ("d/", ""), ("a", "new"), ("../b", "skipped"), compression=zipfile.ZIP_STORED)
+    sound = zip_of(
+        ("a", "old"), ("d/", ""), ("a", "new"), ("../b", "skipped"), compression=zipfile.ZIP_STORED
+    )
     # Damaged on purpose for this test.
-    contents = [sound, sound.replace(b"skipped", b"altered"), sound[:50], None, zip_of(("a", "x" * 99))]
+    contents = [
+        sound,
+        sound.replace(b"skipped", b"altered"),
+        sound[:50],
+        None,
+        zip_of(("a", "x" * 99)),
+    ]
     archives = frame(spark, "no int, content binary", *enumerate(contents))
     members = archive_extract(archives, members=["a"], max_bytes=50)
     assert_rows(
         members.selectExpr("no", "member", "content", "error IS NOT NULL"),
-        [(0, None, None, False), (0, "a", b"new", False), *((no, None, None, True) for no in range(1, 5))],
+        [
+            (0, None, None, False),
+            (0, "a", b"new", False),
+            *((no, None, None, True) for no in range(1, 5)),
+        ],
     )
 
 
@@ -79,19 +95,33 @@ def test_the_incremental_decision_is_logged(spark, root, caplog):
 
 def test_retention_keeps_the_greatest_versions_and_names_the_files_to_expire(spark, root):
     zone = LandingZone(spark, root)
-    zone.land(servers_of(spark, dict.fromkeys([(1, 99), (1, 100), (1, 1000), (2, 5)], b"a")).archives)
+    zone.land(
+        servers_of(spark, dict.fromkeys([(1, 99), (1, 100), (1, 1000), (2, 5)], b"a")).archives
+    )
     assert_rows(feed_landing.apply_retention(zone, keep=2).select("feed_version"), [(99,)])
     assert feed_landing.apply_retention(zone, keep=2).isEmpty()
     assert_rows(zone.archives().select("feed_version", "batch_no"), [(100, 1), (1000, 1), (5, 1)])
     assert_rows(zone.unused_paths(), [(f"{root}/gtfs/feed_id=1/feed_version=99/feed.zip",)])
 
 
+def test_an_audit_finds_what_happened_behind_the_journal(spark, root):
+    zone = LandingZone(spark, root)
+    zone.land(servers_of(spark, dict.fromkeys([(1, 1), (1, 2), (1, 3)], b"ab")).archives)
+    _, second, third = sorted(Path(root).rglob("feed.zip"))
+    second.write_bytes(b"a")
+    third.rename(third.with_suffix(".old"))
+    verdicts = [row.verdict for row in zone.audit().orderBy("path").collect()]
+    assert verdicts == ["ok", "wrong_size", "unused", "missing"]
+
+
 def test_a_newer_latest_version_leaves_nothing_of_the_older(spark, root):
     newer = zip_of(("../../b", "2"))
     archives = {(1, 1): zip_of(("a", "1")), (1, 2): newer, (2, 1): b"<html>"}
     for version in (1, 2):
         servers = servers_of(spark, archives, latest={1: version, 2: 1})
-        members, unreadable = feed_downloads.unzip_latest(feed_downloads.download_latest(servers, root), root)
+        members, unreadable = feed_downloads.unzip_latest(
+            feed_downloads.download_latest(servers, root), root
+        )
     assert_rows(members.select("feed_id", "member", "content"), [(1, "../../b", b"2")])
     assert_rows(unreadable.select("feed_id"), [(2,)])
     assert archives_under(root)["destination/archives/1/latest.zip"] == newer
@@ -110,17 +140,27 @@ def test_loading_a_version_again_replaces_its_rows(spark, root):
 
 
 def test_feeds_are_fetched_through_urllib(spark, tmp_path, root):
-    for path, content in {POINTER_PATH: b"\xef\xbb\xbf012\r\n", ARCHIVE_TEMPLATE.format(version=12): b"a"}.items():
+    for path, content in {
+        POINTER_PATH: b"\xef\xbb\xbf012\r\n",
+        ARCHIVE_TEMPLATE.format(version=12): b"a",
+    }.items():
         (tmp_path / path).parent.mkdir(parents=True)
         (tmp_path / path).write_bytes(content)
-    directory = frame(spark, "feed_id bigint, base_url string", (1, f"{tmp_path.as_uri()}/"), (2, "junk"))
+    directory = frame(
+        spark, "feed_id bigint, base_url string", (1, f"{tmp_path.as_uri()}/"), (2, "junk")
+    )
     servers = HttpFeeds(directory, RequestPolicy(backoff_seconds=0))
     requests = feed_landing.feed_backfill(servers, LandingZone(spark, root), n_versions=2)
     assert_rows(requests.select("feed_version", "event"), [(11, "failed"), (12, "loaded")])
 
 
 def test_only_passing_failures_are_retried_and_only_so_often(spark):
-    scripts = {"flaky": [None, 503, 200], "down": [503] * 9, "silent": [None] * 9, "gone": [404, 200]}
+    scripts = {
+        "flaky": [None, 503, 200],
+        "down": [503] * 9,
+        "silent": [None] * 9,
+        "gone": [404, 200],
+    }
 
     def transport(url, headers, timeout):
         status = scripts[url.rpartition("/")[2]].pop(0)
@@ -129,7 +169,9 @@ def test_only_passing_failures_are_retried_and_only_so_often(spark):
         return status, headers["Accept"].encode()
 
     policy = RequestPolicy(2.5, backoff_seconds=0.01, headers={"Accept": "x"}, transport=transport)
-    requests = frame(spark, "name string, url string", *((n, f"http://a.invalid/{n}") for n in scripts))
+    requests = frame(
+        spark, "name string, url string", *((n, f"http://a.invalid/{n}") for n in scripts)
+    )
     assert_rows(
         fetch_urls(requests, policy),
         [
@@ -149,7 +191,9 @@ def test_limits_per_server_hold_across_tasks(spark, rate, least_seconds):
         return 200, f"{start} {time.time()}".encode()
 
     policy = RequestPolicy(connections_per_server=2, requests_per_second=rate, transport=transport)
-    answers = fetch_urls(frame(spark, "url string", *((f"http://a.invalid/{n}",) for n in range(24))), policy)
+    answers = fetch_urls(
+        frame(spark, "url string", *((f"http://a.invalid/{n}",) for n in range(24))), policy
+    )
     spans = [tuple(map(float, answer.content.split())) for answer in answers.collect()]
     assert max(sum(start <= at < end for start, end in spans) for at, _ in spans) <= 2
     assert max(spans)[1] - min(spans)[0] >= least_seconds

@@ -91,7 +91,9 @@ def test_csv_records_equal_a_character_by_character_parser(spark, contents):
         header, records = brute_force.parse_csv(content)
         for record_no, record in enumerate(records, start=1):
             bound = brute_force.bind(header, record)
-            expected.append((file_no, record_no, len(record) == len(header), bound["a"], bound["b"]))
+            expected.append(
+                (file_no, record_no, len(record) == len(header), bound["a"], bound["b"])
+            )
     files = frame(spark, "file_no int, content binary", *enumerate(contents))
     assert_rows(csv_records(files, ["a", "b"]).drop("record"), expected)
 

@@ -29,7 +29,9 @@ def test_null_keys_match_each_other(spark):
 
 def test_group_totals_with_one_hot_group(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 1, -1, id) AS key")
-    totals = groups.with_group_totals(rows, ["key"], "id", n=(F.sum, F.lit(1)), low=(F.min, rows.id))
+    totals = groups.with_group_totals(
+        rows, ["key"], "id", n=(F.sum, F.lit(1)), low=(F.min, rows.id)
+    )
     assert_rows(totals, [(i, -1, 10_000, 1) if i % 3 == 1 else (i, i, 1, i) for i in range(30_000)])
 
 
@@ -52,7 +54,9 @@ def test_runs_are_joined_across_blocks(spark):
 
 def test_ranges_include_both_ends(spark):
     ranges = [(1, 5, 5), (2, 9, 8), (3, -3, 9_000), (4, None, 1)]
-    numbers = groups.numbers_between(frame(spark, "key int, a bigint, b bigint", *ranges), "a", "b", "n")
+    numbers = groups.numbers_between(
+        frame(spark, "key int, a bigint, b bigint", *ranges), "a", "b", "n"
+    )
     assert_rows(numbers, [(1, 5), *((3, n) for n in range(-3, 9_001))])
 
 
@@ -62,13 +66,17 @@ def test_components_of_long_chains_that_span_many_batches(spark):
     chains = [nodes[:50_000], nodes[50_000:59_998], nodes[59_998:]]
     links = [link for chain in chains for link in zip(chain, chain[1:])]
     found = defaultdict(set)
-    for node, label in connected_components(frame(spark, "a bigint, b bigint", *sorted(links))).collect():
+    for node, label in connected_components(
+        frame(spark, "a bigint, b bigint", *sorted(links))
+    ).collect():
         found[label].add(node)
     assert sorted(found.values(), key=len, reverse=True) == list(map(set, chains))
 
 
 def test_identifiers_of_different_kinds_link_nothing(spark):
-    rows = frame(spark, "id bigint, a string, b string", (1, "x", None), (2, None, "x"), (3, None, None))
+    rows = frame(
+        spark, "id bigint, a string, b string", (1, "x", None), (2, None, "x"), (3, None, None)
+    )
     grouped = identity_groups(rows, "id", {"a": F.col("a"), "b": F.col("b")})
     assert_rows(grouped, [(1, 1, 1), (2, 2, 1), (3, 3, 1)])
 
@@ -91,6 +99,8 @@ def test_hierarchy_equals_walking_every_chain(spark, parents):
         places[node] = (None, None) if parent in chain else (chain[-1], len(chain) - 1)
         for above in chain:
             sums[above] += node + 1
-    nodes = frame(spark, "id int, boss int, weight bigint", *((n, p, n + 1) for n, p in parents.items()))
+    nodes = frame(
+        spark, "id int, boss int, weight bigint", *((n, p, n + 1) for n, p in parents.items())
+    )
     rolled = rollup_hierarchy(nodes, "id", "boss", ["weight"])
     assert_rows(rolled, [(node, *places[node], sums[node]) for node in parents])

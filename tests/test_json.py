@@ -44,7 +44,9 @@ def test_only_one_valid_value_of_the_declared_kind_is_a_document(spark):
 
 
 def test_a_value_of_another_type_is_null_and_harms_nothing_else(spark):
-    files = files_of(spark, '[{"n": "71", "s": 71, "b": 1, "d": "1"}, {"n": 7.0, "d": 2, "s": ""}, 5]')
+    files = files_of(
+        spark, '[{"n": "71", "s": 71, "b": 1, "d": "1"}, {"n": 7.0, "d": 2, "s": ""}, 5]'
+    )
     records = json_records_scan(files, "array<struct<n: bigint, s: string, b: boolean, d: double>>")
     assert_rows(records, [(0, None, None, None, None), (0, None, "", None, 2.0)])
 
@@ -75,7 +77,10 @@ def test_records_come_first_and_then_the_chosen_header_fields(documents, capsys)
 
 
 def test_records_without_header(documents):
-    assert unnest_records(documents, "students", sep="_").columns[2:4] == ["grade_math", "grade_physics"]
+    assert unnest_records(documents, "students", sep="_").columns[2:4] == [
+        "grade_math",
+        "grade_physics",
+    ]
 
 
 def test_keys_with_dots_flatten_and_clashes_are_refused(spark):
@@ -149,4 +154,6 @@ def test_inferred_export_holds_every_record_of_the_sample_files(spark, data_dir)
         for position, record in listed or [(None, None)]:
             name = record.get("name") if isinstance(record, dict) else None
             expected.append((file["file_id"], position, name))
-    assert_rows(json_inferred_export(spark, data_dir).select("file_id", "position", "name"), expected)
+    assert_rows(
+        json_inferred_export(spark, data_dir).select("file_id", "position", "name"), expected
+    )

@@ -35,3 +35,13 @@ QUERIES = [
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_result_equals_brute_force(spark, data_dir, query):
     assert_rows(query(spark, data_dir), getattr(brute_force, query.__name__)(data_dir))
+
+
+def test_the_untyped_sheet_has_every_named_cell(spark, data_dir):
+    result = workbooks.auditor_sheet_read(spark, data_dir)
+    rows, names = list(brute_force.bound_rows(data_dir, "REG_AUDITOR_202511")), result.columns[2:]
+    assert set(names) == {name for _, _, header, *_ in rows for name in header}
+    expected = [
+        (book["workbook_id"], no, *map(texts.get, names)) for book, *_, no, texts, _ in rows
+    ]
+    assert_rows(result, expected)

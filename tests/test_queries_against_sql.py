@@ -51,11 +51,13 @@ SQL = {
     feeds.feed_pending_versions: feeds_sql.PENDING_VERSIONS,
     feeds.feed_gap_backfill: feeds_sql.GAP_REQUESTS,
     feeds.feed_retention: feeds_sql.RETAINED_VERSIONS,
+    feeds.feed_zone_audit: feeds_sql.ZONE_FILES,
     objects.object_inventory: objects_sql.INVENTORY,
     objects.objects_snapshot_load: objects_sql.SNAPSHOT,
     objects.objects_dated_load: objects_sql.DATED_COPIES,
     objects.objects_incremental_sync: objects_sql.SYNC_ACTIONS,
     objects.objects_repeated_deliveries: objects_sql.REPEATED_DELIVERIES,
+    objects.objects_missing_deliveries: objects_sql.MISSING_WEEKS,
     sales.coffee_full_load: sales_sql.ALL_SALES,
     sales.csv_round_trip: sales_sql.ALL_SALES,
     sales.coffee_incremental_append: sales_sql.APPENDED_SALES,
@@ -65,6 +67,7 @@ SQL = {
     sales.coffee_validated_load: sales_sql.ROW_OUTCOMES,
     sales.coffee_daily_totals_refresh: sales_sql.DAILY_TOTALS,
     sales.coffee_load_reconciliation: sales_sql.MISSING_ROWS,
+    sales.coffee_load_repair: sales_sql.ALL_SALES,
     sales.high_water_marks: sales_sql.MARKS,
     sales.cursor_quality_audit: sales_sql.CURSOR_AUDIT,
     runs.config_incremental_load: runs_sql.LOAD_REPORTS,

@@ -55,7 +55,9 @@ def test_the_command_line_runs_chosen_tasks(spark, config, tmp_path, root, capsy
     config["tasks"]["numbers"]["sheet"] = "${sheet}"
     path = tmp_path / "tasks.json"
     path.write_text(json.dumps(config))
-    main([str(path), "--root", root, "--date", "2025-12-08", "--only", "numbers", "--set", "sheet=S"])
+    main(
+        [str(path), "--root", root, "--date", "2025-12-08", "--only", "numbers", "--set", "sheet=S"]
+    )
     assert "|numbers|3     |1         |" in capsys.readouterr().out
 
 
@@ -80,7 +82,9 @@ def test_secrets_come_from_the_environment(spark, monkeypatch):
 
 def test_a_cluster_needs_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    cluster = SimpleNamespace(
+        sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"}
+    )
     assert scratch_folder(cluster, "job").startswith("hdfs:///shared/quayside/job-")
     cluster.conf.clear()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 
 from quayside.operators.incremental import Mark, describe_mark, incremental_filter
 from quayside.plans.compaction import compact
-from quayside.plans.table_loads import incremental_append, incremental_upsert, lookback_reload
+from quayside.plans.table_loads import (
+    incremental_append,
+    incremental_upsert,
+    lookback_reload,
+    repair_table,
+)
 from quayside.plans.totals import Totals, refresh_totals
 from quayside.queries.sales import coffee_landing_compaction
 from quayside.sinks.merge import replace_keys, upsert
@@ -77,6 +82,22 @@ def test_appended_rows_bind_by_name_and_must_fit(table, rows):
     assert_rows(table.read(), [(1, 2), (3, 4)])
 
 
+def test_a_table_can_gain_a_column(spark, root, table, rows):
+    table.append(rows((1, 2)))
+    table.append(rows((3, 4)).select(F.lit("web").alias("channel"), "*"))
+    assert_rows(StoredTable(spark, root).read(), [(1, 2, None), (3, 4, "web")])
+
+
+def test_a_repair_finds_missed_changed_and_deleted_rows(table, rows):
+    table.append(rows((1, 1), (2, 1), (3, 1), (None, 1)))
+    source = rows((1, 1), (2, 9), (None, 1), (None, 1), (4, None))
+    assert_rows(
+        repair_table(source, table, ["key"]), [(2, 1, 1), (3, 0, 1), (4, 1, 0), (None, 2, 1)]
+    )
+    assert_rows(table.read(), source)
+    assert repair_table(source, table, ["key"]).isEmpty()
+
+
 def test_null_cursors_load_only_into_an_empty_table(table, rows):
     incremental_append(rows(), table, "at")
     incremental_append(rows((1, None)), table, "at")
@@ -130,16 +151,28 @@ def test_replaced_keys_without_new_rows_vanish(table, rows):
 
 def test_a_look_back_leaves_older_dates_untouched(spark, root):
     first, second = date(2025, 1, 1), date(2025, 1, 2)
-    lookback_reload(frame(spark, "day date, n int", (first, 1), (second, 1), (None, 1)), root, "day", None)
+    lookback_reload(
+        frame(spark, "day date, n int", (first, 1), (second, 1), (None, 1)), root, "day", None
+    )
     old_files = set(Path(root, "day=2025-01-01").iterdir())
-    stored = lookback_reload(frame(spark, "day date, n int", (first, 2), (second, 2)), root, "day", second)
+    stored = lookback_reload(
+        frame(spark, "day date, n int", (first, 2), (second, 2)), root, "day", second
+    )
     assert_rows(stored, [(first, 1), (second, 2)])
     assert set(Path(root, "day=2025-01-01").iterdir()) == old_files
 
 
 def test_totals_catch_up_after_a_stop_and_leave_other_days_alone(spark, root):
-    totals = Totals("id", "at", F.col("price") > 0, {"day": F.col("day")}, "n", {"sum": F.col("price")})
-    history = [(1, 1, "mon", 5), (2, 2, "tue", 7), (3, 3, "wed", 1), (2, 4, "wed", 8), (3, 5, "wed", 0)]
+    totals = Totals(
+        "id", "at", F.col("price") > 0, {"day": F.col("day")}, "n", {"sum": F.col("price")}
+    )
+    history = [
+        (1, 1, "mon", 5),
+        (2, 2, "tue", 7),
+        (3, 3, "wed", 1),
+        (2, 4, "wed", 8),
+        (3, 5, "wed", 0),
+    ]
 
     def refresh(n_seen):
         summary = StoredTable(spark, f"{root}/summary", partition_by=["day"])
@@ -174,8 +207,9 @@ def test_daily_files_are_compacted_by_month(spark, data_dir):
     months = list(bag(coffee_landing_compaction(spark, data_dir)))
     _, expected = run_sql(
         data_dir,
-        """SELECT date_trunc('month', recorded_at)::DATE, count(*), count(DISTINCT recorded_at::DATE),
-                  max(recorded_at) FROM coffee_sales GROUP BY 1""",
+        """SELECT date_trunc('month', recorded_at)::DATE, count(*),
+                  count(DISTINCT recorded_at::DATE), max(recorded_at)
+           FROM coffee_sales GROUP BY 1""",
     )
     assert_rows([month[:4] for month in months], expected)
     assert all(before >= n_days and after == 1 for _, _, n_days, _, before, after in months)

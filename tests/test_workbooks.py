@@ -12,7 +12,9 @@ TYPES = {"No.": "string", "Since": "date"}
 
 @pytest.fixture
 def workbooks(spark):
-    first = workbook_of({"Notes": [["x"], ["y"]], SHEET: [["No.", "Since"], ["007", 45000], [], [8.0, " "]]})
+    first = workbook_of(
+        {"Notes": [["x"], ["y"]], SHEET: [["No.", "Since"], ["007", 45000], [], [8.0, " "]]}
+    )
     return frame(
         spark,
         "book string, content binary",
@@ -61,4 +63,6 @@ def test_rows_and_cells_without_an_address_follow_the_one_before(spark):
     sheet = """<row><c t="str"><v>a</v></c><c t="str"><v>b</v></c><c t="str"><v>c</v></c></row>
                <row r="5"><c r="B5"><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row>"""
     workbooks = frame(spark, "content binary", (workbook_of({"S": sheet}),))
-    assert_rows(workbook_sheet_scan(workbooks, "S"), [("S", 5, None, "1", "2"), ("S", 6, "3", None, None)])
+    assert_rows(
+        workbook_sheet_scan(workbooks, "S"), [("S", 5, None, "1", "2"), ("S", 6, "3", None, None)]
+    )
