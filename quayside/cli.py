@@ -22,11 +22,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("config", help="a YAML or JSON file")
     parser.add_argument("--root", required=True, help="the folder that receives all outputs")
     parser.add_argument(
-        "--date", type=date.fromisoformat, default=date.today(), help="the run date (default: today)"
+        "--date", type=date.fromisoformat, default=date.today(), help="run date (default: today)"
     )
     parser.add_argument("--only", nargs="+", metavar="TASK", help="run just these tasks")
     parser.add_argument(
-        "--set", nargs="+", default=[], metavar="NAME=VALUE", help="values for ${NAME} in the config"
+        "--set", nargs="+", default=[], metavar="NAME=VALUE", help="fill ${NAME} in the config"
     )
     options = parser.parse_args(arguments)
     variables = dict(pair.partition("=")[::2] for pair in options.set)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import header_names
 from quayside.functions.text import utf8_text
-from quayside.functions.times import micros_between
+from quayside.functions.times import micros_between, parse_time
 from quayside.operators.baselines import robust_scores
 from quayside.operators.changes import old_and_new, only_changes
 from quayside.operators.convert import convert_types
