@@ -192,12 +192,13 @@ def route_summary(responses: DataFrame) -> DataFrame:
 
     routes = _records(members, "routes").select(*VERSION_KEY, "route_id").dropna().distinct()
     trips = _records(members, "trips").select("feed_id", "route_id", "trip_id").dropna().distinct()
-    calls = _records(members, "stop_times").select(
-        "feed_id",
-        "trip_id",
-        "stop_id",
-        service_seconds(F.col("departure_time")).alias("departure"),
-        service_seconds(F.col("arrival_time")).alias("arrival"),
+    calls = (
+        _records(members, "stop_times")
+        .groupBy("feed_id", "trip_id", "stop_id")
+        .agg(
+            F.min(service_seconds(F.col("departure_time"))).alias("departure"),
+            F.max(service_seconds(F.col("arrival_time"))).alias("arrival"),
+        )
     )
     route = ["feed_id", "route_id"]
     per_route = calls.join(trips, ["feed_id", "trip_id"]).groupBy(*route)

@@ -23,7 +23,9 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 def split_records(text: Column) -> Column:
     """The records of a file, header first, each as it was written."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"({_RECORD})(?:\r?\n|\z)"), 1), "")
+    with_quotes = F.regexp_extract_all(text, F.lit(rf"({_RECORD})(?:\r?\n|\z)"), 1)
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.array_remove(F.when(text.contains('"'), with_quotes).otherwise(lines), "")
 
 
 def split_fields(record: Column) -> Column:

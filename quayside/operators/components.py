@@ -8,6 +8,7 @@ are scrambled anew each time, so a chain of any length vanishes in logarithmical
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from quayside.operators.groups import with_group_totals
 from quayside.runtime import materialize, materialize_counted
 
+# About a million links, whatever the size of a partition.
+_BATCHES_PER_CHUNK = 100
+
 
 def identity_groups(rows: DataFrame, row_id: str, identifiers: Mapping[str, Column]) -> DataFrame:
     """Group the rows that share any identifier, directly or through other rows.
@@ -77,9 +81,9 @@ def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _propose_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Before the shuffle, follow the links that lie in one batch as far as they lead."""
-    for batch in batches:
-        a, b, rank_a, rank_b = (values.to_numpy() for values in batch.columns)
+    """Before the shuffle, follow the links that lie in one chunk as far as they lead."""
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        a, b, rank_a, rank_b = map(np.asarray, pa.Table.from_batches(chunk).columns)
         ranks, seen_at, ends = np.unique(
             np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True
         )

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quayside.sinks.table import StoredTable
 
+# What Spark calls the folder of rows that have no value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def compact(table: StoredTable, folder: str, value: Column, target_bytes: int = 256 << 20) -> int:
     """Pack the files under half of ``target_bytes`` into folders ``<folder>=<value>``.
@@ -19,7 +21,7 @@ def compact(table: StoredTable, folder: str, value: Column, target_bytes: int =
     shuffled, and a large folder gets as many tasks as it gets files. Readers switch from the
     small files to the packed ones in one step.
     """
-    text = value.cast("string")
+    text = F.coalesce(F.nullif(value.cast("string"), F.lit("")), F.lit(_NO_VALUE))
     small = table.read_with_files().where(F.col("_file_bytes") < target_bytes // 2)
     pieces = small.groupBy("_file", "_file_bytes", text).count().collect()
 
@@ -30,12 +32,12 @@ def compact(table: StoredTable, folder: str, value: Column, target_bytes: int =
         files[name].append(file)
         n_bytes[name] += file_bytes * n_rows / rows_in_file[file]
 
-    packed, replaced = [], set()
+    packed, replaced = {}, set()
     for name, its_files in files.items():
         needed = math.ceil(n_bytes[name] / target_bytes)
         if needed < len(its_files) or not all(f"/{folder}=" in file for file in its_files):
-            packed.append(table.read(its_files).where(text.eqNullSafe(name)).coalesce(needed))
+            packed[name] = table.read(its_files).where(text == name).coalesce(needed)
             replaced.update(its_files)
     if packed:
-        table.rewrite(replaced, reduce(DataFrame.union, packed), folders={folder: value})
+        table.repack(replaced, folder, packed)
     return len(replaced)

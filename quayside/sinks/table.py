@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import quoted
 from quayside.operators.incremental import Mark, high_water_mark
-from quayside.runtime import counted, local_rows
+from quayside.runtime import counted, local_rows, side_by_side
 from quayside.storage import paths
 
 log = logging.getLogger(__name__)
@@ -66,9 +66,9 @@ class StoredTable:
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The rows of all finished loads, or only those in ``files``."""
         rows = self.read_with_files()
-        return (rows if files is None else rows.where(_is_in("_file", files))).drop(
-            "_file", "_file_bytes"
-        )
+        if files is not None:
+            rows = rows.where(_is_in("_file", files))
+        return rows.drop("_file", "_file_bytes")
 
     def read_with_files(self) -> DataFrame:
         """As `read`, with each row's ``_file`` and that file's size, ``_file_bytes``."""
@@ -89,32 +89,26 @@ class StoredTable:
         """Add rows, creating the table if need be. New columns are null in earlier rows."""
         return self.rewrite([], rows, progress)
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
+    def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, whatever its schema was."""
-        return self._finish([], rows, {}, progress)
+        return self._load([], rows, {})
 
     def rewrite(
-        self,
-        files: Collection[str],
-        rows: DataFrame,
-        progress: Progress | None = None,
-        folders: Mapping[str, Column] | None = None,
+        self, files: Collection[str], rows: DataFrame, progress: Progress | None = None
     ) -> int:
-        """Put ``rows`` in the place of everything that ``files`` hold.
+        """Put ``rows`` in the place of everything that ``files`` hold."""
+        fitting = self._conform(rows) if self.exists else rows
+        return self._load(self._loads_without(files), fitting, progress or {})
 
-        ``folders`` lays this load out by values that are not columns of the table.
-        """
-        if self.exists:
-            rows = self._conform(rows)
-        by_folder = defaultdict(list)
-        for file in files:
-            by_folder[file.split("/")[0]].append(file)
-        kept = []
-        for load in self._loads:
-            superseded = sorted({*load.superseded, *by_folder[load.folder]})
-            if not by_folder[load.folder] or len(superseded) < self._count_files(load):
-                kept.append(load._replace(superseded=superseded))
-        return self._finish(kept, rows, folders or {}, progress)
+    def repack(self, files: Collection[str], by: str, parts: Mapping[str, DataFrame]) -> None:
+        """Store the rows of ``files`` anew, each of their ``parts`` in a folder ``<by>=<name>``."""
+        load = _Load(self._new_folder(), [by], [])
+
+        def write(name: str) -> None:
+            parts[name].write.parquet(f"{self.path}/{load.folder}/{by}={paths.folder_name(name)}")
+
+        side_by_side(self.spark, write, parts, at_once=64)
+        self._issue_receipt([*self._loads_without(files), load], self.schema, {})
 
     def unused_paths(self) -> list[str]:
         """Superseded files and folders, and those of stopped loads, for the storage to expire."""
@@ -128,19 +122,28 @@ class StoredTable:
         files = [file for load in self._loads for file in load.superseded]
         return [f"{self.path}/{name}" for name in folders + files]
 
-    def _finish(
-        self,
-        kept: list[_Load],
-        rows: DataFrame,
-        folders: Mapping[str, Column],
-        progress: Progress | None,
-    ) -> int:
-        folder = f"load={self.load_no + 1:06d}-{uuid.uuid4().hex[:8]}"
-        load = _Load(folder, list(folders) or self.partition_by, [])
-        observed, count = counted(rows.withColumns(dict(folders)))
-        observed.write.parquet(f"{self.path}/{folder}", partitionBy=load.partition_by)
+    def _new_folder(self) -> str:
+        return f"load={self.load_no + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _loads_without(self, files: Collection[str]) -> list[_Load]:
+        by_folder = defaultdict(list)
+        for file in files:
+            by_folder[file.split("/")[0]].append(file)
+        listed = self.read_with_files().inputFiles() if files else []
+        n_files = Counter(file[file.rindex("/load=") :].split("/")[1] for file in listed)
+        kept = []
+        for load in self._loads:
+            superseded = sorted({*load.superseded, *by_folder[load.folder]})
+            if not by_folder[load.folder] or len(superseded) != n_files[load.folder]:
+                kept.append(load._replace(superseded=superseded))
+        return kept
+
+    def _load(self, kept: list[_Load], rows: DataFrame, progress: Progress) -> int:
+        load = _Load(self._new_folder(), self.partition_by, [])
+        observed, count = counted(rows)
+        observed.write.parquet(f"{self.path}/{load.folder}", partitionBy=load.partition_by)
         n_rows = count()
-        self._issue_receipt([*kept, load] if n_rows else kept, rows.schema, progress or {})
+        self._issue_receipt([*kept, load] if n_rows else kept, rows.schema, progress)
         log.info("load %d of %s wrote %d rows", self.load_no, self.path, n_rows)
         return n_rows
 
@@ -187,9 +190,6 @@ class StoredTable:
         columns = self.schema.toNullable().toDDL()
         return local_rows(self.spark, [], f"{columns}, _file string, _file_bytes bigint")
 
-    def _count_files(self, load: _Load) -> int:
-        return sum(f"/{load.folder}/" in file for file in self.read_with_files().inputFiles())
-
     def _receipt_path(self, load_no: int) -> str:
         return f"{self.path}/_receipts/{load_no:06d}.json"
 

@@ -29,7 +29,8 @@ def ingest_students(files: DataFrame, folder: str, checkpoint: str) -> DataStrea
         if processed.exists:
             batch = unseen(batch, processed.read(), ["file_id"])
         is_broken = F.col("document").isNull()
-        parsed = read_classes(batch.dropDuplicates(["file_id"]))
+        shared_out = batch.repartition(spark.sparkContext.defaultParallelism, "file_id")
+        parsed = read_classes(shared_out.dropDuplicates(["file_id"]))
         load_no = processed.load_no + 1
         with cached(parsed.withColumn("body", F.when(is_broken, F.col("body")))) as classes:
             for table, rows in (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.operators.groups import Total
+from quayside.operators.groups import Total, latest_per_key
 from quayside.runtime import cached
 from quayside.sinks.merge import merge, unseen
 from quayside.sinks.table import StoredTable
@@ -27,7 +27,7 @@ def append_once(
     def store(batch: DataFrame, batch_id: int) -> None:
         table = StoredTable(batch.sparkSession, path)
         rows = unseen(batch, table.read(), keys) if table.exists else batch
-        table.append(rows.dropDuplicates(list(keys)))
+        table.append(latest_per_key(rows, keys, order=keys))
 
     return stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
 
@@ -52,7 +52,8 @@ def keep_totals(
         # Batch numbers start again with a new checkpoint, which also brings a new query id.
         query_id = paths.read_json(spark, f"{checkpoint}/metadata")["id"]
         if batch_id > table.progress.get(query_id, -1):
-            with cached(combine(batch)) as subtotals:
+            cores = spark.sparkContext.defaultParallelism
+            with cached(combine(batch).coalesce(cores)) as subtotals:
                 merge(table, subtotals, keys, combine, progress={query_id: batch_id})
 
     values = stream.select(*keys, *(value.alias(name) for name, (_, value) in totals.items()))
