@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from quayside.config import read_config
 from quayside.plans.database_exports import ingest_by_config
-from quayside.plans.runs import run_tasks
+from quayside.tasks import run_tasks
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

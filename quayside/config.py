@@ -70,7 +70,10 @@ def open_bucket(spark: SparkSession, settings: Settings) -> Bucket:
 
 
 def open_files(spark: SparkSession, settings: Settings, suffix: str) -> DataFrame:
-    """One row per file: a Parquet ``dataset`` of files, or the objects under a ``prefix``."""
+    """One row per file, which its first column identifies.
+
+    The files are the rows of a Parquet ``dataset``, or a bucket's objects under a ``prefix``.
+    """
     if "dataset" in settings:
         return spread(spark.read.parquet(settings["dataset"]))
     return open_bucket(spark, settings).objects(settings.get("prefix", ""), suffix)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import first_match, total
+from quayside.functions.text import utf8_text
 from quayside.operators.groups import latest_per_key
 from quayside.runtime import materialize
 from quayside.sinks.exports import Routed, export_with_quarantine
@@ -49,6 +50,16 @@ _HEADER = {
 }
 
 
+def as_class_files(objects: DataFrame) -> DataFrame:
+    """The objects of a bucket as files, each with the shape that its folder is named for."""
+    return objects.select(
+        F.col("version_id").alias("file_id"),
+        F.regexp_extract("object_key", r"([^/]*)/[^/]*\z", 1).alias("shape"),
+        F.col("last_modified").alias("arrived_at"),
+        utf8_text(F.col("content")).alias("body"),
+    )
+
+
 def read_classes(files: DataFrame) -> DataFrame:
     """Add ``document``, with the ``students`` and ``header`` of any shape under one schema.
 

@@ -69,7 +69,7 @@ def load_converted_sheets(
 
     def load(rows: DataFrame) -> Routed:
         converted = convert_types(bind_text(rows, list(types)), types, formats, on_error="report")
-        folder = f"{root}/destination/{name}"
+        folder = f"{root}/destination/sheets/{name}"
         return export_with_quarantine(converted, folder, F.size("rejects") > 0)
 
     return _run(workbooks, sheet_pattern, load, f"{root}/reports/{name}")
@@ -84,14 +84,14 @@ def load_cells(workbooks: DataFrame, root: str) -> DataFrame:
     return _run(workbooks, ".*", load, f"{root}/reports/sheet_cells")
 
 
-def load_rows(workbooks: DataFrame, sheets: Sequence[str], root: str) -> DataFrame:
+def load_rows(workbooks: DataFrame, sheets: Sequence[str], root: str, name: str) -> DataFrame:
     """Land the data rows of some sheets, whatever their columns, as ``header`` and ``texts``."""
 
     def load(rows: DataFrame) -> DataFrame:
         data_rows = rows.where("sheet_row > 1").drop("error")
-        return parquet_export(data_rows, f"{root}/destination/sheet_rows")
+        return parquet_export(data_rows, f"{root}/destination/sheets/{name}")
 
-    return _run(workbooks, "|".join(map(re.escape, sheets)), load, f"{root}/reports/sheet_rows")
+    return _run(workbooks, "|".join(map(re.escape, sheets)), load, f"{root}/reports/{name}")
 
 
 def _run(

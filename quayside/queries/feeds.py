@@ -12,7 +12,7 @@ from quayside.plans import feed_downloads, feed_landing
 from quayside.queries import inputs
 from quayside.runtime import scratch_folder
 from quayside.sinks.zone import LandingZone
-from quayside.sources.feeds import VERSION_KEY, RecordedFeeds, announcements
+from quayside.sources.feeds import VERSION_KEY, RecordedFeeds
 from quayside.sources.parquet import read_dataset
 
 VERSION_RANGE = 930, 939
@@ -91,7 +91,7 @@ def feed_pending_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that fill the gaps in a zone holding only the announced versions."""
     servers, zone = inputs.feed_servers(spark, data_dir), _new_zone(spark)
-    zone.land(servers.fetch(announcements(servers.polls).select(*VERSION_KEY).distinct()))
+    zone.land(servers.fetch(servers.announced().select(*VERSION_KEY).distinct()))
     requests = zone.with_content(feed_landing.fill_gaps(servers, zone))
     action, digest = F.col("event").alias("action"), F.md5("content").alias("digest")
     return requests.select(*VERSION_KEY, action, digest)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans.runs import run_tasks
 from quayside.plans.table_loads import load_by_config
 from quayside.queries import inputs
 from quayside.runtime import local_rows, scratch_folder
+from quayside.tasks import run_tasks
 
 
 def config_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,11 @@ from __future__ import annotations
 import logging
 import uuid
 from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,23 +120,23 @@ class StoredTable:
             if name.startswith("load=") and name not in in_use
             if int(name.removeprefix("load=").split("-")[0]) <= self.load_no
         ]
-        files = [file for load in self._loads for file in load.superseded]
+        files = [unquote(file) for load in self._loads for file in load.superseded]
         return [f"{self.path}/{name}" for name in folders + files]
 
     def _new_folder(self) -> str:
         return f"load={self.load_no + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def _loads_without(self, files: Collection[str]) -> list[_Load]:
-        by_folder = defaultdict(list)
-        for file in files:
-            by_folder[file.split("/")[0]].append(file)
-        listed = self.read_with_files().inputFiles() if files else []
-        n_files = Counter(file[file.rindex("/load=") :].split("/")[1] for file in listed)
+        """The loads with ``files`` superseded. One that has no other file left is dropped."""
+        if not files:
+            return self._loads
+        listed = (uri[uri.rindex("/load=") + 1 :] for uri in self.read_with_files().inputFiles())
+        stored, replaced = _by_folder(listed), _by_folder(files)
         kept = []
         for load in self._loads:
-            superseded = sorted({*load.superseded, *by_folder[load.folder]})
-            if not by_folder[load.folder] or len(superseded) != n_files[load.folder]:
-                kept.append(load._replace(superseded=superseded))
+            superseded = replaced[load.folder].union(load.superseded)
+            if stored[load.folder] - superseded:
+                kept.append(load._replace(superseded=sorted(superseded)))
         return kept
 
     def _load(self, kept: list[_Load], rows: DataFrame, progress: Progress) -> int:
@@ -194,6 +195,14 @@ class StoredTable:
         return f"{self.path}/_receipts/{load_no:06d}.json"
 
 
+def _by_folder(files: Iterable[str]) -> defaultdict[str, set[str]]:
+    grouped = defaultdict(set)
+    for file in files:
+        grouped[file.split("/")[0]].add(file)
+    return grouped
+
+
 def _is_in(expression: str, files: Collection[str]) -> Column:
-    """One parsed ``IN`` list; ``Column.isin`` would call the JVM once for every file."""
-    return F.expr(f"{expression} IN ({', '.join(map(repr, files))})" if files else "false")
+    """``Column.isin`` would call the JVM once per file. The names are already URL-encoded."""
+    listed = ", ".join(f"'{file}'" for file in files)
+    return F.expr(f"{expression} IN ({listed})" if files else "false")

@@ -59,12 +59,16 @@ class RecordedFeeds:
     def latest_versions(self) -> DataFrame:
         """The last valid poll counts, and of two at one time the greater number."""
         order = ["polled_at", "feed_version"]
-        return latest_per_key(announcements(self.polls), ["feed_id"], order).select(*VERSION_KEY)
+        return latest_per_key(self.announced(), ["feed_id"], order).select(*VERSION_KEY)
+
+    def announced(self) -> DataFrame:
+        if self.polls is None:
+            raise ValueError("no polls of the feeds' pointers were recorded")
+        return announcements(self.polls)
 
     def known_versions(self) -> DataFrame:
         """The versions that were requested or announced, some of them more than once."""
-        announced = announcements(self.polls).select(*VERSION_KEY)
-        return self.archives.select(*VERSION_KEY).union(announced)
+        return self.archives.select(*VERSION_KEY).union(self.announced().select(*VERSION_KEY))
 
     def fetch(self, versions: DataFrame, template: str = ARCHIVE_TEMPLATE) -> DataFrame:
         """Once stored the requests have a known size, so a few of them shuffle no archive."""

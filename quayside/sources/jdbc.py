@@ -26,11 +26,11 @@ class JdbcDatabase(Database):
         self.options = defaults | {name: str(value) for name, value in options.items()}
 
     def catalog(self, schema: str | None = None) -> list[str]:
-        with closing(self._connect()) as connection:
-            schema = schema or connection.getSchema()
-            found = connection.getMetaData().getTables(connection.getCatalog(), schema, "%", None)
-            described = _records(found, "TABLE_SCHEM", "TABLE_NAME", "TABLE_TYPE")
-            return sorted(n for owner, n, kind in described if (owner, kind) == (schema, "TABLE"))
+        return sorted(name for name, kind in self._relations(schema).items() if kind == "TABLE")
+
+    def has_table(self, name: str, schema: str | None = None) -> bool:
+        """Views and partitioned tables can be read too, when they are asked for by name."""
+        return name in self._relations(schema)
 
     def split_column(self, name: str, schema: str | None = None) -> str | None:
         """The first column of the primary key, if it is numeric."""
@@ -64,6 +64,13 @@ class JdbcDatabase(Database):
             finally:
                 connection.rollback()
 
+    def _relations(self, schema: str | None) -> dict[str, str]:
+        with closing(self._connect()) as connection:
+            schema = schema or connection.getSchema()
+            found = connection.getMetaData().getTables(connection.getCatalog(), schema, "%", None)
+            described = _records(found, "TABLE_SCHEM", "TABLE_NAME", "TABLE_TYPE")
+            return {name: kind for owner, name, kind in described if owner == schema}
+
     def _read(self, relation: str, ranges: Sequence[str]) -> DataFrame:
         return self.spark.read.jdbc(
             self.options["url"], relation, predicates=list(ranges) or None, properties=self.options

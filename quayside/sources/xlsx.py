@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from functools import reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 from quayside.functions.text import WHITE_SPACE
 from quayside.sources.archives import ZIP_ERRORS
@@ -27,7 +28,7 @@ def read_rows(content: bytes | None, sheet_pattern: str) -> list[tuple]:
             if damaged := package.testzip():
                 raise ValueError(f"wrong checksum in {damaged}")
             return list(_workbook_rows(package, sheet_pattern))
-    except (*ZIP_ERRORS, ElementTree.ParseError, LookupError) as error:
+    except (*ZIP_ERRORS, ElementTree.ParseError, expat.ExpatError, LookupError) as error:
         return [(None, None, None, None, None, None, repr(error))]
 
 
@@ -41,13 +42,16 @@ def _workbook_rows(package: zipfile.ZipFile, sheet_pattern: str) -> Iterator[tup
 
     shared = None
     for sheet in workbook.iter(f"{ns}sheet"):
-        name = sheet.attrib["name"]
+        attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
+        name, part = attributes["name"], links[attributes["id"]]
         if not re.fullmatch(sheet_pattern, name, re.DOTALL):
+            # Whether a workbook is readable must not depend on the sheet that is asked for.
+            with package.open(part) as xml:
+                expat.ParserCreate().ParseFile(xml)
             continue
         if shared is None:
             items = _stream(package, links.get("sharedStrings"), f"{ns}si")
             shared = [_joined_text(item, ns) for item in items]
-        part = links[{key.rpartition("}")[2]: value for key, value in sheet.items()}["id"]]
         rows = {no: cells for no, *cells in _sheet_rows(package, part, ns, shared)}
         rows.setdefault(1, ([], []))
         for row_no, (texts, is_number) in rows.items():

@@ -10,7 +10,7 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-_SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|_committed_.*|\.spark-staging.*|\w+=.*")
+_SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging.*|\..*\.crc|\w+=.*")
 
 
 def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:

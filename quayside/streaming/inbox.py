@@ -12,7 +12,9 @@ def read_inbox(
     spark: SparkSession, folder: str, schema: str, batch_bytes: int = 64 << 30
 ) -> DataFrame:
     """The files in ``folder`` under a declared schema, in batches of about ``batch_bytes``."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    # By default Spark skips a file that was last modified a week before the newest one.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(schema).parquet(folder)
 
 
 def drain(job: DataStreamWriter) -> None:

@@ -18,7 +18,7 @@ from quayside.config import (
     open_files,
     read_config,
 )
-from quayside.datasets.school_marks import load_students
+from quayside.datasets import school_marks
 from quayside.functions.text import utf8_text
 from quayside.plans import feed_landing, json_exports, object_loads, workbook_loads
 from quayside.plans.database_exports import ingest_by_catalog, ingest_by_config
@@ -106,7 +106,10 @@ def _json_export(spark: SparkSession, task: Settings, root: str, run_date: date)
 
 def _students(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
     files = open_files(spark, task["source"], ".json")
-    return load_students(files, f"{root}/destination/students").table.count()
+    if "body" not in files.columns:
+        files = school_marks.as_class_files(files)
+    folder = f"{root}/destination/students/{task['name']}"
+    return school_marks.load_students(files, folder).table.count()
 
 
 def _sheet_export(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
@@ -118,7 +121,7 @@ def _sheet_export(spark: SparkSession, task: Settings, root: str, run_date: date
 
 def _sheet_rows(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
     workbooks = open_files(spark, task["source"], ".xlsx")
-    return workbook_loads.load_rows(workbooks, task["sheets"], root).count()
+    return workbook_loads.load_rows(workbooks, task["sheets"], root, task["name"]).count()
 
 
 def _object_snapshot(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:

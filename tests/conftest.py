@@ -10,7 +10,8 @@ from tests.odd_rows import copy_with_odd_rows
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a failed task gets another attempt.
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -12,6 +12,7 @@ from xml.sax.saxutils import escape
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 
 from quayside.runtime import local_rows
 from quayside.storage import paths
@@ -71,6 +72,17 @@ def stop_before(control_file):
             yield
 
 
+def failing_once(rows):
+    """The same rows, from tasks whose first attempt dies after handing them all over."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("stopped by the test")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def zip_of(*entries, compression=zipfile.ZIP_DEFLATED):
     """An archive of (name, content) entries, in which names may repeat."""
     buffer = io.BytesIO()

@@ -6,9 +6,11 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 from statistics import mean
 
+from pyspark.sql import functions as F
+
 from quayside.datasets.deliveries import detect_anomalies
 from quayside.operators.baselines import forecast_by_weekday
-from quayside.operators.profile import split_borders
+from quayside.operators.profile import estimate_cardinality, split_borders
 from quayside.queries import objects, sales
 from quayside.sources.buckets import VersionedBucket
 from quayside.streaming.objects import CHANGE_SCHEMA
@@ -36,6 +38,12 @@ def test_cardinalities_are_within_five_percent(spark, data_dir):
         assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
+def test_empty_text_is_a_value_and_null_is_none(spark):
+    rows = frame(spark, "a string, b int", ("", None), ("", None))
+    estimates = estimate_cardinality(rows, F.lit("once")).where("period = 'all'")
+    assert_rows(estimates, [("all", "a", 2, 1), ("all", "b", 0, 0)])
+
+
 def test_borders_cut_the_sales_evenly(spark, data_dir):
     ids = sorted(row["sale_id"] for row in rows_of(data_dir, "coffee_sales"))
     borders = sales.approx_split_bounds(spark, data_dir).collect()

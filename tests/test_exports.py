@@ -17,7 +17,7 @@ from tests.support import assert_rows, frame
 VALUES = st.none() | st.text(st.sampled_from('aN ,"\\\r\n\t#\x00\ufeff '), max_size=6)
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(rows=st.lists(st.tuples(VALUES, VALUES), min_size=100, max_size=200))
 def test_any_text_survives_csv(spark, tmp_path_factory, rows):
     folder = mkdtemp(dir=tmp_path_factory.getbasetemp())

@@ -12,7 +12,7 @@ from quayside.sinks.zone import LandingZone
 from quayside.sources.archives import archive_extract
 from quayside.sources.feeds import ARCHIVE_TEMPLATE, POINTER_PATH, RecordedFeeds
 from quayside.sources.http import HttpFeeds, RequestPolicy, fetch_urls
-from tests.support import assert_rows, frame, stop_before, zip_of
+from tests.support import assert_rows, failing_once, frame, stop_before, zip_of
 
 
 def servers_of(spark, archives, latest=None):
@@ -60,7 +60,7 @@ def test_an_archive_counts_whole_or_not_at_all(spark):
 def test_landing_again_replaces_only_that_version(spark, root):
     zone = LandingZone(spark, root)
     zone.land(servers_of(spark, {(1, 999): b"a", (1, 1000): b"b", (2, 1000): b"c"}).archives)
-    zone.land(servers_of(spark, {(1, 1000): b"d", (2, 1000): b""}).archives)
+    zone.land(failing_once(servers_of(spark, {(1, 1000): b"d", (2, 1000): b""}).archives))
     assert archives_under(root) == {
         "gtfs/feed_id=1/feed_version=999/feed.zip": b"a",
         "gtfs/feed_id=1/feed_version=1000/feed.zip": b"d",

@@ -82,7 +82,7 @@ def test_bad_values_raise_become_null_or_are_reported(spark):
 CSV_PIECES = st.sampled_from([b"a", b"B", b" ", b",", b'"', b'""', b"\n", b"\r\n", b"\r", b"\xe9"])
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.lists(CSV_PIECES, max_size=25).map(b"".join), min_size=60, max_size=100))
 def test_csv_records_equal_a_character_by_character_parser(spark, contents):
     contents = contents + [b"a,B\n" + content for content in contents]

@@ -1,4 +1,6 @@
 import json
+import random
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -43,6 +45,36 @@ def test_only_one_valid_value_of_the_declared_kind_is_a_document(spark):
     assert_rows(parsed.dropna(subset="document").select("file_id"), [(0,)])
 
 
+def test_damaged_files_are_read_as_python_reads_them(spark):
+    # Valid files, made up and then damaged at random for this test.
+    chance, bodies, expected = random.Random(5), [], []
+    values = [
+        "1",
+        "-20",
+        "1.0",
+        "1e1",
+        '"3"',
+        '"\\u0041\\""',
+        "true",
+        "null",
+        "[1, {}]",
+        '{"a": 2}',
+    ]
+    for file_id in range(3_000):
+        fields = (f'"{chance.choice("abA")}": {chance.choice(values)}' for _ in range(3))
+        body = f"{{{', '.join(fields)}}}"
+        at = chance.randrange(len(body) + 1)
+        junk = chance.choice(["", *"{}[],:\"'\\/0.e+- \t\n\f\0\u00a0"])
+        bodies.append(body[:at] + junk + body[at + chance.randrange(2) :])
+        with suppress(ValueError):
+            top = json.loads(bodies[-1])
+            typed = (
+                top[k] if type(top.get(k)) is kind else None for k, kind in zip("ab", (int, str))
+            )
+            expected.append((file_id, *typed))
+    assert_rows(json_records_scan(files_of(spark, *bodies), "a bigint, b string"), expected)
+
+
 def test_a_value_of_another_type_is_null_and_harms_nothing_else(spark):
     files = files_of(
         spark, '[{"n": "71", "s": 71, "b": 1, "d": "1"}, {"n": 7.0, "d": 2, "s": ""}, 5]'

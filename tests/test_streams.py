@@ -1,8 +1,11 @@
 """Each stream is stopped in the middle of a batch, restarted, and then sent old rows again."""
 
+import os
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from quayside.sinks.table import StoredTable
 from quayside.sinks.zone import LandingZone
 from quayside.sources.feeds import RecordedFeeds
 from quayside.streaming import feeds, objects, students, tables
-from quayside.streaming.inbox import replay
+from quayside.streaming.inbox import drain, read_inbox, replay
 from tests.support import assert_rows, frame, stop_before
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 1, 2)
@@ -39,6 +42,15 @@ def test_each_key_is_appended_once(spark, root):
     assert_rows(StoredTable(spark, f"{root}/table").read(), [(0,), (1,), (2,)])
 
 
+def test_a_file_with_an_old_modification_time_is_still_read(spark, root):
+    job = partial(tables.append_once, path=f"{root}/table", keys=["id"], checkpoint=f"{root}/state")
+    replay([spark.range(1)], f"{root}/inbox", "id bigint", job)
+    pq.write_table(pa.table({"id": [1]}), f"{root}/inbox/old.parquet")
+    os.utime(f"{root}/inbox/old.parquet", (0, 0))
+    drain(job(read_inbox(spark, f"{root}/inbox", "id bigint")))
+    assert_rows(StoredTable(spark, f"{root}/table").read(), [(0,), (1,)])
+
+
 def test_totals_count_each_row_once(spark, root):
     deliveries = [[(1,), (None,)], [(None,), (2,)], [(2,), (None,)]]
     run_with_a_stop(spark, root, count_keys(root), "key int", deliveries)

@@ -17,7 +17,7 @@ from quayside.queries.sales import coffee_landing_compaction
 from quayside.sinks.merge import replace_keys, upsert
 from quayside.sinks.table import StoredTable
 from tests.odd_rows import SKIPPED_HOUR
-from tests.support import assert_rows, bag, frame, plan_of, run_sql, stop_before
+from tests.support import assert_rows, bag, failing_once, frame, plan_of, run_sql, stop_before
 
 
 @pytest.fixture
@@ -136,6 +136,27 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, root, rows):
     assert [key for key, file in files_by(table, "key").items() if file == before.get(key)] == [3]
 
 
+def test_expiring_the_unused_files_loses_nothing(spark, root):
+    def spelled(at, *keys):
+        return frame(spark, "key string, at int", *((key, at) for key in keys))
+
+    keys = ["it's", "a b/é", "${x}\\", "50%"]
+    upsert(StoredTable(spark, root, ["key"]), spelled(1, *keys), ["key"], ["at"])
+    for changed in (keys[:1], keys[1:3]):
+        table = StoredTable(spark, root, ["key"])
+        upsert(table, spelled(2, *changed), ["key"], ["at"])
+        assert table.read().count() == 4
+        for path in table.unused_paths():
+            Path(path).unlink(missing_ok=True)
+        assert len(list(Path(root).rglob("*.parquet"))) == 4
+    assert_rows(StoredTable(spark, root).read(), zip(keys, [2, 2, 2, 1]))
+
+
+def test_a_task_that_dies_halfway_doubles_nothing(spark, table):
+    assert table.append(failing_once(spark.range(0, 50_000, numPartitions=2))) == 50_000
+    assert_rows(table.read(), spark.range(50_000))
+
+
 def test_deletes_and_revivals_can_be_applied_again(table, rows):
     history = [(1, 1), (2, 3), (1, 4), (1, 5), (2, 6)]
     for n_seen, expected in [(2, history[:2]), (3, [(2, 3)]), (5, [(1, 5)]), (5, [(1, 5)])]:

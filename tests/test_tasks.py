@@ -7,8 +7,8 @@ import pytest
 
 from quayside.cli import main
 from quayside.config import open_database, read_config
-from quayside.plans.runs import run_tasks
 from quayside.runtime import scratch_folder
+from quayside.tasks import run_tasks
 from tests.support import assert_rows, stop_before, workbook_of
 
 DAY = date(2025, 12, 8)
@@ -19,6 +19,7 @@ def config(tmp_path):
     """Tasks over real files in folders."""
     files = {
         "in/a.json": b'\xef\xbb\xbf{"room": "K", "people": [{"id": 1}, {"id": 2}]}',
+        "marks/flat/a.json": b'[{"id": "s1"}]',
         "in/b.xlsx": workbook_of({"S": [["n"], [1], [2], [3]]}),
         "site/static/latest/version.txt": b"2",
         "site/static/1/google_transit.zip": b"one",
@@ -34,6 +35,7 @@ def config(tmp_path):
         "people": {"kind": "json_export", "source": folder, **layout, "meta": ["room"]},
         "guessed": {"kind": "json_export", "source": folder},
         "numbers": {"kind": "sheet_export", "source": folder, "sheet": "S", "types": {"n": "int"}},
+        "marks": {"kind": "students", "source": folder | {"prefix": "marks/"}},
         "copy": {"kind": "object_dated_load", "source": folder},
         "mirror": {"kind": "object_sync", "source": folder},
         "feeds": {"kind": "feed_latest", "source": servers},
@@ -46,7 +48,7 @@ def test_a_second_attempt_redoes_only_the_unfinished_task(spark, config, root):
         run_tasks(spark, config, root, DAY)
     exported = set(Path(root, "destination/json").rglob("part-*"))
     report = run_tasks(spark, config, root, DAY)
-    finished_first = {"people": 2, "guessed": 2, "copy": 2, "mirror": 2, "feeds": 1}
+    finished_first = {"people": 2, "guessed": 2, "marks": 1, "copy": 2, "mirror": 2, "feeds": 1}
     assert_rows(report, [("numbers", 3, 2), *((*task, 1) for task in finished_first.items())])
     assert set(Path(root, "destination/json").rglob("part-*")) == exported
 

@@ -59,6 +59,12 @@ def test_rows_that_do_not_convert_are_quarantined(workbooks, root):
     assert_rows(quarantine.selectExpr("book", "inline(rejects)"), [("1904", "No.", "x")])
 
 
+def test_damage_in_another_sheet_makes_the_workbook_unreadable(spark):
+    # The second sheet is broken on purpose for this test.
+    workbooks = frame(spark, "content binary", (workbook_of({"A": [["x"], [1]], "B": "<row>"}),))
+    assert_rows(workbook_typed_scan(workbooks, "A", {"x": "int"}), [])
+
+
 def test_rows_and_cells_without_an_address_follow_the_one_before(spark):
     sheet = """<row><c t="str"><v>a</v></c><c t="str"><v>b</v></c><c t="str"><v>c</v></c></row>
                <row r="5"><c r="B5"><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row>"""
