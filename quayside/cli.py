@@ -4,20 +4,49 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from quayside.config import read_config
 from quayside.plans.database_exports import ingest_by_config
+from quayside.plans.table_loads import load_by_config
 from quayside.tasks import run_tasks
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    variables = dict(pair.partition("=")[::2] for pair in options.set)
+    try:
+        settings = read_config(options.config, variables)
+    except (OSError, ValueError) as problem:
+        parser.error(str(problem))
+    tables = settings.get("source", {}).get("table")
+    if "tasks" not in settings and not tables:
+        parser.error(f"{options.config} has neither tasks nor a list source.table")
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("quayside").getOrCreate()
+    run = spark, options.config, options.root
+    if "tasks" in settings:
+        report = run_tasks(*run, options.date, options.only, variables)
+        report.show(len(settings["tasks"]), truncate=False)
+    elif isinstance(tables[0], Mapping):
+        for load in load_by_config(*run, variables=variables):
+            print(f"{load.table_name}: wrote {load.n_written} rows, holds {load.n_stored}")
+    else:
+        manifest = ingest_by_config(*run, options.date, variables)
+        manifest.drop("column_names").show(len(tables), truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="quayside",
-        description="Run a config's tasks, or export its source.table list if it has no tasks.",
+        description="Run a config's tasks. Without tasks, export the tables that source.table"
+        " names, or load them if it gives each a mode.",
     )
     parser.add_argument("config", help="a YAML or JSON file")
     parser.add_argument("--root", required=True, help="the folder that receives all outputs")
@@ -28,19 +57,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument(
         "--set", nargs="+", default=[], metavar="NAME=VALUE", help="fill ${NAME} in the config"
     )
-    options = parser.parse_args(arguments)
-    variables = dict(pair.partition("=")[::2] for pair in options.set)
-    try:
-        has_tasks = "tasks" in read_config(options.config, variables)
-    except (OSError, ValueError) as problem:
-        parser.error(str(problem))
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("quayside").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("quayside").getOrCreate()
-    run = spark, options.config, options.root, options.date
-    if has_tasks:
-        report = run_tasks(*run, options.only, variables)
-    else:
-        report = ingest_by_config(*run, variables).drop("column_names")
-    report.show(report.count(), truncate=False)
+    return parser

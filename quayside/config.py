@@ -32,13 +32,10 @@ Config = Settings | str | os.PathLike
 
 def read_config(config: Config, variables: Mapping[str, str] | None = None) -> Settings:
     """Read a config, filling each ``${name}`` from ``variables`` or else the environment."""
-    if not isinstance(config, Mapping):
-        path = Path(config)
-        if yaml is None and path.suffix != ".json":
-            raise ImportError(f"reading {path.name} needs PyYAML")
-        parse = json.loads if path.suffix == ".json" else yaml.safe_load
-        config = parse(path.read_text(encoding="utf-8"))
-    return _fill(config, {**os.environ, **(variables or {})})
+    settings = config if isinstance(config, Mapping) else _parse(Path(config))
+    if not isinstance(settings, Mapping):
+        raise ValueError(f"{config} holds no settings")
+    return _fill(settings, {**os.environ, **(variables or {})})
 
 
 def open_database(spark: SparkSession, settings: Settings) -> Database:
@@ -89,6 +86,18 @@ def open_feeds(spark: SparkSession, settings: Settings) -> FeedServers:
     return RecordedFeeds(spark.read.parquet(settings["archives"]), polls)
 
 
+def _parse(path: Path) -> Any:
+    text = path.read_text(encoding="utf-8")
+    if path.suffix == ".json":
+        return json.loads(text)
+    if yaml is None:
+        raise ImportError(f"reading {path} needs PyYAML")
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as fault:
+        raise ValueError(f"{path} is not valid YAML: {fault}") from None
+
+
 def _fill(value: Any, variables: Mapping[str, str]) -> Any:
     if isinstance(value, Mapping):
         return {key: _fill(inner, variables) for key, inner in value.items()}
