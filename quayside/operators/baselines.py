@@ -41,6 +41,7 @@ def forecast_by_weekday(
         return F.sum(F.when(condition, F.col("volume")).otherwise(0))
 
     means = [learnt(learning & (F.weekday(day) == d)) / n_weekdays[d] for d in range(7)]
+    # At most one entry per day of the horizon.
     ahead = F.collect_list(F.when(~learning, F.struct(day, "volume")))
     per_key = (
         volumes.where(day.between(F.lit(first_day), horizon[1]))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import column, quoted
+from quayside.runtime import parallelism
 
 # An aggregate that combines with itself, as sum, min and max do, and the value that it takes.
 Total = tuple[Callable[[Column], Column], Column]
@@ -128,6 +129,6 @@ def numbers_between(rows: DataFrame, first: str, last: str, name: str) -> DataFr
     return (
         rows.where(F.col(first) <= F.col(last))
         .withColumn("_start", F.explode(F.sequence(first, last, F.lit(step).cast("bigint"))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *kept, "_start")
+        .repartition(parallelism(rows.sparkSession), *kept, "_start")
         .select(*kept, F.explode(F.sequence("_start", block_end)).alias(name))
     )

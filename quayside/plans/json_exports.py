@@ -8,9 +8,9 @@ exported row. Files that are not well-formed give no rows and are listed in
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.functions.columns import quoted
 from quayside.operators.reshape import FieldPath, attach_headers, flatten_structs, unnest_with_meta
@@ -22,7 +22,11 @@ from quayside.sources.json_inference import flatten_inferred, infer_layout
 
 def export_flat(files: DataFrame, schema: str, root: str, name: str) -> DataFrame:
     """Export one row per object of each file's top-level array."""
-    return _export(files, schema, flatten_structs, root, name)
+
+    def flatten(parsed: DataFrame) -> DataFrame:
+        return flatten_structs(document_fields(parsed))
+
+    return _export(files, schema, flatten, root, name)
 
 
 def export_records(
@@ -35,8 +39,8 @@ def export_records(
 ) -> DataFrame:
     """Export one row per record at ``record_path``, repeating the header fields in ``meta``."""
 
-    def unnest(documents: DataFrame) -> DataFrame:
-        return unnest_with_meta(documents, record_path, [*meta, *_file_key(files)])
+    def unnest(parsed: DataFrame) -> DataFrame:
+        return unnest_with_meta(document_fields(parsed), record_path, [*meta, *_file_key(files)])
 
     return _export(files, schema, unnest, root, name)
 
@@ -50,7 +54,8 @@ def export_joined(
     """
     key, folder = _file_key(files), f"{root}/destination/json/{name}"
 
-    def split_and_join(documents: DataFrame) -> DataFrame:
+    def split_and_join(parsed: DataFrame) -> DataFrame:
+        documents = document_fields(parsed)
         headers = flatten_structs(documents.drop(record_field))
         records = unnest_with_meta(documents, [record_field], key)
         return attach_headers(
@@ -64,8 +69,8 @@ def export_joined(
 
 def export_inferred(files: DataFrame, root: str, name: str, sep: str = ".") -> DataFrame:
     """Export files of unknown shape, with the columns and types that `infer_layout` finds."""
-    _report(parse_files(files, "variant"), _file_key(files), root, name)
-    return csv_export(flatten_inferred(files, infer_layout(files), sep), _folder(root, name))
+    flatten = partial(flatten_inferred, layout=infer_layout(files), sep=sep)
+    return _export(files, "variant", flatten, root, name)
 
 
 def _export(
@@ -73,19 +78,11 @@ def _export(
 ) -> DataFrame:
     key = _file_key(files)
     with cached(parse_files(files, schema).drop("body")) as parsed:
-        _report(parsed, key, root, name)
-        rows = flatten(document_fields(parsed))
+        parquet_export(parsed.where("document IS NULL").select(*key), f"{root}/reports/{name}")
+        rows = flatten(parsed)
         fields = [quoted(field) for field in rows.columns if field not in key]
-        return csv_export(rows.select(*key, *fields), _folder(root, name))
-
-
-def _report(parsed: DataFrame, key: Sequence[str], root: str, name: str) -> None:
-    parquet_export(parsed.where(F.col("document").isNull()).select(*key), f"{root}/reports/{name}")
+        return csv_export(rows.select(*key, *fields), f"{root}/destination/json/{name}.csv")
 
 
 def _file_key(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "body"]
-
-
-def _folder(root: str, name: str) -> str:
-    return f"{root}/destination/json/{name}.csv"

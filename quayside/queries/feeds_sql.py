@@ -108,7 +108,7 @@ GROUP BY feed_id
 
 ZONE_FILES = f"""
 {WITH_FEEDS}
-SELECT 'feed_id=' || feed_id || '/feed_version=' || feed_version || '/feed.zip' AS path, n_bytes,
+SELECT feed_id, feed_version, n_bytes,
        if(row_number() OVER (PARTITION BY feed_id ORDER BY feed_version DESC) <= 10, 'ok', 'unused')
            AS verdict
 FROM served

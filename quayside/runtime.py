@@ -66,12 +66,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to use for work whose size Spark cannot see, such as reading named files."""
+    return spark.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan whose rows are costly to parse.
 
     A scan that already has enough partitions is left alone, so large inputs are not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(scan.sparkSession)
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 

@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import first_match
 from quayside.operators.groups import latest_per_key
-from quayside.runtime import local_rows
+from quayside.runtime import local_rows, parallelism
 from quayside.sinks.table import StoredTable
 from quayside.sources.feeds import VERSION_KEY, is_served
-from quayside.storage.blobs import list_files, read_files, write_files
+from quayside.storage.blobs import measure_files, read_files, write_files
 
 _JOURNAL = (
     "feed_id bigint, feed_version bigint, batch_no int, event string, http_status int,"
@@ -28,6 +28,8 @@ _JOURNAL = (
 
 
 class LandingZone:
+    """A handle on the zone under ``root``, which need not exist yet."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.path = spark, f"{root}/gtfs"
         self._journal = StoredTable(spark, f"{self.path}/_journal")
@@ -40,9 +42,7 @@ class LandingZone:
 
     def versions(self) -> DataFrame:
         """The versions held, with the ``batch_no`` that last wrote each and its ``n_bytes``."""
-        changes = self.journal().where(F.col("event") != "failed").drop("http_status")
-        newest = latest_per_key(changes, VERSION_KEY, ["batch_no"])
-        return newest.where(F.col("event") == "loaded")
+        return self._last_changes().where(F.col("event") == "loaded")
 
     def archives(self) -> DataFrame:
         """The versions held, with the ``content`` of their stored files."""
@@ -51,9 +51,8 @@ class LandingZone:
     def with_content(self, events: DataFrame) -> DataFrame:
         """Journal rows with the ``content`` of each loaded version's file, in place of its size."""
         path = F.when(F.col("event") == "loaded", archive_path())
-        cores = self.spark.sparkContext.defaultParallelism
         located = events.drop("n_bytes").withColumn("path", path)
-        return read_files(located.repartition(cores), self.path)
+        return read_files(located.repartition(parallelism(self.spark)), self.path)
 
     def land(self, responses: DataFrame) -> DataFrame:
         """Store the served archives among ``responses`` and return the batch's journal rows.
@@ -76,26 +75,31 @@ class LandingZone:
 
     def unused_paths(self) -> DataFrame:
         """The ``path`` of each archive that was removed and not landed again."""
-        removed = self.journal().where(F.col("event") == "removed")
-        gone = removed.select(*VERSION_KEY).subtract(self.versions().select(*VERSION_KEY))
-        return gone.select(F.concat(F.lit(f"{self.path}/"), archive_path()).alias("path"))
+        removed = self._last_changes().where(F.col("event") == "removed")
+        return removed.select(F.concat(F.lit(f"{self.path}/"), archive_path()).alias("path"))
 
     def audit(self) -> DataFrame:
-        """Compare the files with the journal: one ``verdict`` per ``path``, with its ``n_bytes``.
+        """Look up the file of every version ever landed, giving its ``n_bytes`` and a ``verdict``.
 
-        A version that is held is ``ok``, ``missing`` or of the ``wrong_size``. Any other file, from
-        a removed version or a stopped batch, is ``unused``.
+        A version that is held is ``ok``, ``missing`` or of the ``wrong_size``. One that was
+        removed is ``unused`` while its file is still there, and ``expired`` afterwards.
         """
-        files = list_files(self.spark, self.path, prefix="feed_id=")
+        states = self._last_changes().select(
+            *VERSION_KEY, F.col("n_bytes").alias("recorded"), archive_path().alias("path")
+        )
         size, recorded = F.col("n_bytes"), F.col("recorded")
-        held = self.versions().select(archive_path().alias("path"), size.alias("recorded"))
-        faults = [
+        findings = [
+            ("expired", recorded.isNull() & size.isNull()),
             ("unused", recorded.isNull()),
             ("missing", size.isNull()),
             ("wrong_size", size != recorded),
         ]
-        verdict = first_match(faults, "ok").alias("verdict")
-        return files.join(held, "path", "full").select("path", size, verdict)
+        files = measure_files(states.repartition(parallelism(self.spark)), self.path)
+        return files.select(*VERSION_KEY, size, first_match(findings, "ok").alias("verdict"))
+
+    def _last_changes(self) -> DataFrame:
+        changes = self.journal().where(F.col("event") != "failed").drop("http_status")
+        return latest_per_key(changes, VERSION_KEY, ["batch_no"])
 
     def _record(self, events: DataFrame) -> DataFrame:
         batch_no = self._journal.load_no + 1

@@ -13,14 +13,16 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 
 from quayside.operators.expand import expand_rows
 
-# Spark cannot hold a larger value. The limit also keeps a ZIP bomb from exhausting an executor.
-MAX_UNPACKED_BYTES = 2**31 - 2**20
+# Spark cannot hold a larger value.
+MAX_MEMBER_BYTES = 2**31 - 2**20
+# How much of an archive is kept from checking it; the rest is unpacked again, one by one.
+_KEPT_BYTES = 64 << 20
 
 # What the standard library raises on damaged, encrypted or unsupported archives.
 ZIP_ERRORS = (
@@ -37,21 +39,23 @@ ZIP_ERRORS = (
 
 
 def archive_extract(
-    archives: DataFrame, members: Collection[str] | None = None, max_bytes: int = MAX_UNPACKED_BYTES
+    archives: DataFrame, members: Collection[str] | None = None, max_bytes: int = MAX_MEMBER_BYTES
 ) -> DataFrame:
     """One row per ``member`` with its unpacked ``content``, and one for the archive itself.
 
     The archive's own row has a null ``member``, and an ``error`` if it is unreadable. Folders
-    give no rows. With ``members``, the other entries are checked but not returned. An archive
-    whose returned members would exceed ``max_bytes`` is reported as an error.
+    give no rows. With ``members``, the other entries are checked but not returned. A member of
+    over ``max_bytes`` is an error of its archive; lower that to guard against ZIP bombs.
     """
 
-    def extract(content: bytes | None) -> list[tuple]:
+    def extract(content: bytes | None) -> Iterator[tuple]:
         try:
-            unpacked = _unpack(content, members, max_bytes)
+            unpacked = _check_and_unpack(content, members, max_bytes)
         except ZIP_ERRORS as error:
-            return [(None, None, repr(error))]
-        return [(None, None, None), *((name, data, None) for name, data in unpacked.items())]
+            yield None, None, repr(error)
+        else:
+            yield None, None, None
+            yield from ((name, data, None) for name, data in unpacked)
 
     ddl = "member string, content binary, error string"
     return expand_rows(archives, ["content"], extract, ddl)
@@ -75,18 +79,24 @@ def archive_entries(archives: DataFrame) -> DataFrame:
     return expand_rows(archives, ["content"], describe, ddl)
 
 
-def _unpack(content: bytes | None, wanted: Collection[str] | None, room: int) -> dict[str, bytes]:
-    unpacked = {}
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for entry in archive.infolist():
-            name = entry.orig_filename
-            if name.endswith("/") or (wanted is not None and name not in wanted):
-                _measure(archive, entry)
-            elif (room := room - entry.file_size) < 0:
-                raise ValueError(f"too large to unpack, at {name!r}")
-            else:
-                unpacked[name] = archive.read(entry)
-    return unpacked
+def _check_and_unpack(
+    content: bytes | None, wanted: Collection[str] | None, max_bytes: int
+) -> Iterator[tuple[str, bytes]]:
+    """Check all entries now, and return an iterator over the wanted members."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    members, room = {}, _KEPT_BYTES
+    for entry in archive.infolist():
+        name, data = entry.orig_filename, None
+        is_wanted = not name.endswith("/") and (wanted is None or name in wanted)
+        if is_wanted and entry.file_size > max_bytes:
+            raise ValueError(f"{name!r} is too large to unpack")
+        if is_wanted and entry.file_size <= room:
+            data, room = archive.read(entry), room - entry.file_size
+        else:
+            _measure(archive, entry)
+        if is_wanted:
+            members[name] = entry, data
+    return ((name, data or archive.read(entry)) for name, (entry, data) in members.items())
 
 
 def _measure(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[int, bytes]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.times import moment
 from quayside.operators.changes import old_and_new
 from quayside.operators.groups import latest_per_key
+from quayside.runtime import parallelism
 from quayside.storage.blobs import list_files, read_files
 
 VERSION_ORDER = ["last_modified", "version_id"]
@@ -52,8 +53,7 @@ class FolderBucket:
 
     def download(self, listed: DataFrame) -> DataFrame:
         located = listed.select("object_key", *VERSION_ORDER, F.col("object_key").alias("path"))
-        cores = self.spark.sparkContext.defaultParallelism
-        return read_files(located.repartition(cores), self.root)
+        return read_files(located.repartition(parallelism(self.spark)), self.root)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,8 @@ from numbers import Number
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.runtime import parallelism
+
 
 class Database(ABC):
     """A source of tables. Names are exact, and column names and types come from the source.
@@ -105,6 +107,6 @@ def _ranges(
             return []
         if not isinstance(low, Number):
             raise TypeError(f"cannot split by {split_by}: it is not numeric")
-        partitions = partitions or database.spark.sparkContext.defaultParallelism
+        partitions = partitions or parallelism(database.spark)
         borders = even_borders(int(low), int(high), partitions)
     return range_conditions(key, borders)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import utf8_text
 from quayside.operators.expand import expand_rows
-from quayside.runtime import materialize
+from quayside.runtime import materialize, parallelism
 from quayside.sources.feeds import ARCHIVE_TEMPLATE, POINTER_PATH, pointer_version, url_path
 
 # Statuses that are worth another try: timeout, too many requests, and passing server faults.
@@ -75,11 +75,9 @@ def fetch_urls(requests: DataFrame, policy: RequestPolicy) -> DataFrame:
         return [(status, content, attempt, error)]
 
     server = F.lower(F.regexp_extract("url", r"//(?:[^/@]*@)?([^/?#]*)", 1))
-    laned = requests.withColumn("_server", server).repartition(
-        requests.sparkSession.sparkContext.defaultParallelism,
-        "_server",
-        F.pmod(F.xxhash64("url"), F.lit(lanes)),
-    )
+    lane = F.pmod(F.xxhash64("url"), F.lit(lanes))
+    tasks = parallelism(requests.sparkSession)
+    laned = requests.withColumn("_server", server).repartition(tasks, "_server", lane)
     ddl = "http_status int, content binary, n_attempts int, error string"
     return materialize(expand_rows(laned, ["url", "_server"], fetch, ddl))
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import distinct_names
 from quayside.functions.json_values import descend
-from quayside.sources.json_files import parse_files
 from quayside.sources.json_paths import discover_paths
 
 # Files with more paths than this use data as keys, and make no table.
@@ -57,19 +56,18 @@ def infer_layout(files: DataFrame, record_path: Sequence[str] | None = None) ->
     return Layout(record_path, sorted(c for c in typed if c.type_name and None not in c.keys))
 
 
-def flatten_inferred(files: DataFrame, layout: Layout, sep: str = ".") -> DataFrame:
-    """Replace ``body`` by one row per record: its ``position``, its fields and then the header.
+def flatten_inferred(parsed: DataFrame, layout: Layout, sep: str = ".") -> DataFrame:
+    """One row per record of files parsed as ``variant``: its ``position``, fields and header.
 
     A valid file without records keeps one row. Arrays other than the records stay as JSON text.
     Columns are named by their path, and a name that is taken gains a number.
     """
-    kept = [name for name in files.columns if name != "body"]
+    kept = [name for name in parsed.columns if name not in ("body", "document")]
     document = F.col("document")
     arrays = (descend(document, keys) for keys in ((), layout.record_path))
     records = F.coalesce(*(F.try_variant_get(value, "$", "array<variant>") for value in arrays))
     rows = (
-        parse_files(files, "variant")
-        .where(document.isNotNull())
+        parsed.where(document.isNotNull())
         .withColumn("_header", F.struct(*_values(document, layout, in_header=True)))
         .select(*kept, "_header", F.posexplode_outer(records).alias("position", "_record"))
         .select(*kept, "position", *_values(F.col("_record"), layout, in_header=False), "_header.*")

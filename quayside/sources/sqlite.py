@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.columns import column, quoted
 from quayside.operators.expand import expand_rows
+from quayside.runtime import parallelism
 from quayside.sources.database import Database, even_borders, range_conditions
 
 # Declared SQLite column types and the Spark types they are read as; the first match counts.
@@ -85,7 +86,7 @@ class SqliteDatabase(Database):
                 low, high = connection.execute(span).fetchone()
             except sqlite3.OperationalError:
                 return []
-        cores = self.spark.sparkContext.defaultParallelism
+        cores = parallelism(self.spark)
         return [] if low is None else range_conditions("_rowid_", even_borders(low, high, cores))
 
 

@@ -41,6 +41,9 @@ class Folder:
     def _locate(self, path: str) -> str:
         return f"{self._root}/{path}".rstrip("/")
 
+    def size(self, path: str) -> int | None:
+        return self._files.get_file_info(self._locate(path)).size
+
     def read(self, path: str) -> bytes:
         with self._files.open_input_stream(self._locate(path), compression=None) as stream:
             return stream.read()
@@ -92,6 +95,13 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return files.where(~is_folder)
 
 
+def measure_files(rows: DataFrame, root: str) -> DataFrame:
+    """Add ``n_bytes``, the size of the file at ``path`` under ``root``; null if there is none."""
+    folder = Folder(rows.sparkSession, root)
+    ddl = "path string, n_bytes bigint"
+    return expand_rows(rows, ["path"], lambda path: [(path, folder.size(path))], ddl)
+
+
 def read_files(rows: DataFrame, root: str) -> DataFrame:
     """Replace ``path``, relative to ``root``, by the file's ``content``; null stays null."""
     folder = Folder(rows.sparkSession, root)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.datasets.school_marks import read_classes, students_of
-from quayside.runtime import cached
+from quayside.runtime import cached, parallelism
 from quayside.sinks.merge import unseen
 from quayside.sinks.table import StoredTable
 
@@ -29,7 +29,7 @@ def ingest_students(files: DataFrame, folder: str, checkpoint: str) -> DataStrea
         if processed.exists:
             batch = unseen(batch, processed.read(), ["file_id"])
         is_broken = F.col("document").isNull()
-        shared_out = batch.repartition(spark.sparkContext.defaultParallelism, "file_id")
+        shared_out = batch.repartition(parallelism(spark), "file_id")
         parsed = read_classes(shared_out.dropDuplicates(["file_id"]))
         load_no = processed.load_no + 1
         with cached(parsed.withColumn("body", F.when(is_broken, F.col("body")))) as classes:

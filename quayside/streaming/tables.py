@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.operators.groups import Total, latest_per_key
-from quayside.runtime import cached
+from quayside.runtime import cached, parallelism
 from quayside.sinks.merge import merge, unseen
 from quayside.sinks.table import StoredTable
 from quayside.storage import paths
@@ -52,8 +52,7 @@ def keep_totals(
         # Batch numbers start again with a new checkpoint, which also brings a new query id.
         query_id = paths.read_json(spark, f"{checkpoint}/metadata")["id"]
         if batch_id > table.progress.get(query_id, -1):
-            cores = spark.sparkContext.defaultParallelism
-            with cached(combine(batch).coalesce(cores)) as subtotals:
+            with cached(combine(batch).coalesce(parallelism(spark))) as subtotals:
                 merge(table, subtotals, keys, combine, progress={query_id: batch_id})
 
     values = stream.select(*keys, *(value.alias(name) for name, (_, value) in totals.items()))

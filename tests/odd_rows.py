@@ -64,6 +64,7 @@ _SHARED = """
 <si><t xml:space="preserve"> two&#13;\nlines </t><rPh><t>hint</t></rPh></si>
 """
 
+# The people, phone numbers and broken files below are all made up for the tests.
 ODD_ROWS = {
     "coffee_sales": [
         *(_sale(10 + i, SKIPPED_HOUR, OCTOBER.replace(day=6), note=t) for i, t in enumerate(TEXTS)),

@@ -57,6 +57,13 @@ def test_an_archive_counts_whole_or_not_at_all(spark):
     )
 
 
+def test_large_members_are_unpacked_whole(spark):
+    sizes = {"first": 40 << 20, "second": 41 << 20, "third": 1}
+    content = zip_of(*((name, bytes(size)) for name, size in sizes.items()))
+    members = archive_extract(frame(spark, "content binary", (content,)))
+    assert_rows(members.selectExpr("member", "length(content)").dropna(), sizes.items())
+
+
 def test_landing_again_replaces_only_that_version(spark, root):
     zone = LandingZone(spark, root)
     zone.land(servers_of(spark, {(1, 999): b"a", (1, 1000): b"b", (2, 1000): b"c"}).archives)
@@ -106,12 +113,14 @@ def test_retention_keeps_the_greatest_versions_and_names_the_files_to_expire(spa
 
 def test_an_audit_finds_what_happened_behind_the_journal(spark, root):
     zone = LandingZone(spark, root)
-    zone.land(servers_of(spark, dict.fromkeys([(1, 1), (1, 2), (1, 3)], b"ab")).archives)
-    _, second, third = sorted(Path(root).rglob("feed.zip"))
-    second.write_bytes(b"a")
-    third.rename(third.with_suffix(".old"))
-    verdicts = [row.verdict for row in zone.audit().orderBy("path").collect()]
-    assert verdicts == ["ok", "wrong_size", "unused", "missing"]
+    zone.land(servers_of(spark, {(1, version): b"ab" for version in range(5)}).archives)
+    feed_landing.apply_retention(zone, keep=3)
+    files = sorted(Path(root).rglob("feed.zip"))
+    files[0].unlink()
+    files[2].unlink()
+    files[3].write_bytes(b"a")
+    expected = enumerate(["expired", "unused", "missing", "wrong_size", "ok"])
+    assert_rows(zone.audit().select("feed_version", "verdict"), expected)
 
 
 def test_a_newer_latest_version_leaves_nothing_of_the_older(spark, root):

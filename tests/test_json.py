@@ -166,7 +166,7 @@ def test_inferred_columns_lose_no_value(spark):
         "{",
     )
     layout = infer_layout(files)
-    rows = flatten_inferred(files, layout)
+    rows = flatten_inferred(parse_files(files, "variant"), layout)
     assert layout.record_path == ("data", "rows")
     assert [{k: v for k, v in row.asDict().items() if v is not None} for row in rows.collect()] == [
         {"file_id": 0, "position": 0, "m": 1.0, "n_2": 1, "n_3": "top", "tags": '[{"x":1}]'},
