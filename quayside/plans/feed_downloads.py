@@ -45,18 +45,19 @@ def read_downloads(report: DataFrame, root: str) -> DataFrame:
 
 
 def unzip_latest(report: DataFrame, root: str) -> Routed:
-    """Unpack the files that `download_latest` saved into ``destination/latest/``, by feed.
+    """Unpack the files that `download_latest` saved into the table ``destination/latest``.
 
-    The folder is replaced whole, so no member of an earlier version stays behind.
+    Members are kept apart by their ``feed_id``. The table is replaced whole, so no member of an
+    earlier version stays behind.
     """
     saved = read_downloads(report.where("ok").select(*VERSION_KEY, "path"), root)
-    return _export_members(saved, f"{root}/destination/latest", ["feed_id"])
+    return _export_members(saved, f"{root}/destination/latest")
 
 
 def extract_responses(responses: DataFrame, root: str) -> Routed:
     """Unpack responses straight into ``destination/members/``, without saving the archives."""
     answered = responses.where(F.col("http_status") == 200).select(*VERSION_KEY, "content")
-    return _export_members(answered, f"{root}/destination/members", [])
+    return _export_members(answered, f"{root}/destination/members")
 
 
 def _save(responses: DataFrame, name: Column, root: str, report: str) -> DataFrame:
@@ -65,7 +66,7 @@ def _save(responses: DataFrame, name: Column, root: str, report: str) -> DataFra
     return parquet_export(write_files(located, f"{root}/destination"), f"{root}/reports/{report}")
 
 
-def _export_members(archives: DataFrame, folder: str, partition_by: list[str]) -> Routed:
+def _export_members(archives: DataFrame, folder: str) -> Routed:
     """Members are stored as rows, so their names are harmless. Errors go to the quarantine."""
     found = archive_extract(archives).dropna(how="all", subset=["member", "error"])
-    return export_with_quarantine(found, folder, F.col("error").isNotNull(), partition_by)
+    return export_with_quarantine(found, folder, F.col("error").isNotNull())

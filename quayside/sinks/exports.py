@@ -72,15 +72,13 @@ def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]
     return _overwrite(rows.hint("rebalance", *partition_by), folder, partition_by, "dynamic")
 
 
-def export_with_quarantine(
-    rows: DataFrame, folder: str, rejected: Column, partition_by: Sequence[str] = ()
-) -> Routed:
+def export_with_quarantine(rows: DataFrame, folder: str, rejected: Column) -> Routed:
     """Write rows to ``route=table`` or ``route=quarantine`` under ``folder``.
 
     One pass writes both, so each row lands in exactly one even if the source is changing.
     """
     route = F.when(rejected, "quarantine").otherwise("table")
-    stored = parquet_export(rows.withColumn("route", route), folder, ["route", *partition_by])
+    stored = parquet_export(rows.withColumn("route", route), folder, ["route"])
     return Routed(*(stored.where(F.col("route") == name).drop("route") for name in Routed._fields))
 
 

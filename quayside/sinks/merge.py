@@ -1,17 +1,32 @@
-"""Changing a stored table by key. Only the files that hold an affected key are rewritten."""
+"""Changing a stored table by key.
+
+The keys that are really in the table are found first, from the key columns alone, and stored.
+They are usually few, and Spark then knows it: whole rows are not shuffled just to be compared,
+and only the files that hold such a key are rewritten.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import column, literal, quoted
 from quayside.operators.groups import latest_per_key, with_keys_in, without_keys_in
+from quayside.runtime import materialize, materialize_counted
 from quayside.sinks.table import Progress, StoredTable
 
 
+class _Overlap(NamedTuple):
+    """The files that hold some keys, and the rows in them with and without one of these keys."""
+
+    files: list[str]
+    matching: DataFrame
+    others: DataFrame
+
+
 def merge(
     table: StoredTable,
     changes: DataFrame,
@@ -21,13 +36,11 @@ def merge(
 ) -> None:
     """Store what ``resolve`` makes of the changes together with the stored rows of their keys.
 
-    ``changes`` is read more than once; cache it if it is costly.
+    ``changes`` is read twice; cache it if it is costly.
     """
-    changed_keys = changes.select(*map(quoted, keys))
-    files = _files_holding(table, changed_keys)
-    if files:
-        changes = changes.unionByName(with_keys_in(table.read(files), changed_keys))
-    _rewrite(table, files, changed_keys, resolve(changes), progress)
+    overlap = _find(table, changes.select(*map(quoted, keys)))
+    contested = changes.unionByName(overlap.matching) if overlap else changes
+    _rewrite(table, overlap, resolve(contested), progress)
 
 
 def upsert(
@@ -49,11 +62,9 @@ def upsert(
     merge(table, changes, keys, newest)
 
 
-def replace_keys(
-    table: StoredTable, keys: DataFrame, rows: DataFrame, progress: Progress | None = None
-) -> None:
+def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
     """Put ``rows`` in the place of all stored rows that match a row of ``keys``."""
-    _rewrite(table, _files_holding(table, keys), keys, rows, progress)
+    _rewrite(table, _find(table, keys), rows, None)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,30 +73,34 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     Only the stored keys within the span of the new ones are compared. That span is pushed down
     to the stored table, so a small increment is not joined with all of it.
     """
-    spans = rows.agg(*(F.array(F.min(column(key)), F.max(column(key))) for key in keys)).first()
+    new_keys, old_keys = (side.select(*map(quoted, keys)) for side in (rows, stored))
+    spans = new_keys.agg(*(F.array(F.min(column(key)), F.max(column(key))) for key in keys)).first()
     for key, span in zip(keys, spans):
         low, high = (literal(end, rows.schema[key].dataType) for end in span)
-        stored = stored.where(column(key).between(low, high) | column(key).isNull())
-    return without_keys_in(rows, stored.select(*map(quoted, keys)))
+        old_keys = old_keys.where(column(key).between(low, high) | column(key).isNull())
+    seen, n_seen = materialize_counted(with_keys_in(old_keys, new_keys.distinct()))
+    return without_keys_in(rows, seen) if n_seen else rows
 
 
-def _files_holding(table: StoredTable, keys: DataFrame) -> list[str]:
-    """Found from the key columns alone. Spark already holds the names of all files it scans."""
+def _find(table: StoredTable, keys: DataFrame) -> _Overlap | None:
     if not table.exists:
-        return []
-    holding = with_keys_in(table.read_with_files(), keys).select("_file").distinct()
-    return [file for (file,) in holding.collect()]
+        return None
+    held = with_keys_in(table.read_with_files(), keys.distinct())
+    # Only file names are gathered, and Spark already holds those of every file that it scans.
+    seen = Observation()
+    noted = held.select(*map(quoted, keys.columns), "_file").distinct()
+    found = materialize(noted.observe(seen, F.collect_set("_file").alias("files")).drop("_file"))
+    if not (files := seen.get["files"]):
+        return None
+    rows = table.read(files)
+    return _Overlap(files, with_keys_in(rows, found), without_keys_in(rows, found))
 
 
 def _rewrite(
-    table: StoredTable,
-    files: list[str],
-    keys: DataFrame,
-    rows: DataFrame,
-    progress: Progress | None = None,
+    table: StoredTable, overlap: _Overlap | None, rows: DataFrame, progress: Progress | None
 ) -> None:
-    if files:
-        rows = without_keys_in(table.read(files), keys).unionByName(rows)
+    if overlap:
+        rows = overlap.others.unionByName(rows)
     if table.partition_by:
         rows = rows.hint("rebalance", *table.partition_by)
-    table.rewrite(files, rows, progress)
+    table.rewrite(overlap.files if overlap else [], rows, progress)

@@ -23,8 +23,6 @@ from quayside.runtime import materialize
 from quayside.sources import xlsx
 
 _UNBOUND = ("header", "texts", "is_number", "date1904", "error")
-# The most columns that a sheet can have.
-_MAX_COLUMNS = 16_384
 
 
 def workbook_sheet_scan(workbooks: DataFrame, sheet: str) -> DataFrame:
@@ -35,8 +33,8 @@ def workbook_sheet_scan(workbooks: DataFrame, sheet: str) -> DataFrame:
     rows = materialize(sheet_rows(workbooks, re.escape(sheet)))
     named = rows.where("sheet_row = 1").select(F.posexplode("header").alias("place", "name"))
     ordered = named.dropna().groupBy("name").agg(F.mode("place", True).alias("place"))
-    names = [name for name, _ in ordered.orderBy("place", "name").take(_MAX_COLUMNS + 1)]
-    if len(names) > _MAX_COLUMNS:
+    names = [name for name, _ in ordered.orderBy("place", "name").take(xlsx.MAX_COLUMNS + 1)]
+    if len(names) > xlsx.MAX_COLUMNS:
         raise ValueError(f"row 1 of {sheet} has too many different names to be a header")
     kept = [name for name in rows.columns if name not in _UNBOUND]
     bound = rows.where("sheet_row > 1").select(*kept, *(_under("texts", name) for name in names))

@@ -7,7 +7,6 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
-from functools import reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.parsers import expat
@@ -15,6 +14,7 @@ from xml.parsers import expat
 from quayside.functions.text import WHITE_SPACE
 from quayside.sources.archives import ZIP_ERRORS
 
+MAX_COLUMNS = 16_384
 ROW_DDL = (
     "sheet_name string, sheet_row int, header array<string>, texts array<string>,"
     " is_number array<boolean>, date1904 boolean, error string"
@@ -107,7 +107,9 @@ def _joined_text(item: Element, ns: str) -> str:
 
 
 def _column_no(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if len(letters) > 3:
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("@")
+    if number > MAX_COLUMNS:
         raise ValueError(f"no such cell: {address!r}")
-    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("@"), letters, 0)
+    return number
