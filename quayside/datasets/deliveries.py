@@ -31,8 +31,10 @@ ORDER_TYPES = {
 REQUIRED_COLUMNS = [name for name in ORDER_TYPES if name != "channel"]
 
 # What is measured of each file, with the least spread that is believed of it. The first three
-# are logarithms, so 0.1 is about 10%.
-_LEAST_SPREADS = {"size": 0.1, "width": 0.1, "value": 0.1, "delay": 12.0, "faults": 0.05}
+# are logarithms, so 0.1 is about 10%; the delay is in hours.
+_LEAST_SPREADS = {"size": 0.1, "width": 0.1, "value": 0.1, "delay": 24.0, "faults": 0.05}
+# The measures that are averages over a file's records, and so are noisier in a small file.
+_AVERAGES = ["width", "value", "faults"]
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -108,28 +110,29 @@ def missing_deliveries(bucket: Bucket, prefix: str, today: date) -> DataFrame:
     return delivered.select("branch", F.explode(F.array_except(due, "weeks")).alias("week"))
 
 
-def detect_anomalies(bucket: Bucket, prefix: str, threshold: float = 4.0) -> DataFrame:
+def detect_anomalies(bucket: VersionedBucket, prefix: str, threshold: float = 4.0) -> DataFrame:
     """Score every CSV file against what is normal for its branch.
 
-    A file is measured by its ``size`` in records, the typical ``width`` of a record and
-    ``value`` of an order, its ``delay`` after the orders it holds, and its share of ``faults``.
-    ``score`` is the greatest distance from normal, in standard deviations, and ``reasons`` names
-    the measures beyond ``threshold``.
+    A file is measured by its ``size`` in records, the typical ``width`` of a record and ``value``
+    of an order, its share of ``faults``, and the ``delay`` from its orders to its first delivery;
+    correcting a file does not make it late. ``score`` is the greatest distance from normal, in
+    standard deviations, and ``reasons`` names the measures beyond ``threshold``.
     """
     files = materialize(_measure_files(bucket, prefix))
-    scored = robust_scores(files, "branch", _LEAST_SPREADS)
-    # Averages over a file that is smaller than usual scatter more, so they count for less.
-    trust = F.least(F.lit(1.0), F.exp((F.col("size") - F.col("usual.size")) / 2))
-    distances = {
-        name: F.abs(f"scores.{name}") * (1 if name in ("size", "delay") else trust)
-        for name in _LEAST_SPREADS
-    }
+    floors = {name: F.lit(least) for name, least in _LEAST_SPREADS.items()}
+    variances = files.agg(*(F.avg(f"{name}_variance") for name in _AVERAGES)).first()
+    for name, variance in zip(_AVERAGES, variances):
+        standard_error = F.sqrt(F.try_divide(F.lit(variance or 0.0), "n_records"))
+        floors[name] = F.greatest(floors[name], standard_error)
+
+    scored = robust_scores(files, "branch", floors)
+    distances = {name: F.abs(f"scores.{name}") for name in floors}
     reasons = [F.when(distance > threshold, name) for name, distance in distances.items()]
     score = F.greatest(*distances.values())
     return scored.select(
         "object_key",
         "branch",
-        "last_modified",
+        "first_written",
         "n_bytes",
         "n_records",
         F.round(score, 3).alias("score"),
@@ -146,26 +149,30 @@ def _typed_records(files: DataFrame) -> DataFrame:
     return convert_types(csv_records(files, list(ORDER_TYPES)), ORDER_TYPES, on_error="null")
 
 
-def _measure_files(bucket: Bucket, prefix: str) -> DataFrame:
-    """Medians keep one mistyped date or amount from making a whole file look odd."""
+def _measure_files(bucket: VersionedBucket, prefix: str) -> DataFrame:
+    """Logarithms and a median keep one mistyped amount or date from making a file look odd."""
     gaps = F.array(*(F.col(name).isNull() for name in REQUIRED_COLUMNS))
-    is_faulty = ~F.col("fits_header") | F.array_contains(gaps, True)
+    per_record = {
+        "width": F.log(F.length("record")),
+        "value": F.asinh("amount"),
+        "faults": (~F.col("fits_header") | F.array_contains(gaps, True)).cast("int"),
+    }
     contents = (
         _typed_records(bucket.objects(prefix, ".csv").select("object_key", "content"))
+        .withColumns(per_record)
         .groupBy("object_key")
         .agg(
             F.count("*").alias("n_records"),
-            F.avg(F.log(F.length("record"))).alias("width"),
-            F.percentile_approx(F.asinh("amount"), 0.5).alias("value"),
             F.percentile_approx("order_date", 0.5).cast("timestamp_ntz").alias("ordered_at"),
-            F.avg(is_faulty.cast("int")).alias("faults"),
+            *(F.avg(name).alias(name) for name in _AVERAGES),
+            *(F.var_samp(name).alias(f"{name}_variance") for name in _AVERAGES),
         )
     )
-    files = bucket.listing(prefix, ".csv").join(contents, "object_key", "left")
-    return files.fillna(0, "n_records").withColumns(
-        {
-            "branch": _branch(prefix),
-            "size": F.log1p("n_records"),
-            "delay": micros_between(F.col("ordered_at"), F.col("last_modified")) / _MICROS_PER_HOUR,
-        }
+    delay = micros_between(F.col("ordered_at"), F.col("first_written")) / _MICROS_PER_HOUR
+    return (
+        bucket.listing(prefix, ".csv")
+        .join(bucket.first_writes(prefix, ".csv"), "object_key")
+        .join(contents, "object_key", "left")
+        .fillna(0, "n_records")
+        .withColumns({"branch": _branch(prefix), "size": F.log1p("n_records"), "delay": delay})
     )

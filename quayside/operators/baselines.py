@@ -66,13 +66,12 @@ def forecast_by_weekday(
     )
 
 
-def robust_scores(rows: DataFrame, group: str, least_spreads: Mapping[str, float]) -> DataFrame:
-    """Add structs ``usual``, the group's medians, and ``scores``, the standard deviations off them.
+def robust_scores(rows: DataFrame, group: str, least_spreads: Mapping[str, Column]) -> DataFrame:
+    """Add a struct ``scores``: how many standard deviations a row lies from its group's median.
 
     Medians and median absolute deviations are used, so that outliers do not hide themselves. A
     small group borrows most of its spread from all groups. ``least_spreads`` names the measures,
-    each with a floor that keeps a nearly constant one from making every change look huge.
-    ``rows`` is read several times.
+    each with the noise that a row has in any case. ``rows`` is read several times.
     """
 
     def median(value: Column) -> Column:
@@ -80,17 +79,19 @@ def robust_scores(rows: DataFrame, group: str, least_spreads: Mapping[str, float
 
     # Stored, the small sides have a known size: Spark broadcasts them or splits skewed groups.
     centres = F.struct(*(median(F.col(name)).alias(name) for name in least_spreads))
-    centred = rows.join(materialize(rows.groupBy(group).agg(centres.alias("usual"))), group)
-    offsets = {name: F.col(name) - F.col("usual")[name] for name in least_spreads}
+    centred = rows.join(materialize(rows.groupBy(group).agg(centres.alias("_centre"))), group)
+    offsets = {name: F.col(name) - F.col("_centre")[name] for name in least_spreads}
 
     deviations = {name: median(F.abs(offset)) for name, offset in offsets.items()}
     pooled = centred.agg(*deviations.values()).first()
     spreads = []
-    for (name, floor), overall in zip(least_spreads.items(), pooled):
+    for name, overall in zip(deviations, pooled):
         blend = F.count(name) * deviations[name] + _PRIOR_ROWS * (overall or 0.0)
-        sigma = _MAD_TO_SIGMA * blend / (F.count(name) + _PRIOR_ROWS)
-        spreads.append(F.greatest(sigma, F.lit(floor)).alias(name))
+        spreads.append((_MAD_TO_SIGMA * blend / (F.count(name) + _PRIOR_ROWS)).alias(name))
     per_group = materialize(centred.groupBy(group).agg(F.struct(*spreads).alias("_spread")))
 
-    scores = F.struct(*((offsets[name] / F.col("_spread")[name]).alias(name) for name in offsets))
-    return centred.join(per_group, group).select(*rows.columns, "usual", scores.alias("scores"))
+    scores = [
+        (offsets[name] / F.greatest(F.col("_spread")[name], floor)).alias(name)
+        for name, floor in least_spreads.items()
+    ]
+    return centred.join(per_group, group).select(*rows.columns, F.struct(*scores).alias("scores"))

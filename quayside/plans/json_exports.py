@@ -67,9 +67,9 @@ def export_joined(
     return _export(files, schema, split_and_join, root, name)
 
 
-def export_inferred(files: DataFrame, root: str, name: str, sep: str = ".") -> DataFrame:
+def export_inferred(files: DataFrame, root: str, name: str) -> DataFrame:
     """Export files of unknown shape, with the columns and types that `infer_layout` finds."""
-    flatten = partial(flatten_inferred, layout=infer_layout(files), sep=sep)
+    flatten = partial(flatten_inferred, layout=infer_layout(files))
     return _export(files, "variant", flatten, root, name)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import first_match
+from quayside.operators.changes import only_changes
 from quayside.operators.groups import with_group_totals
 from quayside.runtime import materialize
 from quayside.sinks.exports import parquet_export
@@ -52,10 +53,7 @@ def sync_objects(bucket: Bucket, prefix: str, mirror: ObjectMirror) -> DataFrame
     """
     before = mirror.state().dropna(subset="digest")
     if mirror.table.exists:
-        listed = materialize(bucket.listing(prefix))
-        written = listed.join(before, ["object_key", "version_id"], "left_anti")
-        gone = before.join(listed, "object_key", "left_anti").select("object_key", *VERSION_ORDER)
-        mirror.apply(bucket.download(written).unionByName(gone, allowMissingColumns=True))
+        mirror.apply(_changes_since(bucket, prefix, before))
     else:
         mirror.apply(bucket.objects(prefix))
 
@@ -96,6 +94,20 @@ def copy_folder(prefix: str, root: str) -> str:
     return f"{root}/destination/{paths.folder_name(name)}"
 
 
+def _changes_since(bucket: Bucket, prefix: str, held: DataFrame) -> DataFrame:
+    """The objects written since, with their bytes, and those deleted since, without.
+
+    The difference between the listings is stored first, so a small one shuffles no bytes.
+    """
+    version = F.struct(*VERSION_ORDER)
+    listed = bucket.listing(prefix).select("object_key", version.alias("new"))
+    both = listed.join(held.select("object_key", version.alias("old")), "object_key", "full")
+    changed = materialize(only_changes(both))
+    written = changed.dropna(subset="new").select("object_key", "new.*")
+    deleted = changed.where("new IS NULL").select("object_key", "old.*")
+    return bucket.download(written).unionByName(deleted, allowMissingColumns=True)
+
+
 def _copy(bucket: Bucket, prefix: str, folder: str) -> DataFrame:
     relative_key = F.substr("object_key", F.lit(len(prefix) + 1)).alias("relative_key")
     objects = bucket.objects(prefix).select(relative_key, "last_modified", "content")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import school_marks
 from quayside.datasets.school_marks import SHAPES, SUBJECTS
+from quayside.functions.columns import distinct_names
 from quayside.operators.reshape import flatten_structs
 from quayside.plans import json_exports
 from quayside.queries import inputs
@@ -54,7 +55,8 @@ def json_header_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_inferred_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all files as one CSV table without being told their shape."""
     files = inputs.class_files(spark, data_dir).select("file_id", "body")
-    return json_exports.export_inferred(files, scratch_folder(spark, "json"), "inferred", sep="_")
+    root = scratch_folder(spark, "json")
+    return _without_dots(json_exports.export_inferred(files, root, "inferred"))
 
 
 def json_all_shapes_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +95,4 @@ def _of_shape(spark: SparkSession, data_dir: str, shape: str) -> DataFrame:
 
 
 def _without_dots(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(name.replace(".", "_") for name in rows.columns))
+    return rows.toDF(*distinct_names([name.replace(".", "_") for name in rows.columns]))

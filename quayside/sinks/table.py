@@ -8,7 +8,7 @@ small receipt names it::
     <table>/_receipts/000002.json
 
 The newest receipt lists the folders that make up the table, and the files in them that later
-loads have superseded. Nothing is renamed or deleted, so this also holds on object stores, and a
+loads have superseded. No data file is moved or deleted, so this also holds on object stores, and a
 DataFrame that was read before a load keeps showing the table as it was.
 """
 
@@ -56,7 +56,11 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark, self.path, self.partition_by = spark, path, list(partition_by)
-        self.load_no, self.schema, self.progress, self._loads = 0, None, {}, []
+        self.load_no = 0
+        self.schema: StructType | None = None
+        self.progress: Progress = {}
+        self._loads: list[_Load] = []
+        self._scan: DataFrame | None = None
         if newest := self._find_newest():
             self._adopt(newest, paths.read_json(spark, self._receipt_path(newest)))
 

@@ -86,6 +86,11 @@ class VersionedBucket:
     def download(self, listed: DataFrame) -> DataFrame:
         return self.changes("").join(listed, ["object_key", "version_id"], "left_semi")
 
+    def first_writes(self, prefix: str, suffix: str = "") -> DataFrame:
+        """When each key was ``first_written``."""
+        writes = self.changes(prefix, suffix).dropna(subset="content")
+        return writes.groupBy("object_key").agg(F.min("last_modified").alias("first_written"))
+
     def then_and_now(self, time: date | datetime, prefix: str, suffix: str = "") -> DataFrame:
         """The objects current just before ``time`` (``in_old``) or now (``in_new``).
 

@@ -124,6 +124,8 @@ def test_planted_faults_are_flagged_for_the_right_reason(spark):
                 days=branch + (20 if fault == "delay" else 0), hours=chance.uniform(0, 9)
             )
             history.append((len(history), key, day + delay, "\n".join(lines).encode()))
+    _, corrected, _, content = history[0]
+    history.append((len(history), corrected, datetime(2025, 12, 1), content))
     scored = detect_anomalies(VersionedBucket(frame(spark, CHANGE_SCHEMA, *history)), "p/")
     expected = [(key, fault is not None, fault) for key, fault in planted.items()]
     assert_rows(scored.select("object_key", "is_anomaly", "reasons"), expected)

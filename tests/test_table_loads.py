@@ -136,6 +136,15 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, root, rows):
     assert [key for key, file in files_by(table, "key").items() if file == before.get(key)] == [3]
 
 
+def test_superseded_files_are_not_opened(spark, root, table):
+    table.append(spark.range(0, 2, numPartitions=2))
+    upsert(table, spark.range(1), ["id"], ["id"])
+    (superseded,) = table.unused_paths()
+    # Damaged on purpose for this test.
+    Path(superseded).write_bytes(b"no longer Parquet")
+    assert_rows(StoredTable(spark, root).read(), [(0,), (1,)])
+
+
 def test_expiring_the_unused_files_loses_nothing(spark, root):
     def spelled(at, *keys):
         return frame(spark, "key string, at int", *((key, at) for key in keys))
