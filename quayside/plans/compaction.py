@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quayside.sinks.table import StoredTable
+from quayside.storage.paths import folder_name
 
 # What Spark calls the folder of rows that have no value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -25,19 +27,25 @@ def compact(table: StoredTable, folder: str, value: Column, target_bytes: int =
     small = table.read_with_files().where(F.col("_file_bytes") < target_bytes // 2)
     pieces = small.groupBy("_file", "_file_bytes", text).count().collect()
 
-    rows_in_file, files, n_bytes = Counter(), defaultdict(list), Counter()
+    rows_in_file = Counter()
     for file, _, _, n_rows in pieces:
         rows_in_file[file] += n_rows
+    # For each folder, about how many bytes it takes from each small file.
+    shares = defaultdict(dict)
     for file, file_bytes, name, n_rows in pieces:
-        files[name].append(file)
-        n_bytes[name] += file_bytes * n_rows / rows_in_file[file]
-
-    packed, replaced = {}, set()
-    for name, its_files in files.items():
-        needed = math.ceil(n_bytes[name] / target_bytes)
-        if needed < len(its_files) or not all(f"/{folder}=" in file for file in its_files):
-            packed[name] = table.read(its_files).where(text == name).coalesce(needed)
-            replaced.update(its_files)
-    if packed:
-        table.repack(replaced, folder, packed)
+        shares[name][file] = file_bytes * n_rows / rows_in_file[file]
+
+    replaced = set()
+    for name, share in shares.items():
+        is_in_place = all(f"/{folder}={folder_name(name)}/" in unquote(file) for file in share)
+        if not is_in_place or math.ceil(sum(share.values()) / target_bytes) < len(share):
+            replaced.update(share)
+
+    parts = {}
+    for name, share in shares.items():
+        if files := replaced.intersection(share):
+            n_files = math.ceil(sum(share[file] for file in files) / target_bytes)
+            parts[name] = table.read(files).where(text == name).coalesce(n_files)
+    if parts:
+        table.repack(replaced, folder, parts)
     return len(replaced)

@@ -4,7 +4,7 @@ A plain append can stop halfway, leaving rows that readers see and that move the
 past rows that never arrived. So each load is written to a new folder, and counts only once a
 small receipt names it::
 
-    <table>/load=000002-5f1c09aa/part-*.parquet
+    <table>/_load=000002-5f1c09aa/part-*.parquet
     <table>/_receipts/000002.json
 
 The newest receipt lists the folders that make up the table, and the files in them that later
@@ -35,7 +35,7 @@ from quayside.storage import paths
 log = logging.getLogger(__name__)
 
 # A data file's path from its load folder on. Filters on it skip files without opening them.
-_FILE = "concat('load=', substring_index(_metadata.file_path, '/load=', -1))"
+_FILE = "concat('_load=', substring_index(_metadata.file_path, '/_load=', -1))"
 
 # How far a table has got through each of its named inputs, such as a stream's batch number.
 Progress = Mapping[str, int]
@@ -121,20 +121,20 @@ class StoredTable:
         folders = [
             name
             for name in paths.names_in(self.spark, self.path)
-            if name.startswith("load=") and name not in in_use
-            if int(name.removeprefix("load=").split("-")[0]) <= self.load_no
+            if name.startswith("_load=") and name not in in_use
+            if int(name.removeprefix("_load=").split("-")[0]) <= self.load_no
         ]
         files = [unquote(file) for load in self._loads for file in load.superseded]
         return [f"{self.path}/{name}" for name in folders + files]
 
     def _new_folder(self) -> str:
-        return f"load={self.load_no + 1:06d}-{uuid.uuid4().hex[:8]}"
+        return f"_load={self.load_no + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     def _loads_without(self, files: Collection[str]) -> list[_Load]:
         """The loads with ``files`` superseded. One that has no other file left is dropped."""
         if not files:
             return self._loads
-        listed = (uri[uri.rindex("/load=") + 1 :] for uri in self.read_with_files().inputFiles())
+        listed = (uri[uri.rindex("/_load=") + 1 :] for uri in self.read_with_files().inputFiles())
         stored, replaced = _by_folder(listed), _by_folder(files)
         kept = []
         for load in self._loads:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import random
 import time
 import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from http.client import HTTPException
+from http.client import HTTPException, IncompleteRead
 from urllib.error import HTTPError
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from quayside.operators.expand import expand_rows
 from quayside.runtime import materialize, parallelism
 from quayside.sources.feeds import ARCHIVE_TEMPLATE, POINTER_PATH, pointer_version, url_path
 
+log = logging.getLogger(__name__)
+
 # Statuses that are worth another try: timeout, too many requests, and passing server faults.
 _TRANSIENT_STATUSES = {408, 429, 500, 502, 503, 504}
 
@@ -26,20 +29,29 @@ Transport = Callable[[str, Mapping[str, str], float], tuple[int, bytes]]
 
 
 def urllib_transport(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
-    request = urllib.request.Request(url, headers=dict(headers))
+    """The timeout covers the whole body, so a server that trickles cannot hold a task for ever."""
+    request, body = urllib.request.Request(url, headers=dict(headers)), bytearray()
+    deadline = time.monotonic() + timeout
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            return response.status or 200, response.read()
+        response = urllib.request.urlopen(request, timeout=timeout)
     except HTTPError as refusal:
         with refusal:
             return refusal.code, b""
+    with response:
+        while chunk := response.read1(1 << 20):
+            body += chunk
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no whole answer within {timeout} seconds")
+        if len(body) < int(response.headers.get("Content-Length", 0)):
+            raise IncompleteRead(body)
+        return response.status or 200, bytes(body)
 
 
 @dataclass(frozen=True)
 class RequestPolicy:
     """How patient and how polite downloads are. Both limits hold across the whole cluster."""
 
-    timeout_seconds: float = 30.0
+    timeout_seconds: float = 120.0
     max_attempts: int = 3
     backoff_seconds: float = 1.0
     connections_per_server: int = 4
@@ -96,9 +108,12 @@ class HttpFeeds:
     def latest_versions(self) -> DataFrame:
         """Reads each pointer once. Fetching by that number cannot mislabel a newer release."""
         requests = self.directory.select("feed_id", _url(F.lit(self.pointer_path)))
-        answers = fetch_urls(requests, self.policy).where(F.col("http_status") == 200)
-        version = pointer_version(utf8_text(F.col("content"))).alias("feed_version")
-        return answers.select("feed_id", version).dropna()
+        body = F.when(F.col("http_status") == 200, utf8_text(F.col("content")))
+        answers = fetch_urls(requests, self.policy)
+        versions = answers.select("feed_id", pointer_version(body).alias("feed_version"))
+        if n_silent := versions.where("feed_version IS NULL").count():
+            log.warning("the pointers of %d feeds named no version", n_silent)
+        return versions.dropna()
 
     def fetch(self, versions: DataFrame, template: str = ARCHIVE_TEMPLATE) -> DataFrame:
         located = versions.join(self.directory.select("feed_id", "base_url"), "feed_id")

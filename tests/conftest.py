@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -35,6 +36,17 @@ def data_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """The result of a ``query``. All that a module tests are started early, a few at a time."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    queries = [test.callspec.params["query"] for test in tests if "query" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    started = {query: pool.submit(query, spark, data_dir) for query in queries}
+    yield lambda query: started[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def root(tmp_path):
     return str(tmp_path / "out")

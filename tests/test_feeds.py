@@ -1,8 +1,12 @@
+import io
 import logging
 import time
+import urllib.request
 import zipfile
 from datetime import datetime
+from http.client import HTTPResponse, IncompleteRead
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,7 +15,7 @@ from quayside.plans import feed_downloads, feed_landing
 from quayside.sinks.zone import LandingZone
 from quayside.sources.archives import archive_extract
 from quayside.sources.feeds import ARCHIVE_TEMPLATE, POINTER_PATH, RecordedFeeds
-from quayside.sources.http import HttpFeeds, RequestPolicy, fetch_urls
+from quayside.sources.http import HttpFeeds, RequestPolicy, fetch_urls, urllib_transport
 from tests.support import assert_rows, failing_once, frame, stop_before, zip_of
 
 
@@ -163,6 +167,22 @@ def test_feeds_are_fetched_through_urllib(spark, tmp_path, root):
     assert_rows(requests.select("feed_version", "event"), [(11, "failed"), (12, "loaded")])
 
 
+def test_refusals_are_statuses_and_slow_or_cut_off_bodies_are_errors(monkeypatch):
+    def get(status, body, timeout=60):
+        raw = b"HTTP/1.1 %d X\r\nContent-Length: 3\r\n\r\n%b" % (status, body)
+        response = HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BytesIO(raw)))
+        response.begin()
+        monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", lambda *request: response)
+        return urllib_transport("http://a.invalid/", {}, timeout)
+
+    assert get(200, b"abc") == (200, b"abc")
+    assert get(503, b"abc") == (503, b"")
+    with pytest.raises(IncompleteRead):
+        get(200, b"ab")
+    with pytest.raises(TimeoutError):
+        get(200, b"abc", timeout=0)
+
+
 def test_only_passing_failures_are_retried_and_only_so_often(spark):
     scripts = {
         "flaky": [None, 503, 200],

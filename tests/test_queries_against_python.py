@@ -33,8 +33,8 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_result_equals_brute_force(spark, data_dir, query):
-    assert_rows(query(spark, data_dir), getattr(brute_force, query.__name__)(data_dir))
+def test_result_equals_brute_force(result_of, data_dir, query):
+    assert_rows(result_of(query), getattr(brute_force, query.__name__)(data_dir))
 
 
 def test_the_untyped_sheet_has_every_named_cell(spark, data_dir):

@@ -80,5 +80,5 @@ SQL = {
 
 
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-def test_result_equals_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
+def test_result_equals_sql(result_of, data_dir, query):
+    assert_matches_sql(result_of(query), data_dir, SQL[query])

@@ -84,7 +84,7 @@ def test_appended_rows_bind_by_name_and_must_fit(table, rows):
 
 def test_a_table_can_gain_a_column(spark, root, table, rows):
     table.append(rows((1, 2)))
-    table.append(rows((3, 4)).select(F.lit("web").alias("channel"), "*"))
+    table.append(rows((3, 4)).select(F.lit("web").alias("load"), "*"))
     assert_rows(StoredTable(spark, root).read(), [(1, 2, None), (3, 4, "web")])
 
 
@@ -231,6 +231,8 @@ def test_compaction_follows_the_target_size_and_survives_a_stop(spark, root, tab
     assert 4 <= len(sizes) <= 6 and max(sizes) < 250_000
     assert compact(table, "half", half, target_bytes=200_000) == 0
     assert_rows(table.read(), source)
+    assert compact(table, "half", F.when(F.col("id") > 100, True)) == len(sizes)
+    assert_rows(table.read(), source)
 
 
 def test_daily_files_are_compacted_by_month(spark, data_dir):
