@@ -35,7 +35,8 @@ def moment(value: date | datetime) -> Column:
 def parse_time(text: Column, layout: str) -> Column:
     """Read a real date or time written exactly like ``layout``; anything else is null.
 
-    A layout combines ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss`` with separators.
+    A layout combines ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss`` with ``T`` and with
+    separators that are not letters.
     """
     part_names = "|".join(_LAYOUT_PARTS)
     if re.search("[A-SU-Za-z]", re.sub(part_names, "", layout)):

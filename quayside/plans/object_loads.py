@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import first_match
@@ -19,6 +19,7 @@ from quayside.sinks.exports import parquet_export
 from quayside.sinks.mirror import ObjectMirror
 from quayside.sources.buckets import VERSION_ORDER, Bucket
 from quayside.storage import paths
+from quayside.storage.blobs import write_files
 
 _COPY = "relative_key string, last_modified timestamp_ntz, content binary"
 
@@ -45,6 +46,18 @@ def read_dated_loads(spark: SparkSession, prefix: str, root: str) -> DataFrame:
     return reader.parquet(*finished)
 
 
+def download_objects(bucket: Bucket, prefix: str, folder: str) -> DataFrame:
+    """Copy every object to a plain file under ``folder``, for tools that cannot read a table.
+
+    Returns each ``object_key`` with the ``path`` and ``n_bytes`` written. Both are null for a key
+    that is no plain path, such as one with ``..`` in it. Other files in the folder are left alone.
+    """
+    relative_key = _relative_key(prefix)
+    path = F.when(~relative_key.rlike(r"(\A|/)\.{0,2}(/|\z)"), relative_key).alias("path")
+    located = bucket.objects(prefix).select("object_key", path, "content")
+    return materialize(write_files(located, folder))
+
+
 def sync_objects(bucket: Bucket, prefix: str, mirror: ObjectMirror) -> DataFrame:
     """Bring a mirror up to date, downloading only the objects written since it last was.
 
@@ -109,6 +122,9 @@ def _changes_since(bucket: Bucket, prefix: str, held: DataFrame) -> DataFrame:
 
 
 def _copy(bucket: Bucket, prefix: str, folder: str) -> DataFrame:
-    relative_key = F.substr("object_key", F.lit(len(prefix) + 1)).alias("relative_key")
-    objects = bucket.objects(prefix).select(relative_key, "last_modified", "content")
-    return parquet_export(objects, folder)
+    objects = bucket.objects(prefix).withColumn("relative_key", _relative_key(prefix))
+    return parquet_export(objects.select("relative_key", "last_modified", "content"), folder)
+
+
+def _relative_key(prefix: str) -> Column:
+    return F.substr("object_key", F.lit(len(prefix) + 1))

@@ -18,9 +18,11 @@ from quayside.operators.incremental import Mark, not_yet_loaded
 from quayside.operators.profile import row_checksum
 from quayside.runtime import materialize_counted, side_by_side
 from quayside.sinks.exports import Routed, export_with_quarantine, replace_partitions
+from quayside.sinks.jdbc import JdbcTable
 from quayside.sinks.merge import replace_keys, unseen, upsert
 from quayside.sinks.table import StoredTable
 from quayside.sources.database import Database, db_table_scan
+from quayside.sources.jdbc import JdbcDatabase
 from quayside.storage.paths import folder_name
 
 
@@ -128,18 +130,20 @@ def load_by_config(
     until: date | datetime | None = None,
     variables: Mapping[str, str] | None = None,
 ) -> list[LoadReport]:
-    """Load each entry of the config's ``source.table`` into ``destination/tables/`` under ``root``.
+    """Load each entry of the config's ``source.table`` into a table of its own.
 
     An entry has a ``name`` and a ``mode``, ``full`` or ``incremental``; the latter has a ``cursor``
-    and optionally ``keys``. It may name a ``schema`` and another ``destination``. With ``until``,
-    incremental tables leave the rows from that time on for a later run.
+    and optionally ``keys``. It may name a ``schema``, a ``split_by`` column and a ``destination``
+    table. With ``until``, incremental tables leave the rows from that time on for a later run.
+    The tables go to the config's ``destination.database``, or else under ``root``.
     """
-    source = read_config(config, variables)["source"]
+    settings = read_config(config, variables)
+    source = settings["source"]
     database = open_database(spark, source["database"])
 
     def load(entry: Settings) -> LoadReport:
         name = entry.get("destination", entry["name"])
-        destination = StoredTable(spark, f"{root}/destination/tables/{folder_name(name)}")
+        destination = _open_destination(spark, settings.get("destination"), root, name)
         rows = db_table_scan(database, entry["name"], entry.get("schema"), entry.get("split_by"))
         if entry["mode"] == "full":
             done = Increment(None, destination.replace(rows))
@@ -153,3 +157,14 @@ def load_by_config(
         return LoadReport(name, *done, destination.read().count())
 
     return side_by_side(spark, load, source["table"])
+
+
+def _open_destination(
+    spark: SparkSession, settings: Settings | None, root: str, name: str
+) -> Destination:
+    if settings is None:
+        return StoredTable(spark, f"{root}/destination/tables/{folder_name(name)}")
+    database = open_database(spark, settings["database"])
+    if not isinstance(database, JdbcDatabase):
+        raise ValueError("a destination database must be reached through JDBC")
+    return JdbcTable(database, name, settings.get("schema"))

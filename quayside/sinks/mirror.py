@@ -47,9 +47,17 @@ class ObjectMirror:
         )
         return self.table.append(entries)
 
-    def compact(self) -> None:
-        """Rewrite the mirror without the bytes of replaced and deleted objects."""
-        self.table.replace(self._newest(self.table.read()))
+    def compact(self, min_waste: float = 0.5) -> None:
+        """Drop the bytes of replaced and deleted objects once they are that share of all stored.
+
+        Waiting for half keeps the mirror within twice the bucket's size, and each rewrite costs
+        no more than the changes that led to it.
+        """
+        stored, current = (
+            rows.agg(F.sum("n_bytes")).first()[0] or 0 for rows in (self.table.read(), self.state())
+        )
+        if stored - current > stored * min_waste:
+            self.table.replace(self._newest(self.table.read()))
 
     @staticmethod
     def _newest(entries: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ class LandingZone:
         return self._last_changes().where(F.col("event") == "loaded")
 
     def archives(self) -> DataFrame:
-        """The versions held, with the ``content`` of their stored files."""
+        """The versions held, as responses with the ``content`` of their stored files."""
         return self.with_content(self.versions()).drop("event")
 
     def with_content(self, events: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ class LandingZone:
         return files.select(*VERSION_KEY, size, first_match(findings, "ok").alias("verdict"))
 
     def _last_changes(self) -> DataFrame:
-        changes = self.journal().where(F.col("event") != "failed").drop("http_status")
+        changes = self.journal().where(F.col("event") != "failed")
         return latest_per_key(changes, VERSION_KEY, ["batch_no"])
 
     def _record(self, events: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ def mirror_changes(changes: DataFrame, prefix: str, path: str, checkpoint: str)
         is_newer = F.col("known").isNull() | (version > F.col("known"))
         newest = latest_per_key(batch, ["object_key"], VERSION_ORDER)
         mirror.apply(newest.join(known, "object_key", "left").where(is_newer))
+        mirror.compact()
 
     writer = VersionedBucket(changes).changes(prefix).writeStream.foreachBatch(store)
     return writer.option("checkpointLocation", checkpoint)

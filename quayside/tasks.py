@@ -20,7 +20,7 @@ from quayside.config import (
 )
 from quayside.datasets import school_marks
 from quayside.functions.text import utf8_text
-from quayside.plans import feed_landing, json_exports, object_loads, workbook_loads
+from quayside.plans import feed_downloads, feed_landing, json_exports, object_loads, workbook_loads
 from quayside.plans.database_exports import ingest_by_catalog, ingest_by_config
 from quayside.plans.table_loads import load_by_config
 from quayside.runtime import local_rows, side_by_side, spread
@@ -115,8 +115,10 @@ def _students(spark: SparkSession, task: Settings, root: str, run_date: date) ->
 def _sheet_export(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
     files = open_files(spark, task["source"], ".xlsx")
     workbooks = files.select(files.columns[0], "content")
-    sheet, types, formats = task["sheet"], task["types"], task.get("formats")
-    return workbook_loads.export_declared_sheet(workbooks, sheet, types, root, formats).count()
+    export = workbook_loads.export_declared_sheet
+    if task.get("allow_missing_columns"):
+        export = workbook_loads.export_converted_sheet
+    return export(workbooks, task["sheet"], task["types"], root, task.get("formats")).count()
 
 
 def _sheet_rows(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
@@ -137,18 +139,31 @@ def _object_dated_load(spark: SparkSession, task: Settings, root: str, run_date:
 def _object_sync(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
     bucket, prefix = open_bucket(spark, task["source"]), task["source"].get("prefix", "")
     mirror = ObjectMirror(spark, f"{object_loads.copy_folder(prefix, root)}/mirror")
-    return object_loads.sync_objects(bucket, prefix, mirror).dropna(subset="digest").count()
+    object_loads.sync_objects(bucket, prefix, mirror)
+    mirror.compact()
+    return mirror.state().dropna(subset="digest").count()
 
 
-def _feed_backfill(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    zone = LandingZone(spark, root)
-    feed_landing.feed_backfill(open_feeds(spark, task["source"]), zone, task.get("versions", 10))
-    return zone.versions().count()
+def _feed_download(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    servers = open_feeds(spark, task["source"])
+    if "range" in task:
+        report = feed_downloads.download_range(servers, *task["range"], root)
+    else:
+        report = feed_downloads.download_latest(servers, root)
+        feed_downloads.unzip_latest(report, root)
+    return report.where("ok").count()
 
 
-def _feed_latest(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    zone = LandingZone(spark, root)
-    feed_landing.feed_incremental_load(open_feeds(spark, task["source"]), zone)
+def _feed_landing(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
+    servers, zone = open_feeds(spark, task["source"]), LandingZone(spark, root)
+    if zone.versions().isEmpty():
+        feed_landing.feed_backfill(servers, zone, task.get("initial_versions", 10))
+    else:
+        feed_landing.feed_incremental_load(servers, zone)
+    if task.get("fill_gaps"):
+        feed_landing.fill_gaps(servers, zone)
+    if "keep" in task:
+        feed_landing.apply_retention(zone, task["keep"])
     return zone.versions().count()
 
 
@@ -169,7 +184,7 @@ _KINDS: dict[str, Callable[[SparkSession, Settings, str, date], int]] = {
     "object_snapshot": _object_snapshot,
     "object_dated_load": _object_dated_load,
     "object_sync": _object_sync,
-    "feed_backfill": _feed_backfill,
-    "feed_latest": _feed_latest,
+    "feed_download": _feed_download,
+    "feed_landing": _feed_landing,
     "feed_import": _feed_import,
 }

@@ -7,8 +7,9 @@ from pyspark.errors import PythonException
 
 from quayside.plans import object_loads
 from quayside.sinks.mirror import ObjectMirror
-from quayside.sources.buckets import FolderBucket
+from quayside.sources.buckets import FolderBucket, VersionedBucket
 from quayside.storage.blobs import write_files
+from quayside.streaming.objects import CHANGE_SCHEMA
 from tests.support import assert_rows, frame
 
 PREFIX = "org/sales/"
@@ -93,11 +94,23 @@ def test_a_sync_moves_only_what_changed(spark, before, after, root):
     assert_rows(
         mirror.table.read().where("load_no > 1").select("content").dropna(), [(b"22",), (b"3",)]
     )
+    mirror.compact(min_waste=0.9)
+    assert mirror.table.load_no == 3
     mirror.compact()
     for held in (mirror.objects(), mirror.table.read()):
         assert_rows(held.select("content").dropna(), [(b"1",), (b"22",), (b"3",)])
 
 
+def test_objects_can_be_downloaded_as_plain_files(spark, root):
+    objects = OBJECTS | {"../escape": b"x", "a//b": b"x"}
+    history = [(1, PREFIX + key, datetime(2025, 1, 1), content) for key, content in objects.items()]
+    bucket = VersionedBucket(frame(spark, CHANGE_SCHEMA, *history))
+    skipped = object_loads.download_objects(bucket, PREFIX, root).where("path IS NULL")
+    assert_rows(skipped.select("object_key"), [(PREFIX + "../escape",), (PREFIX + "a//b",)])
+    files = [path for path in Path(root).rglob("*") if path.is_file()]
+    assert {str(path.relative_to(root)): path.read_bytes() for path in files} == OBJECTS
+
+
 def test_no_file_is_written_outside_the_destination(spark, root):
     with pytest.raises(PythonException, match="outside the destination"):
         write_files(frame(spark, "path string, content binary", ("a/../../x", b"")), root).collect()

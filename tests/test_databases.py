@@ -13,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from quayside.operators.incremental import incremental_filter
 from quayside.plans import database_exports
 from quayside.plans.database_exports import export_consistently, ingest_by_catalog, ingest_by_config
-from quayside.plans.table_loads import incremental_append, table_load
+from quayside.plans.table_loads import incremental_append, load_by_config, table_load
 from quayside.sinks.exports import csv_export, read_csv_export
 from quayside.sinks.jdbc import JdbcTable
 from quayside.sources.database import db_query_scan, db_table_scan
@@ -154,6 +154,23 @@ def test_loads_between_database_tables(spark, derby):
     assert derby.catalog("lake") == ["copy"]
 
 
+def test_a_config_loads_into_another_database(spark, sqlite, derby, tmp_path, root):
+    entry = {"name": "Order Lines", "destination": "lines", "mode": "incremental", "cursor": "Id"}
+    config = {
+        "source": {"database": {"db_type": "sqlite", "host": f"{tmp_path}/shop"}, "table": [entry]},
+        "destination": {"database": {"db_type": "jdbc", "host": derby.options["url"]}},
+    }
+    assert load_by_config(spark, config, root) == [("lines", None, 5, 5)]
+    assert load_by_config(spark, config, root) == [("lines", 1000, 0, 5)]
+    assert_rows(derby.table("lines"), ROWS)
+
+
+def test_column_types_of_a_new_database_table_can_be_chosen(spark, derby):
+    table = JdbcTable(derby, "short", column_types="Name VARCHAR(4)")
+    table.append(frame(spark, "Name string", ("a",), ("b",)))
+    assert_rows(table.read().where("Name = 'a'"), [("a",)])
+
+
 def test_a_failed_load_leaves_a_database_table_as_it_was(spark, derby):
     table = JdbcTable(derby, "Order Lines")
     with pytest.raises(Py4JJavaError, match="duplicate key"):

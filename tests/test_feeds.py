@@ -101,7 +101,8 @@ def test_the_incremental_decision_is_logged(spark, root, caplog):
         for _ in range(2):
             decisions = feed_landing.feed_incremental_load(servers, LandingZone(spark, root))
     assert_rows(decisions, [(2, 1, 7, 7, "already_ingested", 1), (2, 2, 9, None, "failed", 0)])
-    assert "'loaded': 1" in caplog.messages[0] and "'already_ingested': 1" in caplog.messages[1]
+    first, second = (text for name, _, text in caplog.record_tuples if "feed_landing" in name)
+    assert "'loaded': 1" in first and "'already_ingested': 1" in second
 
 
 def test_retention_keeps_the_greatest_versions_and_names_the_files_to_expire(spark, root):
@@ -147,7 +148,9 @@ def test_loading_a_version_again_replaces_its_rows(spark, root):
     first = {(1, 1): stop_times("a", "b"), (1, 2): stop_times("c"), (1, 3): stop_times("d")}
     second = {(1, 1): stop_times("e"), (1, 2): zip_of(), (1, 3): b"<html>"}
     for archives in (first, second):
-        table = timetables.load_stop_times(servers_of(spark, archives).archives, root)
+        zone = LandingZone(spark, root)
+        zone.land(servers_of(spark, archives).archives)
+        table = timetables.load_stop_times(zone.archives(), root)
     assert_rows(table.read().select("feed_version", "trip_id"), [(1, "e"), (3, "d")])
     assert_rows(spark.read.parquet(f"{root}/reports/unreadable_archives").drop("error"), [(1, 3)])
 

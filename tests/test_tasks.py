@@ -8,6 +8,7 @@ import pytest
 from quayside.cli import main
 from quayside.config import open_database, read_config
 from quayside.runtime import scratch_folder
+from quayside.sinks.zone import LandingZone
 from quayside.tasks import run_tasks
 from tests.support import assert_rows, stop_before, workbook_of
 
@@ -38,7 +39,8 @@ def config(tmp_path):
         "marks": {"kind": "students", "source": folder | {"prefix": "marks/"}},
         "copy": {"kind": "object_dated_load", "source": folder},
         "mirror": {"kind": "object_sync", "source": folder},
-        "feeds": {"kind": "feed_latest", "source": servers},
+        "feeds": {"kind": "feed_landing", "source": servers, "initial_versions": 1},
+        "archives": {"kind": "feed_download", "source": servers, "range": [1, 3]},
     }
     return {"tasks": tasks}
 
@@ -48,11 +50,26 @@ def test_a_second_attempt_redoes_only_the_unfinished_task(spark, config, root):
         run_tasks(spark, config, root, DAY)
     exported = set(Path(root, "destination/json").rglob("part-*"))
     report = run_tasks(spark, config, root, DAY)
-    finished_first = {"people": 2, "guessed": 2, "marks": 1, "copy": 2, "mirror": 2, "feeds": 1}
+    finished_first = dict(people=2, guessed=2, marks=1, copy=2, mirror=2, feeds=1, archives=2)
     assert_rows(report, [("numbers", 3, 2), *((*task, 1) for task in finished_first.items())])
     assert set(Path(root, "destination/json").rglob("part-*")) == exported
 
 
+def test_a_feed_task_starts_with_a_backfill_and_then_follows_the_pointer(
+    spark, config, tmp_path, root
+):
+    config["tasks"]["feeds"] |= {"initial_versions": 10, "fill_gaps": True, "keep": 3}
+    run_tasks(spark, config, root, DAY, only=["feeds"])
+    for version in (3, 4):
+        (tmp_path / f"site/static/{version}").mkdir()
+        (tmp_path / f"site/static/{version}/google_transit.zip").write_bytes(b"new")
+    (tmp_path / "site/static/latest/version.txt").write_text("4")
+    run_tasks(spark, config, root, DAY.replace(day=9), only=["feeds"])
+    # Each run makes three batches: the load, the gaps and the retention.
+    held = LandingZone(spark, root).versions().select("feed_version", "batch_no")
+    assert_rows(held, [(2, 1), (4, 4), (3, 5)])
+
+
 def test_the_command_line_runs_chosen_tasks(spark, config, tmp_path, root, capsys):
     config["tasks"]["numbers"]["sheet"] = "${sheet}"
     path = tmp_path / "tasks.json"
