@@ -31,8 +31,13 @@ Config = Settings | str | os.PathLike
 
 
 def read_config(config: Config, variables: Mapping[str, str] | None = None) -> Settings:
-    """Read a config, filling each ``${name}`` from ``variables`` or else the environment."""
-    settings = config if isinstance(config, Mapping) else _parse(Path(config))
+    """Read a config file, filling each ``${name}`` from ``variables`` or else the environment.
+
+    Settings that are given as a mapping are taken as they are.
+    """
+    if isinstance(config, Mapping):
+        return config
+    settings = _parse(Path(config))
     if not isinstance(settings, Mapping):
         raise ValueError(f"{config} holds no settings")
     return _fill(settings, {**os.environ, **(variables or {})})

@@ -12,7 +12,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,14 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# For rows that hold whole files. By default Parquet buffers 100 or more rows before it looks at
+# their size, and fills a row group with more than a reader can unpack into one batch.
+_WHOLE_FILE_OPTIONS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+    "parquet.block.size": 16 << 20,
+}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
@@ -33,6 +41,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/quayside/{label}-{uuid.uuid4().hex[:16]}"
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write``, with Parquet settings that suit the rows."""
+    holds_files = any("binary" in kind for _, kind in rows.dtypes)
+    return rows.write.options(**_WHOLE_FILE_OPTIONS) if holds_files else rows.write
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """Count rows as they are written. Call the returned function after the write."""
     observation = Observation()
@@ -52,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    writer(rows).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from quayside.functions.columns import column, quoted
+from quayside.runtime import writer
 from quayside.storage import paths
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash, trim values, turn CRLF inside a
@@ -85,8 +86,8 @@ def export_with_quarantine(rows: DataFrame, folder: str, rejected: Column) -> Ro
 def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str) -> DataFrame:
     spark = rows.sparkSession
     paths.check_replaceable(spark, folder)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.parquet(folder, partitionBy=list(partition_by))
+    replacing = writer(rows).mode("overwrite").option("partitionOverwriteMode", mode)
+    replacing.parquet(folder, partitionBy=list(partition_by))
     stored = spark.read.schema(rows.schema).parquet(paths.verbatim(folder))
     return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 

@@ -73,4 +73,4 @@ class JdbcTable:
 
     def _writer(self, rows: DataFrame, relation: str) -> DataFrameWriter:
         options = {**self._database.options, **self._options, "dbtable": relation}
-        return rows.write.format("jdbc").options(**options)
+        return rows.coalesce(self._database.connections).write.format("jdbc").options(**options)

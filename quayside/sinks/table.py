@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import quoted
 from quayside.operators.incremental import Mark, high_water_mark
-from quayside.runtime import counted, local_rows, side_by_side
+from quayside.runtime import counted, local_rows, side_by_side, writer
 from quayside.storage import paths
 
 log = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ class StoredTable:
         load = _Load(self._new_folder(), [by], [])
 
         def write(name: str) -> None:
-            parts[name].write.parquet(f"{self.path}/{load.folder}/{by}={paths.folder_name(name)}")
+            writer(parts[name]).parquet(f"{self.path}/{load.folder}/{by}={paths.folder_name(name)}")
 
         side_by_side(self.spark, write, parts, at_once=64)
         self._issue_receipt([*self._loads_without(files), load], self.schema, {})
@@ -146,7 +146,7 @@ class StoredTable:
     def _load(self, kept: list[_Load], rows: DataFrame, progress: Progress) -> int:
         load = _Load(self._new_folder(), self.partition_by, [])
         observed, count = counted(rows)
-        observed.write.parquet(f"{self.path}/{load.folder}", partitionBy=load.partition_by)
+        writer(observed).parquet(f"{self.path}/{load.folder}", partitionBy=load.partition_by)
         n_rows = count()
         self._issue_receipt([*kept, load] if n_rows else kept, rows.schema, progress)
         log.info("load %d of %s wrote %d rows", self.load_no, self.path, n_rows)

@@ -9,8 +9,6 @@ from numbers import Number
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.runtime import parallelism
-
 
 class Database(ABC):
     """A source of tables. Names are exact, and column names and types come from the source.
@@ -19,6 +17,8 @@ class Database(ABC):
     """
 
     spark: SparkSession
+    # How many tasks use a table at once unless told otherwise, however large the cluster is.
+    connections: int = 16
 
     @abstractmethod
     def catalog(self, schema: str | None = None) -> list[str]:
@@ -56,8 +56,8 @@ def db_table_scan(
 ) -> DataFrame:
     """Every row and column of a table, read in ranges of the numeric column ``split_by``.
 
-    There are ``partitions`` ranges of equal width, by default one per core. For a key with large
-    gaps, pass the upper ``borders`` of the ranges instead, as `split_borders` finds them.
+    There are ``partitions`` ranges of equal width, by default one per connection. For a key with
+    large gaps, pass the upper ``borders`` of the ranges instead, as `split_borders` finds them.
     """
     split_by = split_by or database.split_column(table, schema)
     ranges = _ranges(database, database.relation(table, schema), split_by, partitions, borders)
@@ -107,6 +107,5 @@ def _ranges(
             return []
         if not isinstance(low, Number):
             raise TypeError(f"cannot split by {split_by}: it is not numeric")
-        partitions = partitions or parallelism(database.spark)
-        borders = even_borders(int(low), int(high), partitions)
+        borders = even_borders(int(low), int(high), partitions or database.connections)
     return range_conditions(key, borders)

@@ -19,8 +19,8 @@ class JdbcDatabase(Database):
     path of the application as well as the executors.
     """
 
-    def __init__(self, spark: SparkSession, url: str, **options: Any):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, url: str, connections: int = 16, **options: Any):
+        self.spark, self.connections = spark, connections
         # Without a fetch size PostgreSQL sends a whole range into memory at once.
         defaults = {"url": url, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         self.options = defaults | {name: str(value) for name, value in options.items()}

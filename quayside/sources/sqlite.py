@@ -5,14 +5,13 @@ from __future__ import annotations
 import re
 import sqlite3
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.columns import column, quoted
 from quayside.operators.expand import expand_rows
-from quayside.runtime import parallelism
 from quayside.sources.database import Database, even_borders, range_conditions
 
 # Declared SQLite column types and the Spark types they are read as; the first match counts.
@@ -81,13 +80,13 @@ class SqliteDatabase(Database):
     def _row_id_ranges(self, relation: str) -> list[str]:
         ends = (f"(SELECT {end}(_rowid_) FROM {relation})" for end in ("MIN", "MAX"))
         span = f"SELECT {', '.join(ends)}"
-        with _connect(self._uri) as connection:
-            try:
-                low, high = connection.execute(span).fetchone()
-            except sqlite3.OperationalError:
-                return []
-        cores = parallelism(self.spark)
-        return [] if low is None else range_conditions("_rowid_", even_borders(low, high, cores))
+        low = high = None
+        # A table that is declared WITHOUT ROWID has none, and is read in one piece.
+        with _connect(self._uri) as connection, suppress(sqlite3.OperationalError):
+            low, high = connection.execute(span).fetchone()
+        if low is None:
+            return []
+        return range_conditions("_rowid_", even_borders(low, high, self.connections))
 
 
 def _connect(uri: str) -> closing[sqlite3.Connection]:

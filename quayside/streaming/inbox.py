@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayside.runtime import writer
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: str, batch_bytes: int = 64 << 30
@@ -30,5 +32,5 @@ def replay(
 ) -> None:
     """Backfill a job from stored rows: put each delivery into its inbox and drain it."""
     for delivery in deliveries:
-        delivery.write.mode("append").parquet(folder)
+        writer(delivery).mode("append").parquet(folder)
         drain(job(read_inbox(delivery.sparkSession, folder, schema)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,23 @@ from quayside.storage import paths
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Task:
+    spark: SparkSession
+    name: str
+    settings: Settings
+    root: str
+    run_date: date
+
+    @property
+    def source(self) -> Settings:
+        return self.settings["source"]
+
+    @property
+    def prefix(self) -> str:
+        return self.source.get("prefix", "")
+
+
 def run_tasks(
     spark: SparkSession,
     config: Config,
@@ -65,8 +83,8 @@ def run_tasks(
             log.info("task %s has already finished", name)
             outcome = paths.read_json(spark, record)
         elif name in chosen:
-            task = {"name": paths.folder_name(name), **tasks[name]}
-            n_rows = _KINDS[task["kind"]](spark, task, root, run_date)
+            task = _Task(spark, paths.folder_name(name), tasks[name], root, run_date)
+            n_rows = _KINDS[task.settings["kind"]](task)
             outcome = {"n_rows": n_rows, "attempt_no": attempt_no}
             paths.create_json(spark, record, outcome)
             log.info("task %s finished with %d rows", name, n_rows)
@@ -78,103 +96,106 @@ def run_tasks(
     return local_rows(spark, finished, "task string, n_rows bigint, attempt_no int")
 
 
-def _database_export(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    source = task["source"]
-    if "table" in source:
-        manifest = ingest_by_config(spark, task, root, run_date)
+def _database_export(task: _Task) -> int:
+    if "table" in task.source:
+        manifest = ingest_by_config(task.spark, task.settings, task.root, task.run_date)
     else:
-        database = open_database(spark, source["database"])
-        manifest = ingest_by_catalog(database, root, run_date, source.get("schema"))
+        database = open_database(task.spark, task.source["database"])
+        manifest = ingest_by_catalog(database, task.root, task.run_date, task.source.get("schema"))
     return manifest.agg(F.sum("n_rows")).first()[0] or 0
 
 
-def _table_loads(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    return sum(report.n_stored for report in load_by_config(spark, task, root))
+def _table_loads(task: _Task) -> int:
+    return sum(report.n_stored for report in load_by_config(task.spark, task.settings, task.root))
 
 
-def _json_export(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    files, name = open_files(spark, task["source"], ".json"), task["name"]
+def _json_export(task: _Task) -> int:
+    files = open_files(task.spark, task.source, ".json")
     body = F.col("body") if "body" in files.columns else utf8_text(F.col("content"))
     files = files.select(files.columns[0], body.alias("body"))
-    if "schema" not in task:
-        return json_exports.export_inferred(files, root, name).count()
-    if "record_path" not in task:
-        return json_exports.export_flat(files, task["schema"], root, name).count()
-    layout = task["schema"], task["record_path"]
-    return json_exports.export_records(files, *layout, root, name, task.get("meta", ())).count()
+    schema, record_path = task.settings.get("schema"), task.settings.get("record_path")
+    if schema is None:
+        rows = json_exports.export_inferred(files, task.root, task.name)
+    elif record_path is None:
+        rows = json_exports.export_flat(files, schema, task.root, task.name)
+    else:
+        meta = task.settings.get("meta", ())
+        rows = json_exports.export_records(files, schema, record_path, task.root, task.name, meta)
+    return rows.count()
 
 
-def _students(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    files = open_files(spark, task["source"], ".json")
+def _students(task: _Task) -> int:
+    files = open_files(task.spark, task.source, ".json")
     if "body" not in files.columns:
         files = school_marks.as_class_files(files)
-    folder = f"{root}/destination/students/{task['name']}"
+    folder = f"{task.root}/destination/students/{task.name}"
     return school_marks.load_students(files, folder).table.count()
 
 
-def _sheet_export(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    files = open_files(spark, task["source"], ".xlsx")
+def _sheet_export(task: _Task) -> int:
+    files = open_files(task.spark, task.source, ".xlsx")
     workbooks = files.select(files.columns[0], "content")
     export = workbook_loads.export_declared_sheet
-    if task.get("allow_missing_columns"):
+    if task.settings.get("allow_missing_columns"):
         export = workbook_loads.export_converted_sheet
-    return export(workbooks, task["sheet"], task["types"], root, task.get("formats")).count()
+    sheet, types = task.settings["sheet"], task.settings["types"]
+    return export(workbooks, sheet, types, task.root, task.settings.get("formats")).count()
 
 
-def _sheet_rows(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    workbooks = open_files(spark, task["source"], ".xlsx")
-    return workbook_loads.load_rows(workbooks, task["sheets"], root, task["name"]).count()
+def _sheet_rows(task: _Task) -> int:
+    workbooks, sheets = open_files(task.spark, task.source, ".xlsx"), task.settings["sheets"]
+    return workbook_loads.load_rows(workbooks, sheets, task.root, task.name).count()
 
 
-def _object_snapshot(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    bucket, prefix = open_bucket(spark, task["source"]), task["source"].get("prefix", "")
-    return object_loads.full_load_snapshot(bucket, prefix, root).count()
+def _object_snapshot(task: _Task) -> int:
+    bucket = open_bucket(task.spark, task.source)
+    return object_loads.full_load_snapshot(bucket, task.prefix, task.root).count()
 
 
-def _object_dated_load(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    bucket, prefix = open_bucket(spark, task["source"]), task["source"].get("prefix", "")
-    return object_loads.full_load_dated(bucket, prefix, root, run_date).count()
+def _object_dated_load(task: _Task) -> int:
+    bucket = open_bucket(task.spark, task.source)
+    return object_loads.full_load_dated(bucket, task.prefix, task.root, task.run_date).count()
 
 
-def _object_sync(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    bucket, prefix = open_bucket(spark, task["source"]), task["source"].get("prefix", "")
-    mirror = ObjectMirror(spark, f"{object_loads.copy_folder(prefix, root)}/mirror")
-    object_loads.sync_objects(bucket, prefix, mirror)
+def _object_sync(task: _Task) -> int:
+    mirror = ObjectMirror(task.spark, f"{object_loads.copy_folder(task.prefix, task.root)}/mirror")
+    object_loads.sync_objects(open_bucket(task.spark, task.source), task.prefix, mirror)
     mirror.compact()
     return mirror.state().dropna(subset="digest").count()
 
 
-def _feed_download(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    servers = open_feeds(spark, task["source"])
-    if "range" in task:
-        report = feed_downloads.download_range(servers, *task["range"], root)
+def _feed_download(task: _Task) -> int:
+    servers = open_feeds(task.spark, task.source)
+    if "range" in task.settings:
+        report = feed_downloads.download_range(servers, *task.settings["range"], task.root)
     else:
-        report = feed_downloads.download_latest(servers, root)
-        feed_downloads.unzip_latest(report, root)
+        report = feed_downloads.download_latest(servers, task.root)
+        feed_downloads.unzip_latest(report, task.root)
     return report.where("ok").count()
 
 
-def _feed_landing(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    servers, zone = open_feeds(spark, task["source"]), LandingZone(spark, root)
+def _feed_landing(task: _Task) -> int:
+    servers, zone = open_feeds(task.spark, task.source), LandingZone(task.spark, task.root)
     if zone.versions().isEmpty():
-        feed_landing.feed_backfill(servers, zone, task.get("initial_versions", 10))
+        feed_landing.feed_backfill(servers, zone, task.settings.get("initial_versions", 10))
     else:
         feed_landing.feed_incremental_load(servers, zone)
-    if task.get("fill_gaps"):
+    if task.settings.get("fill_gaps"):
         feed_landing.fill_gaps(servers, zone)
-    if "keep" in task:
-        feed_landing.apply_retention(zone, task["keep"])
+    if "keep" in task.settings:
+        feed_landing.apply_retention(zone, task.settings["keep"])
     return zone.versions().count()
 
 
-def _feed_import(spark: SparkSession, task: Settings, root: str, run_date: date) -> int:
-    zone, recorded = LandingZone(spark, root), open_feeds(spark, task["source"])
-    zone.land(spread(recorded.archives).join(zone.versions(), VERSION_KEY, "left_anti"))
+def _feed_import(task: _Task) -> int:
+    zone = LandingZone(task.spark, task.root)
+    recorded = spread(task.spark.read.parquet(task.source["archives"]))
+    zone.land(recorded.join(zone.versions(), VERSION_KEY, "left_anti"))
     return zone.versions().count()
 
 
 # Each kind of task does its work and returns the number of rows in its output.
-_KINDS: dict[str, Callable[[SparkSession, Settings, str, date], int]] = {
+_KINDS: dict[str, Callable[[_Task], int]] = {
     "database_export": _database_export,
     "table_loads": _table_loads,
     "json_export": _json_export,

@@ -73,6 +73,12 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, export):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_large_files_of_over_two_gigabytes_in_all_fit_one_task(spark, root):
+    content = "cast(repeat('x', 70000000 + int(id)) AS binary) AS content"
+    rows = spark.range(0, 32, numPartitions=1).selectExpr(content)
+    assert parquet_export(rows, root).selectExpr("sum(length(content))").first()[0] > 2**31
+
+
 def test_each_row_goes_to_the_table_or_the_quarantine(spark, root):
     rows = frame(spark, "a int", (1,), (1,), (-1,), (None,))
     for _ in range(2):

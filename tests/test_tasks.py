@@ -85,16 +85,25 @@ def test_mistakes_in_a_config_are_refused_before_any_work(spark, config, root):
         run_tasks(spark, config, root, DAY, only=["absent"])
     with pytest.raises(ValueError, match="needs a kind"):
         run_tasks(spark, {"tasks": {"odd": {"kind": "fax"}}}, root, DAY)
-    with pytest.raises(ValueError, match="never_set"):
-        read_config({"host": "${never_set}"})
     assert not Path(root).exists()
 
 
-def test_secrets_come_from_the_environment(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("text", "problem"),
+    [("host: ${never_set}", "never_set"), ("a: [", "not valid YAML"), ("", "holds no settings")],
+)
+def test_a_faulty_config_file_is_explained(tmp_path, text, problem):
+    (tmp_path / "config.yml").write_text(text)
+    with pytest.raises(ValueError, match=problem):
+        read_config(tmp_path / "config.yml")
+
+
+def test_secrets_come_from_the_environment(spark, monkeypatch, tmp_path):
     # A made-up password for this test.
     monkeypatch.setenv("DB_PASSWORD", "made-up")
     settings = {"db_type": "postgresql", "host": "db.invalid", "port": 5432, "database": "shop"}
-    database = open_database(spark, read_config(settings | {"password": "${DB_PASSWORD}"}))
+    (tmp_path / "db.json").write_text(json.dumps(settings | {"password": "${DB_PASSWORD}"}))
+    database = open_database(spark, read_config(tmp_path / "db.json"))
     assert database.options["url"] == "jdbc:postgresql://db.invalid:5432/shop"
     assert database.options["password"] == "made-up"
 
