@@ -70,20 +70,15 @@ def read_classes(files: DataFrame) -> DataFrame:
 
 def students_of(classes: DataFrame, *kept: str) -> DataFrame:
     """One row per student: the ``kept`` columns, the array ``position``, id, name and marks."""
-    listed = classes.select(*kept, F.posexplode("document.students").alias("position", "student"))
+    listed = _elements(classes.select(*kept, "document.students"))
     return listed.dropna(subset="student").select("*", "student.*").drop("student")
 
 
 def load_students(files: DataFrame, folder: str) -> Routed:
     """Load all students with their file's header, and quarantine the broken files."""
-    is_broken = F.col("document").isNull()
-    rows = read_classes(files).select(
-        "file_id",
-        F.posexplode_outer("document.students").alias("position", "student"),
-        "document.header",
-        F.when(is_broken, F.struct("shape", "arrived_at", "body")).alias("broken_file"),
-    )
-    rows = rows.dropna(how="all", subset=["student", "broken_file"])
+    broken_file = F.when(F.col("document").isNull(), F.struct("shape", "arrived_at", "body"))
+    classes = read_classes(files).select("file_id", "document.*", broken_file.alias("broken_file"))
+    rows = _elements(classes).dropna(how="all", subset=["student", "broken_file"])
     table, quarantine = export_with_quarantine(
         rows.select("file_id", "position", "student.*", "header.*", "broken_file"),
         folder,
@@ -146,6 +141,12 @@ def summarize_subjects(files: DataFrame) -> DataFrame:
     )
 
 
+def _elements(classes: DataFrame) -> DataFrame:
+    """Replace ``students`` by ``position`` and ``student``. A file without any keeps one row."""
+    elements = F.posexplode_outer("students").alias("position", "student")
+    return classes.select("*", elements).drop("students")
+
+
 def _is_valid_mark(mark: Column) -> Column:
     return mark.between(0, 100)
 

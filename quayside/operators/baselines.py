@@ -71,15 +71,17 @@ def robust_scores(rows: DataFrame, group: str, least_spreads: Mapping[str, Colum
 
     Medians and median absolute deviations are used, so that outliers do not hide themselves. A
     small group borrows most of its spread from all groups. ``least_spreads`` names the measures,
-    each with the noise that a row has in any case. ``rows`` is read several times.
+    each with the noise that a row has in any case. ``rows`` is read twice.
     """
 
     def median(value: Column) -> Column:
         return F.percentile_approx(value, 0.5)
 
-    # Stored, the small sides have a known size: Spark broadcasts them or splits skewed groups.
-    centres = F.struct(*(median(F.col(name)).alias(name) for name in least_spreads))
-    centred = rows.join(materialize(rows.groupBy(group).agg(centres.alias("_centre"))), group)
+    # Each join is between stored tables and ends its job. Only then is Spark free to split a
+    # skewed group, should the per-group side be too large to broadcast.
+    medians = F.struct(*(median(F.col(name)).alias(name) for name in least_spreads))
+    centres = materialize(rows.groupBy(group).agg(medians.alias("_centre")))
+    centred = materialize(rows.join(centres, group))
     offsets = {name: F.col(name) - F.col("_centre")[name] for name in least_spreads}
 
     deviations = {name: median(F.abs(offset)) for name, offset in offsets.items()}

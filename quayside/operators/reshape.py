@@ -43,10 +43,9 @@ def unnest_with_meta(
         _type_at(documents.schema, steps)
     _refuse_clashes([*records.elementType.names, *header])
 
-    unnested = documents.select(
-        F.explode(_qualified(_steps(record_path))).alias("_record"),
-        *(F.col(_qualified(steps)).alias(name) for name, steps in header.items()),
-    )
+    # The header is picked out first, so that the whole array is not copied onto each record.
+    picked = documents.select(*map(_qualified, [_steps(record_path), *header.values()]))
+    unnested = picked.toDF("_record", *header).withColumn("_record", F.explode("_record"))
     present = unnested.where(F.col("_record").isNotNull())
     return flatten_structs(present.select("_record.*", *map(quoted, header)), sep)
 

@@ -72,7 +72,7 @@ def _post_entries(source: DataFrame, totals: Totals, ledger: StoredTable) -> Non
     entries = latest_per_key(changes, [key], [cursor])
     if ledger.exists:
         negated = [(-F.sum(name)).alias(name) for name in (totals.count, *totals.amounts)]
-        earlier = ledger.read().join(changes, key, "left_semi")
+        earlier = ledger.read().join(changes.select(key).distinct(), key, "left_semi")
         entries = entries.union(earlier.groupBy(key, *totals.groups).agg(F.max(cursor), *negated))
     posted = entries.where(F.col(totals.count) != 0)
     ledger.append(posted.withColumn("load_no", F.lit(ledger.load_no + 1)))

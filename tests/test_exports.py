@@ -1,9 +1,11 @@
 import csv
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from tempfile import mkdtemp
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,10 +75,11 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, export):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_large_files_of_over_two_gigabytes_in_all_fit_one_task(spark, root):
-    content = "cast(repeat('x', 70000000 + int(id)) AS binary) AS content"
-    rows = spark.range(0, 32, numPartitions=1).selectExpr(content)
-    assert parquet_export(rows, root).selectExpr("sum(length(content))").first()[0] > 2**31
+def test_whole_files_do_not_pile_up_in_one_row_group(spark, root):
+    files = frame(spark, "content binary", *((os.urandom(2 << 20),) for _ in range(30)))
+    assert parquet_export(files.repartition(1), root).count() == 30
+    (part,) = map(pq.read_metadata, Path(root).glob("*.parquet"))
+    assert max(part.row_group(index).num_rows for index in range(part.num_row_groups)) <= 12
 
 
 def test_each_row_goes_to_the_table_or_the_quarantine(spark, root):
