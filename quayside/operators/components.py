@@ -37,14 +37,18 @@ def identity_groups(rows: DataFrame, row_id: str, identifiers: Mapping[str, Colu
     held = rows.select(node, F.inline(F.array(*claims))).where(F.col("value").isNotNull())
     links = with_group_totals(held, ["kind", "value"], "node", first=(F.min, F.col("node")))
     labels = connected_components(links.select("node", "first"))
-    labelled = (
+    linked = with_group_totals(
+        labels, ["label"], "node", least=(F.min, F.col("node")), size=(F.sum, F.lit(1))
+    )
+    return (
         rows.select(node)
-        .join(labels, "node", "left")
-        .select("node", F.coalesce("label", "node").alias("label"))
+        .join(linked, "node", "left")
+        .select(
+            F.col("node").alias(row_id),
+            F.coalesce("least", "node").alias("group_id"),
+            F.coalesce("size", F.lit(1)).alias("group_size"),
+        )
     )
-    return with_group_totals(
-        labelled, ["label"], "node", group_id=(F.min, F.col("node")), group_size=(F.sum, F.lit(1))
-    ).select(F.col("node").alias(row_id), "group_id", "group_size")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.groups import numbers_between, with_group_totals
+from quayside.runtime import materialize
 from quayside.sinks.table import StoredTable
 from quayside.sinks.zone import LandingZone
 from quayside.sources.feeds import VERSION_KEY, FeedServers
@@ -39,7 +40,7 @@ def feed_incremental_load(servers: FeedServers, zone: LandingZone) -> DataFrame:
     Returns this run's decisions, one per feed, which are also added to the zone's ``_decisions``
     table. ``action`` is ``already_ingested``, ``loaded`` or ``failed``.
     """
-    latest = servers.latest_versions()
+    latest = materialize(servers.latest_versions())
     held_before = zone.versions().groupBy("feed_id").agg(
         F.max("feed_version").alias("latest_landed"), F.count("*").alias("n_before")
     )

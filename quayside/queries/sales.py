@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import coffee_sales
-from quayside.functions.times import month_of
+from quayside.functions.times import moment, month_of
 from quayside.operators.incremental import audit_cursor, describe_mark
 from quayside.operators.profile import estimate_cardinality, split_borders
 from quayside.plans import table_loads
@@ -106,10 +106,9 @@ def coffee_landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def coffee_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a table loaded on 1 November, and then by ``sold_at``, falls short of its source."""
     source = inputs.sales(spark, data_dir)
-    first_load = inputs.before(source, "recorded_at", inputs.NOVEMBER)
-    mark = first_load.agg(F.max("sold_at")).scalar()
-    increment = inputs.since(source, "recorded_at", inputs.NOVEMBER).where(F.col("sold_at") > mark)
-    return coffee_sales.reconcile(source, first_load.union(increment))
+    in_first_load = F.col("recorded_at") < moment(inputs.NOVEMBER)
+    mark = source.where(in_first_load).agg(F.max("sold_at")).scalar()
+    return coffee_sales.reconcile(source, source.where(in_first_load | (F.col("sold_at") > mark)))
 
 
 def coffee_load_repair(spark: SparkSession, data_dir: str) -> DataFrame:
