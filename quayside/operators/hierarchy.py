@@ -23,11 +23,11 @@ def rollup_hierarchy(
 
     Also returns ``head_id``, where the node's chain ends, and ``depth``, the steps to it. A head
     is a node whose parent is null or unknown. Both are null if the chain runs into a cycle.
-    Every node is counted once, also in a cycle. ``node_id`` must be unique.
+    Every node is counted once, also in a cycle. ``node_id`` must be unique, and no measure null.
     """
-    own = materialize(nodes.select(F.col(node_id).alias("node"), parent_id, *measures))
+    own = materialize(nodes.select(node_id, parent_id, *measures).toDF("node", "above", *measures))
     known = own.select(F.col("node").alias("parent"))
-    state = own.join(known, F.col(parent_id) == F.col("parent"), "left").select(
+    state = own.join(known, F.col("above") == F.col("parent"), "left").select(
         "node",
         F.coalesce("parent", "node").alias("target"),
         F.col("parent").isNotNull().cast("bigint").alias("steps"),

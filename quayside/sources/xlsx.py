@@ -51,18 +51,22 @@ def _workbook_rows(package: zipfile.ZipFile, sheet_pattern: str) -> Iterator[tup
             continue
         if shared is None:
             items = _stream(package, links.get("sharedStrings"), f"{ns}si")
-            shared = [_joined_text(item, ns) for item in items]
+            shared = dict(enumerate(_joined_text(item, ns) for item in items))
         rows = {no: cells for no, *cells in _sheet_rows(package, part, ns, shared)}
         rows.setdefault(1, ([], []))
         for row_no, (texts, is_number) in rows.items():
             yield name, row_no, rows[1][0], texts, is_number, date1904, None
 
 
-def _sheet_rows(package: zipfile.ZipFile, part: str, ns: str, shared: list[str]) -> Iterator[tuple]:
+def _sheet_rows(
+    package: zipfile.ZipFile, part: str, ns: str, shared: dict[int, str]
+) -> Iterator[tuple]:
     """Rows with a non-blank cell. A row or cell without an address follows the one before it."""
     row_no, value_tag = 0, f"{ns}v"
     for row in _stream(package, part, f"{ns}row"):
         row_no, column_no = int(row.get("r", row_no + 1)), 0
+        if not 0 < row_no < 2**31:
+            raise ValueError(f"no such row: {row_no}")
         texts, numbers = {}, set()
         for cell in row.findall(f"{ns}c"):
             column_no = _column_no(cell.get("r", "")) or column_no + 1

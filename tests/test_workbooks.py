@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from quayside.plans.workbook_loads import export_declared_sheet, load_converted_sheets
-from quayside.sources.workbooks import workbook_sheet_scan, workbook_typed_scan
+from quayside.sources.workbooks import sheet_rows, workbook_sheet_scan, workbook_typed_scan
 from tests.support import assert_rows, frame, workbook_of
 
 SHEET = "People (1)"
@@ -59,10 +59,19 @@ def test_rows_that_do_not_convert_are_quarantined(workbooks, root):
     assert_rows(quarantine.selectExpr("book", "inline(rejects)"), [("1904", "No.", "x")])
 
 
-def test_damage_in_another_sheet_makes_the_workbook_unreadable(spark):
-    # The second sheet is broken on purpose for this test.
-    workbooks = frame(spark, "content binary", (workbook_of({"A": [["x"], [1]], "B": "<row>"}),))
-    assert_rows(workbook_typed_scan(workbooks, "A", {"x": "int"}), [])
+@pytest.mark.parametrize(
+    # Broken on purpose for this test.
+    "sheets",
+    [
+        {"A": [["x"], [1]], "not asked for": "<row>"},
+        {"A": '<row r="99999999999"><c><v>1</v></c></row>'},
+        {"A": '<row><c r="ZZZZZZ1"><v>1</v></c></row>'},
+        {"A": '<row><c t="s"><v>-1</v></c></row>'},
+    ],
+)
+def test_damage_anywhere_makes_just_that_workbook_unreadable(spark, sheets):
+    workbooks = frame(spark, "content binary", (workbook_of(sheets, shared="<si><t>x</t></si>"),))
+    assert_rows(sheet_rows(workbooks, "A").selectExpr("error IS NOT NULL"), [(True,)])
 
 
 def test_rows_and_cells_without_an_address_follow_the_one_before(spark):
