@@ -33,7 +33,7 @@ class Destination(Protocol):
 
     def mark(self, cursor: str) -> Mark: ...
 
-    def append(self, rows: DataFrame) -> int: ...
+    def advance(self, rows: DataFrame, cursor: str) -> int: ...
 
     def replace(self, rows: DataFrame) -> int: ...
 
@@ -72,7 +72,7 @@ def incremental_append(
         if mark.has_rows:
             rows = unseen(rows, destination.read(), keys)
         rows = latest_per_key(rows, keys, [cursor])
-    return Increment(mark.value, destination.append(rows))
+    return Increment(mark.value, destination.advance(rows, cursor))
 
 
 def incremental_upsert(

@@ -49,6 +49,9 @@ class JdbcTable:
     def append(self, rows: DataFrame) -> int:
         return self._publish(rows, [])
 
+    def advance(self, rows: DataFrame, cursor: str) -> int:
+        return self.append(rows)
+
     def replace(self, rows: DataFrame) -> int:
         return self._publish(rows, [f"DELETE FROM {self._relation}"])
 

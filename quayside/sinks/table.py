@@ -45,6 +45,8 @@ class _Load(NamedTuple):
     folder: str
     partition_by: list[str]
     superseded: list[str]
+    # A column in which no row of an earlier load lies beyond this load's rows.
+    cursor: str | None = None
 
 
 class StoredTable:
@@ -80,15 +82,20 @@ class StoredTable:
         if not self.exists:
             raise FileNotFoundError(f"no load of {self.path} has finished")
         if self._scan is None:
-            by_layout = defaultdict(list)
-            for load in self._loads:
-                by_layout[tuple(load.partition_by)].append(load)
-            scans = [self._scan_loads(loads) for loads in by_layout.values()]
-            self._scan = reduce(DataFrame.union, scans or [self._no_rows()])
+            self._scan = self._scan_loads(self._loads) if self._loads else self._no_rows()
         return self._scan
 
     def mark(self, cursor: str) -> Mark:
-        return high_water_mark(self.read(), cursor) if self._loads else Mark()
+        """Scans only from the last intact load that `advance` wrote, not the whole table."""
+        if not self._loads:
+            return Mark()
+        intact = [load.cursor == cursor and not load.superseded for load in self._loads]
+        start = max((index for index, is_intact in enumerate(intact) if is_intact), default=0)
+        return high_water_mark(self._scan_loads(self._loads[start:]), cursor)
+
+    def advance(self, rows: DataFrame, cursor: str) -> int:
+        """Append rows that all lie at or beyond the table's `mark`."""
+        return self._load(self._loads, self._conform(rows), {}, cursor)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Add rows, creating the table if need be. New columns are null in earlier rows."""
@@ -102,8 +109,7 @@ class StoredTable:
         self, files: Collection[str], rows: DataFrame, progress: Progress | None = None
     ) -> int:
         """Put ``rows`` in the place of everything that ``files`` hold."""
-        fitting = self._conform(rows) if self.exists else rows
-        return self._load(self._loads_without(files), fitting, progress or {})
+        return self._load(self._loads_without(files), self._conform(rows), progress or {})
 
     def repack(self, files: Collection[str], by: str, parts: Mapping[str, DataFrame]) -> None:
         """Store the rows of ``files`` anew, each of their ``parts`` in a folder ``<by>=<name>``."""
@@ -143,8 +149,10 @@ class StoredTable:
                 kept.append(load._replace(superseded=sorted(superseded)))
         return kept
 
-    def _load(self, kept: list[_Load], rows: DataFrame, progress: Progress) -> int:
-        load = _Load(self._new_folder(), self.partition_by, [])
+    def _load(
+        self, kept: list[_Load], rows: DataFrame, progress: Progress, cursor: str | None = None
+    ) -> int:
+        load = _Load(self._new_folder(), self.partition_by, [], cursor)
         observed, count = counted(rows)
         writer(observed).parquet(f"{self.path}/{load.folder}", partitionBy=load.partition_by)
         n_rows = count()
@@ -178,12 +186,20 @@ class StoredTable:
         return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def _conform(self, rows: DataFrame) -> DataFrame:
+        if not self.exists:
+            return rows
         stored = {field.name: field.dataType.simpleString() for field in self.schema}
         if lacking := stored.items() - set(rows.dtypes):
             raise ValueError(f"the columns differ from {self.path} in {sorted(lacking)}")
         return rows.selectExpr(*map(quoted, stored | dict(rows.dtypes)))
 
     def _scan_loads(self, loads: Sequence[_Load]) -> DataFrame:
+        by_layout = defaultdict(list)
+        for load in loads:
+            by_layout[tuple(load.partition_by)].append(load)
+        return reduce(DataFrame.union, map(self._scan_alike, by_layout.values()))
+
+    def _scan_alike(self, loads: Sequence[_Load]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         rows = reader.parquet(*(paths.verbatim(f"{self.path}/{load.folder}") for load in loads))
         superseded = [file for load in loads for file in load.superseded]

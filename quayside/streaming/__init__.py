@@ -3,4 +3,7 @@
 Each job takes a streaming DataFrame and returns a writer that is not started yet, so that the
 caller chooses the trigger. Spark delivers a batch again after a stop; every job gives the same
 result however its input is cut into batches, ordered or repeated.
+
+Each batch adds a folder to its table, so stop a long-running job now and then and run
+`quayside.plans.compaction.compact`.
 """

@@ -29,7 +29,8 @@ def land_announced(
 
         table = _announcements(spark, root)
         if table.exists:
-            noted = _earliest(table.read()).withColumnRenamed("first_polled_at", "noted")
+            named_before = table.read().join(named, VERSION_KEY, "left_semi")
+            noted = _earliest(named_before).withColumnRenamed("first_polled_at", "noted")
             is_news = F.col("noted").isNull() | (F.col("first_polled_at") < F.col("noted"))
             named = named.join(noted, VERSION_KEY, "left").where(is_news).drop("noted")
         table.append(named)

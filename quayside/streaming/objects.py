@@ -13,20 +13,28 @@ from quayside.sources.buckets import VERSION_ORDER, VersionedBucket
 CHANGE_SCHEMA = "version_id bigint, object_key string, last_modified timestamp_ntz, content binary"
 
 
-def mirror_changes(changes: DataFrame, prefix: str, path: str, checkpoint: str) -> DataStreamWriter:
+def mirror_changes(
+    changes: DataFrame, prefix: str, path: str, checkpoint: str, compact_every: int = 100
+) -> DataStreamWriter:
     """Apply each change that is newer than what the mirror knows of its key.
 
-    The mirror remembers deletes, so an older write that comes late revives nothing.
+    The mirror remembers deletes, so an older write that comes late revives nothing. Every so many
+    batches it gets the chance to drop the bytes of replaced and deleted objects.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         mirror = ObjectMirror(batch.sparkSession, path)
         version = F.struct(*VERSION_ORDER)
-        known = mirror.state().select("object_key", version.alias("known"))
+        known = (
+            mirror.state()
+            .join(batch.select("object_key").distinct(), "object_key", "left_semi")
+            .select("object_key", version.alias("known"))
+        )
         is_newer = F.col("known").isNull() | (version > F.col("known"))
         newest = latest_per_key(batch, ["object_key"], VERSION_ORDER)
         mirror.apply(newest.join(known, "object_key", "left").where(is_newer))
-        mirror.compact()
+        if (batch_id + 1) % compact_every == 0:
+            mirror.compact()
 
     writer = VersionedBucket(changes).changes(prefix).writeStream.foreachBatch(store)
     return writer.option("checkpointLocation", checkpoint)

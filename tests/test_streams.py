@@ -91,7 +91,7 @@ def test_late_changes_neither_overwrite_nor_revive(spark, root):
         [(7, "p/kept", EARLY, None), (8, "p/deleted", EARLY, b"old"), (9, "p/tied", LATE, b"wins")],
         [(4, "p/kept", LATE, b"old"), (3, "p/tied", LATE, None), (2, "q/other", LATE, b"")],
     ]
-    job = partial(objects.mirror_changes, prefix="p/", path=f"{root}/mirror")
+    job = partial(objects.mirror_changes, prefix="p/", path=f"{root}/mirror", compact_every=1)
     run_with_a_stop(spark, root, job, objects.CHANGE_SCHEMA, deliveries)
     mirrored = ObjectMirror(spark, f"{root}/mirror").objects().select("object_key", "content")
     assert_rows(mirrored, [("p/kept", b"new"), ("p/tied", b"wins")])

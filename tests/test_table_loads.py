@@ -122,6 +122,26 @@ def test_the_mark_keeps_its_microsecond_and_is_pushed_down(spark, table, capsys)
     assert incremental_filter(table.read(), "at", None).count() == 3
 
 
+def test_the_mark_is_found_without_opening_older_increments(spark, root, table, rows):
+    incremental_append(rows((1, 1)), table, "at")
+    older_files = list(Path(root).rglob("*.parquet"))
+    incremental_append(rows((2, 2)), table, "at")
+    for file in older_files:
+        # Damaged on purpose for this test.
+        file.write_bytes(b"no longer Parquet")
+    assert StoredTable(spark, root).mark("at") == Mark(2, has_rows=True)
+
+
+def test_the_mark_stays_right_when_other_loads_come_between(table, rows):
+    incremental_append(rows((9, 5)), table, "at")
+    incremental_append(rows((2, 7)), table, "at")
+    assert table.mark("key").value == 9
+    replace_keys(table, rows((2, 0)).select("key"), rows((2, 1)))
+    assert table.mark("at").value == 5
+    table.append(rows((3, 8)))
+    assert table.mark("at").value == 8
+
+
 def test_an_empty_table_has_a_null_mark(rows):
     assert_rows(describe_mark(rows(), "at"), [(None, 0, 0, 0)])
 
