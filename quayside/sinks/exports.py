@@ -42,12 +42,10 @@ def csv_export(rows: DataFrame, folder: str) -> DataFrame:
     Binary columns are written as Base64. In a table of just one column, where a null would be
     an empty line, null is ``\N`` and text of that form gains a backslash.
     """
-    spark = rows.sparkSession
-    paths.check_replaceable(spark, folder)
     alone = len(rows.columns) == 1
     encoded = {f.name: _encode(f, alone) for f in rows.schema if _is_encoded(f, alone)}
-    rows.withColumns(encoded).write.mode("overwrite").options(**_CSV_DIALECT).csv(folder)
-    return read_csv_export(spark, folder, rows.schema)
+    _replacing(rows.withColumns(encoded), folder).options(**_CSV_DIALECT).csv(folder)
+    return read_csv_export(rows.sparkSession, folder, rows.schema)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -83,12 +81,17 @@ def export_with_quarantine(rows: DataFrame, folder: str, rejected: Column) -> Ro
     return Routed(*(stored.where(F.col("route") == name).drop("route") for name in Routed._fields))
 
 
+def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer for a folder that holds at most an earlier output. ``_SUCCESS`` marks its end."""
+    paths.check_replaceable(rows.sparkSession, folder)
+    marking = writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    return marking.mode("overwrite")
+
+
 def _overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str) -> DataFrame:
-    spark = rows.sparkSession
-    paths.check_replaceable(spark, folder)
-    replacing = writer(rows).mode("overwrite").option("partitionOverwriteMode", mode)
+    replacing = _replacing(rows, folder).option("partitionOverwriteMode", mode)
     replacing.parquet(folder, partitionBy=list(partition_by))
-    stored = spark.read.schema(rows.schema).parquet(paths.verbatim(folder))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(paths.verbatim(folder))
     return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 
 

@@ -2,7 +2,7 @@
 
 Spark has no sink for plain files, and its ``binaryFile`` source skips empty and hidden ones and
 gathers every name in one process. These operators take their paths from a DataFrame instead and
-go through Arrow's file systems (local or mounted, HDFS, S3, GCS, Azure).
+go through Arrow's file systems (local or mounted, HDFS, S3, GCS).
 """
 
 from __future__ import annotations
