@@ -79,17 +79,18 @@ def export_consistently(
 ) -> DataFrame:
     """Export related tables as of one moment, without locking a database that takes writes.
 
-    ``keys`` gives each table's ascending integer key. One statement reads the greatest key of
-    all tables, and only rows up to these fences are exported, so inserts during the export cannot
-    leave children without parents. Once all exports are done, the fenced rows are read again and
-    compared by checksum; if one was updated or deleted meanwhile, the export starts over.
+    ``keys`` gives each table's ascending integer key. One statement reads the greatest key and the
+    row count of all tables, and only rows up to these fences are exported, so inserts during the
+    export cannot leave children without parents. The export starts over if it has other counts,
+    or if a second read of the fenced rows gives other checksums. Only an update that comes after
+    the fences and before its row is first read goes unnoticed; the export then includes it.
     """
     spark, tables = database.spark, list(keys)
     outputs = {table: f"destination/consistent/{folder_name(table)}.csv" for table in tables}
-    greatest_keys = " UNION ALL ".join(
-        f"SELECT {index} AS place, MAX({database.quote(keys[table])}) AS fence"
+    moment = " UNION ALL ".join(
+        f"SELECT {place} AS place, MAX({database.quote(keys[table])}) AS fence, COUNT(*) AS n_rows"
         f" FROM {database.relation(table)}"
-        for index, table in enumerate(tables)
+        for place, table in enumerate(tables)
     )
 
     def fenced(fences: Mapping[str, int], table: str) -> DataFrame:
@@ -99,14 +100,15 @@ def export_consistently(
         return csv_export(fenced(fences, table), f"{root}/{outputs[table]}")
 
     for attempt_no in range(1, max_attempts + 1):
-        fences = {tables[place]: fence for place, fence in database.query(greatest_keys).collect()}
+        pinned = sorted(database.query(moment).collect())
+        fences = {tables[place]: fence for place, fence, _ in pinned}
         exports = side_by_side(spark, partial(export, fences), tables)
-        sources = side_by_side(spark, partial(fenced, fences), tables)
-        sums = _checksums(exports + sources)
-        if sums[: len(tables)] == sums[len(tables) :]:
+        sums = _checksums(exports + side_by_side(spark, partial(fenced, fences), tables))
+        exported, read_again = sums[: len(tables)], sums[len(tables) :]
+        if exported == read_again and [n for n, _ in exported] == [n for _, _, n in pinned]:
             return local_rows(
                 spark,
-                [(t, outputs[t], fences[t], n, attempt_no) for t, (n, _) in zip(tables, sums)],
+                [(t, outputs[t], fences[t], n, attempt_no) for t, (n, _) in zip(tables, exported)],
                 "table_name string, output string, fence bigint, n_rows bigint, attempt_no int",
             )
         log.warning("rows changed during attempt %d of the consistent export", attempt_no)

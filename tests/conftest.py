@@ -47,6 +47,20 @@ def result_of(request, spark, data_dir):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def configure(spark):
+    """Change a session setting until the end of the test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def root(tmp_path):
     return str(tmp_path / "out")

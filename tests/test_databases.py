@@ -207,3 +207,13 @@ def test_an_export_stays_consistent_under_writes(
         SqliteDatabase(spark, str(path)), {"parent": "id", "child": "id"}, root
     )
     assert_rows(manifest.drop("output"), [("parent", 1, 1, attempts), ("child", 1, 1, attempts)])
+
+
+def test_a_delete_just_after_the_fences_starts_the_export_over(sqlite, tmp_path, root, monkeypatch):
+    def delete_and_export(rows, folder):
+        run_script(tmp_path / "shop.db", 'DELETE FROM "Order Lines" WHERE Id = 2')
+        return csv_export(rows, folder)
+
+    monkeypatch.setattr(database_exports, "csv_export", delete_and_export)
+    manifest = export_consistently(sqlite, {"Order Lines": "Id", "empty": "a"}, root)
+    assert_rows(manifest.drop("output"), [("Order Lines", 1000, 4, 2), ("empty", None, 0, 2)])

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,15 +61,13 @@ def test_ranges_include_both_ends(spark):
     assert_rows(numbers, [(1, 5), *((3, n) for n in range(-3, 9_001))])
 
 
-def test_components_of_long_chains_that_span_many_batches(spark):
-    nodes = list(range(60_000))
-    random.Random(3).shuffle(nodes)
-    chains = [nodes[:50_000], nodes[50_000:59_998], nodes[59_998:]]
-    links = [link for chain in chains for link in zip(chain, chain[1:])]
+def test_components_of_long_chains_that_take_many_passes(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    nodes = random.Random(3).sample(range(6_000), 6_000)
+    chains = [nodes[:5_000], nodes[5_000:5_998], nodes[5_998:]]
+    links = sorted(link for chain in chains for link in pairwise(chain))
     found = defaultdict(set)
-    for node, label in connected_components(
-        frame(spark, "a bigint, b bigint", *sorted(links))
-    ).collect():
+    for node, label in connected_components(frame(spark, "a bigint, b bigint", *links)).collect():
         found[label].add(node)
     assert sorted(found.values(), key=len, reverse=True) == list(map(set, chains))
 
