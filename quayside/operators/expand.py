@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,17 +14,21 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import quoted
 
+# Takes the input values of one row and makes any number of output tuples.
+Expander = Callable[..., Iterable[tuple]]
+
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
 
 
 def expand_rows(
-    rows: DataFrame, inputs: Sequence[str], expand: Callable[..., Iterable[tuple]], ddl: str
+    rows: DataFrame, inputs: Sequence[str], expand: Expander, ddl: str, threads: int = 1
 ) -> DataFrame:
     """Replace the ``inputs`` of each row by the tuples that ``expand`` makes from them.
 
     ``ddl`` declares the tuples. The other columns are repeated on each without leaving Arrow.
     Output is handed back in batches of bounded size, however much one file unpacks to.
+    For work that mostly waits on a network, each task can expand ``threads`` rows at once.
     Catalyst cannot see through this step, so filter and select before it.
     """
     kept = [field for field in rows.schema if field.name not in inputs]
@@ -38,8 +45,9 @@ def expand_rows(
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, made, n_bytes = [], [], 0
-            for origin, values in enumerate(zip(*batch.columns[len(kept) :])):
-                for row in expand(*(value.as_py() for value in values)):
+            arguments = ([v.as_py() for v in values] for values in zip(*batch.columns[len(kept) :]))
+            for origin, expanded in enumerate(_call_each(expand, arguments, threads)):
+                for row in expanded:
                     origins.append(origin)
                     made.append(row)
                     n_bytes += sum(len(value) for value in row if isinstance(value, bytes))
@@ -51,3 +59,17 @@ def expand_rows(
 
     ordered = rows.select(*(quoted(field.name) for field in kept), *map(quoted, inputs))
     return ordered.mapInArrow(expand_batches, schema)
+
+
+def _call_each(expand: Expander, arguments: Iterable[list], threads: int) -> Iterator[Iterable]:
+    """The results in order. No more than ``threads`` of them are ever held."""
+    if threads == 1:
+        yield from starmap(expand, arguments)
+        return
+    with ThreadPoolExecutor(threads) as pool:
+        running = deque()
+        for values in arguments:
+            running.append(pool.submit(expand, *values))
+            if len(running) == threads:
+                yield running.popleft().result()
+        yield from (call.result() for call in running)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import random
+import threading
 import time
 import urllib.request
 from collections.abc import Callable, Mapping
@@ -49,13 +50,14 @@ def urllib_transport(url: str, headers: Mapping[str, str], timeout: float) -> tu
 
 @dataclass(frozen=True)
 class RequestPolicy:
-    """How patient and how polite downloads are. Both limits hold across the whole cluster."""
+    """How patient and how polite downloads are. A server's limits hold across the cluster."""
 
     timeout_seconds: float = 120.0
     max_attempts: int = 3
     backoff_seconds: float = 1.0
     connections_per_server: int = 4
     requests_per_second: float | None = None
+    requests_per_task: int = 8
     headers: Mapping[str, str] = field(default_factory=dict)
     transport: Transport = urllib_transport
 
@@ -63,35 +65,50 @@ class RequestPolicy:
 def fetch_urls(requests: DataFrame, policy: RequestPolicy) -> DataFrame:
     """Replace each ``url`` by ``http_status``, ``content``, ``n_attempts`` and the last ``error``.
 
-    A server's requests are dealt into as many lanes as it may have connections. A lane stays in
-    one task, which sends one request at a time. The answers are stored before they are returned,
-    so that no later step, and no lost executor, causes another download.
+    A server's requests are dealt into as many lanes as it may have connections, and each lane
+    stays in one task. The answers are stored before they are returned, so that no later step, and
+    no executor that is lost afterwards, causes another download.
     """
-    lanes = policy.connections_per_server
-    pause = lanes / policy.requests_per_second if policy.requests_per_second else 0.0
-    free_at: dict[str, float] = {}
-
-    def fetch(url: str, server: str) -> list[tuple]:
-        for attempt in range(1, policy.max_attempts + 1):
-            time.sleep(max(0.0, free_at.get(server, 0.0) - time.monotonic()))
-            free_at[server] = time.monotonic() + pause
-            status = content = error = None
-            try:
-                status, content = policy.transport(url, policy.headers, policy.timeout_seconds)
-            except (OSError, HTTPException, ValueError) as failure:
-                error = repr(failure)
-            if (status and status not in _TRANSIENT_STATUSES) or attempt == policy.max_attempts:
-                break
-            backoff = policy.backoff_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.5)
-            free_at[server] = time.monotonic() + max(pause, backoff)
-        return [(status, content, attempt, error)]
+    lanes: dict[str, _Lane] = {}
+
+    def fetch(url: str, lane: str) -> list[tuple]:
+        return [lanes.setdefault(lane, _Lane(policy)).get(url)]
 
     server = F.lower(F.regexp_extract("url", r"//(?:[^/@]*@)?([^/?#]*)", 1))
-    lane = F.pmod(F.xxhash64("url"), F.lit(lanes))
+    lane = F.concat_ws(" ", server, F.pmod(F.xxhash64("url"), F.lit(policy.connections_per_server)))
     tasks = parallelism(requests.sparkSession)
-    laned = requests.withColumn("_server", server).repartition(tasks, "_server", lane)
+    laned = requests.withColumn("_lane", lane).repartition(tasks, "_lane")
     ddl = "http_status int, content binary, n_attempts int, error string"
-    return materialize(expand_rows(laned, ["url", "_server"], fetch, ddl))
+    return materialize(expand_rows(laned, ["url", "_lane"], fetch, ddl, policy.requests_per_task))
+
+
+class _Lane:
+    """One of a server's connections: it sends one request at a time, at its share of the rate."""
+
+    def __init__(self, policy: RequestPolicy):
+        rate = policy.requests_per_second
+        self._pause = policy.connections_per_server / rate if rate else 0.0
+        self._policy, self._in_use, self._free_at = policy, threading.Lock(), 0.0
+
+    def get(self, url: str) -> tuple:
+        with self._in_use:
+            for attempt in range(1, self._policy.max_attempts + 1):
+                if attempt > 1:
+                    backoff = self._policy.backoff_seconds * 2 ** (attempt - 2)
+                    time.sleep(backoff * random.uniform(0.5, 1.5))
+                status, content, error = self._send(url)
+                if status and status not in _TRANSIENT_STATUSES:
+                    break
+            return status, content, attempt, error
+
+    def _send(self, url: str) -> tuple[int | None, bytes | None, str | None]:
+        time.sleep(max(0.0, self._free_at - time.monotonic()))
+        self._free_at = time.monotonic() + self._pause
+        policy = self._policy
+        try:
+            return *policy.transport(url, policy.headers, policy.timeout_seconds), None
+        except (OSError, HTTPException, ValueError) as failure:
+            return None, None, repr(failure)
 
 
 @dataclass(frozen=True)

@@ -25,6 +25,10 @@ from quayside.storage import paths
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Arrow's file systems on which a file appears only once it is complete.
 _OBJECT_STORES = {"s3", "gcs"}
+# How many files a task has under way at once when each costs a trip over the network.
+_REMOTE_THREADS = 8
+
+_SIZED = "path string, n_bytes bigint"
 
 
 class Folder:
@@ -37,6 +41,7 @@ class Folder:
             f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/"
         )
         self._root = (top.rstrip("/") + path).rstrip("/")
+        self.threads = 1 if scheme == "file" else _REMOTE_THREADS
 
     def _locate(self, path: str) -> str:
         return f"{self._root}/{path}".rstrip("/")
@@ -83,12 +88,8 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     pending = local_rows(spark, [(prefix[: prefix.rfind("/") + 1],)], "folder string")
     files = None
     while files is None or not pending.isEmpty():
-        entries = expand_rows(
-            spread(pending),
-            ["folder"],
-            folder.entries,
-            "path string, n_bytes bigint, last_modified timestamp_ntz",
-        )
+        ddl = f"{_SIZED}, last_modified timestamp_ntz"
+        entries = expand_rows(spread(pending), ["folder"], folder.entries, ddl)
         level = materialize(entries.where(F.col("path").startswith(prefix)))
         pending = level.where(is_folder).select(F.col("path").alias("folder"))
         files = level if files is None else files.union(level)
@@ -98,8 +99,11 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 def measure_files(rows: DataFrame, root: str) -> DataFrame:
     """Add ``n_bytes``, the size of the file at ``path`` under ``root``; null if there is none."""
     folder = Folder(rows.sparkSession, root)
-    ddl = "path string, n_bytes bigint"
-    return expand_rows(rows, ["path"], lambda path: [(path, folder.size(path))], ddl)
+
+    def measure(path: str) -> list[tuple[str, int | None]]:
+        return [(path, folder.size(path))]
+
+    return expand_rows(rows, ["path"], measure, _SIZED, folder.threads)
 
 
 def read_files(rows: DataFrame, root: str) -> DataFrame:
@@ -109,7 +113,7 @@ def read_files(rows: DataFrame, root: str) -> DataFrame:
     def read(path: str | None) -> list[tuple[bytes | None]]:
         return [(None if path is None else folder.read(path),)]
 
-    return expand_rows(rows, ["path"], read, "content binary")
+    return expand_rows(rows, ["path"], read, "content binary", folder.threads)
 
 
 def write_files(rows: DataFrame, root: str) -> DataFrame:
@@ -128,4 +132,4 @@ def write_files(rows: DataFrame, root: str) -> DataFrame:
         folder.write(path, content)
         return [(path, len(content))]
 
-    return expand_rows(rows, ["path", "content"], write, "path string, n_bytes bigint")
+    return expand_rows(rows, ["path", "content"], write, _SIZED, folder.threads)

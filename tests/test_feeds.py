@@ -1,5 +1,6 @@
 import io
 import logging
+import os
 import time
 import urllib.request
 import zipfile
@@ -215,18 +216,34 @@ def test_only_passing_failures_are_retried_and_only_so_often(spark):
     )
 
 
-@pytest.mark.parametrize(("rate", "least_seconds"), [(None, 0.2), (20, 1.1)])
-def test_limits_per_server_hold_across_tasks(spark, rate, least_seconds):
+def time_requests(spark, urls, **limits):
+    """When each request started and ended, and which process sent it."""
+
     def transport(url, headers, timeout):
         start = time.time()
-        time.sleep(0.02)
-        return 200, f"{start} {time.time()}".encode()
+        time.sleep(0.1)
+        return 200, f"{start} {time.time()} {os.getpid()}".encode()
 
-    policy = RequestPolicy(connections_per_server=2, requests_per_second=rate, transport=transport)
-    answers = fetch_urls(
-        frame(spark, "url string", *((f"http://a.invalid/{n}",) for n in range(24))), policy
-    )
-    spans = [tuple(map(float, answer.content.split())) for answer in answers.collect()]
-    assert max(sum(start <= at < end for start, end in spans) for at, _ in spans) <= 2
-    assert max(spans)[1] - min(spans)[0] >= least_seconds
+    requests = frame(spark, "url string", *zip(urls))
+    answers = fetch_urls(requests, RequestPolicy(transport=transport, **limits))
+    # Reading the answers again sends no new requests.
     assert_rows(answers, answers)
+    return [tuple(map(float, answer.content.split())) for answer in answers.collect()]
+
+
+def most_at_once(spans):
+    return max(sum(start <= at < end for start, end, _ in spans) for at, _, _ in spans)
+
+
+@pytest.mark.parametrize(("rate", "least_seconds"), [(None, 1.2), (10, 2.2)])
+def test_limits_per_server_hold_across_tasks(spark, rate, least_seconds):
+    urls = [f"http://a.invalid/{n}" for n in range(24)]
+    spans = time_requests(spark, urls, connections_per_server=2, requests_per_second=rate)
+    assert most_at_once(spans) <= 2
+    assert max(spans)[1] - min(spans)[0] >= least_seconds
+
+
+def test_one_task_waits_on_several_servers_at_once(spark):
+    cores = spark.sparkContext.defaultParallelism
+    spans = time_requests(spark, [f"http://{n}.invalid/" for n in range(20 * cores)])
+    assert most_at_once([span for span in spans if span[2] == spans[0][2]]) > 1
