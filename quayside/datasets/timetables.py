@@ -19,7 +19,7 @@ from quayside.functions.times import service_seconds
 from quayside.operators.changes import only_changes
 from quayside.operators.groups import consecutive_runs, latest_per_key, number_within
 from quayside.runtime import cached, materialize, side_by_side
-from quayside.sinks.exports import parquet_export
+from quayside.sinks.exports import parquet_export, write_report
 from quayside.sinks.merge import replace_keys
 from quayside.sinks.table import StoredTable
 from quayside.sources.archives import archive_entries, archive_extract
@@ -223,7 +223,7 @@ def _load(
     spark = responses.sparkSession
     with cached(_members(responses, sources)) as members:
         archives = members.where("member IS NULL").select(*VERSION_KEY, "error")
-        parquet_export(archives.dropna(subset="error"), f"{root}/reports/unreadable_archives")
+        write_report(archives.dropna(subset="error"), root, "unreadable_archives")
         readable = archives.where("error IS NULL").drop("error")
 
         def load(name: str) -> StoredTable:

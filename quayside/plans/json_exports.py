@@ -7,26 +7,24 @@ exported row. Files that are not well-formed give no rows and are listed in
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from quayside.functions.columns import quoted
 from quayside.operators.reshape import FieldPath, attach_headers, flatten_structs, unnest_with_meta
 from quayside.runtime import cached
-from quayside.sinks.exports import csv_export, parquet_export
+from quayside.sinks.exports import csv_export, parquet_export, write_report
 from quayside.sources.json_files import document_fields, parse_files
 from quayside.sources.json_inference import flatten_inferred, infer_layout
+from quayside.storage.paths import folder_name
 
 
 def export_flat(files: DataFrame, schema: str, root: str, name: str) -> DataFrame:
     """Export one row per object of each file's top-level array."""
-
-    def flatten(parsed: DataFrame) -> DataFrame:
-        return flatten_structs(document_fields(parsed))
-
-    return _export(files, schema, flatten, root, name)
+    with _parsed(files, schema, root, name) as parsed:
+        return csv_export(flatten_structs(document_fields(parsed)), f"{_stem(root, name)}.csv")
 
 
 def export_records(
@@ -38,11 +36,11 @@ def export_records(
     meta: Sequence[FieldPath] = (),
 ) -> DataFrame:
     """Export one row per record at ``record_path``, repeating the header fields in ``meta``."""
-
-    def unnest(parsed: DataFrame) -> DataFrame:
-        return unnest_with_meta(document_fields(parsed), record_path, [*meta, *_file_key(files)])
-
-    return _export(files, schema, unnest, root, name)
+    key = _file_key(files)
+    with _parsed(files, schema, root, name) as parsed:
+        rows = unnest_with_meta(document_fields(parsed), record_path, [*meta, *key])
+        fields = [quoted(field) for field in rows.columns if field not in key]
+        return csv_export(rows.select(*key, *fields), f"{_stem(root, name)}.csv")
 
 
 def export_joined(
@@ -52,37 +50,32 @@ def export_joined(
 
     The export pairs each record with the header of its own file.
     """
-    key, folder = _file_key(files), f"{root}/destination/json/{name}"
-
-    def split_and_join(parsed: DataFrame) -> DataFrame:
-        documents = document_fields(parsed)
-        headers = flatten_structs(documents.drop(record_field))
-        records = unnest_with_meta(documents, [record_field], key)
-        return attach_headers(
-            parquet_export(records, f"{folder}_records"),
-            parquet_export(headers, f"{folder}_headers"),
-            key,
-        )
-
-    return _export(files, schema, split_and_join, root, name)
+    key, stem = _file_key(files), _stem(root, name)
+    with _parsed(files, schema, root, name) as parsed:
+        whole = document_fields(parsed)
+        headers = parquet_export(flatten_structs(whole.drop(record_field)), f"{stem}_headers")
+        records = parquet_export(unnest_with_meta(whole, [record_field], key), f"{stem}_records")
+    return csv_export(attach_headers(records, headers, key), f"{stem}.csv")
 
 
 def export_inferred(files: DataFrame, root: str, name: str) -> DataFrame:
     """Export files of unknown shape, with the columns and types that `infer_layout` finds."""
-    flatten = partial(flatten_inferred, layout=infer_layout(files))
-    return _export(files, "variant", flatten, root, name)
+    layout = infer_layout(files)
+    with _parsed(files, "variant", root, name) as parsed:
+        return csv_export(flatten_inferred(parsed, layout), f"{_stem(root, name)}.csv")
 
 
-def _export(
-    files: DataFrame, schema: str, flatten: Callable[[DataFrame], DataFrame], root: str, name: str
-) -> DataFrame:
-    key = _file_key(files)
+@contextmanager
+def _parsed(files: DataFrame, schema: str, root: str, name: str) -> Iterator[DataFrame]:
+    """Parse each file once, report the broken ones, and lend out the documents."""
     with cached(parse_files(files, schema).drop("body")) as parsed:
-        parquet_export(parsed.where("document IS NULL").select(*key), f"{root}/reports/{name}")
-        rows = flatten(parsed)
-        fields = [quoted(field) for field in rows.columns if field not in key]
-        return csv_export(rows.select(*key, *fields), f"{root}/destination/json/{name}.csv")
+        write_report(parsed.where("document IS NULL").drop("document"), root, name)
+        yield parsed
 
 
 def _file_key(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "body"]
+
+
+def _stem(root: str, name: str) -> str:
+    return f"{root}/destination/json/{folder_name(name)}"

@@ -6,14 +6,21 @@ A workbook that cannot be opened never stops a job. It is listed under ``<root>/
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.convert import Formats, Types, convert_types
-from quayside.runtime import Result, cached
-from quayside.sinks.exports import Routed, csv_export, export_with_quarantine, parquet_export
+from quayside.runtime import cached
+from quayside.sinks.exports import (
+    Routed,
+    csv_export,
+    export_with_quarantine,
+    parquet_export,
+    write_report,
+)
 from quayside.sources.workbooks import (
     bind_text,
     bind_typed,
@@ -31,13 +38,10 @@ def export_converted_sheet(
 
     Absent columns and values that do not convert are null; no row is dropped.
     """
-
-    def export(rows: DataFrame) -> DataFrame:
+    with _opened(workbooks, re.escape(sheet), root, report=sheet) as rows:
         converted = convert_types(bind_text(rows, list(types)), types, formats, on_error="null")
         return csv_export(converted, _export_folder(root, sheet))
 
-    return _run(workbooks, re.escape(sheet), export, f"{root}/reports/{folder_name(sheet)}")
-
 
 def export_declared_sheet(
     workbooks: DataFrame, sheet: str, types: Types, root: str, formats: Formats | None = None
@@ -46,13 +50,9 @@ def export_declared_sheet(
 
     A sheet whose header lacks a declared column is rejected whole, and reported.
     """
-
-    def export(rows: DataFrame) -> DataFrame:
+    with _opened(workbooks, re.escape(sheet), root, report=sheet, required=list(types)) as rows:
         return csv_export(bind_typed(rows, types, formats), _export_folder(root, sheet))
 
-    report = f"{root}/reports/{folder_name(sheet)}"
-    return _run(workbooks, re.escape(sheet), export, report, required=list(types))
-
 
 def load_converted_sheets(
     workbooks: DataFrame,
@@ -66,45 +66,36 @@ def load_converted_sheets(
 
     A quarantined row lists its failing cells, as they were written, in ``rejects``.
     """
-
-    def load(rows: DataFrame) -> Routed:
+    with _opened(workbooks, sheet_pattern, root, report=name) as rows:
         converted = convert_types(bind_text(rows, list(types)), types, formats, on_error="report")
-        folder = f"{root}/destination/sheets/{name}"
-        return export_with_quarantine(converted, folder, F.size("rejects") > 0)
+        return export_with_quarantine(converted, _table_folder(root, name), F.size("rejects") > 0)
 
-    return _run(workbooks, sheet_pattern, load, f"{root}/reports/{name}")
 
-
-def load_cells(workbooks: DataFrame, root: str) -> DataFrame:
+def load_cells(workbooks: DataFrame, root: str, name: str = "cells") -> DataFrame:
     """Land every sheet, whatever its columns, as one table with a row per non-blank cell."""
-
-    def load(rows: DataFrame) -> DataFrame:
-        return parquet_export(sheet_cells(rows), f"{root}/destination/sheet_cells")
-
-    return _run(workbooks, ".*", load, f"{root}/reports/sheet_cells")
+    with _opened(workbooks, ".*", root, report=name) as rows:
+        return parquet_export(sheet_cells(rows), _table_folder(root, name))
 
 
 def load_rows(workbooks: DataFrame, sheets: Sequence[str], root: str, name: str) -> DataFrame:
     """Land the data rows of some sheets, whatever their columns, as ``header`` and ``texts``."""
+    with _opened(workbooks, "|".join(map(re.escape, sheets)), root, report=name) as rows:
+        return parquet_export(rows.where("sheet_row > 1").drop("error"), _table_folder(root, name))
 
-    def load(rows: DataFrame) -> DataFrame:
-        data_rows = rows.where("sheet_row > 1").drop("error")
-        return parquet_export(data_rows, f"{root}/destination/sheets/{name}")
-
-    return _run(workbooks, "|".join(map(re.escape, sheets)), load, f"{root}/reports/{name}")
 
-
-def _run(
-    workbooks: DataFrame,
-    sheet_pattern: str,
-    write: Callable[[DataFrame], Result],
-    report: str,
-    required: Sequence[str] = (),
-) -> Result:
+@contextmanager
+def _opened(
+    workbooks: DataFrame, sheet_pattern: str, root: str, report: str, required: Sequence[str] = ()
+) -> Iterator[DataFrame]:
+    """Open each workbook once, write the report, and lend out the rows."""
     with cached(sheet_rows(workbooks, sheet_pattern)) as rows:
-        parquet_export(sheet_problems(rows, required), report)
-        return write(rows)
+        write_report(sheet_problems(rows, required), root, report)
+        yield rows
 
 
 def _export_folder(root: str, sheet: str) -> str:
     return f"{root}/destination/excel/{folder_name(sheet)}.csv"
+
+
+def _table_folder(root: str, name: str) -> str:
+    return f"{root}/destination/sheets/{folder_name(name)}"

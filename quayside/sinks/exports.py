@@ -63,6 +63,11 @@ def parquet_export(rows: DataFrame, folder: str, partition_by: Sequence[str] = (
     return _overwrite(rows, folder, partition_by, "static")
 
 
+def write_report(problems: DataFrame, root: str, name: str) -> None:
+    """Write ``<root>/reports/<name>`` as a few files, not a tiny one for each part of the input."""
+    parquet_export(problems.hint("rebalance"), f"{root}/reports/{paths.folder_name(name)}")
+
+
 def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace the partitions that ``rows`` fall in, leave the others, and return the table.
 

@@ -83,7 +83,7 @@ def run_tasks(
             log.info("task %s has already finished", name)
             outcome = paths.read_json(spark, record)
         elif name in chosen:
-            task = _Task(spark, paths.folder_name(name), tasks[name], root, run_date)
+            task = _Task(spark, name, tasks[name], root, run_date)
             n_rows = _KINDS[task.settings["kind"]](task)
             outcome = {"n_rows": n_rows, "attempt_no": attempt_no}
             paths.create_json(spark, record, outcome)
@@ -128,7 +128,7 @@ def _students(task: _Task) -> int:
     files = open_files(task.spark, task.source, ".json")
     if "body" not in files.columns:
         files = school_marks.as_class_files(files)
-    folder = f"{task.root}/destination/students/{task.name}"
+    folder = f"{task.root}/destination/students/{paths.folder_name(task.name)}"
     return school_marks.load_students(files, folder).table.count()
 
 

@@ -93,9 +93,9 @@ def test_mistakes_in_a_config_are_refused_before_any_work(spark, config, root):
     [("host: ${never_set}", "never_set"), ("a: [", "not valid YAML"), ("", "holds no settings")],
 )
 def test_a_faulty_config_file_is_explained(tmp_path, text, problem):
-    (tmp_path / "config.yml").write_text(text)
+    (tmp_path / "faulty.yml").write_text(text)
     with pytest.raises(ValueError, match=problem):
-        read_config(tmp_path / "config.yml")
+        read_config(tmp_path / "faulty.yml")
 
 
 def test_secrets_come_from_the_environment(spark, monkeypatch, tmp_path):
