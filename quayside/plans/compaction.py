@@ -25,6 +25,7 @@ def compact(table: StoredTable, folder: str, value: Column, target_bytes: int =
     """
     text = F.coalesce(F.nullif(value.cast("string"), F.lit("")), F.lit(_NO_VALUE))
     small = table.read_with_files().where(F.col("_file_bytes") < target_bytes // 2)
+    # One row per file and folder; Spark already holds the name of every file that it scans.
     pieces = small.groupBy("_file", "_file_bytes", text).count().collect()
 
     rows_in_file = Counter()

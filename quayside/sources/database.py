@@ -68,6 +68,8 @@ def db_query_scan(
     database: Database, sql: str, split_by: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """The result of a query run at the source, optionally read in ranges like a table."""
+    # It becomes a subquery, which a final semicolon or line comment would cut short.
+    sql = sql.rstrip().removesuffix(";") + "\n"
     return database.query(sql, _ranges(database, f"({sql}) q", split_by, partitions, None))
 
 

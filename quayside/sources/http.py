@@ -61,6 +61,11 @@ class RequestPolicy:
     headers: Mapping[str, str] = field(default_factory=dict)
     transport: Transport = urllib_transport
 
+    def __post_init__(self) -> None:
+        for name in ("max_attempts", "connections_per_server", "requests_per_task"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
+
 
 def fetch_urls(requests: DataFrame, policy: RequestPolicy) -> DataFrame:
     """Replace each ``url`` by ``http_status``, ``content``, ``n_attempts`` and the last ``error``.

@@ -91,7 +91,8 @@ def test_a_query_runs_at_the_source_and_can_be_split(database):
     name, rep = database.quote("Name"), database.quote("Rep")
     sql = f"SELECT {name}, {rep} FROM {database.relation('Order Lines')} WHERE {name} <> '{{x}}'"
     expected = [(name, rep) for _, rep, name, _, _ in ROWS if name is not None]
-    assert_rows(db_query_scan(database, sql), expected)
+    for ending in ("", ";\n", " -- all but one"):
+        assert_rows(db_query_scan(database, sql + ending), expected)
     assert_rows(db_query_scan(database, sql, split_by="Rep", partitions=3), expected)
 
 

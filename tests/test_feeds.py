@@ -216,6 +216,11 @@ def test_only_passing_failures_are_retried_and_only_so_often(spark):
     )
 
 
+def test_a_policy_that_could_send_nothing_is_refused():
+    with pytest.raises(ValueError, match="max_attempts"):
+        RequestPolicy(max_attempts=0)
+
+
 def time_requests(spark, urls, **limits):
     """When each request started and ended, and which process sent it."""
 
