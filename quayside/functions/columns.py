@@ -34,6 +34,11 @@ def distinct_names(names: Sequence[str]) -> list[str]:
     return list(taken.values())
 
 
+def free_name(taken: Sequence[str], wanted: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    return distinct_names([*taken, wanted])[-1]
+
+
 def literal(value: Any, data_type: DataType) -> Column:
     """A literal of the given type. Zone-less times bypass the machine's time zone."""
     if isinstance(value, datetime) and isinstance(data_type, TimestampNTZType):

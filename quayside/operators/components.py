@@ -12,14 +12,17 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.groups import with_group_totals
+from quayside.operators.lookup import look_up
 from quayside.runtime import materialize, materialize_counted
 
 # About a million links, whatever the size of a partition.
 _BATCHES_PER_CHUNK = 100
+# Fuller tasks contract further, which saves passes.
+_LINKS_PER_TASK = 250_000
 
 
 def identity_groups(rows: DataFrame, row_id: str, identifiers: Mapping[str, Column]) -> DataFrame:
@@ -60,28 +63,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, n_links = materialize_counted(links.toDF("a", "b").where(is_link))
     renamings = []
     while n_links or not renamings:
-        renaming = materialize(_choose_labels(links, seed=len(renamings)))
-        renamings.append(renaming)
-        contracted = (
-            links.join(renaming.toDF("a", "new_a"), "a")
-            .join(renaming.toDF("b", "new_b"), "b")
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        )
+        tasks = n_links // _LINKS_PER_TASK + 1
+        chosen = materialize(_choose_labels(links.coalesce(tasks), seed=len(renamings)))
+        renamings.append(chosen.select("node", "label").distinct())
+        # Where two chunks proposed different labels for a node, those labels are linked.
+        contracted = chosen.select(F.col("proposed").alias("a"), F.col("label").alias("b"))
         links, n_links = materialize_counted(contracted.where(is_link).distinct())
 
     labels = renamings.pop()
     for earlier in reversed(renamings):
-        labels = earlier.join(labels.toDF("label", "final"), "label", "left").select(
+        labels = look_up(earlier, labels.toDF("label", "final"), ["label"], "node").select(
             "node", F.coalesce("final", "label").alias("label")
         )
     return labels
 
 
+def least_linked(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Within a task: for nodes numbered from 0, the least node that the 2 x n ``ends`` lead to."""
+    least = np.arange(n_nodes)
+    while ((pairs := least[ends])[0] != pairs[1]).any():
+        np.minimum.at(least, pairs.max(axis=0), pairs.min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+    return least
+
+
 def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
+    """A node leaves each chunk once, however many links it has, so a hub overloads no task."""
     # On a single 64-bit value the hash is one-to-one, so no two nodes share a rank.
     ranked = links.select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab"))
-    proposals = ranked.mapInArrow(_propose_labels, "node bigint, label bigint, rank bigint")
-    return proposals.groupBy("node").agg(F.min_by("label", "rank").alias("label"))
+    proposals = ranked.mapInArrow(_propose_labels, "node bigint, proposed bigint, rank bigint")
+    best = F.min_by("proposed", "rank").over(Window.partitionBy("node"))
+    return proposals.select("node", "proposed", best.alias("label"))
 
 
 def _propose_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +105,5 @@ def _propose_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True
         )
         nodes = np.concatenate([a, b])[seen_at]
-        ends = ends.reshape(2, -1)
-        best = np.arange(len(nodes))
-        while ((pairs := best[ends])[0] != pairs[1]).any():
-            np.minimum.at(best, pairs.max(axis=0), pairs.min(axis=0))
-            while (best[best] != best).any():
-                best = best[best]
-        yield pa.record_batch([nodes, nodes[best], ranks[best]], ["node", "label", "rank"])
+        best = least_linked(ends.reshape(2, -1), len(nodes))
+        yield pa.record_batch([nodes, nodes[best], ranks[best]], ["node", "proposed", "rank"])

@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.storage.paths import verbatim
+from quayside.storage import paths
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -30,19 +32,28 @@ _WHOLE_FILE_OPTIONS = {
     "parquet.block.size": 16 << 20,
 }
 
+_temporary_steps: ContextVar[list[str] | None] = ContextVar("temporary_steps", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a session on a single machine may leave that setting out.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_of_local_session()
     return f"{shared.rstrip('/')}/quayside/{label}-{uuid.uuid4().hex[:16]}"
 
 
+@cache
+def _folder_of_local_session() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="quayside-")
+
+
 def writer(rows: DataFrame) -> DataFrameWriter:
     """``rows.write``, with Parquet settings that suit the rows."""
     holds_files = any("binary" in kind for _, kind in rows.dtypes)
@@ -66,10 +77,40 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the result outlives any executor and is never computed again.
     """
-    spark = rows.sparkSession
+    return _store(rows, _step_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove all that it materialized on the way."""
+    folder = _step_folder(spark)
+    with temporary_steps(spark):
+        return _store(steps(), folder)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that `materialize` made inside it."""
+    made: list[str] = []
+    outer = _temporary_steps.set(made)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(outer)
+        for folder in made:
+            files, location = paths.locate(spark, folder)
+            files.delete(location, True)
+
+
+def _step_folder(spark: SparkSession) -> str:
     folder = scratch_folder(spark, "step")
+    if (made := _temporary_steps.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     writer(rows).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(verbatim(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(paths.verbatim(folder))
 
 
 @contextmanager
@@ -104,7 +145,10 @@ def side_by_side(
     Every job runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in started]
 
 

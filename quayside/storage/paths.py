@@ -13,32 +13,33 @@ from pyspark.sql import SparkSession
 _SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging.*|\..*\.crc|\w+=.*")
 
 
-def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for a path, and the path as Hadoop takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of the cluster's default file system."""
-    files, location = _open(spark, path)
+    files, location = locate(spark, path)
     return files.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _open(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    files, location = _open(spark, folder)
+    files, location = locate(spark, folder)
     if not files.exists(location):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    files, location = _open(spark, path)
+    files, location = locate(spark, path)
     stream = files.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -48,7 +49,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def create_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a control file that appears whole or not at all. An existing one is an error."""
-    files, location = _open(spark, path)
+    files, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = files.create(draft, False)
     try:
