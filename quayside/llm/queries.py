@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import minhash, mixing, packing, quality
+from quayside.llm import (
+    embedding_dedup,
+    html_extraction,
+    licenses,
+    minhash,
+    mixing,
+    packing,
+    quality,
+    toxicity,
+)
+from quayside.llm.url_filter import UrlRule, judge_urls
 from quayside.runtime import spread
 from quayside.sources.parquet import read_dataset
 
@@ -16,12 +26,29 @@ MAX_COPIES = 3
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 WINDOW = 4096
+URL_RULES = (
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+
+_MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|$)|[^<>]*>)"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_dataset(spark, data_dir, "documents"))
 
 
+def is_held_out() -> Column:
+    """A fifth of the documents, whose labels are kept for measuring and never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "labels").where(~is_held_out())
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85% of their three-word shingles."""
     return minhash.find_near_duplicates(documents(spark, data_dir), shingle_words=3, threshold=0.85)
@@ -37,6 +64,36 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "inclusion")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, by wrappers induced from all pages of its host."""
+    return html_extraction.extract_main_text(spread(read_dataset(spark, data_dir, "pages")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents by their nearest labelled examples, and name the nearest as evidence."""
+    scores = toxicity.score_toxicity(documents(spark, data_dir), training_labels(spark, data_dir))
+    nearest = F.get("evidence", 0)
+    return scores.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        nearest["id"].alias("nearest_id"),
+        nearest["cosine"].alias("nearest_cosine"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every URL by the rules, or else by how many of its host's pages are of low quality."""
+    visible = spread(read_dataset(spark, data_dir, "pages")).select(
+        F.struct("page_id", "url").alias("page"),
+        F.regexp_replace("html", _MARKUP, " ").alias("text"),
+    )
+    ledger = quality.build_ledger(visible, id_column="page").select("page.*", "n_words", "failures")
+    is_bad = F.when(F.col("n_words") > 0, ~quality.STANDARD_POLICY.keeps(F.col("failures")))
+    return judge_urls(ledger, is_bad, URL_RULES)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ledger entry, judged by the base policy and by the standard one."""
     ledger = quality.build_ledger(documents(spark, data_dir))
@@ -47,6 +104,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strictest licence that each document states, and what it allows."""
+    return licenses.scan_licenses(documents(spark, data_dir)).select(
+        *("doc_id", "license", "usage"),
+        F.array_join("families", ",").alias("families"),
+        F.size("findings").cast("bigint").alias("n_findings"),
+        F.array_max("findings.probability").alias("probability"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of equal label whose cosine is at least 0.93."""
+    vectors = read_dataset(spark, data_dir, "embeddings")
+    return embedding_dedup.find_near_duplicate_vectors(vectors, threshold=0.93)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in windows that all mirror the corpus's mixture."""
     return piece_checksums(documents(spark, data_dir))
