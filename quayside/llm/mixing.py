@@ -54,7 +54,7 @@ def plan_mix(
 
     ``size`` and ``preference`` are expressions over ``docs``. The chance of one more copy is in
     proportion to the preference, by default log(1 + size), which makes fragments rarer. The sample
-    size is fixed in the unit of ``size``, so a source misses its target by at most half a document,
+    size is fixed in the unit of ``size``, so a source misses its target by less than one document,
     unless it runs out of documents with a positive preference. ``F.lit(1)`` fixes a count.
 
     Returns one row per input row: id, ``source``, ``size``, ``source_size``, ``target``,
@@ -76,11 +76,9 @@ def plan_mix(
         F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("mass")
     )
     targets = _targets(sources, weight, budget, max_copies)
-    drawn = _ranked(look_up(sized, targets, ["source"], "id"), seed)
-    in_sample = (F.col("inclusion") > 0) & (F.col("before") + F.col("size") / 2 <= F.col("rest"))
     return (
-        with_sum_before(drawn, "source_no", "rank", ["id", "size"], "size")
-        .withColumn("copies", F.col("whole_copies") + in_sample.cast("bigint"))
+        _drawn(_ranked(look_up(sized, targets, ["source"], "id"), seed))
+        .withColumn("copies", F.col("whole_copies") + F.col("drawn").cast("bigint"))
         .select(
             F.col("id").alias(id_column),
             *("source", "size", "source_size", "target", "inclusion", "copies"),
@@ -141,6 +139,29 @@ def _ranked(rows: DataFrame, seed: int) -> DataFrame:
     return rows.withColumn("inclusion", capped).withColumn("rank", rank)
 
 
+def _drawn(ranked: DataFrame) -> DataFrame:
+    """Add ``drawn``: documents are taken by rank for as long as they fit into the source's rest.
+
+    One long document could leave a wide gap there, so the gap is filled in the same order from
+    the documents that are no larger than it.
+    """
+    size, before, has_chance = F.col("size"), F.col("before"), F.col("inclusion") > 0
+    first = materialize(
+        with_sum_before(ranked, "source_no", "rank", ["id", "size"], "size")
+        .withColumn("drawn", has_chance & (before + size <= F.col("rest")))
+        .drop("before")
+    )
+    gap = F.max("rest") - F.sum(F.when(F.col("drawn"), size).otherwise(0))
+    gaps = first.groupBy("source_no").agg(gap.alias("gap"))
+    fits_gap = has_chance & ~F.col("drawn") & (size <= F.round("gap"))
+    offers = look_up(first, gaps, ["source_no"], "id").withColumn(
+        "offer", F.when(fits_gap, size).otherwise(0)
+    )
+    return with_sum_before(offers, "source_no", "rank", ["id", "size"], "offer").withColumn(
+        "drawn", F.col("drawn") | fits_gap & (before + size / 2 <= F.col("gap"))
+    )
+
+
 def mix_documents(
     docs: DataFrame,
     weight: Column,

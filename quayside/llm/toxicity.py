@@ -9,6 +9,7 @@ and Platt scaling of the examples' leave-one-out votes turns a vote into a proba
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -29,9 +30,10 @@ from quayside.runtime import materialize, materialize_counted
 
 # Besides whole words, their beginnings are terms: a stemmer that needs no language.
 _STEM_LENGTHS = (4, 5)
-# A term is kept if its G statistic reaches this, about p < 0.00001, and it raises the odds so much.
-_MIN_G = 20.0
+# A term is kept if it raises the odds so much, and if its G statistic is more than chance gives to
+# the best of all rare terms, of which each example brings about so many.
 _MIN_ODDS_RATIO = 8.0
+_RARE_TERMS_PER_EXAMPLE = 5
 _SKETCH_SIZE = 3
 # Every document starts with a clean vote of this weight, so far neighbours alone decide nothing.
 _CLEAN_VOTE = 0.25
@@ -240,7 +242,7 @@ def _telling_terms(examples: DataFrame, most: int) -> list[str]:
         examples.mapInArrow(_count_holders, "term string, in_toxic bigint, in_clean bigint")
         .groupBy("term")
         .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
-        .where(raises_odds & (g >= _MIN_G))
+        .where(raises_odds & (g >= 2 * math.log(_RARE_TERMS_PER_EXAMPLE * (toxic + clean))))
         .orderBy(g.desc(), "term")
         .limit(most)
     )
