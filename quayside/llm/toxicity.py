@@ -2,9 +2,9 @@
 
 A few words make a long text toxic, so similarity over all words would find neighbours by topic and
 language. As is usual for nearest-neighbour text classifiers (Yang and Pedersen, 1997), the terms
-are therefore first reduced to those that tell something about the label. Over these terms the
-search is exact: TF-IDF cosine through a block-max index. Neighbours vote with their squared cosine,
-and Platt scaling of the examples' leave-one-out votes turns a vote into a probability.
+are therefore first reduced to those that tell something about the label, and the rest are pooled.
+Over these terms the search is exact: TF-IDF cosine through a block-max index. Neighbours vote with
+their squared cosine, and Platt scaling of the examples' leave-one-out votes gives a probability.
 """
 
 from __future__ import annotations
@@ -29,11 +29,13 @@ from quayside.operators.lookup import look_up
 from quayside.runtime import materialize, materialize_counted
 
 # Besides whole words, their beginnings are terms: a stemmer that needs no language.
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = (4, 5, 7)
 # A term is kept if it raises the odds so much, and if its G statistic is more than chance gives to
-# the best of all rare terms, of which each example brings about so many.
+# the best of as many terms as there are examples.
 _MIN_ODDS_RATIO = 8.0
-_RARE_TERMS_PER_EXAMPLE = 5
+# All other words of a text count as one more term of this weight. Without it the cosine could not
+# tell a text with one stray term from a text full of them.
+_OTHER_WORDS = 8.0
 _SKETCH_SIZE = 3
 # Every document starts with a clean vote of this weight, so far neighbours alone decide nothing.
 _CLEAN_VOTE = 0.25
@@ -126,7 +128,7 @@ class Voters:
         self.ids, self.text_hashes = examples["id"].to_numpy(), examples["text_hash"].to_numpy()
         self.toxic = examples["toxic"].to_numpy()
         terms, counts = examples["terms"].combine_chunks(), examples["counts"].combine_chunks()
-        self._index = BlockMaxIndex(*self._unit_vectors(terms, counts), len(idf))
+        self._index = BlockMaxIndex(*self._unit_vectors(terms, counts), len(idf) + 1)
 
     def neighbours(
         self, batch: pa.RecordBatch, leave_own_out: bool
@@ -135,7 +137,7 @@ class Voters:
         terms, weights, borders = self._unit_vectors(batch["terms"], batch["counts"])
         none = np.empty(0, np.int64), np.empty(0)
         for own, (start, stop) in zip(batch["text_hash"].to_numpy(), pairwise(borders.tolist())):
-            if start == stop:
+            if stop - start == 1:
                 yield none
                 continue
             found, cosines = self._index.search(
@@ -154,6 +156,9 @@ class Voters:
     def _unit_vectors(self, terms: pa.Array, counts: pa.Array) -> tuple[np.ndarray, ...]:
         borders, flat = borders_of(terms.value_lengths().to_numpy()), terms.flatten().to_numpy()
         weights = (1 + np.log(counts.flatten().to_numpy())) * self._idf[flat]
+        flat = np.insert(flat, borders[1:], len(self._idf))
+        weights = np.insert(weights, borders[1:], _OTHER_WORDS)
+        borders = borders + np.arange(len(borders))
         owners = owners_of(borders)
         return flat, weights / np.sqrt(np.bincount(owners, weights**2))[owners], borders
 
@@ -242,7 +247,7 @@ def _telling_terms(examples: DataFrame, most: int) -> list[str]:
         examples.mapInArrow(_count_holders, "term string, in_toxic bigint, in_clean bigint")
         .groupBy("term")
         .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
-        .where(raises_odds & (g >= 2 * math.log(_RARE_TERMS_PER_EXAMPLE * (toxic + clean))))
+        .where(raises_odds & (g >= 2 * math.log(toxic + clean)))
         .orderBy(g.desc(), "term")
         .limit(most)
     )
@@ -287,8 +292,9 @@ def _idf(vectors: DataFrame, n_terms: int) -> np.ndarray:
 
 def _within_postings(example_vectors: DataFrame, most: int) -> pa.Table:
     """The examples to index, those with like terms side by side so that block bounds are tight."""
-    usable = example_vectors.where(F.size("terms") > 0)
-    sizes = usable.select("text_hash", F.size("terms").alias("n")).toArrow().sort_by("text_hash")
+    usable = example_vectors
+    n_postings = (F.size("terms") + 1).alias("n")
+    sizes = usable.select("text_hash", n_postings).toArrow().sort_by("text_hash")
     too_many = np.flatnonzero(np.cumsum(sizes["n"].to_numpy()) > most)
     if len(too_many):
         usable = usable.where(F.col("text_hash") < sizes["text_hash"][too_many[0]].as_py())

@@ -198,7 +198,8 @@ def _correlation(nodes: DataFrame, parent: str) -> float:
 def beta_lower_bound(a: Column, b: Column, confidence: float) -> Column:
     """The value that Beta(a, b) exceeds with this confidence, by Paulson's cube-root approximation.
 
-    Where that breaks down, below one half in either parameter, the bound errs on the low side.
+    For small parameters that errs on the low side, so the exact values of Beta(1, b) and Beta(a, 1)
+    serve as floors where they apply.
     """
     z = NormalDist().inv_cdf(confidence)
     b = F.greatest(b, F.lit(0.5))
@@ -208,4 +209,8 @@ def beta_lower_bound(a: Column, b: Column, confidence: float) -> Column:
         (1 - va) * (1 - vb) + z * F.sqrt(F.greatest(spread, F.lit(0.0)))
     )
     odds = a / b * F.greatest(root, F.lit(0.0)) ** 3
-    return F.when(a >= 0.5, 1 - 1 / (1 + odds)).otherwise(0.0)
+    return F.greatest(
+        F.when(a >= 0.5, 1 - 1 / (1 + odds)).otherwise(0.0),
+        F.when(a >= 1, 1 - F.pow(confidence, 1 / b)),
+        F.when((b <= 1) & (a > 0), F.pow(1 - confidence, 1 / a)),
+    )
