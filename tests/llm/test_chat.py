@@ -12,7 +12,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns_as_context(spark, capsys):
-    said = [("user", "Hi"), ("assistant", "Yé😀"), ("user", "And?"), ("assistant", "No"), ("user", "Oh")]
+    said = zip(["user", "assistant"] * 3, ["Hi", "Yé😀", "And?", "No", "Oh"])
     turns = frame(spark, TURNS, *reversed([(1, no, *turn) for no, turn in enumerate(said)]))
     examples = chat.expand_prefix_targets(turns)
     first = "<|user|>\nHi</s>\n<|assistant|>\nYé😀</s>\n"
@@ -42,7 +42,8 @@ def test_any_text_and_role_comes_back_and_forges_no_marker(spark):
     found = []
     for no, text, turns, trained in read.collect():
         assert list(map(tuple, turns)) == talks[no][: len(turns)]
-        assert [text.count(s) for s in ("</s>", "<s>", "[INST]", "[/INST]")] == [len(turns), 0, 0, 0]
+        assert text.count("</s>") == len(turns)
+        assert not any(marker in text for marker in ("<s>", "[INST]", "[/INST]"))
         found.append((no, len(turns) - 1, "assistant", trained))
     assert_rows(found, [row for row in rows if row[2] == "assistant"])
 

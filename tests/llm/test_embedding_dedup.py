@@ -22,7 +22,8 @@ def at_cosine(origins, cosines, random):
 def test_estimates_are_unbiased_and_as_uncertain_as_claimed(dimensions, cosine):
     random, errors = np.random.default_rng(2), []
     for seed in range(10):
-        quantizer, origins = Quantizer(dimensions, seed), units(random.normal(size=(200, dimensions)))
+        quantizer = Quantizer(dimensions, seed)
+        origins = units(random.normal(size=(200, dimensions)))
         left, right = map(quantizer.encode, (origins, at_cosine(origins, cosine, random)))
         estimates = np.diag(quantizer.estimates(left, right))
         errors += list((estimates - cosine) / quantizer.deviations(left, right, cosine))
@@ -59,7 +60,8 @@ def test_odd_rows(spark):
     lonely += [(30, [1.0, 2.0], None), (31, [1.0, 2.0], None), (32, [1.0, 2.0, 0.0], 1)]
     lonely += [(None, [1.0, 2.0], 1), (33, [1.0, 2.0], 2)]
     linked = [(1, [1.0, 2.0], 1)] * 2 + [(2, [1e200, 2e200], 1), (3, [1e-200, 2e-200], 1)]
-    found = find_near_duplicate_vectors(with_clashing_columns(frame(spark, VECTORS, *lonely, *linked)))
+    vectors = with_clashing_columns(frame(spark, VECTORS, *lonely, *linked))
+    found = find_near_duplicate_vectors(vectors)
     expected = [(no, 0, no, True) for no, *_ in lonely] + [(no, 3, 1, no == 1) for no, *_ in linked]
     assert_rows(found, expected)
 

@@ -18,7 +18,7 @@ PAGES = "page_id bigint, url string, html string"
 
 # In the first two, nothing but the comparison of pages tells that the notices are no content.
 LAYOUTS = {
-    "bare": "<div>{notice}</div><div>{menu}</div><h1>{title}</h1>{body}<div>Imprint and terms</div>",
+    "bare": "<div>{notice}</div><div>{menu}</div><h1>{title}</h1>{body}<div>Our imprint</div>",
     "inside": "<div class=a1>{menu}</div><div class=b><h1>{title}</h1><p class=x>{notice}</p>{body}"
     "</div><div class=c><div class=d>{other}</div></div>",
     "labelled": "<form><header>{other}</header><div class='page with-sidebar'><div id=post-{no}>"
@@ -101,7 +101,8 @@ def test_odd_rows(spark):
         (7, "no host", "plain text", "plain text"),
     ]
     pages = with_clashing_columns(frame(spark, PAGES, *(case[:3] for case in cases)))
-    assert_rows(extract_main_text(pages), [(no, url, text, len(text)) for no, url, _, text in cases])
+    expected = [(no, url, text, len(text)) for no, url, _, text in cases]
+    assert_rows(extract_main_text(pages), expected)
     assert_rows(extract_main_text(frame(spark, PAGES)), [])
 
 

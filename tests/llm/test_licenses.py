@@ -36,12 +36,9 @@ def weights():
 
 
 def test_unseen_wordings_get_their_family_and_other_licences_are_unknown(weights):
-    findings = dict(license_model.LicenseModel(weights).findings(pa.array(list(HELD_OUT))))
-    found = {
-        text: (findings[no].family if findings[no].confirmed else "unknown") if no in findings else None
-        for no, text in enumerate(HELD_OUT)
-    }
-    assert found == HELD_OUT
+    findings = license_model.LicenseModel(weights).findings(pa.array(list(HELD_OUT)))
+    families = {no: found.family if found.confirmed else "unknown" for no, found in findings}
+    assert {text: families.get(no) for no, text in enumerate(HELD_OUT)} == HELD_OUT
 
 
 def test_probabilities_are_calibrated_on_fresh_paragraphs(weights):
@@ -80,4 +77,5 @@ def test_exactly_the_sample_documents_with_a_licence_line_are_found(spark):
     }
     _, docs = run_sql(sample_dir(), "SELECT doc_id, text FROM documents")
     expected = [(no, next((signs[s] for s in signs if s in text), None)) for no, text in docs]
-    assert_rows(queries.document_licenses(spark, sample_dir()).select("doc_id", "license"), expected)
+    scanned = queries.document_licenses(spark, sample_dir())
+    assert_rows(scanned.select("doc_id", "license"), expected)

@@ -36,7 +36,8 @@ def by_brute_force(texts, width, threshold):
 def test_shingle_hashes_stand_for_the_shingles(texts, width):
     hashed = [set(part.tolist()) for part in shingle_sets(pa.array(texts, pa.string()), width)]
     plain = [shingles_of(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(a & b) for a in hashed for b in hashed]
+    assert overlaps == [len(a & b) for a in plain for b in plain]
 
 
 def test_least_and_greatest_values_both_estimate_the_similarity():

@@ -69,7 +69,8 @@ def test_deficits_do_not_build_up_over_billions_of_windows():
 def test_windows_hold_the_target_shares_while_the_sources_last(spark):
     rows = [(no, prose(no, 5 + no % 40), "abc"[no % 3]) for no in range(300)]
     docs = documents(spark, *rows).repartition(5)
-    packed = pack_by_mixture(docs, tokenizer_file(), 2, window=100, weights={"a": 4, "b": 2, "c": 1})
+    weights = {"a": 4, "b": 2, "c": 1}
+    packed = pack_by_mixture(docs, tokenizer_file(), 2, window=100, weights=weights)
     pieces, held = packed.collect(), defaultdict(Counter)
     check_windows(pieces, 100)
     for piece in pieces:

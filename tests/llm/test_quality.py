@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import quality
+from quayside.sources.parquet import read_dataset
 from tests.llm.corpus import ODD_DOCUMENTS, documents, numbered, prose, sample_dir, words_of
 from tests.support import assert_rows, plan_of
 
@@ -70,7 +71,7 @@ def test_an_empty_table(spark):
 
 
 def test_verdicts_on_long_enough_samples_agree_with_their_labels(spark):
-    docs, labels = (spark.read.parquet(f"{sample_dir()}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (read_dataset(spark, sample_dir(), name) for name in ("documents", "labels"))
     judged = quality.apply_policy(quality.build_ledger(docs)).join(labels, "doc_id")
     agrees = (F.col("kept") == (F.col("quality") == 1)).cast("int")
     assert judged.where("n_words >= 50").agg(F.avg(agrees)).first()[0] > 0.99

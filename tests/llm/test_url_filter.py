@@ -37,7 +37,8 @@ def test_hosts_borrow_from_their_domain_until_they_have_evidence_of_their_own(sp
     rows = [(0, "http://new.spam.co.uk/", None), (0, "http://new.fine1.co.uk/", None)]
     for host, (n_bad, n_good) in outcomes.items():
         rows += [(0, f"http://{host}/", no < n_bad) for no in range(n_bad + n_good)]
-    judged = judge_urls(frame(spark, PAGES, *rows), F.col("bad"), [UrlRule("allow", "s0.spam.co.uk")])
+    rules = [UrlRule("allow", "s0.spam.co.uk")]
+    judged = judge_urls(frame(spark, PAGES, *rows), F.col("bad"), rules)
     blocked = {row.host for row in judged.where("verdict = 'block'").collect()}
     spam = {f"s{n}.spam.co.uk" for n in range(1, 12)}
     assert blocked - {"new.spam.co.uk"} == spam | {"hacked.fine2.co.uk"}
