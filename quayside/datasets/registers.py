@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.times import parse_time
 from quayside.operators.changes import old_and_new, only_changes
 from quayside.operators.groups import consecutive_runs, latest_per_key
-from quayside.runtime import cached
+from quayside.runtime import staged
 from quayside.sinks.exports import parquet_export
 from quayside.sources.workbooks import bind_text, sheet_rows
 
@@ -92,7 +92,7 @@ def status_history(workbooks: DataFrame, folder: str) -> DataFrame:
         F.when(is_auditor, F.col("AUD_STATUS")).otherwise(F.col("LIQ_STATUS")).alias("status"),
         *_ISSUE_ORDER,
     )
-    with cached(listings.dropna(subset=["reg_number", "month"])) as listed:
+    with staged(listings.dropna(subset=["reg_number", "month"])) as listed:
         monthly = (
             latest_per_key(listed, ["register", "reg_number", "month"], _ISSUE_ORDER)
             .drop(*_ISSUE_ORDER)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.convert import Formats, Types, convert_types
-from quayside.runtime import cached
+from quayside.runtime import staged
 from quayside.sinks.exports import (
     Routed,
     csv_export,
@@ -88,7 +88,7 @@ def _opened(
     workbooks: DataFrame, sheet_pattern: str, root: str, report: str, required: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
     """Open each workbook once, write the report, and lend out the rows."""
-    with cached(sheet_rows(workbooks, sheet_pattern)) as rows:
+    with staged(sheet_rows(workbooks, sheet_pattern)) as rows:
         write_report(sheet_problems(rows, required), root, report)
         yield rows
 

@@ -108,19 +108,16 @@ def _step_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    writer(rows).parquet(folder)
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    writer(rows).parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(paths.verbatim(folder))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` while several outputs are written from them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Keep ``rows`` in shared storage while several outputs are written from them."""
+    with temporary_steps(rows.sparkSession):
+        yield _store(rows, _step_folder(rows.sparkSession), partition_by)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -12,7 +12,7 @@ from xml.etree.ElementTree import Element
 from xml.parsers import expat
 
 from quayside.functions.text import WHITE_SPACE
-from quayside.sources.archives import ZIP_ERRORS
+from quayside.sources.archives import ZIP_ERRORS, verify_entry
 
 MAX_COLUMNS = 16_384
 ROW_DDL = (
@@ -21,13 +21,26 @@ ROW_DDL = (
 )
 
 
+class _Package(zipfile.ZipFile):
+    """Parsing a part verifies its checksum, so only ``unread`` ones need a pass of their own."""
+
+    def __init__(self, content: bytes | None):
+        super().__init__(io.BytesIO(content))
+        self.unread = set(self.infolist())
+
+    def getinfo(self, name: str) -> zipfile.ZipInfo:
+        self.unread.discard(entry := super().getinfo(name))
+        return entry
+
+
 def read_rows(content: bytes | None, sheet_pattern: str) -> list[tuple]:
     """Rows as in `ROW_DDL`: row 1 and the data rows of each matching sheet, or one error."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as package:
-            if damaged := package.testzip():
-                raise ValueError(f"wrong checksum in {damaged}")
-            return list(_workbook_rows(package, sheet_pattern))
+        with _Package(content) as package:
+            rows = list(_workbook_rows(package, sheet_pattern))
+            for entry in package.unread:
+                verify_entry(package, entry)
+            return rows
     except (*ZIP_ERRORS, ElementTree.ParseError, expat.ExpatError, LookupError) as error:
         return [(None, None, None, None, None, None, repr(error))]
 
