@@ -6,7 +6,7 @@ mismatches. Here a value of another JSON type becomes null, and nothing around i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,10 +14,18 @@ from pyspark.sql import types as T
 
 from quayside.functions.columns import quoted
 
+# A single value that was parsed outside Spark: the name of its JSON type there, and its text.
+DESCRIBED = "struct<kind: string, text: string>"
+
 
 def read_as(value: Column, data_type: T.DataType, path: str = "$") -> Column:
     """The JSON at ``path`` as ``data_type``. Unknown fields are ignored."""
-    return _typed(F.try_variant_get(value, path, _outline(data_type)), data_type)
+    return _typed(F.try_variant_get(value, path, outline(data_type)), data_type, _from_variant)
+
+
+def read_described(outlined: Column, data_type: T.DataType) -> Column:
+    """As `read_as`, for the containers of a type filled with `DESCRIBED` values."""
+    return _typed(outlined, data_type, _from_description)
 
 
 def descend(value: Column, keys: Sequence[str]) -> Column:
@@ -27,28 +35,42 @@ def descend(value: Column, keys: Sequence[str]) -> Column:
     return value
 
 
-def _outline(data_type: T.DataType) -> str:
+def outline(data_type: T.DataType, leaf: str = "variant") -> str:
     """The containers of a type, with every leaf left as JSON."""
     if isinstance(data_type, T.StructType):
-        fields = (f"{quoted(field.name)}: {_outline(field.dataType)}" for field in data_type)
+        fields = (f"{quoted(field.name)}: {outline(field.dataType, leaf)}" for field in data_type)
         return f"struct<{', '.join(fields)}>"
     if isinstance(data_type, T.ArrayType):
-        return f"array<{_outline(data_type.elementType)}>"
-    return "variant"
+        return f"array<{outline(data_type.elementType, leaf)}>"
+    return leaf
 
 
-def _typed(outlined: Column, data_type: T.DataType) -> Column:
+def _typed(
+    outlined: Column, data_type: T.DataType, leaf: Callable[[Column, T.DataType], Column]
+) -> Column:
     if isinstance(data_type, T.StructType):
-        fields = [_typed(outlined.getField(f.name), f.dataType).alias(f.name) for f in data_type]
+        fields = [_typed(outlined[f.name], f.dataType, leaf).alias(f.name) for f in data_type]
         return F.when(outlined.isNotNull(), F.struct(*fields))
     if isinstance(data_type, T.ArrayType):
-        return F.transform(outlined, lambda element: _typed(element, data_type.elementType))
+        return F.transform(outlined, lambda element: _typed(element, data_type.elementType, leaf))
+    return leaf(outlined, data_type)
+
+
+def _from_variant(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.VariantType):
+        return value
+    return F.when(fits(F.schema_of_variant(value), data_type), value.try_cast(data_type))
+
+
+def _from_description(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.VariantType):
-        return outlined
-    return F.when(_fits(F.schema_of_variant(outlined), data_type), outlined.try_cast(data_type))
+        parsed = F.try_parse_json(value.text)
+        return F.when(value.kind == "STRING", value.text.cast(data_type)).otherwise(parsed)
+    return F.when(fits(value.kind, data_type), value.text.try_cast(data_type))
 
 
-def _fits(json_type: Column, data_type: T.DataType) -> Column:
+def fits(json_type: Column, data_type: T.DataType) -> Column:
+    """Whether a JSON type, named as Spark's parser does, may be read as ``data_type``."""
     if isinstance(data_type, T.IntegralType):
         return json_type == "BIGINT"
     if isinstance(data_type, T.FractionalType):

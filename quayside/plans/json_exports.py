@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame
 
 from quayside.functions.columns import quoted
 from quayside.operators.reshape import FieldPath, attach_headers, flatten_structs, unnest_with_meta
-from quayside.runtime import cached
+from quayside.runtime import staged
 from quayside.sinks.exports import csv_export, parquet_export, write_report
 from quayside.sources.json_files import document_fields, parse_files
-from quayside.sources.json_inference import flatten_inferred, infer_layout
+from quayside.sources.json_inference import flatten_inferred, infer_layout, parse_inferred
 from quayside.storage.paths import folder_name
 
 
 def export_flat(files: DataFrame, schema: str, root: str, name: str) -> DataFrame:
     """Export one row per object of each file's top-level array."""
-    with _parsed(files, schema, root, name) as parsed:
+    with _reported(parse_files(files, schema), root, name) as parsed:
         return csv_export(flatten_structs(document_fields(parsed)), f"{_stem(root, name)}.csv")
 
 
@@ -37,7 +37,7 @@ def export_records(
 ) -> DataFrame:
     """Export one row per record at ``record_path``, repeating the header fields in ``meta``."""
     key = _file_key(files)
-    with _parsed(files, schema, root, name) as parsed:
+    with _reported(parse_files(files, schema), root, name) as parsed:
         rows = unnest_with_meta(document_fields(parsed), record_path, [*meta, *key])
         fields = [quoted(field) for field in rows.columns if field not in key]
         return csv_export(rows.select(*key, *fields), f"{_stem(root, name)}.csv")
@@ -51,7 +51,7 @@ def export_joined(
     The export pairs each record with the header of its own file.
     """
     key, stem = _file_key(files), _stem(root, name)
-    with _parsed(files, schema, root, name) as parsed:
+    with _reported(parse_files(files, schema), root, name) as parsed:
         whole = document_fields(parsed)
         headers = parquet_export(flatten_structs(whole.drop(record_field)), f"{stem}_headers")
         records = parquet_export(unnest_with_meta(whole, [record_field], key), f"{stem}_records")
@@ -61,14 +61,14 @@ def export_joined(
 def export_inferred(files: DataFrame, root: str, name: str) -> DataFrame:
     """Export files of unknown shape, with the columns and types that `infer_layout` finds."""
     layout = infer_layout(files)
-    with _parsed(files, "variant", root, name) as parsed:
+    with _reported(parse_inferred(files, layout), root, name) as parsed:
         return csv_export(flatten_inferred(parsed, layout), f"{_stem(root, name)}.csv")
 
 
 @contextmanager
-def _parsed(files: DataFrame, schema: str, root: str, name: str) -> Iterator[DataFrame]:
+def _reported(files: DataFrame, root: str, name: str) -> Iterator[DataFrame]:
     """Parse each file once, report the broken ones, and lend out the documents."""
-    with cached(parse_files(files, schema).drop("body")) as parsed:
+    with staged(files.drop("body")) as parsed:
         write_report(parsed.where("document IS NULL").drop("document"), root, name)
         yield parsed
 

@@ -1,16 +1,25 @@
-"""JSON files, one row each, with the file's text in a column ``body``."""
+"""JSON files, one row each, with the file's text in a column ``body``.
+
+Files are parsed in the JVM. Spark's parser also refuses some valid JSON: repeated keys, and very
+large files, strings, numbers or depths. So what it refuses, and only that, is parsed once more in
+Python, and nothing but a syntax error makes a file invalid.
+"""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from quayside.functions.columns import once
-from quayside.functions.json_values import read_as
+from quayside.functions.json_values import DESCRIBED, outline, read_as, read_described
+from quayside.sources import json_text
 
 # Spark's parser stops after the first value. A file is therefore parsed as the array
 # [<body>, "<seal>"], and is whole only if the seal comes out as the second element.
@@ -30,20 +39,88 @@ def parse_files(files: DataFrame, schema: DataType | str) -> DataFrame:
 
 
 def parse_files_with(files: DataFrame, build: Callable[[Reader], Column]) -> DataFrame:
-    """As `parse_files`, for a document that ``build`` puts together from parts of the body.
+    """As `parse_files`, for a document that ``build`` puts together from parts of the body."""
+    parts: dict[tuple, tuple[str, DataType, str]] = {}
+
+    def note(schema: DataType | str, path: str = "") -> Column:
+        data_type = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+        parts.setdefault((str(schema), path), (f"_{len(parts)}", data_type, path))
+        return F.col("body")
+
+    def build_from(read_part: Callable[[str, DataType, str], Column]) -> Column:
+        return build(lambda schema, path="": read_part(*parts[str(schema), path]))
+
+    def from_variant(top: Column) -> Column:
+        return build_from(lambda _, kind, path: read_as(top, kind, f"$.{path}" if path else "$"))
+
+    def from_value(top: Any) -> dict:
+        return {
+            name: _outlined(top, kind, path.split(".") if path else [])
+            for name, kind, path in parts.values()
+        }
 
-    Spark tolerates repeated keys only by a session setting, which this turns on.
+    def finish(found: Column) -> Column:
+        return build_from(lambda name, kind, _: read_described(found[name], kind))
+
+    build(note)
+    fields = ", ".join(f"{name}: {outline(kind, DESCRIBED)}" for name, kind, _ in parts.values())
+    return parse_with_fallback(files, from_variant, from_value, f"struct<{fields}>", finish)
+
+
+def parse_with_fallback(
+    files: DataFrame,
+    from_variant: Callable[[Column], Column],
+    from_value: Callable[[Any], Any],
+    extracted_type: str,
+    finish: Callable[[Column], Column],
+) -> DataFrame:
+    """Add ``document``: ``from_variant`` of the parsed body, or null if that is not valid JSON.
+
+    For a valid body that Spark refuses, ``from_value`` picks what is needed out of the Python value
+    as ``extracted_type``, and ``finish`` makes the document of that.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    extracted = DataType.fromDDL(extracted_type)
 
-    def read(schema: DataType | str, path: str = "") -> Column:
-        data_type = DataType.fromDDL(schema) if isinstance(schema, str) else schema
-        return read_as(F.col("_sealed"), data_type, f"$[0].{path}" if path else "$[0]")
+    def extract(body: str | None) -> Any:
+        if body is None:
+            return None
+        try:
+            top = json_text.parse(body)
+        except ValueError:
+            return None
+        return from_value(top)
+
+    @F.arrow_udf(extracted)
+    def parse_refused(bodies: pa.Array) -> pa.Array:
+        return pa.array([extract(body.as_py()) for body in bodies], to_arrow_type(extracted))
 
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_SEAL}"]')))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "string") == _SEAL
-    parsed = files.withColumn("_sealed", once(sealed))
-    return parsed.withColumn("document", once(F.when(is_whole, build(read)))).drop("_sealed")
+    is_whole = F.try_variant_get("_sealed", "$[1]", "string").eqNullSafe(_SEAL)
+    document = F.when(is_whole, from_variant(F.try_variant_get("_sealed", "$[0]", "variant"))).when(
+        F.col("_refused").isNotNull(), finish(F.col("_refused"))
+    )
+    return (
+        files.withColumn("_sealed", once(sealed))
+        .withColumn("_refused", parse_refused(F.when(~is_whole, F.col("body"))))
+        .withColumn("document", once(document))
+        .drop("_sealed", "_refused")
+    )
+
+
+def _outlined(value: Any, data_type: DataType, keys: list[str]) -> Any:
+    """The containers that a type asks for at some keys, with their leaves described."""
+    for key in keys:
+        value = value.get(key) if isinstance(value, dict) else None
+    if isinstance(data_type, StructType):
+        if not isinstance(value, dict):
+            return None
+        return {field.name: _outlined(value, field.dataType, [field.name]) for field in data_type}
+    if isinstance(data_type, ArrayType):
+        if not isinstance(value, list):
+            return None
+        return [_outlined(element, data_type.elementType, []) for element in value]
+    is_misplaced = isinstance(value, (dict, list)) and not isinstance(data_type, VariantType)
+    return None if is_misplaced else json_text.describe(value)
 
 
 def json_records_scan(files: DataFrame, schema: DataType | str) -> DataFrame:

@@ -4,23 +4,35 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from quayside.functions.columns import distinct_names
-from quayside.functions.json_values import descend
+from quayside.functions.json_values import DESCRIBED, descend, fits
+from quayside.runtime import local_rows, materialize
+from quayside.sources.json_files import parse_with_fallback
 from quayside.sources.json_paths import discover_paths
+from quayside.sources.json_text import describe
 
-# Files with more paths than this use data as keys, and make no table.
+# Files with more paths than this use data as keys. The rarest paths then get no columns of their
+# own, and the objects that hold them are kept as JSON text.
 MAX_PATHS = 10_000
+# A column is typed if this share of its values fits; the others go to a column beside it.
+_TYPED_SHARE = 0.9
+
+Steps = tuple[str | None, ...]
 
 
 class InferredColumn(NamedTuple):
+    """``type_name`` is a Spark type, or ``json`` for text that may also hold whole objects."""
+
     in_header: bool
     keys: tuple[str, ...]
     type_name: str
+    has_misfits: bool = False
 
 
 class Layout(NamedTuple):
@@ -29,51 +41,110 @@ class Layout(NamedTuple):
     record_path: tuple[str, ...]
     columns: list[InferredColumn]
 
+    def part(self, in_header: bool) -> list[InferredColumn]:
+        return [column for column in self.columns if column.in_header == in_header]
+
 
 def infer_layout(files: DataFrame, record_path: Sequence[str] | None = None) -> Layout:
     """Work out a flat table from every value of every valid file.
 
     The records are the elements of a top-level array, or of the array at ``record_path``; by
     default that is the array that holds the most objects. A column gets the narrowest type that
-    loses none of its values, so a single ``"71"`` among numbers makes it text.
+    nine in ten of its values fit. No value is lost: a ``"71"`` among numbers is a misfit.
     """
-    found = discover_paths(files).take(MAX_PATHS + 1)
-    if len(found) > MAX_PATHS:
-        raise ValueError(f"the files have over {MAX_PATHS} paths; declare a schema instead")
+    found, crowded = _frequent_paths(materialize(discover_paths(files)))
     record_path = _fullest_array(found) if record_path is None else tuple(record_path)
 
-    by_column = defaultdict(list)
-    for path in found:
-        steps = tuple(path.steps)
+    def place(steps: Steps) -> tuple[bool, Steps]:
         for array in ((), record_path):
             if steps[: len(array) + 1] == (*array, None):
-                by_column[False, steps[len(array) + 1 :]].append(path)
-                break
-        else:
-            if steps not in ((), record_path) or path.json_type not in ("array", "null"):
-                by_column[True, steps].append(path)
-    typed = (InferredColumn(*place, _widest(paths)) for place, paths in by_column.items())
-    return Layout(record_path, sorted(c for c in typed if c.type_name and None not in c.keys))
+                return False, steps[len(array) + 1 :]
+        return True, steps
+
+    by_column = defaultdict(list)
+    for path in found:
+        if tuple(path.steps) not in ((), record_path) or path.json_type not in ("array", "null"):
+            by_column[place(tuple(path.steps))].append(path)
+    types = {where: _narrowest(paths) for where, paths in by_column.items()}
+    for in_header, keys in map(place, crowded):
+        types[in_header, keys[: keys.index(None)] if None in keys else keys] = ("json", False)
+    columns = (InferredColumn(*where, *kind) for where, kind in types.items() if kind)
+    return Layout(record_path, sorted(column for column in columns if None not in column.keys))
+
+
+def parse_inferred(files: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``document``: the layout's values in a valid file's ``header`` and ``records``."""
+    header, fields = ([c.keys for c in layout.part(in_header)] for in_header in (True, False))
+    values = f"array<{DESCRIBED}>"
+
+    def from_variant(top: Column) -> Column:
+        def described(holder: Column, paths: list[Steps]) -> Column:
+            found = [descend(holder, keys) for keys in paths]
+            pairs = [F.struct(F.schema_of_variant(value), value.cast("string")) for value in found]
+            return F.array(*pairs).cast(values)
+
+        arrays = (descend(top, keys) for keys in ((), layout.record_path))
+        records = F.coalesce(*(F.try_variant_get(value, "$", "array<variant>") for value in arrays))
+        return F.struct(
+            described(top, header).alias("header"),
+            F.transform(records, lambda record: described(record, fields)).alias("records"),
+        )
+
+    def from_value(top: Any) -> dict:
+        records = top if isinstance(top, list) else _follow(top, layout.record_path)
+        return {
+            "header": [describe(_follow(top, keys)) for keys in header],
+            "records": [
+                [describe(_follow(record, keys)) for keys in fields]
+                for record in (records if isinstance(records, list) else [])
+            ],
+        }
+
+    extracted = f"struct<header: {values}, records: array<{values}>>"
+    return parse_with_fallback(files, from_variant, from_value, extracted, lambda same: same)
 
 
 def flatten_inferred(parsed: DataFrame, layout: Layout, sep: str = ".") -> DataFrame:
-    """One row per record of files parsed as ``variant``: its ``position``, fields and header.
+    """One row per record that `parse_inferred` found: its ``position``, fields and header.
 
     A valid file without records keeps one row. Arrays other than the records stay as JSON text.
-    Columns are named by their path, and a name that is taken gains a number.
+    Columns are named by their path, and a name that is taken gains a number. Values that do not
+    fit their column's type are kept as text in ``<name>_misfit``.
     """
     kept = [name for name in parsed.columns if name not in ("body", "document")]
-    document = F.col("document")
-    arrays = (descend(document, keys) for keys in ((), layout.record_path))
-    records = F.coalesce(*(F.try_variant_get(value, "$", "array<variant>") for value in arrays))
-    rows = (
-        parsed.where(document.isNotNull())
-        .withColumn("_header", F.struct(*_values(document, layout, in_header=True)))
-        .select(*kept, "_header", F.posexplode_outer(records).alias("position", "_record"))
-        .select(*kept, "position", *_values(F.col("_record"), layout, in_header=False), "_header.*")
+    names, values = [], []
+    for in_header, holder in ((False, "_record"), (True, "_header")):
+        for index, column in enumerate(layout.part(in_header)):
+            for suffix, value in _cells(F.col(holder)[index], column).items():
+                names.append((sep.join(column.keys) or "value") + suffix)
+                values.append(value)
+    records = F.posexplode_outer("document.records").alias("_position", "_record")
+    return (
+        parsed.where(F.col("document").isNotNull())
+        .select(*kept, F.col("document.header").alias("_header"), records)
+        .select(*kept, "_position", *values)
+        .toDF(*distinct_names([*kept, "position", *names]))
+    )
+
+
+def _frequent_paths(paths: DataFrame) -> tuple[list[Row], list[Steps]]:
+    """Up to `MAX_PATHS` paths, and the objects among them that also hold rarer ones."""
+    ranked = paths.withColumn("rank", F.array(-F.col("n_values"), F.size("steps")))
+    found = ranked.orderBy("rank").take(MAX_PATHS + 1)
+    if len(found) <= MAX_PATHS:
+        return found, []
+    too_rare = found[-1]["rank"]
+    found = [path for path in found if path["rank"] < too_rare]
+    known = {tuple(path.steps[:depth]) for path in found for depth in range(len(path.steps) + 1)}
+    holders = local_rows(paths.sparkSession, zip(known | {()}), "steps array<string>")
+    crowded = (
+        ranked.where(F.col("rank") >= F.lit(too_rare).cast("array<bigint>"))
+        .join(holders, "steps", "left_anti")
+        .select(F.slice("steps", 1, F.greatest(F.size("steps") - 1, F.lit(0))).alias("steps"))
+        .distinct()
+        .join(holders, "steps", "left_semi")
     )
-    names = [sep.join(column.keys) or "value" for column in layout.columns]
-    return rows.toDF(*distinct_names([*kept, "position", *names]))
+    return found, [tuple(row.steps) for row in crowded.collect()]
 
 
 def _fullest_array(found: Sequence[Row]) -> tuple[str, ...]:
@@ -86,29 +157,37 @@ def _fullest_array(found: Sequence[Row]) -> tuple[str, ...]:
     return max(arrays)[1] if arrays else ()
 
 
-def _widest(paths: Sequence[Row]) -> str | None:
-    """The type of a column, or ``None`` for objects, whose fields get columns of their own."""
-    kinds = {path.json_type for path in paths} - {"null"}
-    n_bits = max(path.n_bits for path in paths)
-    if kinds == {"object"}:
+def _narrowest(paths: Sequence[Row]) -> tuple[str, bool] | None:
+    """A type and whether it has misfits; ``None`` for objects, whose fields are the columns."""
+    counts = {path.json_type: path.n_values for path in paths if path.json_type != "null"}
+    if counts.pop("object", 0) and not counts:
         return None
-    kinds -= {"object"}
-    if kinds == {"boolean"}:
-        return "boolean"
-    if kinds == {"integer"} and n_bits <= 63:
-        return "bigint"
-    if kinds in ({"number"}, {"integer", "number"}) and n_bits <= 53:
-        return "double"
-    return "string"
-
-
-def _values(holder: Column, layout: Layout, in_header: bool) -> list[Column]:
-    values = []
-    for index, column in enumerate(layout.columns):
-        if column.in_header == in_header:
-            value = descend(holder, column.keys)
-            typed = value.try_cast(column.type_name)
-            if column.type_name == "string":
-                typed = F.when(F.try_variant_get(value, "$", "struct<>").isNull(), typed)
-            values.append(typed.alias(f"_{index}"))
-    return values
+    n_bits = max(path.n_bits for path in paths)
+    fitting = {
+        "boolean": counts.get("boolean", 0),
+        "bigint": counts.get("integer", 0) * (n_bits <= 63),
+        "double": (counts.get("integer", 0) + counts.get("number", 0)) * (n_bits <= 53),
+    }
+    for share in (1, _TYPED_SHARE):
+        for type_name, n_fitting in fitting.items():
+            if n_fitting and n_fitting >= share * sum(counts.values()):
+                return type_name, share < 1
+    return "string", False
+
+
+def _follow(value: Any, keys: Steps) -> Any:
+    for key in keys:
+        value = value.get(key) if isinstance(value, dict) else None
+    return value
+
+
+def _cells(described: Column, column: InferredColumn) -> dict[str, Column]:
+    """A value's columns, by the suffix of their name."""
+    if column.type_name == "json":
+        return {"": described.text}
+    text = F.when(~described.kind.startswith("OBJECT"), described.text)
+    if column.type_name == "string":
+        return {"": text}
+    is_fit = fits(described.kind, DataType.fromDDL(column.type_name))
+    typed = {"": F.when(is_fit, text.try_cast(column.type_name))}
+    return typed | {"_misfit": F.when(~is_fit, text)} if column.has_misfits else typed

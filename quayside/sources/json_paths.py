@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.expand import expand_rows
+from quayside.sources.json_text import Integer, Number, parse, storable
 
 _JSON_TYPES = {
     dict: "object",
@@ -17,8 +17,8 @@ _JSON_TYPES = {
     str: "string",
     bool: "boolean",
     type(None): "null",
-    int: "integer",
-    float: "number",
+    Integer: "integer",
+    Number: "number",
 }
 
 
@@ -53,7 +53,7 @@ def discover_paths(files: DataFrame) -> DataFrame:
 
     def count(body: str) -> Iterator[tuple]:
         for steps, values in _values_by_path(body):
-            n_bits = max((v.bit_length() for v in values if isinstance(v, int)), default=0)
+            n_bits = max((_width(v) for v in values if isinstance(v, Integer)), default=0)
             for kind, n_values in Counter(map(type, values)).items():
                 yield steps, _JSON_TYPES[kind], n_values, n_bits
 
@@ -66,8 +66,8 @@ def discover_paths(files: DataFrame) -> DataFrame:
 
 def _values_by_path(body: str) -> Iterator[tuple[tuple, list]]:
     try:
-        pending = [((), [json.loads(body, parse_constant=_refuse)])]
-    except (ValueError, RecursionError):
+        pending = [((), [parse(body)])]
+    except ValueError:
         return
     while pending:
         steps, values = pending.pop()
@@ -79,13 +79,9 @@ def _values_by_path(body: str) -> Iterator[tuple[tuple, list]]:
                     below[key].append(inner)
             elif isinstance(value, list):
                 below[None] += value
-        pending += [((*steps, _storable(key)), inner) for key, inner in below.items()]
+        pending += [((*steps, key and storable(key)), inner) for key, inner in below.items()]
 
 
-def _storable(key: str | None) -> str | None:
-    """JSON can spell half a surrogate pair, which UTF-8 cannot hold. Spark reads it as ``?``."""
-    return key and key.encode(errors="replace").decode()
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+def _width(number: Integer) -> int:
+    """In bits; beyond 40 digits it makes no difference."""
+    return int(number[:40]).bit_length()

@@ -4,8 +4,11 @@ from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from quayside.datasets.school_marks import SHAPES
+from quayside.datasets.school_marks import SHAPES, validate_files
 from quayside.operators.reshape import (
     attach_headers,
     flatten_structs,
@@ -14,8 +17,9 @@ from quayside.operators.reshape import (
 )
 from quayside.plans import json_exports
 from quayside.queries.documents import json_inferred_export
-from quayside.sources.json_files import json_records_scan, parse_files
-from quayside.sources.json_inference import flatten_inferred, infer_layout
+from quayside.sources import json_inference, json_text
+from quayside.sources.json_files import json_records_scan, parse_files, parse_with_fallback
+from quayside.sources.json_inference import flatten_inferred, infer_layout, parse_inferred
 from quayside.sources.json_paths import discover_schema
 from tests import brute_force
 from tests.support import assert_rows, frame, plan_of
@@ -75,6 +79,36 @@ def test_damaged_files_are_read_as_python_reads_them(spark):
     assert_rows(json_records_scan(files_of(spark, *bodies), "a bigint, b string"), expected)
 
 
+def test_only_what_spark_refuses_is_parsed_in_python(spark):
+    files = files_of(spark, DEEP, '{"a": 1, "a": 2}', "{")
+    readers = (lambda variant: F.lit("jvm")), (lambda value: "python")
+    parsed = parse_with_fallback(files, *readers, "string", finish=F.trim)
+    assert_rows(parsed.drop("body"), enumerate(["jvm", "python", None]))
+
+
+def test_valid_files_beyond_the_limits_of_spark_are_read_and_discovered(spark):
+    ignored = ['"' + "x" * 21_000_000 + '"', "[" * 1_001 + "]" * 1_001, "9" * 4_400]
+    bodies = [f'[{{"id": "s1", "math": 7, "physics": "8", "extra": {value}}}]' for value in ignored]
+    files = files_of(spark, *bodies, bodies[2][:-1])
+    students = json_records_scan(files, SHAPES["flat"]).select("file_id", "id", "math", "physics")
+    assert_rows(students, [(no, "s1", 7, None) for no in range(3)])
+    verdicts = validate_files(files.withColumn("shape", F.lit("flat"))).select("file_id", "verdict")
+    assert_rows(verdicts, enumerate(["faulty"] * 3 + ["malformed"]))
+    found = discover_schema(files).where("json_path = '$[]/extra'").select("json_type")
+    assert_rows(found, [("string",), ("array",), ("integer",)])
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.sampled_from([*"{}[],: 1", '"a"', '"a":', "[1.5]", '{"b":null}']), max_size=6))
+def test_very_deep_json_is_judged_like_shallow_json(parts):
+    def read(depth):
+        with suppress(ValueError):
+            value = json_text.parse('{"k":[' * depth + "".join(parts) + "]}" * depth)
+            return json_text.serialize(value)[6 * depth : -2 * depth]
+
+    assert read(6_000) == read(6)
+
+
 def test_a_value_of_another_type_is_null_and_harms_nothing_else(spark):
     files = files_of(
         spark, '[{"n": "71", "s": 71, "b": 1, "d": "1"}, {"n": 7.0, "d": 2, "s": ""}, 5]'
@@ -105,7 +139,7 @@ def test_records_come_first_and_then_the_chosen_header_fields(documents, capsys)
         [("s1", 7, "Hill", True), ("s2", None, "Hill", True), ("s3", None, None, None)],
     )
     plan = plan_of(rows, capsys)
-    assert "Exchange" not in plan and "Python" not in plan and plan.count("parseJson") == 1
+    assert "Exchange" not in plan and plan.count("parseJson") == 1
 
 
 def test_records_without_header(documents):
@@ -166,7 +200,7 @@ def test_inferred_columns_lose_no_value(spark):
         "{",
     )
     layout = infer_layout(files)
-    rows = flatten_inferred(parse_files(files, "variant"), layout)
+    rows = flatten_inferred(parse_inferred(files, layout), layout)
     assert layout.record_path == ("data", "rows")
     assert [{k: v for k, v in row.asDict().items() if v is not None} for row in rows.collect()] == [
         {"file_id": 0, "position": 0, "m": 1.0, "n_2": 1, "n_3": "top", "tags": '[{"x":1}]'},
@@ -178,6 +212,22 @@ def test_inferred_columns_lose_no_value(spark):
     ]
 
 
+def test_inferred_columns_are_typed_despite_a_few_misfits(spark):
+    files = files_of(spark, [{"n": n} for n in range(20)], '[{"n": 0, "n": "71"}]')
+    layout = infer_layout(files)
+    rows = flatten_inferred(parse_inferred(files, layout), layout).select("n", "n_misfit")
+    assert_rows(rows, [*((n, None) for n in range(20)), (None, "71")])
+
+
+def test_an_object_with_data_as_keys_stays_json_text(spark, monkeypatch):
+    monkeypatch.setattr(json_inference, "MAX_PATHS", 10)
+    by_day = {f"day{n}": n for n in range(10, 40)}
+    files = files_of(spark, [{"id": "a", "by_day": by_day}, {"id": "b", "by_day": {}}])
+    layout = infer_layout(files)
+    rows = flatten_inferred(parse_inferred(files, layout), layout).drop("file_id", "position")
+    assert_rows(rows, [(json.dumps(by_day, separators=(",", ":")), "a"), ("{}", "b")])
+
+
 def test_inferred_export_holds_every_record_of_the_sample_files(spark, data_dir):
     expected = []
     for file, top in brute_force.valid_documents(data_dir):
