@@ -4,49 +4,79 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.sinks.table import StoredTable
-from quayside.storage.paths import folder_name
 
 # What Spark calls the folder of rows that have no value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_DIRECTORY = "regexp_replace(_file, '[^/]*$', '')"
+
+
+class _Share(NamedTuple):
+    """What a directory in one of the table's folders holds of a value."""
+
+    folder: str
+    directory: str
+    value: str
+    n_files: float
+    n_bytes: float
 
 
 def compact(table: StoredTable, folder: str, value: Column, target_bytes: int = 256 << 20) -> int:
-    """Pack the files under half of ``target_bytes`` into folders ``<folder>=<value>``.
+    """Put every row in the folder ``<folder>=<value>``, in files of about ``target_bytes``.
 
-    Returns the number of files replaced. Whole files are dealt to the tasks, so no row is
-    shuffled, and a large folder gets as many tasks as it gets files. Readers switch from the
-    small files to the packed ones in one step.
+    Returns the number of files replaced. Folders that are in place already are left alone, unless
+    their files are under half the target and there is something to merge them with. There is one
+    write, which shuffles only directories that hold several values, and readers switch to the
+    packed files in one step. Call the table's ``expire`` afterwards to remove the replaced ones.
     """
     text = F.coalesce(F.nullif(value.cast("string"), F.lit("")), F.lit(_NO_VALUE))
-    small = table.read_with_files().where(F.col("_file_bytes") < target_bytes // 2)
-    # One row per file and folder; Spark already holds the name of every file that it scans.
-    pieces = small.groupBy("_file", "_file_bytes", text).count().collect()
-
-    rows_in_file = Counter()
-    for file, _, _, n_rows in pieces:
-        rows_in_file[file] += n_rows
-    # For each folder, about how many bytes it takes from each small file.
-    shares = defaultdict(dict)
-    for file, file_bytes, name, n_rows in pieces:
-        shares[name][file] = file_bytes * n_rows / rows_in_file[file]
+    by_value, n_values = defaultdict(list), Counter()
+    for share in _shares(table, text):
+        by_value[share.value].append(share)
+        n_values[share.directory] += 1
 
     replaced = set()
-    for name, share in shares.items():
-        is_in_place = all(f"/{folder}={folder_name(name)}/" in unquote(file) for file in share)
-        if not is_in_place or math.ceil(sum(share.values()) / target_bytes) < len(share):
-            replaced.update(share)
-
-    parts = {}
-    for name, share in shares.items():
-        if files := replaced.intersection(share):
-            n_files = math.ceil(sum(share[file] for file in files) / target_bytes)
-            parts[name] = table.read(files).where(text == name).coalesce(n_files)
+    for name, shares in by_value.items():
+        misplaced = [s for s in shares if not unquote(s.folder).endswith(f"/{folder}={name}")]
+        small = [s for s in shares if s.n_bytes < s.n_files * target_bytes / 2]
+        if misplaced or _files_for(small, target_bytes) < sum(s.n_files for s in small):
+            replaced.update(share.folder for share in misplaced + small)
+
+    parts, n_replaced = [], 0.0
+    for name, shares in by_value.items():
+        if moving := [share for share in shares if share.folder in replaced]:
+            directories = [share.directory for share in moving]
+            rows = table.read_with_files().where(F.expr(_DIRECTORY).isin(directories))
+            rows = rows.where(text == name).drop("_file", "_file_bytes")
+            is_mixed = any(n_values[directory] > 1 for directory in directories)
+            deal = rows.repartition if is_mixed else rows.coalesce
+            parts.append(deal(_files_for(moving, target_bytes)).withColumn(folder, F.lit(name)))
+            n_replaced += sum(share.n_files for share in moving)
     if parts:
-        table.repack(replaced, folder, parts)
-    return len(replaced)
+        table.repack(replaced, reduce(DataFrame.union, parts), folder)
+    return round(n_replaced)
+
+
+def _files_for(shares: list[_Share], target_bytes: int) -> int:
+    return math.ceil(sum(share.n_bytes for share in shares) / target_bytes)
+
+
+def _shares(table: StoredTable, text: Column) -> list[_Share]:
+    """Spark sums the files up, a mixed one in proportion; no row per file is fetched."""
+    part = F.col("count") / F.sum("count").over(Window.partitionBy("_file"))
+    totals = (
+        table.read_with_files()
+        .groupBy("_file", "_file_bytes", text.alias("value"))
+        .count()
+        .withColumn("part", part)
+        .groupBy(F.expr(_DIRECTORY), "value")
+        .agg(F.sum("part"), F.sum(F.col("part") * F.col("_file_bytes")))
+    )
+    return [_Share(table.folder_of(total[0]), *total) for total in totals.collect()]

@@ -16,7 +16,7 @@ from quayside.plans import table_loads
 from quayside.plans.compaction import compact
 from quayside.plans.totals import refresh_totals
 from quayside.queries import inputs
-from quayside.runtime import scratch_folder
+from quayside.runtime import materialize, scratch_folder
 from quayside.sinks.exports import csv_export
 from quayside.sinks.table import StoredTable
 from quayside.sources.parquet import ParquetDatabase, read_dataset
@@ -91,16 +91,18 @@ def coffee_landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     table.append(inputs.sales(spark, data_dir).withColumn("arrival_date", F.to_date("recorded_at")))
     month = month_of(F.col("arrival_date"))
     landed = table.read_with_files().groupBy(month.alias("arrival_month"))
+    before = materialize(landed.agg(F.count_distinct("_file").alias("files_before")))
     compact(table, "arrival_month", month)
+    table.expire()
     compacted = table.read_with_files().groupBy(month.alias("arrival_month")).agg(
         F.count("*").alias("n_rows"),
         F.size(F.collect_set("arrival_date")).cast("bigint").alias("n_days"),
         F.max("recorded_at").alias("last_recorded_at"),
         F.count_distinct("_file").alias("files_after"),
     )
-    return compacted.join(
-        landed.agg(F.count_distinct("_file").alias("files_before")), "arrival_month"
-    ).select("arrival_month", "n_rows", "n_days", "last_recorded_at", "files_before", "files_after")
+    return compacted.join(before, "arrival_month").select(
+        "arrival_month", "n_rows", "n_days", "last_recorded_at", "files_before", "files_after"
+    )
 
 
 def coffee_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The keys that are really in the table are found first, from the key columns alone, and stored.
 They are usually few, and Spark then knows it: whole rows are not shuffled just to be compared,
-and only the files that hold such a key are rewritten.
+and only the files that hold such a key are rewritten. Merges write each file with a range of keys,
+so that changes to neighbouring keys, such as the most recent ones, touch few files.
 """
 
 from __future__ import annotations
@@ -36,11 +37,11 @@ def merge(
 ) -> None:
     """Store what ``resolve`` makes of the changes together with the stored rows of their keys.
 
-    ``changes`` is read twice; cache it if it is costly.
+    ``changes`` is read twice; materialize it if it is costly.
     """
     overlap = _find(table, changes.select(*map(quoted, keys)))
     contested = changes.unionByName(overlap.matching) if overlap else changes
-    _rewrite(table, overlap, resolve(contested), progress)
+    _rewrite(table, overlap, resolve(contested), progress, cluster_by=keys)
 
 
 def upsert(
@@ -85,7 +86,7 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
 def _find(table: StoredTable, keys: DataFrame) -> _Overlap | None:
     if not table.exists:
         return None
-    held = with_keys_in(table.read_with_files(), keys.distinct())
+    held = with_keys_in(table.read_with_files().where(table.partitions_like(keys)), keys.distinct())
     # Only file names are gathered, and Spark already holds those of every file that it scans.
     seen = Observation()
     noted = held.select(*map(quoted, keys.columns), "_file").distinct()
@@ -97,10 +98,16 @@ def _find(table: StoredTable, keys: DataFrame) -> _Overlap | None:
 
 
 def _rewrite(
-    table: StoredTable, overlap: _Overlap | None, rows: DataFrame, progress: Progress | None
+    table: StoredTable,
+    overlap: _Overlap | None,
+    rows: DataFrame,
+    progress: Progress | None,
+    cluster_by: Sequence[str] = (),
 ) -> None:
     if overlap:
         rows = overlap.others.unionByName(rows)
     if table.partition_by:
         rows = rows.hint("rebalance", *table.partition_by)
+    elif cluster_by:
+        rows = rows.repartitionByRange(*map(column, cluster_by))
     table.rewrite(overlap.files if overlap else [], rows, progress)

@@ -8,8 +8,8 @@ small receipt names it::
     <table>/_receipts/000002.json
 
 The newest receipt lists the folders that make up the table, and the files in them that later
-loads have superseded. No data file is moved or deleted, so this also holds on object stores, and a
-DataFrame that was read before a load keeps showing the table as it was.
+loads have superseded. No load moves or deletes a file, so this also holds on object stores, and
+until `StoredTable.expire` a DataFrame that was read earlier keeps showing the table as it was.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.columns import quoted
+from quayside.functions.columns import column, quoted
 from quayside.operators.incremental import Mark, high_water_mark
-from quayside.runtime import counted, local_rows, side_by_side, writer
+from quayside.runtime import counted, local_rows, writer
 from quayside.storage import paths
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,9 @@ _FILE = "concat('_load=', substring_index(_metadata.file_path, '/_load=', -1))"
 # How far a table has got through each of its named inputs, such as a stream's batch number.
 Progress = Mapping[str, int]
 
+# The load folders that this run has made. Nothing outside them is ever deleted.
+_own_folders: set[str] = set()
+
 
 class _Load(NamedTuple):
     folder: str
@@ -61,7 +64,10 @@ class StoredTable:
         self.load_no = 0
         self.schema: StructType | None = None
         self.progress: Progress = {}
+        # For each column, the number of the load that brought it.
+        self.added_by: Mapping[str, int] = {}
         self._loads: list[_Load] = []
+        self._folders: set[str] = set()
         self._scan: DataFrame | None = None
         if newest := self._find_newest():
             self._adopt(newest, paths.read_json(spark, self._receipt_path(newest)))
@@ -85,6 +91,20 @@ class StoredTable:
             self._scan = self._scan_loads(self._loads) if self._loads else self._no_rows()
         return self._scan
 
+    def folder_of(self, file: str) -> str:
+        """The folder in the receipt to which a ``_file`` belongs."""
+        first, second, *_ = unquote(file).split("/")
+        return first if first in self._folders else f"{first}/{second}"
+
+    def partitions_like(self, rows: DataFrame) -> Column:
+        """A filter that opens only the partitions into which ``rows`` would fall."""
+        names = [name for name in self.partition_by if name in rows.columns]
+        if not names:
+            return F.lit(True)
+        partition = F.xxhash64(*map(column, names))
+        # One value per folder of the table.
+        return partition.isin([value for (value,) in rows.select(partition).distinct().collect()])
+
     def mark(self, cursor: str) -> Mark:
         """Scans only from the last intact load that `advance` wrote, not the whole table."""
         if not self._loads:
@@ -111,19 +131,27 @@ class StoredTable:
         """Put ``rows`` in the place of everything that ``files`` hold."""
         return self._load(self._loads_without(files), self._conform(rows), progress or {})
 
-    def repack(self, files: Collection[str], by: str, parts: Mapping[str, DataFrame]) -> None:
-        """Store the rows of ``files`` anew, each of their ``parts`` in a folder ``<by>=<name>``."""
-        load = _Load(self._new_folder(), [by], [])
-
-        def write(name: str) -> None:
-            writer(parts[name]).parquet(f"{self.path}/{load.folder}/{by}={paths.folder_name(name)}")
-
-        side_by_side(self.spark, write, parts, at_once=64)
-        self._issue_receipt([*self._loads_without(files), load], self.schema, {})
+    def repack(self, folders: Collection[str], rows: DataFrame, by: str) -> None:
+        """Put ``rows`` in the place of some folders, as one new folder per value of ``by``."""
+        load = self._new_folder()
+        writer(rows).parquet(f"{self.path}/{load}", partitionBy=by)
+        names = paths.names_in(self.spark, f"{self.path}/{load}")
+        packed = [_Load(f"{load}/{name}", [by], []) for name in names if "=" in name]
+        kept = [earlier for earlier in self._loads if earlier.folder not in folders]
+        self._issue_receipt(kept + packed, self.schema, {})
+
+    def expire(self) -> None:
+        """Delete those of the `unused_paths` that this run wrote itself."""
+        for path in self.unused_paths():
+            load = path.removeprefix(f"{self.path}/").split("/")[0]
+            if f"{self.path}/{load}" in _own_folders:
+                files, location = paths.locate(self.spark, path)
+                files.delete(location, True)
+                _own_folders.discard(path)
 
     def unused_paths(self) -> list[str]:
         """Superseded files and folders, and those of stopped loads, for the storage to expire."""
-        in_use = {load.folder for load in self._loads}
+        in_use = {folder.split("/")[0] for folder in self._folders}
         folders = [
             name
             for name in paths.names_in(self.spark, self.path)
@@ -134,18 +162,25 @@ class StoredTable:
         return [f"{self.path}/{name}" for name in folders + files]
 
     def _new_folder(self) -> str:
-        return f"_load={self.load_no + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"_load={self.load_no + 1:06d}-{uuid.uuid4().hex[:8]}"
+        _own_folders.add(f"{self.path}/{folder}")
+        return folder
 
     def _loads_without(self, files: Collection[str]) -> list[_Load]:
         """The loads with ``files`` superseded. One that has no other file left is dropped."""
-        if not files:
-            return self._loads
-        listed = (uri[uri.rindex("/_load=") + 1 :] for uri in self.read_with_files().inputFiles())
-        stored, replaced = _by_folder(listed), _by_folder(files)
+        replaced = defaultdict(set)
+        for file in files:
+            replaced[self.folder_of(file)].add(file)
         kept = []
         for load in self._loads:
-            superseded = replaced[load.folder].union(load.superseded)
-            if stored[load.folder] - superseded:
+            if load.folder not in replaced:
+                kept.append(load)
+                continue
+            listed = self._scan_alike([load]).inputFiles()
+            stored = {uri[uri.rindex("/_load=") + 1 :] for uri in listed}
+            # Files that have expired since need no mention any more.
+            superseded = replaced[load.folder] | stored.intersection(load.superseded)
+            if stored - superseded:
                 kept.append(load._replace(superseded=sorted(superseded)))
         return kept
 
@@ -161,7 +196,11 @@ class StoredTable:
         return n_rows
 
     def _issue_receipt(self, loads: list[_Load], schema: StructType, progress: Progress) -> None:
+        added_by = {name: self.added_by.get(name, self.load_no + 1) for name in schema.names}
+        if self.exists and (new := [name for name in added_by if name not in self.added_by]):
+            log.info("load %d of %s adds the columns %s", self.load_no + 1, self.path, new)
         receipt = {
+            "added_by": added_by,
             "progress": {**self.progress, **progress},
             "loads": [load._asdict() for load in loads],
             "schema": schema.jsonValue(),
@@ -173,6 +212,8 @@ class StoredTable:
         self.load_no, self.progress = load_no, receipt["progress"]
         self.schema = StructType.fromJson(receipt["schema"])
         self._loads, self._scan = [_Load(**load) for load in receipt["loads"]], None
+        self._folders = {load.folder for load in self._loads}
+        self.added_by = receipt.get("added_by") or dict.fromkeys(self.schema.names, 1)
 
     def _find_newest(self) -> int:
         """Receipts are numbered without gaps, so a few probes find the last of any number."""

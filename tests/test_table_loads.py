@@ -86,6 +86,7 @@ def test_a_table_can_gain_a_column(spark, root, table, rows):
     table.append(rows((1, 2)))
     table.append(rows((3, 4)).select(F.lit("web").alias("load"), "*"))
     assert_rows(StoredTable(spark, root).read(), [(1, 2, None), (3, 4, "web")])
+    assert StoredTable(spark, root).added_by == {"key": 1, "at": 1, "load": 2}
 
 
 def test_a_repair_finds_missed_changed_and_deleted_rows(table, rows):
@@ -156,6 +157,23 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, root, rows):
     assert [key for key, file in files_by(table, "key").items() if file == before.get(key)] == [3]
 
 
+def test_changes_to_recent_keys_touch_few_of_the_merged_files(spark, table, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    upsert(table, spark.range(32_000).withColumn("at", F.lit(1)), ["id"], ["at"])
+    upsert(table, spark.range(31_500, 32_100, 5).withColumn("at", F.lit(2)), ["id"], ["at"])
+    assert len(table.unused_paths()) <= 2 and table.read().count() == 32_020
+
+
+def test_a_run_deletes_only_unused_files_that_it_wrote(spark, root, table, rows, monkeypatch):
+    table.append(rows((1, 1)).coalesce(1))
+    monkeypatch.setattr("quayside.sinks.table._own_folders", set())
+    for key in (2, 3):
+        table.replace(rows((key, 1)).coalesce(1))
+    table.expire()
+    assert_rows(spark.read.parquet(*map(str, Path(root).rglob("*.parquet"))), [(1, 1), (3, 1)])
+
+
 def test_superseded_files_are_not_opened(spark, root, table):
     table.append(spark.range(0, 2, numPartitions=2))
     upsert(table, spark.range(1), ["id"], ["id"])
@@ -212,6 +230,13 @@ def test_a_look_back_leaves_older_dates_untouched(spark, root):
     assert set(Path(root, "day=2025-01-01").iterdir()) == old_files
 
 
+def test_a_look_back_empties_a_date_that_has_left_the_source(spark, root):
+    days = [date(2025, 1, day) for day in (1, 2, 3)]
+    lookback_reload(frame(spark, "day date, n int", *((day, 1) for day in days)), root, "day", None)
+    stored = lookback_reload(frame(spark, "day date, n int", (days[2], 2)), root, "day", days[1])
+    assert_rows(stored, [(days[0], 1), (days[2], 2)])
+
+
 def test_totals_catch_up_after_a_stop_and_leave_other_days_alone(spark, root):
     totals = Totals(
         "id", "at", F.col("price") > 0, {"day": F.col("day")}, "n", {"sum": F.col("price")}
@@ -255,6 +280,21 @@ def test_compaction_follows_the_target_size_and_survives_a_stop(spark, root, tab
     assert_rows(table.read(), source)
 
 
+def test_compaction_moves_large_files_too_and_leaves_finished_folders_alone(spark, root):
+    table, week = StoredTable(spark, root, ["day"]), F.floor(F.col("day") / 7)
+    source = spark.range(0, 1400, numPartitions=1).selectExpr("id", "int(id / 100) AS day")
+    table.append(source.where("day < 13"))
+    assert compact(table, "week", week, target_bytes=1000) == 13
+    first_week = {file for day, file in files_by(table, "day").items() if day < 7}
+    table.append(source.where("day = 13"))
+    compact(table, "week", week, target_bytes=1000)
+    table.expire()
+    files = files_by(table, "day")
+    assert all(f"/week={day // 7}/" in file for day, file in files.items())
+    assert first_week < set(files.values()) and not list(Path(root).rglob("day=*"))
+    assert_rows(StoredTable(spark, root).read(), source)
+
+
 def test_daily_files_are_compacted_by_month(spark, data_dir):
     months = list(bag(coffee_landing_compaction(spark, data_dir)))
     _, expected = run_sql(
