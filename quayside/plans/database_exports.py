@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import Config, open_database, read_config
 from quayside.functions.columns import column
-from quayside.operators.profile import measure_cells, row_checksum
+from quayside.operators.profile import measure_cells
 from quayside.runtime import local_rows, side_by_side
 from quayside.sinks.exports import csv_export
 from quayside.sources.database import Database, db_table_scan
@@ -74,51 +73,20 @@ def export_tables(
     return local_rows(spark, side_by_side(spark, export, dict.fromkeys(tables)), _MANIFEST)
 
 
-def export_consistently(
-    database: Database, keys: Mapping[str, str], root: str, max_attempts: int = 3
-) -> DataFrame:
-    """Export related tables as of one moment, without locking a database that takes writes.
+def export_consistently(database: Database, keys: Mapping[str, str], root: str) -> DataFrame:
+    """Export related tables as of one moment while the database keeps taking writes.
 
-    ``keys`` gives each table's ascending integer key. One statement reads the greatest key and the
-    row count of all tables, and only rows up to these fences are exported, so inserts during the
-    export cannot leave children without parents. The export starts over if it has other counts,
-    or if a second read of the fenced rows gives other checksums. Only an update that comes after
-    the fences and before its row is first read goes unnoticed; the export then includes it.
+    The source pins a snapshot that all tables and all their readers use; one that cannot is
+    refused. ``keys`` gives each table's integer key. The manifest has each ``output`` with its
+    ``greatest_key`` and ``n_rows`` as read back.
     """
-    spark, tables = database.spark, list(keys)
-    outputs = {table: f"destination/consistent/{folder_name(table)}.csv" for table in tables}
-    moment = " UNION ALL ".join(
-        f"SELECT {place} AS place, MAX({database.quote(keys[table])}) AS fence, COUNT(*) AS n_rows"
-        f" FROM {database.relation(table)}"
-        for place, table in enumerate(tables)
-    )
-
-    def fenced(fences: Mapping[str, int], table: str) -> DataFrame:
-        return db_table_scan(database, table).where(column(keys[table]) <= F.lit(fences[table]))
-
-    def export(fences: Mapping[str, int], table: str) -> DataFrame:
-        return csv_export(fenced(fences, table), f"{root}/{outputs[table]}")
-
-    for attempt_no in range(1, max_attempts + 1):
-        pinned = sorted(database.query(moment).collect())
-        fences = {tables[place]: fence for place, fence, _ in pinned}
-        exports = side_by_side(spark, partial(export, fences), tables)
-        sums = _checksums(exports + side_by_side(spark, partial(fenced, fences), tables))
-        exported, read_again = sums[: len(tables)], sums[len(tables) :]
-        if exported == read_again and [n for n, _ in exported] == [n for _, _, n in pinned]:
-            return local_rows(
-                spark,
-                [(t, outputs[t], fences[t], n, attempt_no) for t, (n, _) in zip(tables, exported)],
-                "table_name string, output string, fence bigint, n_rows bigint, attempt_no int",
-            )
-        log.warning("rows changed during attempt %d of the consistent export", attempt_no)
-    raise RuntimeError(f"existing rows changed during each of {max_attempts} attempts")
-
-
-def _checksums(tables: Sequence[DataFrame]) -> list[tuple]:
-    """The row count and checksum of each table, from one job."""
-    sums = [
-        rows.agg(F.lit(place), F.count("*"), F.sum(row_checksum(rows)))
-        for place, rows in enumerate(tables)
-    ]
-    return [row[1:] for row in sorted(reduce(DataFrame.union, sums).collect())]
+    with database.snapshot() as pinned:
+
+        def export(table: str) -> tuple:
+            output = f"destination/consistent/{folder_name(table)}.csv"
+            exported = csv_export(db_table_scan(pinned, table), f"{root}/{output}")
+            return table, output, *exported.agg(F.max(column(keys[table])), F.count("*")).first()
+
+        manifest = side_by_side(database.spark, export, keys)
+    ddl = "table_name string, output string, greatest_key bigint, n_rows bigint"
+    return local_rows(database.spark, manifest, ddl)

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.config import Config, Settings, open_database, read_config
-from quayside.functions.columns import column, first_match
+from quayside.functions.columns import column, first_match, literal, total
 from quayside.functions.times import moment
 from quayside.operators.changes import compare_groups
 from quayside.operators.groups import latest_per_key, with_keys_in
 from quayside.operators.incremental import Mark, not_yet_loaded
 from quayside.operators.profile import row_checksum
 from quayside.runtime import materialize_counted, side_by_side
-from quayside.sinks.exports import Routed, export_with_quarantine, replace_partitions
+from quayside.sinks.exports import (
+    Routed,
+    export_with_quarantine,
+    parquet_export,
+    replace_partitions,
+)
 from quayside.sinks.jdbc import JdbcTable
 from quayside.sinks.merge import replace_keys, unseen, upsert
 from quayside.sinks.table import StoredTable
-from quayside.sources.database import Database, db_table_scan
+from quayside.sources.database import Database, beyond_mark, db_table_scan, equal_borders
 from quayside.sources.jdbc import JdbcDatabase
-from quayside.storage.paths import folder_name
+from quayside.storage.paths import folder_name, names_in, verbatim
 
 
 class Destination(Protocol):
@@ -66,7 +73,41 @@ def incremental_append(
     cursor are never loaded; `audit_cursor` shows how many that would be. With ``keys``, rows that
     tie with the mark are loaded too, and each key is stored once.
     """
+    return _append_beyond(destination.mark(cursor), source, destination, cursor, keys)
+
+
+def extract_increment(
+    database: Database,
+    table: str,
+    cursor: str,
+    destination: Destination,
+    partitions: int | None = None,
+    keys: Sequence[str] = (),
+    schema: str | None = None,
+    range_column: str | None = None,
+) -> Increment:
+    """As `incremental_append`, from a database that itself leaves out the rows up to the mark.
+
+    The rest is read side by side in ``partitions`` ranges of the cursor of nearly equal size.
+    ``range_column`` stores which range, from 1, a row came in. Columns take the stored types.
+    """
     mark = destination.mark(cursor)
+    newer = beyond_mark(database, cursor, mark.value, inclusive=bool(keys))
+    borders = equal_borders(database, database.relation(table, schema), cursor, partitions, newer)
+    rows = db_table_scan(database, table, schema, cursor, borders=borders, where=newer)
+    if mark.has_rows:
+        stored = [(name, kind) for name, kind in destination.read().dtypes if name in rows.columns]
+        rows = rows.withColumns({name: column(name).cast(kind) for name, kind in stored})
+    if range_column:
+        passed = (column(cursor) > literal(end, rows.schema[cursor].dataType) for end in borders)
+        range_no = 1 + total([beyond.eqNullSafe(True).cast("int") for beyond in passed])
+        rows = rows.withColumn(range_column, range_no.cast("int"))
+    return _append_beyond(mark, rows, destination, cursor, keys)
+
+
+def _append_beyond(
+    mark: Mark, source: DataFrame, destination: Destination, cursor: str, keys: Sequence[str]
+) -> Increment:
     rows = not_yet_loaded(source, cursor, mark, inclusive=bool(keys))
     if keys:
         if mark.has_rows:
@@ -94,11 +135,20 @@ def incremental_upsert(
 def lookback_reload(source: DataFrame, folder: str, day: str, since: date | None) -> DataFrame:
     """Catch late rows by replacing the folder of every date from ``since`` on; ``None`` is all.
 
-    ``day`` is the source's date column; rows without a date are left out. Older dates, and dates
-    for which the source has no rows, stay as they are. Returns the whole table.
+    ``day`` is the source's date column; rows without a date are left out. Older dates stay as they
+    are, and a recent one whose rows have all left the source is emptied. Returns the whole table.
     """
-    recent = column(day).isNotNull() if since is None else column(day) >= F.lit(since)
-    return replace_partitions(source.where(recent), folder, [day])
+    spark = source.sparkSession
+    recent = source.where(column(day).isNotNull() if since is None else column(day) >= F.lit(since))
+    dated = (name for name in names_in(spark, folder) if re.fullmatch(r".*=[0-9-]{10}", name))
+    due = (f"{folder}/{name}" for name in dated if name >= f"{day}={since or ''}")
+    files_before = {path: names_in(spark, path) for path in due}
+    replace_partitions(recent, folder, [day])
+    for path, files in files_before.items():
+        if names_in(spark, path) == files:
+            parquet_export(recent.drop(day).limit(0), path)
+    stored = spark.read.schema(source.schema).parquet(verbatim(folder))
+    return stored.select(*map(column, source.columns))
 
 
 def repair_table(source: DataFrame, destination: StoredTable, groups: Sequence[str]) -> DataFrame:
@@ -144,14 +194,18 @@ def load_by_config(
     def load(entry: Settings) -> LoadReport:
         name = entry.get("destination", entry["name"])
         destination = _open_destination(spark, settings.get("destination"), root, name)
-        rows = db_table_scan(database, entry["name"], entry.get("schema"), entry.get("split_by"))
+        scan = partial(
+            db_table_scan, database, entry["name"], entry.get("schema"), entry.get("split_by")
+        )
         if entry["mode"] == "full":
-            done = Increment(None, destination.replace(rows))
+            done = Increment(None, destination.replace(scan()))
         elif entry["mode"] == "incremental":
-            cursor = entry["cursor"]
+            cursor, keys = entry["cursor"], entry.get("keys", ())
+            mark = destination.mark(cursor)
+            rows = scan(where=beyond_mark(database, cursor, mark.value, inclusive=bool(keys)))
             if until is not None:
                 rows = rows.where(column(cursor).isNull() | (column(cursor) < moment(until)))
-            done = incremental_append(rows, destination, cursor, entry.get("keys", ()))
+            done = _append_beyond(mark, rows, destination, cursor, keys)
         else:
             raise ValueError(f"table {name} has the unknown mode {entry['mode']!r}")
         return LoadReport(name, *done, destination.read().count())

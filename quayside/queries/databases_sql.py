@@ -66,9 +66,9 @@ SELECT table_name, if(n_rows IS NULL, 'missing', 'exported') AS status,
 FROM listed LEFT JOIN measures USING (table_name)
 """
 
-KEY_FENCES = " UNION ALL ".join(
+SNAPSHOT_MANIFEST = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, 'destination/consistent/{table}.csv' AS output,
-               max(id) AS fence, count(*) AS n_rows, 1 AS attempt_no
+               max(id) AS greatest_key, count(*) AS n_rows
         FROM {table} AS renamed(id)"""
     for table in _TABLES
 )

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 from numbers import Number
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Database(ABC):
@@ -38,6 +42,16 @@ class Database(ABC):
         """The column to cut a table by if the caller names none; ``None`` to read it as it is."""
         return None
 
+    def snapshot(self) -> AbstractContextManager[Database]:
+        """The database as of now, for all tables and readers, whatever is written later."""
+        raise NotImplementedError(f"{type(self).__name__} cannot hold one moment for many readers")
+
+    def literal(self, value: Number | date) -> str:
+        """A number, date or time in the database's SQL; by default as JDBC escapes them."""
+        if isinstance(value, date):
+            return f"{{{'ts' if isinstance(value, datetime) else 'd'} '{value}'}}"
+        return str(value)
+
     def quote(self, identifier: str) -> str:
         return '"' + identifier.replace('"', '""') + '"'
 
@@ -52,16 +66,21 @@ def db_table_scan(
     schema: str | None = None,
     split_by: str | None = None,
     partitions: int | None = None,
-    borders: Sequence[int] | None = None,
+    borders: Sequence[Any] | None = None,
+    where: str | None = None,
 ) -> DataFrame:
-    """Every row and column of a table, read in ranges of the numeric column ``split_by``.
+    """Every row and column of a table, read in ranges of ``split_by``, a number, date or time.
 
-    There are ``partitions`` ranges of equal width, by default one per connection. For a key with
-    large gaps, pass the upper ``borders`` of the ranges instead, as `split_borders` finds them.
+    There are ``partitions`` ranges of nearly equal size, by default one per connection, unless
+    their upper ``borders`` are given. The database itself applies the SQL condition ``where``.
     """
-    split_by = split_by or database.split_column(table, schema)
-    ranges = _ranges(database, database.relation(table, schema), split_by, partitions, borders)
-    return database.table(table, schema, ranges)
+    split_by, ranges = split_by or database.split_column(table, schema), []
+    if split_by:
+        if borders is None:
+            relation = database.relation(table, schema)
+            borders = equal_borders(database, relation, split_by, partitions, where)
+        ranges = range_conditions(database, database.quote(split_by), borders)
+    return database.table(table, schema, _within(where, ranges))
 
 
 def db_query_scan(
@@ -70,15 +89,53 @@ def db_query_scan(
     """The result of a query run at the source, optionally read in ranges like a table."""
     # It becomes a subquery, which a final semicolon or line comment would cut short.
     sql = sql.rstrip().removesuffix(";") + "\n"
-    return database.query(sql, _ranges(database, f"({sql}) q", split_by, partitions, None))
+    if split_by is None:
+        return database.query(sql)
+    borders = equal_borders(database, f"({sql}) q", split_by, partitions)
+    return database.query(sql, range_conditions(database, database.quote(split_by), borders))
+
+
+def beyond_mark(database: Database, cursor: str, mark: Any, inclusive: bool = False) -> str | None:
+    """A condition for the rows after a mark, if the mark is a number, date or time."""
+    if not isinstance(mark, (Number, date)):
+        return None
+    if inclusive and isinstance(mark, datetime):
+        # Where times are stored as text, equal ones need not be spelled alike.
+        mark, inclusive = mark - timedelta(microseconds=1), False
+    return f"{database.quote(cursor)} {'>=' if inclusive else '>'} {database.literal(mark)}"
+
+
+def equal_borders(
+    database: Database,
+    relation: str,
+    split_by: str,
+    partitions: int | None = None,
+    where: str | None = None,
+) -> list[Any]:
+    """Borders between nearly equal ranges of the rows that meet ``where``, despite gaps and skew.
+
+    They are quantiles of the one column, which is read for that in ranges of equal width.
+    """
+    key, partitions = database.quote(split_by), partitions or database.connections
+    chosen = f"FROM {relation} WHERE {where}" if where else f"FROM {relation}"
+    ends = " OR ".join(f"{key} = (SELECT {end}({key}) {chosen})" for end in ("MIN", "MAX"))
+    span = database.query(f"SELECT DISTINCT {key} FROM {relation} WHERE {ends}").collect()
+    if span and not isinstance(span[0][0], (Number, date)):
+        raise TypeError(f"cannot split by {split_by}: it is not numeric, a date or a time")
+    if len(span) < 2 or partitions < 2:
+        return []
+    rough = range_conditions(database, key, even_borders(min(span)[0], max(span)[0], partitions))
+    values = database.query(f"SELECT {key} {chosen}", rough).toDF("value")
+    shares = [index / partitions for index in range(1, partitions)]
+    return sorted(set(values.agg(F.percentile_approx("value", shares)).first()[0]))
 
 
-def range_conditions(key: str, borders: Sequence[int]) -> list[str]:
+def range_conditions(database: Database, key: str, borders: Sequence[Any]) -> list[str]:
     """Conditions for the ranges that end at ``borders``, and for the one beyond them.
 
     The outer ranges are open and the first takes the nulls, so every row meets exactly one.
     """
-    borders = sorted(set(borders))
+    borders = [database.literal(border) for border in sorted(set(borders))]
     if not borders:
         return []
     return [
@@ -88,26 +145,11 @@ def range_conditions(key: str, borders: Sequence[int]) -> list[str]:
     ]
 
 
-def even_borders(low: int, high: int, partitions: int) -> list[int]:
+def even_borders(low: Any, high: Any, partitions: int) -> list[Any]:
     return [low + (high - low) * index // partitions for index in range(1, partitions)]
 
 
-def _ranges(
-    database: Database,
-    relation: str,
-    split_by: str | None,
-    partitions: int | None,
-    borders: Sequence[int] | None,
-) -> list[str]:
-    if split_by is None:
-        return []
-    key = database.quote(split_by)
-    if borders is None:
-        span = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {relation}"
-        low, high = database.query(span).first()
-        if low is None:
-            return []
-        if not isinstance(low, Number):
-            raise TypeError(f"cannot split by {split_by}: it is not numeric")
-        borders = even_borders(int(low), int(high), partitions or database.connections)
-    return range_conditions(key, borders)
+def _within(where: str | None, ranges: list[str]) -> list[str]:
+    if where is None:
+        return ranges
+    return [f"({where}) AND ({condition})" for condition in ranges] or [where]

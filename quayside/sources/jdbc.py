@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
 from quayside.sources.database import Database
 
@@ -33,14 +33,26 @@ class JdbcDatabase(Database):
         return name in self._relations(schema)
 
     def split_column(self, name: str, schema: str | None = None) -> str | None:
-        """The first column of the primary key, if it is numeric."""
+        """The first column of the primary key, or else of the table, that is a number or time."""
         with closing(self._connect()) as connection:
             place = connection.getCatalog(), schema or connection.getSchema(), name
             found = connection.getMetaData().getPrimaryKeys(*place)
             key = dict(_records(found, "KEY_SEQ", "COLUMN_NAME")).get("1")
-        if key and isinstance(self.table(name, schema).schema[key].dataType, NumericType):
-            return key
-        return None
+        kinds = (NumericType, DateType, TimestampNTZType)
+        usable = [f.name for f in self.table(name, schema).schema if isinstance(f.dataType, kinds)]
+        return key if key in usable else next(iter(usable), None)
+
+    @contextmanager
+    def snapshot(self) -> Iterator[Database]:
+        """PostgreSQL only: one transaction exports its snapshot, and every reader imports it."""
+        if not self.options["url"].startswith("jdbc:postgresql:"):
+            raise NotImplementedError("only PostgreSQL can hold one moment for many JDBC readers")
+        begin = "BEGIN ISOLATION LEVEL REPEATABLE READ READ ONLY"
+        with closing(self._connect()) as connection, closing(connection.createStatement()) as sql:
+            sql.execute(begin)
+            ((name,),) = _records(sql.executeQuery("SELECT pg_export_snapshot() AS name"), "name")
+            joining = {"sessionInitStatement": f"{begin}; SET TRANSACTION SNAPSHOT '{name}'"}
+            yield JdbcDatabase(self.spark, connections=self.connections, **self.options | joining)
 
     def table(self, name: str, schema: str | None = None, ranges: Sequence[str] = ()) -> DataFrame:
         return self._read(self.relation(name, schema), ranges)

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import copy
+from datetime import date, datetime
 from functools import reduce
+from numbers import Number
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +42,7 @@ class ParquetDatabase(Database):
             tables = [name.removesuffix(".parquet") for name in found]
         self.spark, self._folder, self._catalog = spark, folder, catalog
         self._datasets = tables if isinstance(tables, Mapping) else dict(zip(tables, tables))
+        self._pinned: dict[str, DataFrame] = {}
 
     def catalog(self, schema: str | None = None) -> list[str]:
         if self._catalog is None:
@@ -55,6 +60,8 @@ class ParquetDatabase(Database):
         if not self.has_table(name, schema):
             raise LookupError(f"{self._folder} has no table {_full_name(name, schema)}")
         dataset = self._datasets[_full_name(name, schema)]
+        if dataset in self._pinned:
+            return _in_ranges(self._pinned[dataset], ranges)
         return _in_ranges(read_dataset(self.spark, self._folder, dataset), ranges)
 
     def query(self, sql: str, ranges: Sequence[str] = ()) -> DataFrame:
@@ -67,6 +74,24 @@ class ParquetDatabase(Database):
             sql = f"WITH {', '.join(names)} SELECT * FROM ({escaped})"
         return _in_ranges(self.spark.sql(sql, **bound), ranges)
 
+    @contextmanager
+    def snapshot(self) -> Iterator[Database]:
+        """Fixed lists of files. They are taken twice, to be sure that they belong to one moment."""
+        first, second = (
+            {name: read_dataset(self.spark, self._folder, name) for name in self._datasets.values()}
+            for _ in range(2)
+        )
+        if any(set(first[name].inputFiles()) != set(second[name].inputFiles()) for name in first):
+            raise RuntimeError(f"{self._folder} changed while its files were listed")
+        pinned = copy(self)
+        pinned._pinned = first
+        yield pinned
+
+    def literal(self, value: Number | date) -> str:
+        if isinstance(value, date):
+            return f"{'TIMESTAMP_NTZ' if isinstance(value, datetime) else 'DATE'} '{value}'"
+        return str(value)
+
     def quote(self, identifier: str) -> str:
         return quoted(identifier)
 

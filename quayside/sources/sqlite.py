@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 import sqlite3
 from collections.abc import Iterator, Sequence
-from contextlib import closing, suppress
+from contextlib import closing, contextmanager, suppress
+from datetime import date, datetime
+from numbers import Number
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.columns import column, quoted
 from quayside.operators.expand import expand_rows
+from quayside.runtime import scratch_folder
 from quayside.sources.database import Database, even_borders, range_conditions
+from quayside.storage import paths
 
 # Declared SQLite column types and the Spark types they are read as; the first match counts.
 _DECLARED_TYPES = [
@@ -51,6 +55,28 @@ class SqliteDatabase(Database):
     def query(self, sql: str, ranges: Sequence[str] = ()) -> DataFrame:
         return self._read(f"({sql})", ranges)
 
+    @contextmanager
+    def snapshot(self) -> Iterator[Database]:
+        """A backup in the shared folder, which must be mounted on every executor."""
+        shared = paths.qualified(self.spark, scratch_folder(self.spark, "snapshot"))
+        scheme, _, folder = shared.partition(":")
+        if scheme != "file":
+            raise NotImplementedError("a SQLite snapshot needs a mounted spark.checkpoint.dir")
+        Path(folder).mkdir(parents=True)
+        copy = Path(folder, "snapshot.db")
+        try:
+            with _connect(self._uri) as source, closing(sqlite3.connect(copy)) as target:
+                source.backup(target)
+            yield SqliteDatabase(self.spark, str(copy))
+        finally:
+            copy.unlink(missing_ok=True)
+
+    def literal(self, value: Number | date) -> str:
+        """Times are text. With all six decimals, no spelling of an equal time sorts after it."""
+        if isinstance(value, datetime):
+            return f"'{value.isoformat(' ', 'microseconds')}'"
+        return f"'{value}'" if isinstance(value, date) else str(value)
+
     def _read(self, relation: str, ranges: Sequence[str]) -> DataFrame:
         uri, types, ranges = self._uri, self._column_types(relation), list(ranges) or ["1"]
         is_binary = [kind == "binary" for kind in types.values()]
@@ -86,7 +112,7 @@ class SqliteDatabase(Database):
             low, high = connection.execute(span).fetchone()
         if low is None:
             return []
-        return range_conditions("_rowid_", even_borders(low, high, self.connections))
+        return range_conditions(self, "_rowid_", even_borders(low, high, self.connections))
 
 
 def _connect(uri: str) -> closing[sqlite3.Connection]:

@@ -13,10 +13,16 @@ from py4j.protocol import Py4JJavaError
 from quayside.operators.incremental import incremental_filter
 from quayside.plans import database_exports
 from quayside.plans.database_exports import export_consistently, ingest_by_catalog, ingest_by_config
-from quayside.plans.table_loads import incremental_append, load_by_config, table_load
+from quayside.plans.table_loads import (
+    extract_increment,
+    incremental_append,
+    load_by_config,
+    table_load,
+)
 from quayside.sinks.exports import csv_export, read_csv_export
 from quayside.sinks.jdbc import JdbcTable
-from quayside.sources.database import db_query_scan, db_table_scan
+from quayside.sinks.table import StoredTable
+from quayside.sources.database import beyond_mark, db_query_scan, db_table_scan
 from quayside.sources.jdbc import JdbcDatabase
 from quayside.sources.parquet import ParquetDatabase
 from quayside.sources.sqlite import SqliteDatabase
@@ -77,7 +83,7 @@ def database(request):
 
 def test_every_row_comes_once_however_a_table_is_split(spark, database):
     splits = [{}, {"split_by": "Rep", "partitions": 4}, {"split_by": "Id", "borders": [3, 1, 3]}]
-    for split in splits:
+    for split in [*splits, {"split_by": "At", "partitions": 3}]:
         rows = db_table_scan(database, "Order Lines", **split)
         assert rows.dtypes == frame(spark, SCHEMA).dtypes
         assert rows.rdd.getNumPartitions() > 1
@@ -180,41 +186,55 @@ def test_a_failed_load_leaves_a_database_table_as_it_was(spark, derby):
     assert derby.catalog() == ["Order Lines", "empty"]
 
 
-@pytest.mark.parametrize(
-    ("write", "attempts"),
-    [
-        ("INSERT INTO parent VALUES (2, 'b'); INSERT INTO child VALUES (2, 2)", 1),
-        ("UPDATE parent SET name = 'renamed'", 2),
-    ],
-)
-def test_an_export_stays_consistent_under_writes(
-    spark, tmp_path, root, monkeypatch, write, attempts
+def test_an_export_shows_one_moment_whatever_is_written_before_the_first_read(
+    spark, tmp_path, root, monkeypatch
 ):
-    path, pending = tmp_path / "busy.db", [write]
+    path, exports = tmp_path / "busy.db", {}
     run_script(
         path,
-        """CREATE TABLE parent (id INTEGER, name TEXT); INSERT INTO parent VALUES (1, 'a');
-           CREATE TABLE child (id INTEGER, parent INTEGER); INSERT INTO child VALUES (1, 1)""",
+        """CREATE TABLE invoice (id INTEGER, total INTEGER); INSERT INTO invoice VALUES (1, 10);
+           CREATE TABLE line (id INTEGER, amount INTEGER); INSERT INTO line VALUES (1, 10)""",
     )
 
-    def export_and_write(rows, folder):
-        exported = csv_export(rows, folder)
-        if folder.endswith("parent.csv") and pending:
-            run_script(path, pending.pop())
-        return exported
+    def write_and_export(rows, folder):
+        sale = "INSERT INTO line VALUES (2, 5); UPDATE invoice SET total = total + 5"
+        run_script(path, f"{sale}; DELETE FROM line WHERE id = 1")
+        return exports.setdefault(Path(folder).stem, csv_export(rows, folder))
+
+    monkeypatch.setattr(database_exports, "csv_export", write_and_export)
+    keys = {"invoice": "id", "line": "id"}
+    manifest = export_consistently(SqliteDatabase(spark, str(path)), keys, root)
+    assert_rows(manifest.drop("output"), [("invoice", 1, 1), ("line", 1, 1)])
+    assert_rows(exports["invoice"].union(exports["line"]), [(1, 10), (1, 10)])
+
+
+def test_a_dump_is_pinned_by_its_files_and_a_source_without_snapshots_is_refused(
+    spark, dump, derby, tmp_path, root
+):
+    with dump.snapshot() as pinned:
+        frame(spark, SCHEMA, *ROWS).write.mode("append").parquet(f"{tmp_path}/Order Lines.parquet")
+        assert_rows(pinned.table("Order Lines"), ROWS)
+    with pytest.raises(NotImplementedError, match="one moment"):
+        export_consistently(derby, {"empty": "a"}, root)
 
-    monkeypatch.setattr(database_exports, "csv_export", export_and_write)
-    manifest = export_consistently(
-        SqliteDatabase(spark, str(path)), {"parent": "id", "child": "id"}, root
-    )
-    assert_rows(manifest.drop("output"), [("parent", 1, 1, attempts), ("child", 1, 1, attempts)])
 
+def test_the_source_itself_leaves_out_the_rows_up_to_the_mark(database):
+    for inclusive, expected in [(False, ROWS[3:]), (True, [ROWS[1], *ROWS[3:]])]:
+        newer = beyond_mark(database, "At", datetime(2025, 1, 2), inclusive)
+        assert_rows(db_table_scan(database, "Order Lines", where=newer), expected)
 
-def test_a_delete_just_after_the_fences_starts_the_export_over(sqlite, tmp_path, root, monkeypatch):
-    def delete_and_export(rows, folder):
-        run_script(tmp_path / "shop.db", 'DELETE FROM "Order Lines" WHERE Id = 2')
-        return csv_export(rows, folder)
 
-    monkeypatch.setattr(database_exports, "csv_export", delete_and_export)
-    manifest = export_consistently(sqlite, {"Order Lines": "Id", "empty": "a"}, root)
-    assert_rows(manifest.drop("output"), [("Order Lines", 1000, 4, 2), ("empty", None, 0, 2)])
+def test_an_increment_is_spread_over_all_ranges(spark, sqlite, tmp_path, root):
+    run_script(
+        tmp_path / "shop.db",
+        """CREATE TABLE events (n INT, at TIMESTAMP);
+           WITH RECURSIVE numbers(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM numbers LIMIT 1000)
+           INSERT INTO events SELECT n, datetime(n * n * n, 'unixepoch') FROM numbers""",
+    )
+    table = StoredTable(spark, root)
+    table.append(sqlite.table("events").where("n <= 600").selectExpr("int(n) AS n", "at"))
+    for n_new in (400, 0):
+        done = extract_increment(sqlite, "events", "at", table, partitions=4, range_column="part")
+        assert done.n_written == n_new
+    expected = [(n, (n - 501) // 100 if n > 600 else None) for n in range(1, 1001)]
+    assert_rows(table.read().select("n", "part"), expected)
