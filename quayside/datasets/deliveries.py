@@ -90,23 +90,26 @@ def order_changes(bucket: VersionedBucket, prefix: str, since: date | datetime)
     )
 
 
-def missing_deliveries(bucket: Bucket, prefix: str, today: date) -> DataFrame:
-    """The whole weeks since each branch's first delivery for which it has no file.
+def missing_deliveries(bucket: VersionedBucket, prefix: str, last_due: date) -> DataFrame:
+    """The weeks for which a branch has no file, from the first that it ever delivered.
 
     A file belongs to the week, from Monday, of the date in its name ``sales_<date>.csv``.
+    ``last_due`` is a day of the last week whose files should have come by now.
     """
     named = F.regexp_extract("object_key", r"/sales_([0-9-]{10})[^/]*\z", 1)
     week = F.trunc(parse_time(named, "yyyy-MM-dd").cast("date"), "week").alias("week")
-    this_week = F.trunc(F.lit(today), "week")
+    last_week = F.trunc(F.lit(last_due), "week")
+    ever = bucket.first_writes(prefix, ".csv").select("object_key", F.lit(False).alias("is_held"))
     # A branch's set has one entry per calendar week, however many files it delivers.
+    held = F.collect_set(F.when(F.col("is_held"), F.col("week")))
     delivered = (
-        bucket.listing(prefix, ".csv")
-        .select(_branch(prefix).alias("branch"), week)
-        .where(F.col("week") < this_week)
+        ever.union(bucket.listing(prefix, ".csv").select("object_key", F.lit(True)))
+        .select(_branch(prefix).alias("branch"), week, "is_held")
+        .where(F.col("week") <= last_week)
         .groupBy("branch")
-        .agg(F.collect_set("week").alias("weeks"))
+        .agg(F.min("week").alias("first_week"), held.alias("weeks"))
     )
-    due = F.sequence(F.array_min("weeks"), this_week - 7, F.expr("INTERVAL 7 DAYS"))
+    due = F.sequence("first_week", last_week, F.expr("INTERVAL 7 DAYS"))
     return delivered.select("branch", F.explode(F.array_except(due, "weeks")).alias("week"))
 
 

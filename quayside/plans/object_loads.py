@@ -17,7 +17,7 @@ from quayside.operators.groups import with_group_totals
 from quayside.runtime import materialize
 from quayside.sinks.exports import parquet_export
 from quayside.sinks.mirror import ObjectMirror
-from quayside.sources.buckets import VERSION_ORDER, Bucket
+from quayside.sources.buckets import VERSION_ORDER, Bucket, FolderBucket
 from quayside.storage import paths
 from quayside.storage.blobs import write_files
 
@@ -55,7 +55,19 @@ def download_objects(bucket: Bucket, prefix: str, folder: str) -> DataFrame:
     relative_key = _relative_key(prefix)
     path = F.when(~relative_key.rlike(r"(\A|/)\.{0,2}(/|\z)"), relative_key).alias("path")
     located = bucket.objects(prefix).select("object_key", path, "content")
-    return materialize(write_files(located, folder))
+    return materialize(write_files(located, folder, drafts_outside=True))
+
+
+def download_folder(spark: SparkSession, source: str, prefix: str, root: str) -> FolderBucket:
+    """Copy the files under a prefix of ``source`` to files under ``destination/<name>/snapshot``.
+
+    Returns that folder. It only ever holds whole files, and a rerun completes a stopped copy.
+    """
+    snapshot = f"{copy_folder(prefix, root)}/snapshot"
+    files, location = paths.locate(spark, snapshot)
+    files.mkdirs(location)
+    download_objects(FolderBucket(spark, source), prefix, snapshot)
+    return FolderBucket(spark, snapshot)
 
 
 def sync_objects(bucket: Bucket, prefix: str, mirror: ObjectMirror) -> DataFrame:
@@ -66,7 +78,8 @@ def sync_objects(bucket: Bucket, prefix: str, mirror: ObjectMirror) -> DataFrame
     """
     before = mirror.state().dropna(subset="digest")
     if mirror.table.exists:
-        mirror.apply(_changes_since(bucket, prefix, before))
+        before = materialize(before)
+        mirror.apply(*_changes_since(bucket, prefix, before))
     else:
         mirror.apply(bucket.objects(prefix))
 
@@ -107,8 +120,8 @@ def copy_folder(prefix: str, root: str) -> str:
     return f"{root}/destination/{paths.folder_name(name)}"
 
 
-def _changes_since(bucket: Bucket, prefix: str, held: DataFrame) -> DataFrame:
-    """The objects written since, with their bytes, and those deleted since, without.
+def _changes_since(bucket: Bucket, prefix: str, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The objects written since, with their bytes, and those deleted, without; and their keys.
 
     The difference between the listings is stored first, so a small one shuffles no bytes.
     """
@@ -118,7 +131,7 @@ def _changes_since(bucket: Bucket, prefix: str, held: DataFrame) -> DataFrame:
     changed = materialize(only_changes(both))
     written = changed.dropna(subset="new").select("object_key", "new.*")
     deleted = changed.where("new IS NULL").select("object_key", "old.*")
-    return bucket.download(written).unionByName(deleted, allowMissingColumns=True)
+    return bucket.download(written).unionByName(deleted, allowMissingColumns=True), changed
 
 
 def _copy(bucket: Bucket, prefix: str, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from quayside.sources.parquet import ParquetDatabase, read_dataset
 
 OCTOBER = date(2025, 10, 1)
 NOVEMBER = date(2025, 11, 1)
+LAST_TRADING_DAY = date(2025, 11, 30)
 RUN_DATE = date(2025, 12, 8)
 
 SALES_PREFIX = "organization/sales/"

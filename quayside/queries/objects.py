@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.datasets import deliveries
 from quayside.functions.text import fingerprint
 from quayside.plans import object_loads
-from quayside.queries.inputs import NOVEMBER, OCTOBER, RUN_DATE, SALES_PREFIX, sales_bucket
+from quayside.queries.inputs import (
+    LAST_TRADING_DAY,
+    NOVEMBER,
+    OCTOBER,
+    RUN_DATE,
+    SALES_PREFIX,
+    sales_bucket,
+)
 from quayside.runtime import scratch_folder
 from quayside.sinks.mirror import ObjectMirror
 
@@ -71,7 +78,8 @@ def objects_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def objects_missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks for which a branch's file never came or was deleted."""
-    return deliveries.missing_deliveries(sales_bucket(spark, data_dir), SALES_PREFIX, RUN_DATE)
+    bucket = sales_bucket(spark, data_dir)
+    return deliveries.missing_deliveries(bucket, SALES_PREFIX, LAST_TRADING_DAY)
 
 
 def delivery_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,15 +38,3 @@ SELECT object_key,
        n_bytes, digest
 FROM {CURRENT_OBJECTS} WHERE n_bytes > 0 QUALIFY object_key <> original_key
 """
-
-MISSING_WEEKS = f"""
-WITH delivered AS (
-    SELECT split_part(relative_key, '/', 1) AS branch,
-           date_trunc('week', try_cast(
-               regexp_extract(object_key, '/sales_(....-..-..)[^/]*[.]csv$', 1) AS DATE)) AS week
-    FROM {CURRENT_OBJECTS}
-)
-SELECT branch, unnest(range(min(week), TIMESTAMP '2025-12-08', INTERVAL 7 DAYS))::DATE AS week
-FROM delivered GROUP BY branch
-EXCEPT SELECT branch, week::DATE FROM delivered
-"""

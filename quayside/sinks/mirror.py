@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import fingerprint
-from quayside.operators.groups import latest_per_key
 from quayside.runtime import local_rows
+from quayside.sinks.merge import replace_keys
 from quayside.sinks.table import StoredTable
 
 _STATE = (
@@ -17,9 +17,9 @@ _STATE = (
 
 
 class ObjectMirror:
-    """Each load adds the new bytes of written objects and a marker for each deleted one.
+    """Holds one entry per key: the object's bytes, or a marker without bytes if it was deleted.
 
-    An object's newest entry counts, so a change never rewrites the objects stored beside it.
+    A change rewrites only the files that hold a replaced or deleted key.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,14 +29,18 @@ class ObjectMirror:
         """Every key's version, size and digest, without reading bytes. Deleted ones lack both."""
         if not self.table.exists:
             return local_rows(self.table.spark, [], _STATE)
-        return self._newest(self.table.read().drop("content")).drop("load_no")
+        return self.table.read().drop("content", "load_no")
 
     def objects(self) -> DataFrame:
         """The objects that the mirror holds, with their ``content``."""
-        return self._newest(self.table.read()).drop("load_no").dropna(subset="content")
+        return self.table.read().drop("load_no").dropna(subset="content")
 
-    def apply(self, changes: DataFrame) -> int:
-        """Store one change per ``object_key``; null ``content`` deletes the object."""
+    def apply(self, changes: DataFrame, keys: DataFrame | None = None) -> None:
+        """Store one change per ``object_key``; null ``content`` deletes the object.
+
+        If the changes are costly to compute, give their ``keys`` too. Files that this run wrote
+        and has now replaced are deleted; older ones are left in the table's ``unused_paths``.
+        """
         entries = changes.select(
             "object_key",
             "version_id",
@@ -45,20 +49,5 @@ class ObjectMirror:
             "content",
             F.lit(self.table.load_no + 1).alias("load_no"),
         )
-        return self.table.append(entries)
-
-    def compact(self, min_waste: float = 0.5) -> None:
-        """Drop the bytes of replaced and deleted objects once they are that share of all stored.
-
-        Waiting for half keeps the mirror within twice the bucket's size, and each rewrite costs
-        no more than the changes that led to it.
-        """
-        stored, current = (
-            rows.agg(F.sum("n_bytes")).first()[0] or 0 for rows in (self.table.read(), self.state())
-        )
-        if stored - current > stored * min_waste:
-            self.table.replace(self._newest(self.table.read()))
-
-    @staticmethod
-    def _newest(entries: DataFrame) -> DataFrame:
-        return latest_per_key(entries, ["object_key"], ["load_no"])
+        replace_keys(self.table, (changes if keys is None else keys).select("object_key"), entries)
+        self.table.expire()

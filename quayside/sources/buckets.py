@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import moment
-from quayside.operators.changes import old_and_new
 from quayside.operators.groups import latest_per_key
+from quayside.operators.lookup import look_up
 from quayside.runtime import parallelism
 from quayside.storage.blobs import list_files, read_files
 
@@ -76,10 +76,12 @@ class VersionedBucket:
         return self.objects(prefix, suffix, n_bytes=F.length("content").cast("bigint"))
 
     def objects(self, prefix: str, suffix: str = "", **instead: Column) -> DataFrame:
-        """Columns asked for ``instead`` are computed first, so that no bytes are shuffled."""
+        """Columns asked for ``instead`` are computed first. Either way the bytes stay in place."""
+        if not instead:
+            flagged = _flag_newest(self.changes(prefix, suffix), is_current=F.lit(True))
+            return flagged.where("is_current").drop("is_current")
         changes = self.changes(prefix, suffix).withColumn("_exists", F.col("content").isNotNull())
-        if instead:
-            changes = changes.withColumns(instead).drop("content")
+        changes = changes.withColumns(instead).drop("content")
         newest = latest_per_key(changes, ["object_key"], VERSION_ORDER)
         return newest.where("_exists").drop("_exists")
 
@@ -96,16 +98,22 @@ class VersionedBucket:
 
         An object that was not written in between comes once, with both flags set.
         """
-        sides = old_and_new(
-            self.changes(prefix, suffix),
-            ["object_key"],
-            [*VERSION_ORDER, "content"],
-            VERSION_ORDER,
-            in_old=F.col("last_modified") < moment(time),
-            in_new=F.lit(True),
-        )
-        same = F.col("old.version_id").eqNullSafe(F.col("new.version_id"))
-        old = F.struct("old.*", F.lit(True).alias("in_old"), F.lit(False).alias("in_new"))
-        new = F.struct("new.*", same.alias("in_old"), F.lit(True).alias("in_new"))
-        versions = sides.select("object_key", F.inline(F.array(F.when(~same, old), new)))
-        return versions.dropna(subset="content")
+        earlier = F.col("last_modified") < moment(time)
+        flagged = _flag_newest(self.changes(prefix, suffix), in_old=earlier, in_new=F.lit(True))
+        return flagged.where("in_old OR in_new")
+
+
+def _flag_newest(changes: DataFrame, **among: Column) -> DataFrame:
+    """The writes, flagged by whether each is its key's newest change among those of a condition.
+
+    Keys that changed more than once are found from the narrow columns and looked up during the
+    scan, so the bytes are shuffled only if such keys are too many to broadcast.
+    """
+    version = F.struct(*VERSION_ORDER)
+    newest = [F.max(F.when(condition, version)).alias(name) for name, condition in among.items()]
+    by_key = changes.groupBy("object_key").agg(F.count("*").alias("_n_changes"), *newest)
+    writes = changes.dropna(subset="content")
+    is_only = F.col("_n_changes").isNull()
+    flags = {name: when & (is_only | (version == F.col(name))) for name, when in among.items()}
+    flagged = look_up(writes, by_key.where("_n_changes > 1"), ["object_key"], "version_id")
+    return flagged.withColumns(flags).drop("_n_changes")

@@ -11,6 +11,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
 
 from pyarrow import fs as arrow_fs
@@ -46,19 +47,22 @@ class Folder:
     def _locate(self, path: str) -> str:
         return f"{self._root}/{path}".rstrip("/")
 
-    def size(self, path: str) -> int | None:
-        return self._files.get_file_info(self._locate(path)).size
-
     def read(self, path: str) -> bytes:
         with self._files.open_input_stream(self._locate(path), compression=None) as stream:
             return stream.read()
 
-    def write(self, path: str, content: bytes) -> None:
+    def remove(self, path: str) -> None:
+        with suppress(FileNotFoundError):
+            self._files.delete_file(self._locate(path))
+
+    def write(self, path: str, content: bytes, drafts_outside: bool = False) -> None:
         """Create or replace a file. No reader, and no repeated task, sees half of it."""
         final = draft = self._locate(path)
         if self._files.type_name not in _OBJECT_STORES:
-            self._files.create_dir(posixpath.dirname(final))
-            draft = f"{final}.{uuid.uuid4().hex}.draft"
+            drafts = f"{self._root}.drafts" if drafts_outside else posixpath.dirname(final)
+            for folder in {posixpath.dirname(final), drafts}:
+                self._files.create_dir(folder)
+            draft = f"{drafts}/{uuid.uuid4().hex}.draft"
         with self._files.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         if draft != final:
@@ -96,14 +100,15 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return files.where(~is_folder)
 
 
-def measure_files(rows: DataFrame, root: str) -> DataFrame:
-    """Add ``n_bytes``, the size of the file at ``path`` under ``root``; null if there is none."""
+def remove_files(rows: DataFrame, root: str) -> None:
+    """Delete the single file at each ``path`` under ``root``. For files that this run wrote."""
     folder = Folder(rows.sparkSession, root)
 
-    def measure(path: str) -> list[tuple[str, int | None]]:
-        return [(path, folder.size(path))]
+    def remove(path: str) -> list[tuple[str]]:
+        folder.remove(path)
+        return [(path,)]
 
-    return expand_rows(rows, ["path"], measure, _SIZED, folder.threads)
+    expand_rows(rows.select("path"), ["path"], remove, "path string", folder.threads).count()
 
 
 def read_files(rows: DataFrame, root: str) -> DataFrame:
@@ -116,11 +121,12 @@ def read_files(rows: DataFrame, root: str) -> DataFrame:
     return expand_rows(rows, ["path"], read, "content binary", folder.threads)
 
 
-def write_files(rows: DataFrame, root: str) -> DataFrame:
+def write_files(rows: DataFrame, root: str, drafts_outside: bool = False) -> DataFrame:
     """Write each ``content`` to its ``path`` under ``root``, skipping rows with a null path.
 
     The files are written when the result is computed, so store that exactly once. It has the
-    input's columns, with ``n_bytes`` in place of ``content``.
+    input's columns, with ``n_bytes`` in place of ``content``. A stop can leave a ``*.draft`` file
+    beside the others; with ``drafts_outside`` it lies in ``<root>.drafts`` instead.
     """
     folder = Folder(rows.sparkSession, root)
 
@@ -129,7 +135,7 @@ def write_files(rows: DataFrame, root: str) -> DataFrame:
             return [(None, None)]
         if ".." in path.split("/"):
             raise ValueError(f"{path!r} leads outside the destination")
-        folder.write(path, content)
+        folder.write(path, content, drafts_outside)
         return [(path, len(content))]
 
     return expand_rows(rows, ["path", "content"], write, _SIZED, folder.threads)

@@ -160,7 +160,6 @@ def _object_dated_load(task: _Task) -> int:
 def _object_sync(task: _Task) -> int:
     mirror = ObjectMirror(task.spark, f"{object_loads.copy_folder(task.prefix, task.root)}/mirror")
     object_loads.sync_objects(open_bucket(task.spark, task.source), task.prefix, mirror)
-    mirror.compact()
     return mirror.state().dropna(subset="digest").count()
 
 

@@ -57,6 +57,13 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def shuffled_bytes(spark):
+    """All bytes that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 @contextmanager
 def stop_before(control_file):
     """Expect the block to be cut short just before it creates a matching control file."""

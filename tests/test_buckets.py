@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from quayside.datasets.deliveries import missing_deliveries
 from quayside.plans import object_loads
 from quayside.sinks.mirror import ObjectMirror
 from quayside.sources.buckets import FolderBucket, VersionedBucket
 from quayside.storage.blobs import write_files
 from quayside.streaming.objects import CHANGE_SCHEMA
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, shuffled_bytes
 
 PREFIX = "org/sales/"
 OBJECTS = {
@@ -94,13 +95,48 @@ def test_a_sync_moves_only_what_changed(spark, before, after, root):
     assert_rows(
         mirror.table.read().where("load_no > 1").select("content").dropna(), [(b"22",), (b"3",)]
     )
-    mirror.compact(min_waste=0.9)
-    assert mirror.table.load_no == 3
-    mirror.compact()
-    for held in (mirror.objects(), mirror.table.read()):
+    on_disk = spark.read.parquet(*map(str, Path(root).rglob("*.parquet")))
+    for held in (mirror.objects(), on_disk):
         assert_rows(held.select("content").dropna(), [(b"1",), (b"22",), (b"3",)])
 
 
+def test_a_copy_shuffles_no_content(spark, root):
+    written = datetime(2025, 1, 1)
+    objects = [(n, f"{PREFIX}{n % 190}", written, os.urandom(50_000)) for n in range(200)]
+    frame(spark, CHANGE_SCHEMA, *objects).write.parquet(f"{root}/history")
+    bucket, before = VersionedBucket(spark.read.parquet(f"{root}/history")), shuffled_bytes(spark)
+    copy = object_loads.full_load_snapshot(bucket, PREFIX, root)
+    assert 0 < shuffled_bytes(spark) - before < 0.01 * 200 * 50_000
+    assert_rows(copy.select("content"), [row[3:] for row in objects[10:]])
+
+
+def test_deleted_first_files_are_missing_and_weeks_not_yet_due_are_not(spark):
+    writes = [
+        ("a/sales_2025-09-07.csv", b"x"),
+        ("a/sales_2025-09-07.csv", None),
+        ("a/sales_2025-09-14.csv", b"x"),
+        ("a/sales_2025-09-28.csv", b"x"),
+        ("b/sales_2025-09-21.csv", b"x"),
+        ("c/sales_2025-10-05.csv", b"x"),
+    ]
+    written = datetime(2025, 10, 7)
+    history = [(n, PREFIX + key, written, data) for n, (key, data) in enumerate(writes)]
+    bucket = VersionedBucket(frame(spark, CHANGE_SCHEMA, *history))
+    assert_rows(
+        missing_deliveries(bucket, PREFIX, last_due=date(2025, 9, 28)),
+        [("a", date(2025, 9, 1)), ("a", date(2025, 9, 15)), ("b", date(2025, 9, 22))],
+    )
+
+
+def test_a_folder_is_downloaded_as_files_however_often(spark, tmp_path, root):
+    objects = OBJECTS | {"n" * 255: b"longest name"}
+    source = bucket_of(spark, tmp_path / "source", objects).root
+    for _ in range(2):
+        copies = object_loads.download_folder(spark, source, PREFIX, root)
+    assert copies.root == f"{root}/destination/sales/snapshot"
+    assert_rows(copies.objects("").select("object_key", "content"), objects.items())
+
+
 def test_objects_can_be_downloaded_as_plain_files(spark, root):
     objects = OBJECTS | {"../escape": b"x", "a//b": b"x"}
     history = [(1, PREFIX + key, datetime(2025, 1, 1), content) for key, content in objects.items()]
