@@ -18,13 +18,14 @@ from quayside.functions.text import cast_if
 from quayside.functions.times import service_seconds
 from quayside.operators.changes import only_changes
 from quayside.operators.groups import consecutive_runs, latest_per_key, number_within
-from quayside.runtime import cached, materialize, side_by_side
+from quayside.operators.lookup import look_up
+from quayside.runtime import materialize, side_by_side, staged
 from quayside.sinks.exports import parquet_export, write_report
 from quayside.sinks.merge import replace_keys
 from quayside.sinks.table import StoredTable
-from quayside.sources.archives import archive_entries, archive_extract
+from quayside.sources.archives import archive_csv_parts, archive_entries
 from quayside.sources.delimited import csv_records
-from quayside.sources.feeds import VERSION_KEY, is_served
+from quayside.sources.feeds import VERSION_KEY, is_served, unpack_responses
 
 # The timetable tables and their columns. Each comes from the member <table>.txt.
 TABLES = {
@@ -136,7 +137,7 @@ def stop_history(responses: DataFrame, folder: str) -> DataFrame:
     """
     stop_id, *details = TABLES["stops"]
     listed = _records(_members(responses, ["stops"]), "stops").dropna(subset=stop_id)
-    with cached(listed) as records:
+    with staged(listed) as records:
         versions = records.select(*VERSION_KEY).distinct()
         snapshots = number_within(versions, ["feed_id"], "feed_version")
         placed = records.join(snapshots, VERSION_KEY)
@@ -185,11 +186,7 @@ def undefined_ids(responses: DataFrame) -> DataFrame:
 
 def route_summary(responses: DataFrame) -> DataFrame:
     """Trips, stops and hours of service per route, in each feed's greatest readable version."""
-    readable = archive_extract(_answered(responses), members=()).where("error IS NULL")
-    greatest = latest_per_key(readable.select(*VERSION_KEY), ["feed_id"], ["feed_version"])
-    newest = responses.join(materialize(greatest), VERSION_KEY, "left_semi")
-    members = materialize(_members(newest, ["routes", "trips", "stop_times"]))
-
+    members = _newest_members(responses, ["routes", "trips", "stop_times"])
     routes = _records(members, "routes").select(*VERSION_KEY, "route_id").dropna().distinct()
     trips = _records(members, "trips").select("feed_id", "route_id", "trip_id").dropna().distinct()
     calls = (
@@ -214,6 +211,22 @@ def route_summary(responses: DataFrame) -> DataFrame:
     )
 
 
+def _newest_members(responses: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Open each feed's greatest version, and older ones only for feeds where that fails."""
+
+    def members_of_greatest(versions: DataFrame) -> DataFrame:
+        greatest = versions.groupBy("feed_id").agg(F.max("feed_version").alias("feed_version"))
+        chosen = look_up(responses, greatest, VERSION_KEY, "feed_version", "left_semi")
+        return materialize(_members(chosen, tables))
+
+    newest = members_of_greatest(responses.where(F.col("http_status") == 200))
+    failed = newest.dropna(subset="error").select("feed_id")
+    if failed.isEmpty():
+        return newest
+    older = look_up(responses, failed, ["feed_id"], "feed_version", "left_semi")
+    return newest.union(members_of_greatest(_members(older, []).where("error IS NULL")))
+
+
 def _load(
     responses: DataFrame,
     sources: Sequence[str],
@@ -221,7 +234,7 @@ def _load(
     root: str,
 ) -> dict[str, StoredTable]:
     spark = responses.sparkSession
-    with cached(_members(responses, sources)) as members:
+    with staged(_members(responses, sources), partition_by=["member"]) as members:
         archives = members.where("member IS NULL").select(*VERSION_KEY, "error")
         write_report(archives.dropna(subset="error"), root, "unreadable_archives")
         readable = archives.where("error IS NULL").drop("error")
@@ -243,10 +256,11 @@ def _member_names(tables: Sequence[str]) -> list[str]:
 
 
 def _members(responses: DataFrame, tables: Sequence[str]) -> DataFrame:
-    return archive_extract(_answered(responses), _member_names(tables))
+    return unpack_responses(responses, partial(archive_csv_parts, members=_member_names(tables)))
 
 
 def _records(members: DataFrame, table: str, numbered: bool = True) -> DataFrame:
-    files = members.where(F.col("member") == f"{table}.txt").select(*VERSION_KEY, "content")
-    records = csv_records(files, TABLES[table]).drop("record", "fits_header")
-    return records if numbered else records.drop("record_no")
+    parts = members.where(F.col("member") == f"{table}.txt").drop("member", "error")
+    record_no = (F.col("records_before") + F.col("record_no")).alias("record_no")
+    numbers = [record_no] if numbered else []
+    return csv_records(parts, TABLES[table]).select(*VERSION_KEY, *numbers, *TABLES[table])

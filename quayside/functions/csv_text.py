@@ -18,12 +18,12 @@ from quayside.functions.text import trimmed
 # Every repetition is possessive: matching never backtracks, and takes no stack on long fields.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
 def split_records(text: Column) -> Column:
     """The records of a file, header first, each as it was written."""
-    with_quotes = F.regexp_extract_all(text, F.lit(rf"({_RECORD})(?:\r?\n|\z)"), 1)
+    with_quotes = F.regexp_extract_all(text, F.lit(rf"({RECORD})(?:\r?\n|\z)"), 1)
     lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     return F.array_remove(F.when(text.contains('"'), with_quotes).otherwise(lines), "")
 
@@ -44,5 +44,5 @@ def unquote(field: Column) -> Column:
 
 def header_names(text: Column) -> Column:
     """The trimmed, lower-cased names in a file's first record."""
-    first_record = F.regexp_extract(text, rf"\A(?:\r?\n)*+({_RECORD})", 1)
+    first_record = F.regexp_extract(text, rf"\A(?:\r?\n)*+({RECORD})", 1)
     return F.transform(split_fields(first_record), lambda name: F.lower(trimmed(unquote(name))))

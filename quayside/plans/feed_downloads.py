@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.groups import numbers_between
-from quayside.runtime import spread
+from quayside.runtime import materialize, spread
 from quayside.sinks.exports import Routed, export_with_quarantine, parquet_export
 from quayside.sources.archives import archive_extract
-from quayside.sources.feeds import ARCHIVE_TEMPLATE, VERSION_KEY, FeedServers, is_served
+from quayside.sources.feeds import (
+    ARCHIVE_TEMPLATE,
+    VERSION_KEY,
+    FeedServers,
+    is_served,
+    unpack_responses,
+)
 from quayside.storage.blobs import read_files, write_files
 
 
@@ -19,7 +25,7 @@ def download_latest(servers: FeedServers, root: str, template: str = ARCHIVE_TEM
     Returns the report, also kept under ``<root>/reports/``: one row per request, with whether it
     was ``ok`` and the ``path`` of the saved file. A failed request saves nothing.
     """
-    responses = servers.fetch(servers.latest_versions(), template)
+    responses = servers.fetch(materialize(servers.latest_versions()), template)
     return _save(responses, F.lit("latest"), root, "latest_download")
 
 
@@ -27,7 +33,8 @@ def download_versions(
     servers: FeedServers, versions: DataFrame, root: str, template: str = ARCHIVE_TEMPLATE
 ) -> DataFrame:
     """As `download_latest`, saving the given versions as ``archives/<feed>/<version>.zip``."""
-    return _save(servers.fetch(versions, template), F.col("feed_version"), root, "version_download")
+    responses = servers.fetch(materialize(versions), template)
+    return _save(responses, F.col("feed_version"), root, "version_download")
 
 
 def download_range(
@@ -50,14 +57,13 @@ def unzip_latest(report: DataFrame, root: str) -> Routed:
     Members are kept apart by their ``feed_id``. The table is replaced whole, so no member of an
     earlier version stays behind.
     """
-    saved = read_downloads(report.where("ok").select(*VERSION_KEY, "path"), root)
+    saved = read_downloads(report.select(*VERSION_KEY, "http_status", "path"), root)
     return _export_members(saved, f"{root}/destination/latest")
 
 
 def extract_responses(responses: DataFrame, root: str) -> Routed:
     """Unpack responses straight into ``destination/members/``, without saving the archives."""
-    answered = responses.where(F.col("http_status") == 200).select(*VERSION_KEY, "content")
-    return _export_members(answered, f"{root}/destination/members")
+    return _export_members(responses, f"{root}/destination/members")
 
 
 def _save(responses: DataFrame, name: Column, root: str, report: str) -> DataFrame:
@@ -66,7 +72,8 @@ def _save(responses: DataFrame, name: Column, root: str, report: str) -> DataFra
     return parquet_export(write_files(located, f"{root}/destination"), f"{root}/reports/{report}")
 
 
-def _export_members(archives: DataFrame, folder: str) -> Routed:
-    """Members are stored as rows, so their names are harmless. Errors go to the quarantine."""
-    found = archive_extract(archives).dropna(how="all", subset=["member", "error"])
+def _export_members(responses: DataFrame, folder: str) -> Routed:
+    """Members are stored as rows of chunks, so their names are harmless. Errors are quarantined."""
+    found = unpack_responses(responses, archive_extract)
+    found = found.dropna(how="all", subset=["member", "error"])
     return export_with_quarantine(found, folder, F.col("error").isNotNull())

@@ -7,11 +7,14 @@ import logging
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import first_match
 from quayside.operators.groups import numbers_between, with_group_totals
-from quayside.runtime import materialize
+from quayside.runtime import materialize, parallelism
 from quayside.sinks.table import StoredTable
-from quayside.sinks.zone import LandingZone
+from quayside.sinks.zone import LandingZone, archive_path
+from quayside.sources.archives import archive_entries
 from quayside.sources.feeds import VERSION_KEY, FeedServers
+from quayside.storage.blobs import read_files
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +25,7 @@ def land_missing(servers: FeedServers, zone: LandingZone, wanted: DataFrame) ->
     Returns one row per request, whose ``event`` is ``loaded`` or ``failed``.
     """
     missing = wanted.select(*VERSION_KEY).join(zone.versions(), VERSION_KEY, "left_anti")
-    return zone.land(servers.fetch(missing))
+    return zone.land(servers.fetch(materialize(missing)))
 
 
 def feed_backfill(servers: FeedServers, zone: LandingZone, n_versions: int = 10) -> DataFrame:
@@ -40,26 +43,30 @@ def feed_incremental_load(servers: FeedServers, zone: LandingZone) -> DataFrame:
     Returns this run's decisions, one per feed, which are also added to the zone's ``_decisions``
     table. ``action`` is ``already_ingested``, ``loaded`` or ``failed``.
     """
-    latest = materialize(servers.latest_versions())
-    held_before = zone.versions().groupBy("feed_id").agg(
-        F.max("feed_version").alias("latest_landed"), F.count("*").alias("n_before")
+    version, latest = F.col("feed_version"), F.col("latest_available")
+    named = servers.latest_versions().withColumnRenamed("feed_version", "latest_available")
+    feeds = materialize(
+        named.join(zone.versions(), "feed_id", "left")
+        .groupBy("feed_id", "latest_available")
+        .agg(
+            F.max(version).alias("latest_landed"),
+            F.count(version).alias("n_before"),
+            F.bool_or(version.eqNullSafe(latest)).alias("is_held"),
+        )
     )
-    requested = land_missing(servers, zone, latest).select("feed_id", "event")
+    wanted = feeds.where(~F.col("is_held")).select("feed_id", latest.alias("feed_version"))
+    requested = zone.land(servers.fetch(wanted)).select("feed_id", "event")
 
     history = StoredTable(zone.spark, f"{zone.path}/_decisions")
     run_no = history.load_no + 1
     action = F.coalesce("event", F.lit("already_ingested"))
-    decisions = (
-        latest.join(held_before, "feed_id", "left")
-        .join(requested, "feed_id", "left")
-        .select(
-            F.lit(run_no).alias("run_no"),
-            "feed_id",
-            F.col("feed_version").alias("latest_available"),
-            "latest_landed",
-            action.alias("action"),
-            (F.coalesce("n_before", F.lit(0)) + (action == "loaded").cast("int")).alias("n_landed"),
-        )
+    decisions = feeds.join(requested, "feed_id", "left").select(
+        F.lit(run_no).alias("run_no"),
+        "feed_id",
+        "latest_available",
+        "latest_landed",
+        action.alias("action"),
+        (F.col("n_before") + (action == "loaded").cast("int")).alias("n_landed"),
     )
     tally, actions = Observation(), ("already_ingested", "loaded", "failed")
     counts = [F.count_if(F.col("action") == name).alias(name) for name in actions]
@@ -76,18 +83,51 @@ def fill_gaps(servers: FeedServers, zone: LandingZone) -> DataFrame:
     return land_missing(servers, zone, numbers_between(spans, "first", "last", "feed_version"))
 
 
-def apply_retention(zone: LandingZone, keep: int = 10) -> DataFrame:
+def apply_retention(zone: LandingZone, keep: int = 10, delete_files: bool = False) -> DataFrame:
     """Remove all but each feed's ``keep`` greatest versions, and return those removed.
 
     Spark cuts a top-k window down to k rows per task before the shuffle, so one feed with very
-    many versions does not hold the job up.
+    many versions does not hold the job up. ``delete_files`` is as in `LandingZone.remove`.
     """
     if keep < 1:
         raise ValueError("keep must be at least 1")
     held = zone.versions().select(*VERSION_KEY)
     rank = F.row_number().over(Window.partitionBy("feed_id").orderBy(F.desc("feed_version")))
     kept = held.withColumn("rank", rank).where(F.col("rank") <= keep)
-    return zone.remove(held.join(kept, VERSION_KEY, "left_anti"))
+    return zone.remove(held.join(kept, VERSION_KEY, "left_anti"), delete_files)
+
+
+def repair_zone(servers: FeedServers, zone: LandingZone) -> DataFrame:
+    """Bring the journal and the files in line, and return each version's ``action``.
+
+    A landed file with its recorded bytes is ``kept``, and a sound ZIP that someone else put there
+    is ``adopted``; neither is requested or written. A lost file is ``restored`` and any other
+    ``replaced``. If that download has ``failed``, the version leaves the zone, so that later loads
+    ask for it again. Versions that were removed on purpose are left alone.
+    """
+    recorded = F.col("recorded")
+    versions = zone.survey().where(~recorded.event.eqNullSafe("removed"))
+    located = versions.withColumn("path", F.when(F.col("n_bytes").isNotNull(), archive_path()))
+    files = read_files(located.repartition(parallelism(zone.spark)), zone.path).withColumns(
+        {"digest": F.md5("content"), "content": F.when(recorded.isNull(), F.col("content"))}
+    )
+    is_intact = F.coalesce(recorded.digest == F.col("digest"), recorded.n_bytes == F.col("n_bytes"))
+    findings = [
+        ("restored", F.col("n_bytes").isNull()),
+        ("adopted", recorded.isNull() & F.col("error").isNull()),
+        ("kept", is_intact),
+    ]
+    action = first_match(findings, "replaced").alias("action")
+    checked = archive_entries(files)
+    planned = materialize(checked.select(*VERSION_KEY, "n_bytes", "digest", action))
+
+    zone.adopt(planned.where(F.col("action") == "adopted"))
+    wanted = planned.where(F.col("action").isin("restored", "replaced")).select(*VERSION_KEY)
+    failed = zone.land(servers.fetch(wanted)).where(F.col("event") == "failed")
+    if not failed.isEmpty():
+        zone.remove(failed)
+    outcomes = planned.join(failed.select(*VERSION_KEY, "event"), VERSION_KEY, "left")
+    return outcomes.select(*VERSION_KEY, F.coalesce("event", "action").alias("action"))
 
 
 def landed_versions(zone: LandingZone) -> DataFrame:

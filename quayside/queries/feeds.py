@@ -12,6 +12,7 @@ from quayside.plans import feed_downloads, feed_landing
 from quayside.queries import inputs
 from quayside.runtime import scratch_folder
 from quayside.sinks.zone import LandingZone
+from quayside.sources.archives import member_fingerprints
 from quayside.sources.feeds import VERSION_KEY, RecordedFeeds
 from quayside.sources.parquet import read_dataset
 
@@ -41,14 +42,14 @@ def feed_latest_unzip(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "unzip")
     report = feed_downloads.download_latest(inputs.feed_servers(spark, data_dir), root)
     members = feed_downloads.unzip_latest(report, root).table
-    return members.select(*VERSION_KEY, "member", *fingerprint())
+    return member_fingerprints(members, *VERSION_KEY)
 
 
 def feed_response_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every response in memory, and describe the members."""
     responses, root = inputs.feed_responses(spark, data_dir), scratch_folder(spark, "extract")
     members = feed_downloads.extract_responses(responses, root).table
-    return members.select(*VERSION_KEY, "member", *fingerprint())
+    return member_fingerprints(members, *VERSION_KEY)
 
 
 def feed_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def feed_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What pruning a full zone to ten versions removes and keeps of each feed."""
     zone = _new_zone(spark)
     zone.land(inputs.feed_responses(spark, data_dir))
-    removed = feed_landing.apply_retention(zone, keep=10)
+    removed = feed_landing.apply_retention(zone, keep=10, delete_files=True)
     n_removed = removed.groupBy("feed_id").agg(F.count("*").alias("n_removed"))
     kept = zone.archives().groupBy("feed_id").agg(
         F.count("*").alias("n_kept"),

@@ -19,12 +19,14 @@ from quayside.operators.groups import latest_per_key
 from quayside.runtime import local_rows, parallelism
 from quayside.sinks.table import StoredTable
 from quayside.sources.feeds import VERSION_KEY, is_served
-from quayside.storage.blobs import measure_files, read_files, write_files
+from quayside.storage import paths
+from quayside.storage.blobs import list_files, read_files, remove_files, write_files
 
 _JOURNAL = (
     "feed_id bigint, feed_version bigint, batch_no int, event string, http_status int,"
-    " n_bytes bigint"
+    " n_bytes bigint, digest string"
 )
+_ARCHIVE = r"\Afeed_id=(-?[0-9]+)/feed_version=(-?[0-9]+)/feed\.zip\z"
 
 
 class LandingZone:
@@ -33,15 +35,16 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.path = spark, f"{root}/gtfs"
         self._journal = StoredTable(spark, f"{self.path}/_journal")
+        self._own_batches: list[int] = []
 
     def journal(self) -> DataFrame:
         """Every ``event`` so far, which is ``loaded``, ``failed`` or ``removed``."""
         if not self._journal.exists:
             return local_rows(self.spark, [], _JOURNAL)
-        return self._journal.read()
+        return self._journal.read().to(StructType.fromDDL(_JOURNAL))
 
     def versions(self) -> DataFrame:
-        """The versions held, with the ``batch_no`` that last wrote each and its ``n_bytes``."""
+        """The versions held, with the ``batch_no`` that last wrote each, its size and MD5."""
         return self._last_changes().where(F.col("event") == "loaded")
 
     def archives(self) -> DataFrame:
@@ -51,7 +54,7 @@ class LandingZone:
     def with_content(self, events: DataFrame) -> DataFrame:
         """Journal rows with the ``content`` of each loaded version's file, in place of its size."""
         path = F.when(F.col("event") == "loaded", archive_path())
-        located = events.drop("n_bytes").withColumn("path", path)
+        located = events.drop("n_bytes", "digest").withColumn("path", path)
         return read_files(located.repartition(parallelism(self.spark)), self.path)
 
     def land(self, responses: DataFrame) -> DataFrame:
@@ -60,42 +63,69 @@ class LandingZone:
         A version that is landed again is replaced; all others are left alone.
         """
         path = F.when(is_served(), archive_path()).alias("path")
-        located = responses.select(*VERSION_KEY, "http_status", "content", path)
+        digest = F.when(is_served(), F.md5("content")).alias("digest")
+        located = responses.select(*VERSION_KEY, "http_status", "content", path, digest)
         event = F.when(F.col("path").isNotNull(), "loaded").otherwise("failed")
-        return self._record(write_files(located, self.path).withColumn("event", event))
+        batch = self._record(write_files(located, self.path).withColumn("event", event))
+        self._own_batches.append(self._journal.load_no)
+        return batch
 
-    def remove(self, versions: DataFrame) -> DataFrame:
+    def adopt(self, files: DataFrame) -> DataFrame:
+        """Count archives that already lie in their folders, with ``n_bytes`` and ``digest``."""
+        return self._record(files.withColumn("event", F.lit("loaded")))
+
+    def remove(self, versions: DataFrame, delete_files: bool = False) -> DataFrame:
         """Take versions out of the zone and return the batch's journal rows.
 
-        Their files stay until the storage expires the `unused_paths`.
+        With ``delete_files``, tasks then delete the archives among them that this handle landed
+        itself. All others stay until the storage expires the `unused_paths`.
         """
-        nothing = F.lit(None)
-        events = {"event": F.lit("removed"), "http_status": nothing, "n_bytes": nothing}
-        return self._record(versions.withColumns(events))
+        own = self.versions().where(F.col("batch_no").isin(self._own_batches))
+        removed = self._record(versions.select(*VERSION_KEY, F.lit("removed").alias("event")))
+        if delete_files:
+            files = own.join(removed, VERSION_KEY, "left_semi").select(archive_path().alias("path"))
+            remove_files(files.repartition(parallelism(self.spark)), self.path)
+        return removed
 
     def unused_paths(self) -> DataFrame:
         """The ``path`` of each archive that was removed and not landed again."""
         removed = self._last_changes().where(F.col("event") == "removed")
         return removed.select(F.concat(F.lit(f"{self.path}/"), archive_path()).alias("path"))
 
+    def survey(self) -> DataFrame:
+        """Every version that has a file or a place in the journal.
+
+        ``n_bytes`` is its file's size and ``recorded`` its last journal entry; either may be null.
+        """
+        files = local_rows(self.spark, [], "path string, n_bytes bigint")
+        if paths.exists(self.spark, self.path):
+            files = list_files(self.spark, self.path, "feed_id=")
+        numbers = {
+            name: F.regexp_extract("path", _ARCHIVE, group).try_cast("bigint")
+            for group, name in enumerate(VERSION_KEY, start=1)
+        }
+        found = files.withColumns(numbers).where(F.col("path") == archive_path()).dropna()
+        entry = F.struct("event", "n_bytes", "digest").alias("recorded")
+        recorded = self._last_changes().select(*VERSION_KEY, entry)
+        return found.select(*VERSION_KEY, "n_bytes").join(recorded, VERSION_KEY, "full")
+
     def audit(self) -> DataFrame:
-        """Look up the file of every version ever landed, giving its ``n_bytes`` and a ``verdict``.
+        """Compare the files with the journal, giving each version's ``n_bytes`` and a ``verdict``.
 
         A version that is held is ``ok``, ``missing`` or of the ``wrong_size``. One that was
-        removed is ``unused`` while its file is still there, and ``expired`` afterwards.
+        removed is ``unused`` while its file is still there, and ``expired`` afterwards. A file that
+        the journal does not know is ``unrecorded``.
         """
-        states = self._last_changes().select(
-            *VERSION_KEY, F.col("n_bytes").alias("recorded"), archive_path().alias("path")
-        )
-        size, recorded = F.col("n_bytes"), F.col("recorded")
+        size, is_removed = F.col("n_bytes"), F.col("recorded.event") == "removed"
         findings = [
-            ("expired", recorded.isNull() & size.isNull()),
-            ("unused", recorded.isNull()),
+            ("unrecorded", F.col("recorded").isNull()),
+            ("expired", is_removed & size.isNull()),
+            ("unused", is_removed),
             ("missing", size.isNull()),
-            ("wrong_size", size != recorded),
+            ("wrong_size", size != F.col("recorded.n_bytes")),
         ]
-        files = measure_files(states.repartition(parallelism(self.spark)), self.path)
-        return files.select(*VERSION_KEY, size, first_match(findings, "ok").alias("verdict"))
+        verdict = first_match(findings, "ok").alias("verdict")
+        return self.survey().select(*VERSION_KEY, size, verdict)
 
     def _last_changes(self) -> DataFrame:
         changes = self.journal().where(F.col("event") != "failed")

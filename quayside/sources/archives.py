@@ -1,8 +1,8 @@
 """ZIP archives that are held as bytes in a column ``content``.
 
-They are unpacked in memory, and entry names are only ever data, never paths. An archive counts
-whole or not at all: if any entry fails to unpack with a correct checksum, it gives just an
-``error``. Of entries with equal names the last counts.
+Members are streamed, so they may be of any size, and entry names are only ever data, never paths.
+An archive counts whole or not at all: if any entry fails to unpack with a correct checksum, it
+gives just an ``error``. Of entries with equal names the last counts.
 """
 
 from __future__ import annotations
@@ -13,14 +13,16 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.operators.expand import expand_rows
+from quayside.sources.delimited import cut_at_records
 
-# Spark cannot hold a larger value.
-MAX_MEMBER_BYTES = 2**31 - 2**20
+CHUNK_BYTES = 16 << 20
 # How much of an archive is kept from checking it; the rest is unpacked again, one by one.
 _KEPT_BYTES = 64 << 20
 
@@ -39,26 +41,42 @@ ZIP_ERRORS = (
 
 
 def archive_extract(
-    archives: DataFrame, members: Collection[str] | None = None, max_bytes: int = MAX_MEMBER_BYTES
+    archives: DataFrame, members: Collection[str] | None = None, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """One row per ``member`` with its unpacked ``content``, and one for the archive itself.
+    """One row per chunk of each ``member``'s ``content``, and one for the archive itself.
 
-    The archive's own row has a null ``member``, and an ``error`` if it is unreadable. Folders
-    give no rows. With ``members``, the other entries are checked but not returned. A member of
-    over ``max_bytes`` is an error of its archive; lower that to guard against ZIP bombs.
+    ``chunk_no`` counts from 0, and a member's last chunk has its whole ``n_bytes`` and MD5
+    ``digest``. The archive's own row has a null ``member``, and an ``error`` if it is unreadable.
+    Folders give no rows. With ``members``, the other entries are checked but not returned.
     """
 
-    def extract(content: bytes | None) -> Iterator[tuple]:
-        try:
-            unpacked = _check_and_unpack(content, members, max_bytes)
-        except ZIP_ERRORS as error:
-            yield None, None, repr(error)
-        else:
-            yield None, None, None
-            yield from ((name, data, None) for name, data in unpacked)
+    def numbered(chunks: Iterable[bytes]) -> Iterator[tuple]:
+        n_bytes, digest = 0, hashlib.md5(usedforsecurity=False)
+        for chunk_no, (chunk, following) in enumerate(pairwise(chain(chunks, [None]))):
+            n_bytes += len(chunk)
+            digest.update(chunk)
+            whole = (n_bytes, digest.hexdigest()) if following is None else (None, None)
+            yield chunk_no, chunk, *whole
 
-    ddl = "member string, content binary, error string"
-    return expand_rows(archives, ["content"], extract, ddl)
+    fields = ["chunk_no int", "content binary", "n_bytes bigint", "digest string"]
+    return _extract(archives, members, chunk_bytes, numbered, fields)
+
+
+def archive_csv_parts(
+    archives: DataFrame, members: Collection[str], chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """As `archive_extract`, but each ``content`` is a CSV file of its own: the member's header and
+    some whole records, of which the member has ``records_before``.
+    """
+    fields = ["records_before bigint", "content binary"]
+    return _extract(archives, members, chunk_bytes, cut_at_records, fields)
+
+
+def member_fingerprints(chunks: DataFrame, *kept: Column | str) -> DataFrame:
+    """One row per extracted ``member``. One that is a single chunk is measured from its bytes."""
+    digest = F.when(F.col("chunk_no") == 0, F.md5("content")).otherwise(F.col("digest"))
+    last_chunks = chunks.dropna(subset="n_bytes")
+    return last_chunks.select(*kept, "member", "n_bytes", digest.alias("digest"))
 
 
 def archive_entries(archives: DataFrame) -> DataFrame:
@@ -79,31 +97,66 @@ def archive_entries(archives: DataFrame) -> DataFrame:
     return expand_rows(archives, ["content"], describe, ddl)
 
 
+def verify_entry(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
+    """Stream an entry to its end, which makes ``zipfile`` verify its checksum."""
+    for _ in _chunks(archive, entry):
+        continue
+
+
+def _extract(
+    archives: DataFrame,
+    members: Collection[str] | None,
+    chunk_bytes: int,
+    rows_of: Callable[[Iterable[bytes]], Iterator[tuple]],
+    fields: list[str],
+) -> DataFrame:
+    no_member = (None,) * (1 + len(fields))
+
+    def extract(content: bytes | None) -> Iterator[tuple]:
+        try:
+            unpacked = _check_and_unpack(content, members, chunk_bytes)
+        except ZIP_ERRORS as error:
+            yield *no_member, repr(error)
+        else:
+            yield *no_member, None
+            for name, chunks in unpacked.items():
+                yield from ((name, *row, None) for row in rows_of(chunks))
+
+    ddl = ", ".join(["member string", *fields, "error string"])
+    return expand_rows(archives, ["content"], extract, ddl)
+
+
 def _check_and_unpack(
-    content: bytes | None, wanted: Collection[str] | None, max_bytes: int
-) -> Iterator[tuple[str, bytes]]:
-    """Check all entries now, and return an iterator over the wanted members."""
+    content: bytes | None, wanted: Collection[str] | None, chunk_bytes: int
+) -> dict[str, Iterable[bytes]]:
+    """Check all entries now, and return the chunks of the wanted members."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     members, room = {}, _KEPT_BYTES
     for entry in archive.infolist():
-        name, data = entry.orig_filename, None
+        name, chunks = entry.orig_filename, _chunks(archive, entry, chunk_bytes)
         is_wanted = not name.endswith("/") and (wanted is None or name in wanted)
-        if is_wanted and entry.file_size > max_bytes:
-            raise ValueError(f"{name!r} is too large to unpack")
         if is_wanted and entry.file_size <= room:
-            data, room = archive.read(entry), room - entry.file_size
+            chunks, room = list(chunks), room - entry.file_size
         else:
-            _measure(archive, entry)
+            verify_entry(archive, entry)
         if is_wanted:
-            members[name] = entry, data
-    return ((name, data or archive.read(entry)) for name, (entry, data) in members.items())
+            members[name] = chunks
+    return members
+
+
+def _chunks(
+    archive: zipfile.ZipFile, entry: zipfile.ZipInfo, chunk_bytes: int = 1 << 20
+) -> Iterator[bytes]:
+    """An empty entry has one empty chunk."""
+    with archive.open(entry) as stream:
+        yield stream.read(chunk_bytes)
+        while chunk := stream.read(chunk_bytes):
+            yield chunk
 
 
 def _measure(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[int, bytes]:
-    """Stream an entry to its end, which makes ``zipfile`` verify its checksum."""
     n_bytes, digest = 0, hashlib.sha256()
-    with archive.open(entry) as stream:
-        while chunk := stream.read(1 << 20):
-            n_bytes += len(chunk)
-            digest.update(chunk)
+    for chunk in _chunks(archive, entry):
+        n_bytes += len(chunk)
+        digest.update(chunk)
     return n_bytes, digest.digest()

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import once
-from quayside.functions.csv_text import header_names, split_fields, split_records, unquote
-from quayside.functions.text import utf8_text
+from quayside.functions.csv_text import RECORD, header_names, split_fields, split_records, unquote
+from quayside.functions.text import BYTE_ORDER_MARK, utf8_text
+
+_WHOLE_RECORD = re.compile(rf"({RECORD})\r?\n".encode())
 
 
 def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -45,6 +48,45 @@ def csv_cells(files: DataFrame) -> DataFrame:
     )
 
 
+def cut_at_records(chunks: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+    """Turn the chunks of one large CSV file into small files, each under the same header.
+
+    Yields each with the number of records before it. A file of one chunk is passed on unread.
+    """
+    chunks = iter(chunks)
+    waiting, header, n_before = next(chunks), b"", 0
+    for chunk in chunks:
+        if not header:
+            header = _header_of(waiting)
+            waiting = waiting[len(header) :]
+        end, n_records = _whole_records(waiting) if header else (0, 0)
+        if n_records:
+            yield n_before, header + waiting[:end]
+        waiting, n_before = waiting[end:] + chunk, n_before + n_records
+    yield n_before, header + waiting
+
+
+def _header_of(start: bytes) -> bytes:
+    """A file up to the end of its first record; nothing if that end is not in sight yet."""
+    at = len(BYTE_ORDER_MARK) if start.startswith(BYTE_ORDER_MARK) else 0
+    while record := _WHOLE_RECORD.match(start, at):
+        at = record.end()
+        if record[1]:
+            return start[:at]
+    return b""
+
+
+def _whole_records(data: bytes) -> tuple[int, int]:
+    """Where the last complete record ends, and how many records there are up to there."""
+    if b'"' not in data:
+        *lines, rest = data.split(b"\n")
+        return len(data) - len(rest), len(lines) - lines.count(b"") - lines.count(b"\r")
+    end = n_records = 0
+    while record := _WHOLE_RECORD.match(data, end):
+        end, n_records = record.end(), n_records + bool(record[1])
+    return end, n_records
+
+
 def _with_headers(files: DataFrame) -> DataFrame:
     decoded = files.withColumn("_text", utf8_text(F.col("content"))).drop("content")
     return decoded.withColumn("_header", header_names(F.col("_text")))

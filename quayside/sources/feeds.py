@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Protocol
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from quayside.functions.text import cast_if, trimmed
 from quayside.functions.times import moment
 from quayside.operators.groups import latest_per_key
-from quayside.runtime import materialize
 
 VERSION_KEY = ["feed_id", "feed_version"]
 
@@ -71,8 +71,8 @@ class RecordedFeeds:
         return self.archives.select(*VERSION_KEY).union(self.announced().select(*VERSION_KEY))
 
     def fetch(self, versions: DataFrame, template: str = ARCHIVE_TEMPLATE) -> DataFrame:
-        """Once stored the requests have a known size, so a few of them shuffle no archive."""
-        requests = materialize(versions).withColumn("url_path", url_path(template))
+        """Pass stored requests: their size is then known, so a few of them shuffle no archive."""
+        requests = versions.withColumn("url_path", url_path(template))
         answers = self.archives.select(*VERSION_KEY, "http_status", "content")
         unknown = requests.join(answers, VERSION_KEY, "left_anti")
         return requests.join(answers, VERSION_KEY).unionByName(
@@ -96,6 +96,18 @@ def announcements(polls: DataFrame) -> DataFrame:
     return polls.select("feed_id", version, "polled_at").dropna(subset="feed_version")
 
 
+def unpack_responses(responses: DataFrame, unpack: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an archive reader. A response whose status is not 200 has that as its ``error``."""
+    is_answer = F.col("http_status").eqNullSafe(200)
+    content = F.when(is_answer, F.col("content")).alias("content")
+    refusal = F.coalesce(F.concat(F.lit("HTTP status "), "http_status"), F.lit("no answer"))
+    return (
+        unpack(responses.select(*VERSION_KEY, "http_status", content))
+        .withColumn("error", F.when(is_answer, F.col("error")).otherwise(refusal))
+        .drop("http_status")
+    )
+
+
 def is_served() -> Column:
     """Whether a response has status 200 and at least one byte. Never null."""
     return ((F.col("http_status") == 200) & (F.length("content") > 0)).eqNullSafe(True)

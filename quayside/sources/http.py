@@ -8,8 +8,11 @@ import threading
 import time
 import urllib.request
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
+from email.utils import parsedate_to_datetime
 from http.client import HTTPException, IncompleteRead
+from typing import NamedTuple
 from urllib.error import HTTPError
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +28,25 @@ log = logging.getLogger(__name__)
 # Statuses that are worth another try: timeout, too many requests, and passing server faults.
 _TRANSIENT_STATUSES = {408, 429, 500, 502, 503, 504}
 
-# Sends one request, given its URL, headers and timeout; returns the status and the body.
-Transport = Callable[[str, Mapping[str, str], float], tuple[int, bytes]]
+# Sends one request, given its URL, headers and timeout; returns the fields of an `Answer`.
+Transport = Callable[[str, Mapping[str, str], float], tuple]
 
 
-def urllib_transport(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
+class Answer(NamedTuple):
+    status: int
+    body: bytes
+    retry_after: str | None = None
+
+    def seconds_to_wait(self) -> float:
+        """The Retry-After header gives seconds or a date. Anything else asks for no wait."""
+        with suppress(TypeError, ValueError):
+            return max(int(self.retry_after), 0)
+        with suppress(TypeError, ValueError):
+            return max(parsedate_to_datetime(self.retry_after).timestamp() - time.time(), 0)
+        return 0
+
+
+def urllib_transport(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
     """The timeout covers the whole body, so a server that trickles cannot hold a task for ever."""
     request, body = urllib.request.Request(url, headers=dict(headers)), bytearray()
     deadline = time.monotonic() + timeout
@@ -37,7 +54,7 @@ def urllib_transport(url: str, headers: Mapping[str, str], timeout: float) -> tu
         response = urllib.request.urlopen(request, timeout=timeout)
     except HTTPError as refusal:
         with refusal:
-            return refusal.code, b""
+            return Answer(refusal.code, b"", refusal.headers.get("Retry-After"))
     with response:
         while chunk := response.read1(1 << 20):
             body += chunk
@@ -45,7 +62,7 @@ def urllib_transport(url: str, headers: Mapping[str, str], timeout: float) -> tu
                 raise TimeoutError(f"no whole answer within {timeout} seconds")
         if len(body) < int(response.headers.get("Content-Length", 0)):
             raise IncompleteRead(body)
-        return response.status or 200, bytes(body)
+        return Answer(response.status or 200, bytes(body))
 
 
 @dataclass(frozen=True)
@@ -55,6 +72,7 @@ class RequestPolicy:
     timeout_seconds: float = 120.0
     max_attempts: int = 3
     backoff_seconds: float = 1.0
+    max_retry_after_seconds: float = 300.0
     connections_per_server: int = 4
     requests_per_second: float | None = None
     requests_per_task: int = 8
@@ -111,9 +129,12 @@ class _Lane:
         self._free_at = time.monotonic() + self._pause
         policy = self._policy
         try:
-            return *policy.transport(url, policy.headers, policy.timeout_seconds), None
+            answer = Answer(*policy.transport(url, policy.headers, policy.timeout_seconds))
         except (OSError, HTTPException, ValueError) as failure:
             return None, None, repr(failure)
+        asked = min(answer.seconds_to_wait(), policy.max_retry_after_seconds)
+        self._free_at = max(self._free_at, time.monotonic() + asked)
+        return answer.status, answer.body, None
 
 
 @dataclass(frozen=True)

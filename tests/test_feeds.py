@@ -1,6 +1,8 @@
+import hashlib
 import io
 import logging
 import os
+import random
 import time
 import urllib.request
 import zipfile
@@ -10,11 +12,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.datasets import timetables
 from quayside.plans import feed_downloads, feed_landing
 from quayside.sinks.zone import LandingZone
-from quayside.sources.archives import archive_extract
+from quayside.sources.archives import archive_csv_parts, archive_extract, member_fingerprints
+from quayside.sources.delimited import csv_records
 from quayside.sources.feeds import ARCHIVE_TEMPLATE, POINTER_PATH, RecordedFeeds
 from quayside.sources.http import HttpFeeds, RequestPolicy, fetch_urls, urllib_transport
 from tests.support import assert_rows, failing_once, frame, stop_before, zip_of
@@ -38,6 +42,13 @@ def archives_under(root):
     return {str(path.relative_to(root)): path.read_bytes() for path in Path(root).rglob("*.zip")}
 
 
+def put_bare_file(root, version, content):
+    file = Path(root, f"gtfs/feed_id=1/feed_version={version}/feed.zip")
+    file.parent.mkdir()
+    file.write_bytes(content)
+    return file
+
+
 def test_an_archive_counts_whole_or_not_at_all(spark):
     sound = zip_of(
         ("a", "old"), ("d/", ""), ("a", "new"), ("../b", "skipped"), compression=zipfile.ZIP_STORED
@@ -51,13 +62,16 @@ def test_an_archive_counts_whole_or_not_at_all(spark):
         zip_of(("a", "x" * 99)),
     ]
     archives = frame(spark, "no int, content binary", *enumerate(contents))
-    members = archive_extract(archives, members=["a"], max_bytes=50)
+    members = archive_extract(archives, members=["a"], chunk_bytes=50)
     assert_rows(
         members.selectExpr("no", "member", "content", "error IS NOT NULL"),
         [
             (0, None, None, False),
             (0, "a", b"new", False),
-            *((no, None, None, True) for no in range(1, 5)),
+            *((no, None, None, True) for no in range(1, 4)),
+            (4, None, None, False),
+            (4, "a", b"x" * 50, False),
+            (4, "a", b"x" * 49, False),
         ],
     )
 
@@ -66,7 +80,47 @@ def test_large_members_are_unpacked_whole(spark):
     sizes = {"first": 40 << 20, "second": 41 << 20, "third": 1}
     content = zip_of(*((name, bytes(size)) for name, size in sizes.items()))
     members = archive_extract(frame(spark, "content binary", (content,)))
-    assert_rows(members.selectExpr("member", "length(content)").dropna(), sizes.items())
+    assert_rows(members.groupBy("member").agg(F.sum(F.length("content"))).dropna(), sizes.items())
+    whole = [(name, size, hashlib.md5(bytes(size)).hexdigest()) for name, size in sizes.items()]
+    assert_rows(member_fingerprints(members), whole)
+
+
+def test_records_and_their_numbers_do_not_depend_on_the_chunk_size(spark):
+    # Random text, made up for this test.
+    chance, parts = random.Random(2), ['"', '""', ",", "\n", "\n", "\r\n", "\r", "é", "x"]
+    texts = ['\ufeff\r\n"a",b\r\n1,"two\nlines"\r\n\r\n2,"""x"""\n3,"open\n4,end', "", "a,b"]
+    texts += ["a,b\n" + "".join(chance.choices(parts, k=40)) for _ in range(300)]
+    files = frame(spark, "no int, content binary", *enumerate(text.encode() for text in texts))
+    archives = frame(spark, "no int, content binary", *enumerate(zip_of(("t", t)) for t in texts))
+    expected = csv_records(files, ["a", "b"]).select("no", "record_no", "a", "b").collect()
+    assert [record.b for record in expected[:3]] == ["two\nlines", '"x"', "open\n4,end"]
+    for chunk_bytes in (1, 7):
+        records = csv_records(archive_csv_parts(archives, ["t"], chunk_bytes), ["a", "b"])
+        assert_rows(records.selectExpr("no", "records_before + record_no", "a", "b"), expected)
+
+
+def test_a_route_summary_goes_back_only_where_the_newest_version_is_unreadable(spark, monkeypatch):
+    def routes(name):
+        return zip_of(("routes.txt", f"route_id\n{name}"))
+
+    def noting(archives, members):
+        opened.update(archives.select("feed_id", "feed_version").collect())
+        return archive_csv_parts(archives, members)
+
+    opened = set()
+    monkeypatch.setattr(timetables, "archive_csv_parts", noting)
+    archives = {(1, 1): routes("a"), (1, 2): routes("b"), (2, 1): routes("c"), (2, 2): b"<html>"}
+    summary = timetables.route_summary(servers_of(spark, archives).archives)
+    assert_rows(summary.select("feed_id", "feed_version", "route_id"), [(1, 2, "b"), (2, 1, "c")])
+    assert opened == {(1, 2), (2, 1), (2, 2)}
+
+
+def test_refused_and_unanswered_requests_are_reported(spark, root):
+    answers = [(1, no, status, zip_of(("a", "b"))) for no, status in enumerate([200, 503, None])]
+    responses = frame(spark, servers_of(spark, {}).archives.schema.toDDL(), *answers)
+    members, unreadable = feed_downloads.extract_responses(responses, root)
+    assert_rows(members.select("feed_version"), [(0,)])
+    assert_rows(unreadable.select("error"), [("HTTP status 503",), ("no answer",)])
 
 
 def test_landing_again_replaces_only_that_version(spark, root):
@@ -125,10 +179,42 @@ def test_an_audit_finds_what_happened_behind_the_journal(spark, root):
     files[0].unlink()
     files[2].unlink()
     files[3].write_bytes(b"a")
-    expected = enumerate(["expired", "unused", "missing", "wrong_size", "ok"])
+    put_bare_file(root, 5, b"a")
+    expected = enumerate(["expired", "unused", "missing", "wrong_size", "ok", "unrecorded"])
     assert_rows(zone.audit().select("feed_version", "verdict"), expected)
 
 
+def test_retention_deletes_the_archives_that_it_landed_and_nothing_else(spark, root):
+    LandingZone(spark, root).land(servers_of(spark, {(1, 1): b"earlier run"}).archives)
+    zone = LandingZone(spark, root)
+    zone.land(servers_of(spark, {(1, 2): b"own", (1, 3): b"kept"}).archives)
+    Path(root, "gtfs/feed_id=1/feed_version=2/other.zip").write_bytes(b"foreign")
+    feed_landing.apply_retention(zone, keep=1, delete_files=True)
+    assert set(archives_under(root).values()) == {b"earlier run", b"foreign", b"kept"}
+
+
+def test_a_repair_adopts_sound_files_and_lands_the_others_again(spark, root):
+    archives = {(1, version): zip_of(("a", str(version))) for version in range(6)}
+    LandingZone(spark, root).land(servers_of(spark, archives).archives.where("feed_version < 4"))
+    kept, lost, altered, gone_for_good = sorted(Path(root).rglob("feed.zip"))
+    lost.unlink()
+    gone_for_good.unlink()
+    altered.write_bytes(archives[1, 0])
+    adopted = put_bare_file(root, 4, archives[1, 4])
+    put_bare_file(root, 5, archives[1, 5][:40])
+    del archives[1, 3]
+    untouched = [file.stat().st_ino for file in (kept, adopted)]
+
+    def repair():
+        return feed_landing.repair_zone(servers_of(spark, archives), LandingZone(spark, root))
+
+    actions = ["kept", "restored", "replaced", "failed", "adopted", "replaced"]
+    assert_rows(repair().drop("feed_id"), enumerate(actions))
+    assert_rows(repair(), [(*key, "kept") for key in archives])
+    assert sorted(archives_under(root).values()) == sorted(archives.values())
+    assert [file.stat().st_ino for file in (kept, adopted)] == untouched
+
+
 def test_a_newer_latest_version_leaves_nothing_of_the_older(spark, root):
     newer = zip_of(("../../b", "2"))
     archives = {(1, 1): zip_of(("a", "1")), (1, 2): newer, (2, 1): b"<html>"}
@@ -173,14 +259,14 @@ def test_feeds_are_fetched_through_urllib(spark, tmp_path, root):
 
 def test_refusals_are_statuses_and_slow_or_cut_off_bodies_are_errors(monkeypatch):
     def get(status, body, timeout=60):
-        raw = b"HTTP/1.1 %d X\r\nContent-Length: 3\r\n\r\n%b" % (status, body)
+        raw = b"HTTP/1.1 %d X\r\nContent-Length: 3\r\nRetry-After: 7\r\n\r\n%b" % (status, body)
         response = HTTPResponse(SimpleNamespace(makefile=lambda mode: io.BytesIO(raw)))
         response.begin()
         monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", lambda *request: response)
         return urllib_transport("http://a.invalid/", {}, timeout)
 
-    assert get(200, b"abc") == (200, b"abc")
-    assert get(503, b"abc") == (503, b"")
+    assert get(200, b"abc") == (200, b"abc", None)
+    assert get(503, b"abc") == (503, b"", "7")
     with pytest.raises(IncompleteRead):
         get(200, b"ab")
     with pytest.raises(TimeoutError):
@@ -216,6 +302,19 @@ def test_only_passing_failures_are_retried_and_only_so_often(spark):
     )
 
 
+def test_a_retry_waits_as_long_as_the_server_asks_up_to_a_limit(spark):
+    asked_at = []
+
+    def transport(url, headers, timeout):
+        asked_at.append(time.monotonic())
+        return 429, str(asked_at[-1] - asked_at[0]).encode(), "3600"
+
+    limits = {"max_attempts": 2, "backoff_seconds": 0, "max_retry_after_seconds": 0.5}
+    requests = frame(spark, "url string", ("http://a.invalid/",))
+    answer = fetch_urls(requests, RequestPolicy(transport=transport, **limits)).first()
+    assert 0.5 <= float(answer.content) < 60
+
+
 def test_a_policy_that_could_send_nothing_is_refused():
     with pytest.raises(ValueError, match="max_attempts"):
         RequestPolicy(max_attempts=0)
