@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.datasets import coffee_sales, school_marks
+from quayside.datasets import coffee_sales, music_store, school_marks
 from quayside.functions.text import fingerprint
+from quayside.functions.times import moment
 from quayside.queries import inputs
 from quayside.runtime import scratch_folder
 from quayside.sinks.mirror import ObjectMirror
@@ -20,15 +22,22 @@ from quayside.sources.feeds import VERSION_KEY
 from quayside.sources.parquet import read_dataset
 from quayside.streaming import feeds, objects, students, tables
 from quayside.streaming.inbox import replay
+from quayside.streaming.replica import Replica
+
+CHANGE_DELIVERIES = date(2025, 12, 3), date(2025, 12, 5)
 
 
 def stream_coffee_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that a stream of sales rows fills, with each row once."""
     root = scratch_folder(spark, "sales-stream")
     path = f"{root}/coffee_sales"
-    job = partial(tables.append_once, path=path, keys=coffee_sales.ROW_KEY)
+
+    def job(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+        dated = stream.withColumn("arrival_date", F.to_date("recorded_at"))
+        return tables.append_once(dated, path, coffee_sales.ROW_KEY, checkpoint, ["arrival_date"])
+
     _deliver(inputs.sales(spark, data_dir), "recorded_at", coffee_sales.SCHEMA, root, job)
-    return StoredTable(spark, path).read()
+    return StoredTable(spark, path).read().drop("arrival_date")
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +48,7 @@ def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         dated = stream.withColumn("arrival_date", F.to_date("recorded_at"))
         keys, totals = ["store_id", "arrival_date"], coffee_sales.arrival_totals()
-        return tables.keep_totals(dated, path, keys, totals, checkpoint)
+        return tables.keep_totals(dated, path, keys, totals, checkpoint, ["arrival_date"])
 
     _deliver(inputs.sales(spark, data_dir), "recorded_at", coffee_sales.SCHEMA, root, job)
     return StoredTable(spark, path).read()
@@ -77,6 +86,27 @@ def stream_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_db_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of a replica of the music store, after it has followed the log of changes."""
+    root = scratch_folder(spark, "replica-stream")
+    replica = Replica(spark, f"{root}/replica", music_store.PRIMARY_KEYS)
+    replica.copy_from(inputs.music_store(spark, data_dir))
+
+    log = read_dataset(spark, data_dir, "store_changes")
+    first, second = (F.col("committed_at") < moment(day) for day in CHANGE_DELIVERIES)
+    deliveries = map(log.where, [first, ~second.eqNullSafe(True), second & ~first])
+    job = partial(replica.follow, checkpoint=f"{root}/checkpoint")
+    replay(deliveries, f"{root}/inbox", log.schema.toDDL(), job)
+
+    tables_as_rows = [
+        replica.read(name).withColumns({"table_name": F.lit(name), "row_id": F.col(key)})
+        for name, key in replica.keys.items()
+    ]
+    values = log.drop("change_id", "committed_at", "table_name", "operation").columns
+    whole = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables_as_rows)
+    return whole.select("table_name", "row_id", "change_id", *values)
+
+
 def _deliver(
     rows: DataFrame, time: str, schema: str, root: str, job: Callable[..., DataStreamWriter]
 ) -> None:

@@ -30,3 +30,28 @@ SELECT feed_id, feed_version, min(polled_at) AS first_polled_at, digest IS NOT N
        digest
 FROM polls LEFT JOIN served USING (feed_id, feed_version) GROUP BY feed_id, feed_version, digest
 """
+
+_STORE_TABLES = {
+    "employees": "employee_id, first_name, last_name, job_title, reports_to, hired_at, email",
+    "customers": "customer_id, first_name, last_name, company, address, city, country,"
+    " postal_code, phone, email, support_rep_id",
+    "tracks": "track_id, track_name, album_id, genre_id, composer, duration_ms, size_bytes,"
+    " unit_price",
+    "invoices": "invoice_id, customer_id, invoice_date, billing_city, billing_country, total",
+    "invoice_items": "invoice_line_id, invoice_id, track_id, unit_price, quantity",
+}
+_REPLICA_TABLE = """
+SELECT '{table}' AS table_name, {key} AS row_id, change_id, {columns} FROM (
+    SELECT * FROM (
+        SELECT *, 'insert' AS operation FROM {table}
+        UNION ALL BY NAME
+        SELECT * FROM store_changes
+        WHERE committed_at IS NOT NULL AND table_name = '{table}' AND {key} IS NOT NULL
+          AND operation IN ('insert', 'update', 'delete')
+    ) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY committed_at DESC, change_id DESC) = 1
+) WHERE operation <> 'delete'
+"""
+REPLICA_ROWS = "UNION ALL BY NAME".join(
+    _REPLICA_TABLE.format(table=table, key=columns.split(",")[0], columns=columns)
+    for table, columns in _STORE_TABLES.items()
+)

@@ -10,6 +10,7 @@ from quayside.plans.feed_landing import land_missing
 from quayside.sinks.table import StoredTable
 from quayside.sinks.zone import LandingZone
 from quayside.sources.feeds import VERSION_KEY, FeedServers, announcements
+from quayside.streaming.inbox import each_batch
 
 POLL_SCHEMA = "feed_id bigint, polled_at timestamp_ntz, body string"
 
@@ -35,8 +36,7 @@ def land_announced(
             named = named.join(noted, VERSION_KEY, "left").where(is_news).drop("noted")
         table.append(named)
 
-    writer = announcements(polls).writeStream.foreachBatch(store)
-    return writer.option("checkpointLocation", checkpoint)
+    return each_batch(announcements(polls), store, checkpoint)
 
 
 def announced_versions(spark: SparkSession, root: str) -> DataFrame:

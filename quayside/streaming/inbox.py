@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.runtime import writer
+from quayside.runtime import temporary_steps, writer
 
 
 def read_inbox(
@@ -19,6 +19,18 @@ def read_inbox(
     return reader.schema(schema).parquet(folder)
 
 
+def each_batch(
+    stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str
+) -> DataStreamWriter:
+    """A job that calls ``store`` on every batch, and then frees the steps that it materialized."""
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps(batch.sparkSession):
+            store(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(store_and_tidy).option("checkpointLocation", checkpoint)
+
+
 def drain(job: DataStreamWriter) -> None:
     """Resume a job from its checkpoint, work off what has arrived, and stop."""
     job.trigger(availableNow=True).start().awaitTermination()

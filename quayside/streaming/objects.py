@@ -6,35 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.operators.groups import latest_per_key
+from quayside.operators.groups import latest_per_key, with_keys_in
+from quayside.runtime import materialize
 from quayside.sinks.mirror import ObjectMirror
 from quayside.sources.buckets import VERSION_ORDER, VersionedBucket
+from quayside.streaming.inbox import each_batch
 
 CHANGE_SCHEMA = "version_id bigint, object_key string, last_modified timestamp_ntz, content binary"
 
 
-def mirror_changes(
-    changes: DataFrame, prefix: str, path: str, checkpoint: str, compact_every: int = 100
-) -> DataStreamWriter:
+def mirror_changes(changes: DataFrame, prefix: str, path: str, checkpoint: str) -> DataStreamWriter:
     """Apply each change that is newer than what the mirror knows of its key.
 
-    The mirror remembers deletes, so an older write that comes late revives nothing. Every so many
-    batches it gets the chance to drop the bytes of replaced and deleted objects.
+    The mirror remembers deletes, so an older write that comes late revives nothing. The changes
+    that count are chosen from the narrow columns; only those that came twice are grouped whole.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         mirror = ObjectMirror(batch.sparkSession, path)
-        version = F.struct(*VERSION_ORDER)
+        version, change = F.struct(*VERSION_ORDER), ["object_key", *VERSION_ORDER]
+        newest = latest_per_key(batch.groupBy(*change).count(), ["object_key"], VERSION_ORDER)
         known = (
             mirror.state()
             .join(batch.select("object_key").distinct(), "object_key", "left_semi")
             .select("object_key", version.alias("known"))
         )
         is_newer = F.col("known").isNull() | (version > F.col("known"))
-        newest = latest_per_key(batch, ["object_key"], VERSION_ORDER)
-        mirror.apply(newest.join(known, "object_key", "left").where(is_newer))
-        if (batch_id + 1) % compact_every == 0:
-            mirror.compact()
+        due = materialize(newest.join(known, "object_key", "left").where(is_newer))
+        single, repeated = (
+            with_keys_in(batch, due.where(how_often).select(*change))
+            for how_often in ("count = 1", "count > 1")
+        )
+        mirror.apply(single.union(repeated.dropDuplicates(change)), keys=due)
 
-    writer = VersionedBucket(changes).changes(prefix).writeStream.foreachBatch(store)
-    return writer.option("checkpointLocation", checkpoint)
+    return each_batch(VersionedBucket(changes).changes(prefix), store, checkpoint)

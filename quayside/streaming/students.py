@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.datasets.school_marks import read_classes, students_of
-from quayside.runtime import cached, parallelism
+from quayside.runtime import parallelism, staged
 from quayside.sinks.merge import unseen
 from quayside.sinks.table import StoredTable
+from quayside.streaming.inbox import each_batch
 
 _FILE = ["file_id", "shape", "arrived_at"]
 _OUTPUTS = {"files": "n_files", "quarantine": "n_quarantined", "students": "n_students"}
@@ -32,7 +33,7 @@ def ingest_students(files: DataFrame, folder: str, checkpoint: str) -> DataStrea
         shared_out = batch.repartition(parallelism(spark), "file_id")
         parsed = read_classes(shared_out.dropDuplicates(["file_id"]))
         load_no = processed.load_no + 1
-        with cached(parsed.withColumn("body", F.when(is_broken, F.col("body")))) as classes:
+        with staged(parsed.withColumn("body", F.when(is_broken, F.col("body")))) as classes:
             for table, rows in (
                 (students, students_of(classes, *_FILE)),
                 (quarantine, classes.where(is_broken).select(*_FILE, "body")),
@@ -41,7 +42,7 @@ def ingest_students(files: DataFrame, folder: str, checkpoint: str) -> DataStrea
                     table.append(rows, progress={"files": load_no})
             processed.append(classes.select(*_FILE))
 
-    return files.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return each_batch(files, store, checkpoint)
 
 
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,37 +9,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.operators.groups import Total, latest_per_key
-from quayside.runtime import cached, parallelism
+from quayside.runtime import materialize
 from quayside.sinks.merge import merge, unseen
 from quayside.sinks.table import StoredTable
 from quayside.storage import paths
+from quayside.streaming.inbox import each_batch
 
 
 def append_once(
-    stream: DataFrame, path: str, keys: Sequence[str], checkpoint: str
+    stream: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    checkpoint: str,
+    partition_by: Sequence[str] = (),
 ) -> DataStreamWriter:
     """Append each key once, however late a copy of its row comes.
 
     The table itself says which keys were seen. Stream state would have to hold every key for
-    ever, or forget keys at a watermark and let late copies through.
+    ever, or forget keys at a watermark and let late copies through. ``partition_by`` names columns
+    that follow from the key, such as its date; a batch then opens only the partitions it falls in.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table = StoredTable(batch.sparkSession, path)
-        rows = unseen(batch, table.read(), keys) if table.exists else batch
-        table.append(latest_per_key(rows, keys, order=keys))
+        table = StoredTable(batch.sparkSession, path, partition_by)
+        if table.exists:
+            batch = unseen(batch, table.read().where(table.partitions_like(batch)), keys)
+        rows = latest_per_key(batch, keys, order=keys)
+        table.append(rows.hint("rebalance", *partition_by) if partition_by else rows)
 
-    return stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return each_batch(stream, store, checkpoint)
 
 
 def keep_totals(
-    stream: DataFrame, path: str, keys: Sequence[str], totals: Mapping[str, Total], checkpoint: str
+    stream: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    totals: Mapping[str, Total],
+    checkpoint: str,
+    partition_by: Sequence[str] = (),
 ) -> DataStreamWriter:
     """Keep a table of ``totals`` per key up to date. No row is too late to count.
 
     Each batch's subtotals are merged into the table, which is the only state: without a watermark
     a streaming aggregation could never let go of a group. The table records the batch number in
-    the same step, so a batch that is delivered again is not added twice.
+    the same step, so a batch that is delivered again is not added twice. With some of the keys as
+    ``partition_by``, a batch opens and rewrites only the partitions that it falls in.
     """
 
     def combine(subtotals: DataFrame) -> DataFrame:
@@ -48,12 +62,11 @@ def keep_totals(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table = StoredTable(spark, path)
+        table = StoredTable(spark, path, partition_by)
         # Batch numbers start again with a new checkpoint, which also brings a new query id.
         query_id = paths.read_json(spark, f"{checkpoint}/metadata")["id"]
         if batch_id > table.progress.get(query_id, -1):
-            with cached(combine(batch).coalesce(parallelism(spark))) as subtotals:
-                merge(table, subtotals, keys, combine, progress={query_id: batch_id})
+            merge(table, materialize(combine(batch)), keys, combine, progress={query_id: batch_id})
 
     values = stream.select(*keys, *(value.alias(name) for name, (_, value) in totals.items()))
-    return values.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return each_batch(values, store, checkpoint)

@@ -289,6 +289,7 @@ ODD_ROWS = {
         (-3, OCTOBER, "٥"),
         (-4, OCTOBER, "9" * 18),
     ],
+    "store_changes": [],
 }
 
 

@@ -26,7 +26,7 @@ SQL = {
     databases.invoices_after_mark: databases_sql.INVOICES_AFTER_MARK,
     databases.config_driven_export: databases_sql.CONFIG_MANIFEST,
     databases.catalog_driven_export: databases_sql.CATALOG_MANIFEST,
-    databases.db_consistent_extract: databases_sql.KEY_FENCES,
+    databases.db_consistent_extract: databases_sql.SNAPSHOT_MANIFEST,
     databases.catalog_column_profile: databases_sql.COLUMN_PROFILES,
     databases.db_foreign_key_audit: databases_sql.DANGLING_IDS,
     databases.invoice_lines_extract: databases_sql.INVOICE_LINES,
@@ -57,7 +57,6 @@ SQL = {
     objects.objects_dated_load: objects_sql.DATED_COPIES,
     objects.objects_incremental_sync: objects_sql.SYNC_ACTIONS,
     objects.objects_repeated_deliveries: objects_sql.REPEATED_DELIVERIES,
-    objects.objects_missing_deliveries: objects_sql.MISSING_WEEKS,
     sales.coffee_full_load: sales_sql.ALL_SALES,
     sales.csv_round_trip: sales_sql.ALL_SALES,
     sales.coffee_incremental_append: sales_sql.APPENDED_SALES,
@@ -76,6 +75,7 @@ SQL = {
     streams.stream_json_ingest: streams_sql.FILE_COUNTS,
     streams.stream_objects_mirror: streams_sql.MIRRORED_OBJECTS,
     streams.stream_feed_landing: streams_sql.ANNOUNCED_VERSIONS,
+    streams.stream_db_replica: streams_sql.REPLICA_ROWS,
 }
 
 

@@ -3,20 +3,25 @@
 import os
 from datetime import date, datetime
 from functools import partial
+from itertools import count
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quayside import runtime
 from quayside.datasets.school_marks import FILE_SCHEMA
 from quayside.sinks.merge import merge
 from quayside.sinks.mirror import ObjectMirror
 from quayside.sinks.table import StoredTable
 from quayside.sinks.zone import LandingZone
 from quayside.sources.feeds import RecordedFeeds
+from quayside.sources.parquet import ParquetDatabase
 from quayside.streaming import feeds, objects, students, tables
 from quayside.streaming.inbox import drain, read_inbox, replay
+from quayside.streaming.replica import Replica
 from tests.support import assert_rows, frame, stop_before
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 1, 2)
@@ -42,6 +47,44 @@ def test_each_key_is_appended_once(spark, root):
     assert_rows(StoredTable(spark, f"{root}/table").read(), [(0,), (1,), (2,)])
 
 
+def test_a_batch_opens_only_its_own_days_and_leaves_no_steps_behind(spark, root, monkeypatch):
+    def deliver(*days):
+        rows = frame(spark, "key int, day int", *((day * 10, day) for day in days))
+        job = partial(tables.append_once, path=f"{root}/table", keys=["key"], partition_by=["day"])
+        job = partial(job, checkpoint=f"{root}/state")
+        replay([rows], f"{root}/inbox", "key int, day int", job)
+
+    steps = (f"{root}/steps/{number}" for number in count())
+    monkeypatch.setattr(runtime, "scratch_folder", lambda *_: next(steps))
+    deliver(1, 2, 3)
+    for file in Path(root).glob("table/*/day=2/*.parquet"):
+        # Damaged on purpose for this test.
+        file.write_bytes(b"no longer Parquet")
+    deliver(1, 3, 4)
+    stored = StoredTable(spark, f"{root}/table").read().where("day != 2")
+    assert_rows(stored, [(10, 1), (30, 3), (40, 4)])
+    assert not list(Path(root, "steps").iterdir())
+
+
+def test_a_replica_follows_changes_in_any_order(spark, root):
+    source = frame(spark, "id int, v string", (1, "a"), (2, "b"), (3, "c"))
+    source.write.parquet(f"{root}/t.parquet")
+    replica = Replica(spark, f"{root}/replica", {"t": "id"})
+    replica.copy_from(ParquetDatabase(spark, root))
+    faulty = [(6, LATE, "T", "insert", 9, ""), (7, LATE, "t", "merge", 9, "")]
+    faulty += [(8, LATE, "t", "delete", None, "")]
+    deliveries = [
+        [(1, LATE, "t", "delete", 1, None), (2, None, "t", "delete", 3, None), faulty[0]],
+        [(3, LATE, "t", "update", 2, None), (4, LATE, "t", "update", 4, "new"), *faulty],
+        [(5, EARLY, "t", "insert", 1, "stale"), (4, LATE, "t", "update", 4, "new"), *faulty],
+    ]
+    schema = "change_id bigint, committed_at timestamp_ntz, table_name string, operation string"
+    run_with_a_stop(spark, root, replica.follow, f"{schema}, id int, v string", deliveries, "quar")
+    assert_rows(replica.read("t"), [(2, None, 3), (3, "c", None), (4, "new", 4)])
+    faults = [(6, "unknown_table"), (7, "unknown_operation"), (8, "no_key")]
+    assert_rows(replica.quarantine().select("change_id", "fault"), faults)
+
+
 def test_a_file_with_an_old_modification_time_is_still_read(spark, root):
     job = partial(tables.append_once, path=f"{root}/table", keys=["id"], checkpoint=f"{root}/state")
     replay([spark.range(1)], f"{root}/inbox", "id bigint", job)
@@ -87,11 +130,11 @@ def test_a_stop_between_the_outputs_doubles_no_student(spark, root):
 
 def test_late_changes_neither_overwrite_nor_revive(spark, root):
     deliveries = [
-        [(5, "p/kept", LATE, b"new"), (6, "p/deleted", LATE, None)],
+        [(5, "p/kept", LATE, b"new"), (6, "p/deleted", LATE, None)] * 2,
         [(7, "p/kept", EARLY, None), (8, "p/deleted", EARLY, b"old"), (9, "p/tied", LATE, b"wins")],
         [(4, "p/kept", LATE, b"old"), (3, "p/tied", LATE, None), (2, "q/other", LATE, b"")],
     ]
-    job = partial(objects.mirror_changes, prefix="p/", path=f"{root}/mirror", compact_every=1)
+    job = partial(objects.mirror_changes, prefix="p/", path=f"{root}/mirror")
     run_with_a_stop(spark, root, job, objects.CHANGE_SCHEMA, deliveries)
     mirrored = ObjectMirror(spark, f"{root}/mirror").objects().select("object_key", "content")
     assert_rows(mirrored, [("p/kept", b"new"), ("p/tied", b"wins")])
