@@ -12,6 +12,7 @@ from quayside.functions.text import trimmed
 from quayside.operators.changes import dangling_ids
 from quayside.operators.components import identity_groups
 from quayside.operators.hierarchy import rollup_hierarchy
+from quayside.operators.lookup import look_up
 from quayside.sources.database import Database, db_table_scan
 
 PRIMARY_KEYS = {
@@ -50,26 +51,24 @@ def audit_foreign_keys(store: Database) -> DataFrame:
 def invoice_lines(store: Database) -> DataFrame:
     """Every invoice line with its invoice, customer, support rep and track, where they exist.
 
-    The smaller tables are combined first, so the lines pass through just two joins. All joins are
-    plain lookups, which Spark broadcasts when small and splits when one id is very common.
+    The smaller tables are combined first, so the lines pass through just two joins. Reps, customers
+    and tracks can each be very common, so they are looked up in a way that splits a hot id.
     """
     tables = _scan_all(store)
     reps = tables["employees"].selectExpr("employee_id support_rep_id", "last_name rep_last_name")
-    customers = (
-        tables["customers"]
-        .selectExpr("customer_id", "country customer_country", "support_rep_id")
-        .join(reps, "support_rep_id", "left")
+    people = tables["customers"].selectExpr(
+        "customer_id", "country customer_country", "support_rep_id"
     )
-    invoices = (
-        tables["invoices"]
-        .select("invoice_id", "invoice_date", "customer_id")
-        .join(customers, "customer_id", "left")
+    customers = look_up(people, reps, ["support_rep_id"], "customer_id")
+    billed = tables["invoices"].select("invoice_id", "invoice_date", "customer_id")
+    invoices = look_up(billed, customers, ["customer_id"], "invoice_id")
+    items = tables["invoice_items"].select(
+        "invoice_line_id", "invoice_id", "track_id", _line_amount().alias("line_amount")
     )
+    lines = look_up(items, invoices, ["invoice_id"], "invoice_line_id")
+    tracks = tables["tracks"].select("track_id", "track_name")
     return (
-        tables["invoice_items"]
-        .select("invoice_line_id", "invoice_id", "track_id", _line_amount().alias("line_amount"))
-        .join(invoices, "invoice_id", "left")
-        .join(tables["tracks"].select("track_id", "track_name"), "track_id", "left")
+        look_up(lines, tracks, ["track_id"], "invoice_line_id")
         .select(
             "invoice_line_id",
             "invoice_id",

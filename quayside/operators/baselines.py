@@ -11,6 +11,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.columns import column
+from quayside.operators.lookup import look_up
 from quayside.runtime import materialize
 
 # Turns a median absolute deviation into the standard deviation of normal data.
@@ -77,11 +79,10 @@ def robust_scores(rows: DataFrame, group: str, least_spreads: Mapping[str, Colum
     def median(value: Column) -> Column:
         return F.percentile_approx(value, 0.5)
 
-    # Each join is between stored tables and ends its job. Only then is Spark free to split a
-    # skewed group, should the per-group side be too large to broadcast.
     medians = F.struct(*(median(F.col(name)).alias(name) for name in least_spreads))
-    centres = materialize(rows.groupBy(group).agg(medians.alias("_centre")))
-    centred = materialize(rows.join(centres, group))
+    centres = rows.groupBy(group).agg(medians.alias("_centre"))
+    hashed = rows.withColumn("_row", F.xxhash64(*map(column, rows.columns)))
+    centred = materialize(look_up(hashed, centres, [group], "_row", "inner"))
     offsets = {name: F.col(name) - F.col("_centre")[name] for name in least_spreads}
 
     deviations = {name: median(F.abs(offset)) for name, offset in offsets.items()}
@@ -90,10 +91,11 @@ def robust_scores(rows: DataFrame, group: str, least_spreads: Mapping[str, Colum
     for name, overall in zip(deviations, pooled):
         blend = F.count(name) * deviations[name] + _PRIOR_ROWS * (overall or 0.0)
         spreads.append((_MAD_TO_SIGMA * blend / (F.count(name) + _PRIOR_ROWS)).alias(name))
-    per_group = materialize(centred.groupBy(group).agg(F.struct(*spreads).alias("_spread")))
+    per_group = centred.groupBy(group).agg(F.struct(*spreads).alias("_spread"))
 
     scores = [
         (offsets[name] / F.greatest(F.col("_spread")[name], floor)).alias(name)
         for name, floor in least_spreads.items()
     ]
-    return centred.join(per_group, group).select(*rows.columns, F.struct(*scores).alias("scores"))
+    scaled = look_up(centred, per_group, [group], "_row", "inner")
+    return scaled.select(*rows.columns, F.struct(*scores).alias("scores"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.operators.groups import with_group_totals
+from quayside.operators.lookup import look_up
 from quayside.runtime import materialize
 
 
@@ -26,8 +27,8 @@ def rollup_hierarchy(
     Every node is counted once, also in a cycle. ``node_id`` must be unique, and no measure null.
     """
     own = materialize(nodes.select(node_id, parent_id, *measures).toDF("node", "above", *measures))
-    known = own.select(F.col("node").alias("parent"))
-    state = own.join(known, F.col("above") == F.col("parent"), "left").select(
+    known = own.select(F.col("node").alias("above"), F.col("node").alias("parent"))
+    state = look_up(own, known, ["above"], "node").select(
         "node",
         F.coalesce("parent", "node").alias("target"),
         F.col("parent").isNotNull().cast("bigint").alias("steps"),
@@ -82,7 +83,7 @@ def _double(state: DataFrame, measures: Sequence[str]) -> DataFrame:
         F.col("node").alias("target"), F.struct("target", "steps", "ended", "least").alias("next")
     )
     return (
-        state.join(targets, "target")
+        look_up(state, targets, ["target"], "node", "inner")
         .join(handed_up, "node", "left")
         .select(
             "node",

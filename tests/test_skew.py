@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import groups
+from quayside.datasets import music_store
+from quayside.operators import components, groups, hierarchy
+from quayside.operators.baselines import robust_scores
 from quayside.operators.components import identity_groups
+from quayside.operators.lookup import look_up
 from quayside.operators.reshape import attach_headers
+from tests.support import assert_rows, frame
 
 N_ROWS = 600_000
 
@@ -54,3 +58,46 @@ def test_a_lookup_is_split_by_adaptive_execution(spark, rows, configure):
 def test_a_very_common_identifier_makes_one_group_and_no_pairs(rows):
     grouped = identity_groups(rows.where("id < 90000"), "id", {"key": F.col("key")})
     assert grouped.where("group_id = 0 AND group_size = 30000").count() == 30_000
+
+
+@pytest.mark.parametrize(
+    ("how", "expected"),
+    [
+        ("left", [(n, None, "x") for n in range(50)] + [(50, 1, "a"), (50, 1, "b"), (51, 2, None)]),
+        ("left_anti", [(51, 2)]),
+    ],
+)
+def test_a_salted_lookup_gives_what_a_join_gives(spark, rows, how, expected):
+    few = frame(spark, "_salt int, key int", *((n, None) for n in range(50)), (50, 1), (51, 2))
+    table = frame(spark, "key int, value string", (None, "x"), (1, "a"), (1, "b"), (3, "c"))
+    assert_rows(look_up(few, table, ["key"], "_salt", how), expected)
+
+
+def test_pointers_at_one_head(rows):
+    pointers = rows.where("id < 90000").selectExpr(
+        "id AS node", "greatest(key, 0) AS target", "1L AS steps", "true AS ended", "id AS least"
+    )
+    looked_up = look_up(pointers, pointers.selectExpr("node AS target"), ["target"], "node")
+    doubled = hierarchy._double(pointers.withColumn("n", F.lit(1)), ["n"])
+    assert max(largest_share(looked_up), largest_share(doubled)) < 0.15
+
+
+def test_links_to_one_hub(rows):
+    links = rows.where("id < 90000").selectExpr("id AS a", "key - 1 AS b")
+    assert largest_share(components._choose_labels(links, seed=0)) < 0.15
+
+
+def test_scores_within_one_large_group(rows):
+    grouped = rows.where("id < 90000").withColumn("key", F.col("key") % 100)
+    assert largest_share(robust_scores(grouped, "key", {"id": F.lit(1.0)})) < 0.15
+
+
+def test_lines_of_one_popular_track(rows, monkeypatch):
+    entities = "employee support_rep customer invoice invoice_line".split()
+    ids = [f"id AS {name}_id" for name in entities]
+    others = "last_name country invoice_date track_name unit_price quantity".split()
+    table = rows.where("id < 30000").selectExpr("key", *ids, *(f"1 AS {name}" for name in others))
+    tables = dict.fromkeys(music_store.PRIMARY_KEYS, table.withColumn("track_id", F.col("key")))
+    tables["tracks"] = table.withColumn("track_id", F.col("invoice_id") - 1)
+    monkeypatch.setattr(music_store, "_scan_all", lambda store: tables)
+    assert largest_share(music_store.invoice_lines(None)) < 0.15
