@@ -1,14 +1,13 @@
 """Extract the main text of web pages by wrapper induction.
 
-All pages of a host are aligned into one wrapper. Slots whose text is constant across the site are
-template. Of the slots that vary, those in the region that carries the site's prose are content;
-menus, adverts and comments also vary, and are known by their place, their links and their labels.
+All pages of a host are aligned into one wrapper, which shows what is constant across the site and
+what varies. Each page is then aligned with its wrapper, and its content slots are read out.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby, repeat
 from operator import itemgetter
@@ -20,20 +19,11 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import column
 from quayside.llm import wrappers
 from quayside.llm.batches import slices
-from quayside.llm.dom import PROSE_TAGS, Page, Shape, parse_page
-from quayside.llm.wrappers import CHARS, LINK_CHARS, PAGES, Node
+from quayside.llm.content_slots import content_slots
+from quayside.llm.dom import Page, Shape, parse_page
+from quayside.llm.wrappers import Node
 from quayside.operators.lookup import look_up
 
-# Elements, and words in class, id or role, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs complementary consent"
-    " contentinfo cookie cookies footer form header invisible masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related share sidebar social"
-    " sponsor sponsored subscribe widget".split()
-)
-_LANDMARKS = frozenset({"article", "main"})
 _MERGE_SALTS = 256
 _REMEMBERED_LAYOUTS = 1024
 
@@ -83,7 +73,7 @@ def extract_main_text(
     )
     schema = given.select("id", "url").schema.toDDL() + ", text string"
     return (
-        look_up(given, site_wrappers, ["host"], "id")
+        look_up(given, site_wrappers.select("host", "wrapper"), ["host"], "id")
         .mapInArrow(_extract, schema)
         .select(
             F.col("id").alias(id_column),
@@ -141,88 +131,31 @@ def _wrapper_rows(rows: list[tuple[str, int, str]]) -> Iterator[pa.RecordBatch]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     @lru_cache(_REMEMBERED_LAYOUTS)
-    def known_layout(shape: Shape, wrapper: str, site_pages: int) -> list[int] | None:
+    def known_layout(shape: Shape, wrapper: str) -> list[int] | None:
         """The content of a shape that the wrapper covers does not depend on the page."""
-        tree, matched = _aligned(shape, repeat(0), wrapper)
-        is_covered = len(matched) == len(list(tree.slots()))
-        return _content_slots(tree, site_pages) if is_covered else None
+        tree = wrappers.tree_of(shape, repeat(0))
+        return content_slots(tree) if _adopt_tallies(tree, wrapper) else None
 
-    def main_text(page: Page, wrapper: str | None, site_pages: int | None) -> str:
-        slots = known_layout(page.shape, wrapper, site_pages) if wrapper else None
+    def main_text(page: Page, wrapper: str | None) -> str:
+        slots = known_layout(page.shape, wrapper) if wrapper else None
         if slots is None:
-            tree, _ = _aligned(page.shape, iter(wrappers.tally_slots([page])), wrapper)
-            slots = _content_slots(tree, site_pages or 1)
+            tree = wrappers.tree_of(page.shape, iter(wrappers.tally_slots([page])))
+            if wrapper:
+                _adopt_tallies(tree, wrapper)
+            slots = content_slots(tree)
         blocks = sorted(block for slot in slots for block in page.slots[slot])
         return "\n\n".join([page.blocks[block] for block in blocks])
 
     for batch in slices(batches, "html"):
         pages = map(parse_page, batch["html"].to_pylist())
-        texts = map(main_text, pages, batch["wrapper"].to_pylist(), batch["site_pages"].to_pylist())
+        texts = map(main_text, pages, (wrapper.as_py() for wrapper in batch["wrapper"]))
         yield batch.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _aligned(shape: Shape, own_tallies: Iterator, wrapper: str | None) -> tuple[Node, list[Node]]:
-    """A page's tree in which every slot that the site knows has the site's tally; those slots."""
-    tree, matched = wrappers.tree_of(shape, own_tallies), []
-    if wrapper:
-        for known, slot in wrappers.match_trees(wrappers.from_json(wrapper), tree)[1]:
-            if known.tally is not None:
-                slot.tally = known.tally
-                matched.append(slot)
-    return tree, matched
-
-
-def _content_slots(tree: Node, site_pages: int) -> list[int]:
-    """The numbers of the slots that hold the article."""
-    numbers = {slot: number for number, slot in enumerate(tree.slots())}
-    prose = {
-        slot: (slot.tally[CHARS] - slot.tally[LINK_CHARS]) / slot.tally[PAGES] for slot in numbers
-    }
-    template = {slot for slot in numbers if wrappers.is_constant(slot, site_pages)}
-    varying = {slot: size for slot, size in prose.items() if slot not in template}
-    _remove_furniture(tree, varying, _weight(tree, varying))
-    if _weight(tree, varying) < 0.1 * _weight(tree, prose):
-        varying = prose
-    return [numbers[slot] for slot in _main_region(tree, varying).slots() if slot in varying]
-
-
-def _weight(node: Node, prose: Mapping[Node, float]) -> float:
-    return sum(prose.get(slot, 0) for slot in node.slots())
-
-
-def _holds(node: Node, tags: frozenset[str]) -> bool:
-    return node.tag in tags or any(_holds(child, tags) for child in node.children)
-
-
-def _remove_furniture(node: Node, prose: Mapping[Node, float], all_prose: float) -> None:
-    def is_furniture(child: Node) -> bool:
-        if child.tally is not None:
-            is_running_text = node.tag in PROSE_TAGS and node.tag != "li"
-            return not is_running_text and child.tally[LINK_CHARS] > 0.7 * child.tally[CHARS]
-        words = set(child.label.split())
-        if child.tag in _FURNITURE_TAGS or not words & _FURNITURE_WORDS:
-            return child.tag in _FURNITURE_TAGS
-        # A label such as "with-sidebar" may belong to the element that holds the article.
-        signs = {"main", "h1"} if words & _COMMENT_WORDS else {"main", "h1", "article"}
-        return not (_holds(child, frozenset(signs)) and _weight(child, prose) >= all_prose / 2)
-
-    node.children = [child for child in node.children if not is_furniture(child)]
-    for child in node.children:
-        _remove_furniture(child, prose, all_prose)
-
-
-def _main_region(node: Node, prose: Mapping[Node, float]) -> Node:
-    """Descend to a marked article, or for as long as one container holds most of the prose."""
-    while node.tag != "article" and (everything := _weight(node, prose)):
-        shares = {child: _weight(child, prose) / everything for child in node.children}
-        marked = [child for child in shares if shares[child] >= 0.2 and _holds(child, _LANDMARKS)]
-        best = marked[0] if len(marked) == 1 else max(shares, key=shares.get)
-        if len(marked) != 1:
-            beside = [child for child in shares if shares[child] and child is not best]
-            is_split = any(
-                child.tag in PROSE_TAGS or _holds(child, frozenset({"h1"})) for child in beside
-            )
-            if shares[best] < 0.6 or is_split or best.tag in PROSE_TAGS or not best.children:
-                break
-        node = best
-    return node
+def _adopt_tallies(tree: Node, wrapper: str) -> bool:
+    """Give a page's slots the tallies of the site's matching ones; tell whether all found one."""
+    unmatched = set(tree.slots())
+    for known, slot in wrappers.match_trees(wrappers.from_json(wrapper), tree)[1]:
+        slot.tally = known.tally
+        unmatched.discard(slot)
+    return not unmatched

@@ -16,14 +16,14 @@ from quayside.llm.dom import TEXT, Page, Shape
 
 # A wrapper stops taking in new nodes at this size. Pages keep them, as slots that vary.
 _MAX_NODES = 1000
-# A slot is template if at least so many pages, and half the site, have it, and if two of those
-# pages hold the same text there with this probability.
+# A slot is constant if at least so many pages have it, and if two of them hold the same text there
+# with this probability.
 _MIN_PAGES = 3
 _MIN_AGREEMENT = 0.6
 
-# The tally of a text slot: its pages, its characters, those in links, and then 64 sums of random
+# The tally of a text slot: its pages, blocks, characters and those in links; then 64 sums of random
 # signs drawn from its texts, whose squares estimate how often two pages agree (an AMS sketch).
-PAGES, CHARS, LINK_CHARS, _SIGNS = 0, 1, 2, slice(3, None)
+PAGES, BLOCKS, CHARS, LINK_CHARS, _SIGNS = 0, 1, 2, 3, slice(4, None)
 
 
 class Node:
@@ -41,6 +41,12 @@ class Node:
         for child in self.children:
             yield from child.slots()
 
+    def find(self, *tags: str) -> list[Node]:
+        """The outermost elements with one of the tags, this one included."""
+        if self.tag in tags:
+            return [self]
+        return [found for child in self.children for found in child.find(*tags)]
+
     def size(self) -> int:
         return 1 + sum(child.size() for child in self.children)
 
@@ -57,10 +63,11 @@ def tally_slots(pages: Sequence[Page]) -> np.ndarray:
     for page in pages:
         for slot in page.slots:
             text = "".join([page.blocks[block] for block in slot])
-            sizes.append((1, len(text), sum([page.link_chars[block] for block in slot])))
+            in_links = sum([page.link_chars[block] for block in slot])
+            sizes.append((1, len(slot), len(text), in_links))
             digests.append(xxhash.xxh3_64_digest(text.encode(errors="replace")))
     bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8)).reshape(-1, 64)
-    tallies = np.hstack([np.array(sizes, np.int64).reshape(-1, 3), bits.view(np.int8) * 2 - 1])
+    tallies = np.hstack([np.array(sizes, np.int64).reshape(-1, 4), bits.view(np.int8) * 2 - 1])
     return tallies.reshape(len(pages), len(pages[0].slots), tallies.shape[1]).sum(axis=0)
 
 
@@ -82,9 +89,9 @@ def from_json(text: str) -> Node:
     return node(json.loads(text))
 
 
-def is_constant(slot: Node, site_pages: int) -> bool:
+def is_constant(slot: Node) -> bool:
     pages = float(slot.tally[PAGES])
-    if pages < max(_MIN_PAGES, site_pages / 2):
+    if pages < _MIN_PAGES:
         return False
     agreeing_pairs = np.mean(slot.tally[_SIGNS].astype(float) ** 2) - pages
     return agreeing_pairs >= _MIN_AGREEMENT * pages * (pages - 1)

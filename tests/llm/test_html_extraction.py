@@ -24,6 +24,9 @@ LAYOUTS = {
     "labelled": "<form><header>{other}</header><div class='page with-sidebar'><div id=post-{no}>"
     "<h1>{title}</h1><div class=text>{body}<div class=ad-slot>{other}</div></div></div>"
     "<div id=comments><article>{comments}</article></div><aside>{other}</aside></div></form>",
+    "unlabelled": "<main><header><h1>{title}</h1><div>{other}</div></header>{body}<div class=k>"
+    + "<div class=m><b>reader {no}</b> 1 May<p>{comments}</div>" * 2
+    + "<div class=n><h3><a href=/>{other}</a></h3><p>{other}</div>" * 3,
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{other}<tr><td>{notice}</table>",
 }
 
