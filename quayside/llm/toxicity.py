@@ -37,6 +37,7 @@ _MIN_ODDS_RATIO = 8.0
 # tell a text with one stray term from a text full of them.
 _OTHER_WORDS = 8.0
 _SKETCH_SIZE = 3
+_CANDIDATES_PER_EXAMPLE = 4
 # Every document starts with a clean vote of this weight, so far neighbours alone decide nothing.
 _CLEAN_VOTE = 0.25
 _VOTE_STEPS = 1000
@@ -58,9 +59,9 @@ def score_toxicity(
     """Score every whole text by its ``k`` nearest labelled examples.
 
     ``labels`` gives 0 or 1 for some integer ids of ``labelled_docs``, by default ``docs``. The
-    model is bounded: at most ``max_examples`` examples, sampled after near copies among them were
-    reduced to one; ``max_terms`` terms; and as many examples as fit in ``max_postings``. Document
-    frequencies count all of ``docs``.
+    model is bounded: at most ``max_examples`` examples, drawn from four times as many labels after
+    near copies among them were reduced to one; ``max_terms`` terms; and as many examples as fit in
+    ``max_postings``. Document frequencies count all of ``docs``, whose texts are never shuffled.
 
     Returns one row per input row: id, ``score`` from 0 to 1, ``evidence`` (the neighbours' ``id``,
     ``toxic`` and ``cosine``, nearest first) and ``text_hash``. A score depends on the text alone,
@@ -170,7 +171,9 @@ def _choose_examples(texts: DataFrame, verdicts: DataFrame, most: int) -> DataFr
     only if, within its label, it is the first holder of each of its lowest-hashing shingles.
     """
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    sketches = look_up(hashed, verdicts, ["id"], "text_hash", "inner").mapInArrow(
+    verdicts, n_verdicts = materialize_counted(verdicts)
+    candidates = bounded_sample(verdicts, n_verdicts, _CANDIDATES_PER_EXAMPLE * most, "id")
+    sketches = look_up(hashed, candidates, ["id"], "text_hash", "inner").mapInArrow(
         _sketch, "id bigint, text_hash bigint, toxic boolean, marks array<bigint>"
     )
     holder = F.struct("text_hash", "id", F.size("marks").alias("n_marks"))
@@ -290,9 +293,8 @@ def _idf(vectors: DataFrame, n_terms: int) -> np.ndarray:
     return 1 + np.log((1 + vectors.count()) / (1 + holders))
 
 
-def _within_postings(example_vectors: DataFrame, most: int) -> pa.Table:
+def _within_postings(usable: DataFrame, most: int) -> pa.Table:
     """The examples to index, those with like terms side by side so that block bounds are tight."""
-    usable = example_vectors
     n_postings = (F.size("terms") + 1).alias("n")
     sizes = usable.select("text_hash", n_postings).toArrow().sort_by("text_hash")
     too_many = np.flatnonzero(np.cumsum(sizes["n"].to_numpy()) > most)
