@@ -16,6 +16,7 @@ _BYTES_PER_ENTRY = 48
 # No other key can hold more than 1 / _HOT_KEYS of the rows.
 _HOT_KEYS = 10_000
 _SALTS_PER_PARTITION = 8
+_SAMPLE = 0.01
 
 
 def look_up(
@@ -25,24 +26,27 @@ def look_up(
 
     The table is computed once and measured. Up to 32 MB it is broadcast, so the rows stay where
     they are. Beyond that both sides are shuffled, and each frequent key is dealt over as many
-    tasks as its share of the rows calls for; ``row_id`` is a column that varies within a key.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    tasks as its share of the rows calls for; ``row_id`` is a column that varies within a key,
+    or a key itself if none is frequent. ``how`` is a left, inner, semi or anti join.
     """
     measured = Observation()
     row_bytes = total([_bytes(field) for field in table.schema]) + _BYTES_PER_ENTRY
     table = materialize(table.observe(measured, F.sum(row_bytes).alias("bytes")))
     if (measured.get["bytes"] or 0) <= _broadcast_limit(rows.sparkSession):
         return _join(rows, F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, row_id, how)
+    if row_id in keys:
+        return _join(rows, table, keys, how)
+    return _salted_join(rows, table, keys, row_id, how)
 
 
-def salted_join(
+def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
 ) -> DataFrame:
-    """The shuffled form of `look_up`. The keys of ``rows`` are read twice."""
+    """Hot keys are found in a sample, which decides only where rows go, never what they match."""
     taken = [*rows.columns, *table.columns]
     salt, n_salts = free_name(taken, "_salt"), free_name(taken, "_n_salts")
-    counts = materialize(rows.groupBy(*map(column, keys)).agg(F.count("*").alias(n_salts)))
+    sample = rows.select(*map(column, keys)).sample(_SAMPLE, seed=0)
+    counts = materialize(sample.groupBy(*map(column, keys)).agg(F.count("*").alias(n_salts)))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_salt = (counts.agg(F.sum(n_salts)).first()[0] or 0) // (partitions * _SALTS_PER_PARTITION)
     hot = F.broadcast(

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from tests.odd_rows import copy_with_odd_rows
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # A zone whose clocks change within the test data; no result may depend on it.
         .config("spark.sql.session.timeZone", "Australia/Sydney")

@@ -63,12 +63,12 @@ def test_a_very_common_identifier_makes_one_group_and_no_pairs(rows):
 @pytest.mark.parametrize(
     ("how", "expected"),
     [
-        ("left", [(n, None, "x") for n in range(50)] + [(50, 1, "a"), (50, 1, "b"), (51, 2, None)]),
-        ("left_anti", [(51, 2)]),
+        ("left", [(n, None, "x") for n in range(5000)] + [(0, 1, "a"), (0, 1, "b"), (1, 2, None)]),
+        ("left_anti", [(1, 2)]),
     ],
 )
 def test_a_salted_lookup_gives_what_a_join_gives(spark, rows, how, expected):
-    few = frame(spark, "_salt int, key int", *((n, None) for n in range(50)), (50, 1), (51, 2))
+    few = frame(spark, "_salt int, key int", *((n, None) for n in range(5000)), (0, 1), (1, 2))
     table = frame(spark, "key int, value string", (None, "x"), (1, "a"), (1, "b"), (3, "c"))
     assert_rows(look_up(few, table, ["key"], "_salt", how), expected)
 
