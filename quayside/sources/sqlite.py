@@ -30,6 +30,8 @@ _DECLARED_TYPES = [
 ]
 # For any other column, the storage classes that a Spark type can hold; the first fit counts.
 _STORED_TYPES = [({"integer"}, "bigint"), ({"integer", "real"}, "double"), ({"blob"}, "binary")]
+# Unlike a cast, quote() keeps every digit of a floating-point number.
+_AS_TEXT = "CASE typeof({0}) WHEN 'real' THEN quote({0}) ELSE CAST({0} AS TEXT) END"
 
 
 class SqliteDatabase(Database):
@@ -79,16 +81,20 @@ class SqliteDatabase(Database):
 
     def _read(self, relation: str, ranges: Sequence[str]) -> DataFrame:
         uri, types, ranges = self._uri, self._column_types(relation), list(ranges) or ["1"]
-        is_binary = [kind == "binary" for kind in types.values()]
-
         # One column may hold several storage classes, so values travel as text and Spark casts.
+        selected = ", ".join(
+            self.quote(name) if kind == "binary" else _AS_TEXT.format(self.quote(name))
+            for name, kind in types.items()
+        )
+
         def read_range(index: int) -> Iterator[tuple]:
+            sql = f"SELECT {selected} FROM {relation} WHERE {ranges[index]}"
             with _connect(uri) as connection:
-                for row in connection.execute(f"SELECT * FROM {relation} WHERE {ranges[index]}"):
-                    yield tuple(v if raw or v is None else str(v) for v, raw in zip(row, is_binary))
+                yield from connection.execute(sql)
 
         carried = (
-            f"{quoted(name)} {'binary' if raw else 'string'}" for name, raw in zip(types, is_binary)
+            f"{quoted(name)} {kind if kind == 'binary' else 'string'}"
+            for name, kind in types.items()
         )
         tasks = self.spark.range(len(ranges), numPartitions=len(ranges))
         rows = expand_rows(tasks, ["id"], read_range, ", ".join(carried))
