@@ -92,7 +92,7 @@ def extract_increment(
     ``range_column`` stores which range, from 1, a row came in. Columns take the stored types.
     """
     mark = destination.mark(cursor)
-    newer = beyond_mark(database, cursor, mark.value, inclusive=bool(keys))
+    newer = _source_filter(database, destination, cursor, mark, keys)
     borders = equal_borders(database, database.relation(table, schema), cursor, partitions, newer)
     rows = db_table_scan(database, table, schema, cursor, borders=borders, where=newer)
     if mark.has_rows:
@@ -105,6 +105,15 @@ def extract_increment(
     return _append_beyond(mark, rows, destination, cursor, keys)
 
 
+def _source_filter(
+    database: Database, destination: Destination, cursor: str, mark: Mark, keys: Sequence[str]
+) -> str | None:
+    """A time with a zone is left to Spark's push-down: a literal could be read in another zone."""
+    if not mark.has_rows or (cursor, "timestamp") in destination.read().dtypes:
+        return None
+    return beyond_mark(database, cursor, mark.value, inclusive=bool(keys))
+
+
 def _append_beyond(
     mark: Mark, source: DataFrame, destination: Destination, cursor: str, keys: Sequence[str]
 ) -> Increment:
@@ -202,7 +211,7 @@ def load_by_config(
         elif entry["mode"] == "incremental":
             cursor, keys = entry["cursor"], entry.get("keys", ())
             mark = destination.mark(cursor)
-            rows = scan(where=beyond_mark(database, cursor, mark.value, inclusive=bool(keys)))
+            rows = scan(where=_source_filter(database, destination, cursor, mark, keys))
             if until is not None:
                 rows = rows.where(column(cursor).isNull() | (column(cursor) < moment(until)))
             done = _append_beyond(mark, rows, destination, cursor, keys)

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.columns import first_match
+from quayside.operators.expand import expand_rows
 from quayside.operators.groups import latest_per_key
 from quayside.runtime import local_rows, parallelism
 from quayside.sinks.table import StoredTable
 from quayside.sources.feeds import VERSION_KEY, is_served
 from quayside.storage import paths
-from quayside.storage.blobs import list_files, read_files, remove_files, write_files
+from quayside.storage.blobs import Folder, list_files, read_files, write_files
 
 _JOURNAL = (
     "feed_id bigint, feed_version bigint, batch_no int, event string, http_status int,"
@@ -80,11 +81,10 @@ class LandingZone:
         With ``delete_files``, tasks then delete the archives among them that this handle landed
         itself. All others stay until the storage expires the `unused_paths`.
         """
-        own = self.versions().where(F.col("batch_no").isin(self._own_batches))
+        held = self.versions()
         removed = self._record(versions.select(*VERSION_KEY, F.lit("removed").alias("event")))
         if delete_files:
-            files = own.join(removed, VERSION_KEY, "left_semi").select(archive_path().alias("path"))
-            remove_files(files.repartition(parallelism(self.spark)), self.path)
+            self._delete_own(held.join(removed, VERSION_KEY, "left_semi"))
         return removed
 
     def unused_paths(self) -> DataFrame:
@@ -127,6 +127,17 @@ class LandingZone:
         verdict = first_match(findings, "ok").alias("verdict")
         return self.survey().select(*VERSION_KEY, size, verdict)
 
+    def _delete_own(self, versions: DataFrame) -> None:
+        folder = Folder(self.spark, self.path)
+
+        def delete(path: str) -> list[tuple[str]]:
+            folder.unwrite(path)
+            return [(path,)]
+
+        own = versions.where(F.col("batch_no").isin(self._own_batches))
+        files = own.select(archive_path().alias("path")).repartition(parallelism(self.spark))
+        expand_rows(files, ["path"], delete, "path string", folder.threads).count()
+
     def _last_changes(self) -> DataFrame:
         changes = self.journal().where(F.col("event") != "failed")
         return latest_per_key(changes, VERSION_KEY, ["batch_no"])

@@ -114,7 +114,7 @@ def _outlined(value: Any, data_type: DataType, keys: list[str]) -> Any:
     if isinstance(data_type, StructType):
         if not isinstance(value, dict):
             return None
-        return {field.name: _outlined(value, field.dataType, [field.name]) for field in data_type}
+        return tuple(_outlined(value, field.dataType, [field.name]) for field in data_type)
     if isinstance(data_type, ArrayType):
         if not isinstance(value, list):
             return None

@@ -13,10 +13,14 @@ _CLOSERS = {dict: "}", list: "]"}
 class Integer(str):
     """A number without fraction or exponent, as it was written."""
 
+    __slots__ = ()
+
 
 class Number(str):
     """Any other number, as it was written."""
 
+    __slots__ = ()
+
 
 class _Verbatim(str):
     """Punctuation that is waiting to be written."""
@@ -95,18 +99,18 @@ def serialize(value: Any) -> str:
     return "".join(written)
 
 
-def describe(value: Any) -> dict[str, str] | None:
+def describe(value: Any) -> tuple[str, str] | None:
     """A value's ``kind``, named as Spark's parser would, and its ``text``. Null has neither."""
     if value is None:
         return None
     if type(value) is str:
-        return {"kind": "STRING", "text": storable(value)}
-    is_long = isinstance(value, Integer) and len(value) <= 20 and -(2**63) <= int(value) < 2**63
-    kinds = {bool: "BOOLEAN", dict: "OBJECT", list: "ARRAY"}
-    kind = "BIGINT" if is_long else kinds.get(type(value), "DOUBLE")
-    return {"kind": kind, "text": storable(serialize(value))}
+        return "STRING", storable(value)
+    if isinstance(value, (Integer, Number)):
+        is_long = type(value) is Integer and len(value) <= 20 and -(2**63) <= int(value) < 2**63
+        return "BIGINT" if is_long else "DOUBLE", value
+    return {bool: "BOOLEAN", dict: "OBJECT", list: "ARRAY"}[type(value)], storable(serialize(value))
 
 
 def storable(text: str) -> str:
     """JSON can spell half a surrogate pair, which UTF-8 cannot hold. Spark reads it as ``?``."""
-    return text.encode(errors="replace").decode()
+    return text if text.isascii() else text.encode(errors="replace").decode()

@@ -51,7 +51,8 @@ class Folder:
         with self._files.open_input_stream(self._locate(path), compression=None) as stream:
             return stream.read()
 
-    def remove(self, path: str) -> None:
+    def unwrite(self, path: str) -> None:
+        """Take back a single file that this run gave to `write`."""
         with suppress(FileNotFoundError):
             self._files.delete_file(self._locate(path))
 
@@ -100,17 +101,6 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return files.where(~is_folder)
 
 
-def remove_files(rows: DataFrame, root: str) -> None:
-    """Delete the single file at each ``path`` under ``root``. For files that this run wrote."""
-    folder = Folder(rows.sparkSession, root)
-
-    def remove(path: str) -> list[tuple[str]]:
-        folder.remove(path)
-        return [(path,)]
-
-    expand_rows(rows.select("path"), ["path"], remove, "path string", folder.threads).count()
-
-
 def read_files(rows: DataFrame, root: str) -> DataFrame:
     """Replace ``path``, relative to ``root``, by the file's ``content``; null stays null."""
     folder = Folder(rows.sparkSession, root)

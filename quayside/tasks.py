@@ -182,7 +182,7 @@ def _feed_landing(task: _Task) -> int:
     if task.settings.get("fill_gaps"):
         feed_landing.fill_gaps(servers, zone)
     if "keep" in task.settings:
-        feed_landing.apply_retention(zone, task.settings["keep"])
+        feed_landing.apply_retention(zone, task.settings["keep"], delete_files=True)
     return zone.versions().count()
 
 
