@@ -106,7 +106,7 @@ def repair_zone(servers: FeedServers, zone: LandingZone) -> DataFrame:
     ask for it again. Versions that were removed on purpose are left alone.
     """
     recorded = F.col("recorded")
-    versions = zone.survey().where(~recorded.event.eqNullSafe("removed"))
+    versions = zone.inventory().where(~recorded.event.eqNullSafe("removed"))
     located = versions.withColumn("path", F.when(F.col("n_bytes").isNotNull(), archive_path()))
     files = read_files(located.repartition(parallelism(zone.spark)), zone.path).withColumns(
         {"digest": F.md5("content"), "content": F.when(recorded.isNull(), F.col("content"))}

@@ -36,6 +36,9 @@ from quayside.storage.paths import folder_name, names_in, verbatim
 class Destination(Protocol):
     """A table whose loads take effect whole or not at all: a `StoredTable` or a `JdbcTable`."""
 
+    @property
+    def exists(self) -> bool: ...
+
     def read(self) -> DataFrame: ...
 
     def mark(self, cursor: str) -> Mark: ...
@@ -95,7 +98,7 @@ def extract_increment(
     newer = _source_filter(database, destination, cursor, mark, keys)
     borders = equal_borders(database, database.relation(table, schema), cursor, partitions, newer)
     rows = db_table_scan(database, table, schema, cursor, borders=borders, where=newer)
-    if mark.has_rows:
+    if destination.exists:
         stored = [(name, kind) for name, kind in destination.read().dtypes if name in rows.columns]
         rows = rows.withColumns({name: column(name).cast(kind) for name, kind in stored})
     if range_column:

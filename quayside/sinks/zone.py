@@ -92,7 +92,7 @@ class LandingZone:
         removed = self._last_changes().where(F.col("event") == "removed")
         return removed.select(F.concat(F.lit(f"{self.path}/"), archive_path()).alias("path"))
 
-    def survey(self) -> DataFrame:
+    def inventory(self) -> DataFrame:
         """Every version that has a file or a place in the journal.
 
         ``n_bytes`` is its file's size and ``recorded`` its last journal entry; either may be null.
@@ -125,7 +125,7 @@ class LandingZone:
             ("wrong_size", size != F.col("recorded.n_bytes")),
         ]
         verdict = first_match(findings, "ok").alias("verdict")
-        return self.survey().select(*VERSION_KEY, size, verdict)
+        return self.inventory().select(*VERSION_KEY, size, verdict)
 
     def _delete_own(self, versions: DataFrame) -> None:
         folder = Folder(self.spark, self.path)
