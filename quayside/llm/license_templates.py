@@ -180,7 +180,7 @@ LOOK_ALIKES = (
     "Er kommt mit der Bahn.",
     "The Apache web server was restarted.",
     "Version 2.0 was released under pressure.",
-    "He lost his driver's license.",
+    "He lost his fishing license.",
     "The bar is licensed under local law.",
     "The park is open to the general public.",
     "A gnu is an antelope.",
