@@ -12,6 +12,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+
+SPLIT_TYPES = (NumericType, DateType, TimestampNTZType, TimestampType)
 
 
 class Database(ABC):
@@ -23,6 +26,8 @@ class Database(ABC):
     spark: SparkSession
     # How many tasks use a table at once unless told otherwise, however large the cluster is.
     connections: int = 16
+    # Whether a query without ranges is read by many tasks all the same.
+    splits_itself: bool = False
 
     @abstractmethod
     def catalog(self, schema: str | None = None) -> list[str]:
@@ -118,16 +123,22 @@ def equal_borders(
     """
     key, partitions = database.quote(split_by), partitions or database.connections
     chosen = f"FROM {relation} WHERE {where}" if where else f"FROM {relation}"
-    ends = " OR ".join(f"{key} = (SELECT {end}({key}) {chosen})" for end in ("MIN", "MAX"))
-    span = database.query(f"SELECT DISTINCT {key} FROM {relation} WHERE {ends}").collect()
-    if span and not isinstance(span[0][0], (Number, date)):
+    values = database.query(f"SELECT {key} {chosen}")
+    kind = values.schema[0].dataType
+    if not isinstance(kind, SPLIT_TYPES):
         raise TypeError(f"cannot split by {split_by}: it is not numeric, a date or a time")
-    if len(span) < 2 or partitions < 2:
+    if partitions < 2:
         return []
-    rough = range_conditions(database, key, even_borders(min(span)[0], max(span)[0], partitions))
-    values = database.query(f"SELECT {key} {chosen}", rough).toDF("value")
+    if not database.splits_itself:
+        span = database.query(f"SELECT MIN({key}) AS low, MAX({key}) AS high {chosen}")
+        low, high = span.select(F.col("low").cast(kind), F.col("high").cast(kind)).first()
+        if low == high:
+            return []
+        rough = range_conditions(database, key, even_borders(low, high, partitions))
+        values = database.query(f"SELECT {key} {chosen}", rough)
     shares = [index / partitions for index in range(1, partitions)]
-    return sorted(set(values.agg(F.percentile_approx("value", shares)).first()[0]))
+    (borders,) = values.toDF("value").agg(F.percentile_approx("value", shares)).first()
+    return sorted(set(borders or []))
 
 
 def range_conditions(database: Database, key: str, borders: Sequence[Any]) -> list[str]:

@@ -7,9 +7,8 @@ from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
-from quayside.sources.database import Database
+from quayside.sources.database import SPLIT_TYPES, Database
 
 
 class JdbcDatabase(Database):
@@ -38,8 +37,8 @@ class JdbcDatabase(Database):
             place = connection.getCatalog(), schema or connection.getSchema(), name
             found = connection.getMetaData().getPrimaryKeys(*place)
             key = dict(_records(found, "KEY_SEQ", "COLUMN_NAME")).get("1")
-        kinds = (NumericType, DateType, TimestampNTZType)
-        usable = [f.name for f in self.table(name, schema).schema if isinstance(f.dataType, kinds)]
+        fields = self.table(name, schema).schema
+        usable = [field.name for field in fields if isinstance(field.dataType, SPLIT_TYPES)]
         return key if key in usable else next(iter(usable), None)
 
     @contextmanager

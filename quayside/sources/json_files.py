@@ -24,6 +24,7 @@ from quayside.sources import json_text
 # Spark's parser stops after the first value. A file is therefore parsed as the array
 # [<body>, "<seal>"], and is whole only if the seal comes out as the second element.
 _SEAL = uuid.uuid4().hex
+TOP = "$[0]"
 
 # Reads a file's top value, or the value at a dotted path, as a type: read("bigint", "class.level").
 Reader = Callable[..., Column]
@@ -50,8 +51,8 @@ def parse_files_with(files: DataFrame, build: Callable[[Reader], Column]) -> Dat
     def build_from(read_part: Callable[[str, DataType, str], Column]) -> Column:
         return build(lambda schema, path="": read_part(*parts[str(schema), path]))
 
-    def from_variant(top: Column) -> Column:
-        return build_from(lambda _, kind, path: read_as(top, kind, f"$.{path}" if path else "$"))
+    def from_variant(parsed: Column) -> Column:
+        return build_from(lambda _, kind, path: read_as(parsed, kind, f"{TOP}.{path}".rstrip(".")))
 
     def from_value(top: Any) -> dict:
         return {
@@ -62,6 +63,7 @@ def parse_files_with(files: DataFrame, build: Callable[[Reader], Column]) -> Dat
     def finish(found: Column) -> Column:
         return build_from(lambda name, kind, _: read_described(found[name], kind))
 
+    # A dry run shows which parts are read.
     build(note)
     fields = ", ".join(f"{name}: {outline(kind, DESCRIBED)}" for name, kind, _ in parts.values())
     return parse_with_fallback(files, from_variant, from_value, f"struct<{fields}>", finish)
@@ -76,8 +78,9 @@ def parse_with_fallback(
 ) -> DataFrame:
     """Add ``document``: ``from_variant`` of the parsed body, or null if that is not valid JSON.
 
-    For a valid body that Spark refuses, ``from_value`` picks what is needed out of the Python value
-    as ``extracted_type``, and ``finish`` makes the document of that.
+    ``from_variant`` finds the body's value at the path `TOP`. For a valid body that Spark refuses,
+    ``from_value`` picks what is needed out of the Python value as ``extracted_type``, and
+    ``finish`` makes the document of that.
     """
     extracted = DataType.fromDDL(extracted_type)
 
@@ -96,9 +99,8 @@ def parse_with_fallback(
 
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_SEAL}"]')))
     is_whole = F.try_variant_get("_sealed", "$[1]", "string").eqNullSafe(_SEAL)
-    document = F.when(is_whole, from_variant(F.try_variant_get("_sealed", "$[0]", "variant"))).when(
-        F.col("_refused").isNotNull(), finish(F.col("_refused"))
-    )
+    rescued = F.when(F.col("_refused").isNotNull(), finish(F.col("_refused")))
+    document = F.when(is_whole, from_variant(F.col("_sealed"))).otherwise(rescued)
     return (
         files.withColumn("_sealed", once(sealed))
         .withColumn("_refused", parse_refused(F.when(~is_whole, F.col("body"))))

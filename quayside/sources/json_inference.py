@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 from quayside.functions.columns import distinct_names
 from quayside.functions.json_values import DESCRIBED, descend, fits
 from quayside.runtime import local_rows, materialize
-from quayside.sources.json_files import parse_with_fallback
+from quayside.sources.json_files import TOP, parse_with_fallback
 from quayside.sources.json_paths import discover_paths
 from quayside.sources.json_text import describe
 
@@ -77,12 +77,15 @@ def parse_inferred(files: DataFrame, layout: Layout) -> DataFrame:
     header, fields = ([c.keys for c in layout.part(in_header)] for in_header in (True, False))
     values = f"array<{DESCRIBED}>"
 
-    def from_variant(top: Column) -> Column:
-        def described(holder: Column, paths: list[Steps]) -> Column:
-            found = [descend(holder, keys) for keys in paths]
-            pairs = [F.struct(F.schema_of_variant(value), value.cast("string")) for value in found]
-            return F.array(*pairs).cast(values)
+    def described(holder: Column, paths: list[Steps]) -> Column:
+        found = F.array(*(descend(holder, keys) for keys in paths)).cast("array<variant>")
+        pairs = F.transform(found, lambda v: F.struct(F.schema_of_variant(v), v.cast("string")))
+        return pairs.cast(values)
 
+    def from_variant(parsed: Column) -> Column:
+        return F.transform(F.array(F.try_variant_get(parsed, TOP, "variant")), from_top)[0]
+
+    def from_top(top: Column) -> Column:
         arrays = (descend(top, keys) for keys in ((), layout.record_path))
         records = F.coalesce(*(F.try_variant_get(value, "$", "array<variant>") for value in arrays))
         return F.struct(

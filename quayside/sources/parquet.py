@@ -30,6 +30,8 @@ class ParquetDatabase(Database):
     dataset with the dumped SQLite catalog (``object_name``, ``object_type``), if there is one.
     """
 
+    splits_itself = True
+
     def __init__(
         self,
         spark: SparkSession,
