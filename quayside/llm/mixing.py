@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import column
-from quayside.llm.rows import take_copies, uniform, with_sum_before
-from quayside.llm.words import WORD
+from quayside.llm.rows import WORD, take_copies, uniform, with_sum_before
 from quayside.operators.lookup import look_up
 from quayside.runtime import materialize
 

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import column, once, total
-from quayside.llm.rows import id_and_text, whole_row
-from quayside.llm.words import WORD
+from quayside.llm.rows import WORD, id_and_text, whole_row
 
 
 @dataclass(frozen=True)

@@ -57,7 +57,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2, 1, 5, ..."""
     return mixing.plan_mix(
-        documents(spark, data_dir),
+        read_dataset(spark, data_dir, "documents"),
         mixing.cycled_weights(SOURCE_WEIGHTS),
         mixing.word_count(F.col("text")),
         max_copies=MAX_COPIES,
@@ -70,16 +70,14 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all documents by their nearest labelled examples, and name the nearest as evidence."""
+    """Score all documents by their nearest labelled examples, which are listed as evidence."""
     scores = toxicity.score_toxicity(documents(spark, data_dir), training_labels(spark, data_dir))
-    nearest = F.get("evidence", 0)
     return scores.select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        nearest["id"].alias("nearest_id"),
-        nearest["cosine"].alias("nearest_cosine"),
+        F.to_json("evidence").alias("evidence"),
     )
 
 
@@ -96,7 +94,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ledger entry, judged by the base policy and by the standard one."""
-    ledger = quality.build_ledger(documents(spark, data_dir))
+    ledger = quality.build_ledger(read_dataset(spark, data_dir, "documents"))
     return quality.apply_policy(ledger).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality.BASE_POLICY.keeps(F.col("failures"))).alias("base_failed"),
@@ -109,8 +107,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(documents(spark, data_dir)).select(
         *("doc_id", "license", "usage"),
         F.array_join("families", ",").alias("families"),
-        F.size("findings").cast("bigint").alias("n_findings"),
-        F.array_max("findings.probability").alias("probability"),
+        F.to_json("findings").alias("findings"),
     )
 
 

@@ -16,8 +16,6 @@ import xxhash
 
 from quayside.llm.batches import borders_of, sorted_distinct
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
 _BETWEEN_TERMS = r"[^\pL\pN\pM]+"
 # 2**64 divided by the golden ratio, an odd multiplier that spreads bits well.
 _SPREAD = 0x9E3779B97F4A7C15
