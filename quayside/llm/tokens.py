@@ -12,14 +12,16 @@ from quayside.llm.words import split_words
 
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 2000
-_PROBE = " It's 42,\tsee:  a b\r\n\nÉté\v.\f. "
+_PROBE = " It's 42,\tsee:  a b\r\n\nÉté\v.\f. Some WORDS, Mr. Zqxjv."
+_STOPS = ".,"
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives without added special tokens.
 
     Where white space only separates tokens, each distinct word is encoded once and remembered,
-    which is several times faster. Other tokenizers get the texts as they are.
+    which is several times faster. A tokenizer for which that changes the ids of a probe, as it
+    does for any that keeps case or spaces, gets the texts as they are.
     """
 
     def __init__(self, definition: str):
@@ -27,18 +29,23 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = self._tokenizer.get_vocab_size()
-        by_word = [token for word in _PROBE.split() for token in self._ids(word)]
-        self._encodes_by_word = self._ids(_PROBE) == by_word
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        by_word, _ = self._encode_by_word(pa.array([_PROBE]))
+        self._encodes_by_word = by_word.tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the borders between the texts."""
-        if not self._encodes_by_word:
-            ids = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
-            return np.concatenate(ids), borders_of([len(part) for part in ids])
+        if self._encodes_by_word:
+            return self._encode_by_word(texts)
+        ids = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
+        return np.concatenate(ids), borders_of([len(part) for part in ids])
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        return words.replaced_by(self._ids_of_words(words.vocabulary.cast(pa.string())))
+        parts = split_words(_plain_spellings(words.vocabulary.cast(pa.string())))
+        ids, borders = parts.replaced_by(self._ids_of_words(parts.vocabulary))
+        return words.replaced_by(pa.LargeListArray.from_arrays(borders, ids))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -64,3 +71,14 @@ class Encoder:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         return pa.LargeListArray.from_arrays(borders_of(lengths), np.array(encoded.ids, np.uint32))
+
+
+def _plain_spellings(words: pa.Array) -> pa.Array:
+    """Spell ``Word,`` as ``word ,`` so that the variants of a word of letters are encoded once."""
+    letters = pc.ascii_rtrim(words, _STOPS)
+    respelled = pc.ascii_lower(words)
+    for stop in _STOPS:
+        respelled = pc.replace_substring(respelled, stop, f" {stop}")
+    n_stops = pc.subtract(pc.binary_length(words), pc.binary_length(letters))
+    is_plain = pc.and_(pc.utf8_is_alpha(letters), pc.less_equal(n_stops, 1))
+    return pc.if_else(is_plain, respelled, words)
