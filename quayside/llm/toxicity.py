@@ -30,9 +30,10 @@ from quayside.runtime import materialize, materialize_counted
 
 # Besides whole words, their beginnings are terms: a stemmer that needs no language.
 _STEM_LENGTHS = (4, 5, 7)
-# A term is kept if it raises the odds so much, and if its G statistic is more than chance gives to
-# the best of as many terms as there are examples.
+# A term is kept if it raises the odds so much, and if its G statistic is significant at this level
+# after a Bonferroni correction for as many terms as there are examples.
 _MIN_ODDS_RATIO = 8.0
+_SIGNIFICANCE = 0.05
 # All other words of a text count as one more term of this weight. Without it the cosine could not
 # tell a text with one stray term from a text full of them.
 _OTHER_WORDS = 8.0
@@ -67,9 +68,9 @@ def score_toxicity(
     ``toxic`` and ``cosine``, nearest first) and ``text_hash``. A score depends on the text alone,
     so null and repeated ids pass through, and ties between neighbours are broken by their texts.
 
-    A text that is null, empty or without a kept term has no neighbours and gets the rate of such
-    examples. Labels that are null or have no document are ignored; conflicting ones count as toxic.
-    Without any example every score is 0. An empty table gives no rows.
+    A text that is null, empty or without a kept term has no neighbours, is nobody's neighbour, and
+    gets the rate of such examples. Labels that are null or have no document are ignored;
+    conflicting ones count as toxic. Without examples every score is 0. An empty table has no rows.
     """
     spark = docs.sparkSession
     texts, known = (
@@ -87,7 +88,7 @@ def score_toxicity(
     terms = _telling_terms(examples, max_terms)
     vectors = materialize(_term_counts(texts, terms))
     example_vectors = materialize(_term_counts(examples, terms))
-    indexed = _within_postings(example_vectors, max_postings)
+    indexed = _within_postings(example_vectors.where(F.size("terms") > 0), max_postings)
     voters = per_worker(spark, Voters, indexed, _idf(vectors, len(terms)), k)
 
     slope, intercept = _calibrate(example_vectors, voters)
@@ -250,7 +251,7 @@ def _telling_terms(examples: DataFrame, most: int) -> list[str]:
         examples.mapInArrow(_count_holders, "term string, in_toxic bigint, in_clean bigint")
         .groupBy("term")
         .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
-        .where(raises_odds & (g >= 2 * math.log(toxic + clean)))
+        .where(raises_odds & (g >= 2 * math.log((toxic + clean) / _SIGNIFICANCE)))
         .orderBy(g.desc(), "term")
         .limit(most)
     )
