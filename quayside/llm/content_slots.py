@@ -66,10 +66,12 @@ def _remove_furniture(node: Node, prose: Prose, all_prose: float) -> None:
     def is_furniture(child: Node) -> bool:
         if child.tally is not None:
             return _is_links(child) and (node.tag == "li" or node.tag not in PROSE_TAGS)
-        words = set(child.label.split())
+        words = {child.tag, *child.words}
         if child.tag in _FURNITURE_TAGS or not words & _FURNITURE_WORDS:
             return child.tag in _FURNITURE_TAGS
         # A label such as "with-sidebar" may belong to the element that holds the article.
+        if child.tag in ("article", "main") and child.find("h1"):
+            return False
         signs = ("main", "h1") if words & _COMMENT_WORDS else ("main", "h1", "article")
         return not (child.find(*signs) and _weight(child, prose) >= all_prose / 2)
 
@@ -78,7 +80,7 @@ def _remove_furniture(node: Node, prose: Prose, all_prose: float) -> None:
         if not is_furniture(child):
             _remove_furniture(child, prose, all_prose)
             kept.append(child)
-        elif node.tag in ("article", "main") and "header" in child.label.split():
+        elif node.tag in ("article", "main") and "header" in {child.tag, *child.words}:
             kept += child.find("h1")
     node.children = kept
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from string import digits
 from typing import NamedTuple
 
 # A label and the children's shapes. A label is the tag followed by the words of class, id and role.
@@ -44,6 +45,7 @@ _MARKUP = re.compile(
            | [!?/][^>]*(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_LABEL_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -86,12 +88,13 @@ def parse_page(html: str) -> Page:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """Numbers are left out, since they name a page and not a part of the layout."""
+    """Bare numbers, and those that end an id, name an item and not a part of the layout."""
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            words.update(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", value))
+            found = (word.lower() for word in _LABEL_WORD.findall(value) if not word.isdigit())
+            words.update(word.rstrip(digits) if name == "id" else word for word in found)
         elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
             words.add("invisible")
     return " ".join([tag, *sorted(words)])

@@ -25,7 +25,7 @@ from quayside.llm.wrappers import Node
 from quayside.operators.lookup import look_up
 
 _MERGE_SALTS = 256
-_REMEMBERED_LAYOUTS = 1024
+_REMEMBERED_SITES, _REMEMBERED_LAYOUTS = 128, 512
 
 
 def induce_wrappers(
@@ -130,18 +130,20 @@ def _wrapper_rows(rows: list[tuple[str, int, str]]) -> Iterator[pa.RecordBatch]:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    read_wrapper = lru_cache(_REMEMBERED_SITES)(wrappers.from_json)
+
     @lru_cache(_REMEMBERED_LAYOUTS)
     def known_layout(shape: Shape, wrapper: str) -> list[int] | None:
         """The content of a shape that the wrapper covers does not depend on the page."""
         tree = wrappers.tree_of(shape, repeat(0))
-        return content_slots(tree) if _adopt_tallies(tree, wrapper) else None
+        return content_slots(tree) if _adopt_tallies(tree, read_wrapper(wrapper)) else None
 
     def main_text(page: Page, wrapper: str | None) -> str:
         slots = known_layout(page.shape, wrapper) if wrapper else None
         if slots is None:
             tree = wrappers.tree_of(page.shape, iter(wrappers.tally_slots([page])))
             if wrapper:
-                _adopt_tallies(tree, wrapper)
+                _adopt_tallies(tree, read_wrapper(wrapper))
             slots = content_slots(tree)
         blocks = sorted(block for slot in slots for block in page.slots[slot])
         return "\n\n".join([page.blocks[block] for block in blocks])
@@ -152,10 +154,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _adopt_tallies(tree: Node, wrapper: str) -> bool:
+def _adopt_tallies(tree: Node, wrapper: Node) -> bool:
     """Give a page's slots the tallies of the site's matching ones; tell whether all found one."""
     unmatched = set(tree.slots())
-    for known, slot in wrappers.match_trees(wrappers.from_json(wrapper), tree)[1]:
+    for known, slot in wrappers.match_trees(wrapper, tree)[1]:
         slot.tally = known.tally
         unmatched.discard(slot)
     return not unmatched

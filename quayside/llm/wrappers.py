@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from string import digits
 
 import numpy as np
 import xxhash
@@ -29,11 +30,12 @@ PAGES, BLOCKS, CHARS, LINK_CHARS, _SIGNS = 0, 1, 2, 3, slice(4, None)
 class Node:
     """An element with ``children``, or a text slot with a ``tally``."""
 
-    __slots__ = ("label", "tag", "children", "tally")
+    __slots__ = ("label", "tag", "words", "children", "tally")
 
     def __init__(self, label: str, children: list[Node], tally: np.ndarray | None = None):
         self.label, self.children, self.tally = label, children, tally
-        self.tag = label.partition(" ")[0]
+        self.tag, *words = label.split()
+        self.words = {word.rstrip(digits) for word in words}
 
     def slots(self) -> Iterator[Node]:
         if self.tally is not None:
@@ -103,10 +105,8 @@ def match_trees(ours: Node, theirs: Node) -> tuple[int, list[tuple[Node, Node]]]
     Nodes can pair if their tags are equal and their labels are equal or share another word. Equal
     labels score higher.
     """
-    if ours.label != theirs.label:
-        shared = set(ours.label.split()[1:]) & set(theirs.label.split()[1:])
-        if ours.tag != theirs.tag or not shared:
-            return 0, []
+    if ours.label != theirs.label and (ours.tag != theirs.tag or not ours.words & theirs.words):
+        return 0, []
     # Each cell holds a score and a linked list of the children's pairings that reach it.
     row = [(0, None)] * (len(theirs.children) + 1)
     for our_child in ours.children:

@@ -27,6 +27,8 @@ LAYOUTS = {
     "unlabelled": "<main><header><h1>{title}</h1><div>{other}</div></header>{body}<div class=k>"
     + "<div class=m><b>reader {no}</b> 1 May<p>{comments}</div>" * 2
     + "<div class=n><h3><a href=/>{other}</a></h3><p>{other}</div>" * 3,
+    "hashed": "<div class=c1><p>{notice}</div><div class=c2><h1>{title}</h1></div>"
+    "<div class='c3 e4ad71'>{body}</div><div class=ad2>{other}</div>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{other}<tr><td>{notice}</table>",
 }
 
