@@ -29,7 +29,7 @@ from quayside.operators.lookup import look_up
 from quayside.runtime import materialize
 
 ID_TYPE = "<u4"
-_SHARE_UNITS = 1 << 30
+_SHARE_UNITS = 1 << 26
 _CARRIED = ["id", "copy", "source", "doc_tokens"]
 _PIECE = "start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
 

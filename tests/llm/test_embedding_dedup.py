@@ -38,7 +38,8 @@ def test_work_per_row_grows_far_slower_than_the_group():
 
 
 @pytest.mark.parametrize("tile_rows", [12, 300], ids=["cells", "tiles"])
-def test_links_equal_brute_force(spark, tile_rows):
+def test_links_equal_brute_force(spark, tile_rows, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     random = np.random.default_rng(3)
     origins = units(random.normal(size=(500, 32)))
     near = at_cosine(origins[:300], random.uniform(0.91, 0.95, (300, 1)), random)

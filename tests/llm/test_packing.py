@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from quayside.llm import tokens
 from quayside.llm.packing import RoundRobin, assemble_windows, pack_by_mixture
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
-from tests.support import assert_rows
+from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, documents, prose
+from tests.support import assert_rows, failing_once, frame
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
@@ -68,7 +68,7 @@ def test_deficits_do_not_build_up_over_billions_of_windows():
 
 def test_windows_hold_the_target_shares_while_the_sources_last(spark):
     rows = [(no, prose(no, 5 + no % 40), "abc"[no % 3]) for no in range(300)]
-    docs = documents(spark, *rows).repartition(5)
+    docs = failing_once(frame(spark, DOCUMENTS, *rows).repartition(5))
     weights = {"a": 4, "b": 2, "c": 1}
     packed = pack_by_mixture(docs, tokenizer_file(), 2, window=100, weights=weights)
     pieces, held = packed.collect(), defaultdict(Counter)

@@ -27,7 +27,9 @@ def folder(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_the_decisions_of_every_stage_reach_the_windows(spark, folder):
+def test_the_decisions_of_every_stage_reach_the_windows(spark, folder, configure):
+    # As in a corpus of which no table is small enough to be broadcast.
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     pieces = corpus_pipeline.run(spark, folder).collect()
     check_windows(pieces, 4096)
     copies = Counter(piece.doc_id for piece in pieces if piece.start == 0)

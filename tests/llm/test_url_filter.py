@@ -47,7 +47,8 @@ def test_hosts_borrow_from_their_domain_until_they_have_evidence_of_their_own(sp
     assert rates["new.fine1.co.uk"] < rates["unlucky.fine1.co.uk"] < rates["hacked.fine2.co.uk"]
 
 
-def test_shrunk_rates_beat_raw_ones_and_the_bound_holds(spark):
+def test_shrunk_rates_beat_raw_ones_and_the_bound_holds(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     random, truth, rows = np.random.default_rng(8), {}, []
     for domain, mean in enumerate(random.beta(2, 4, 60)):
         for no, rate in enumerate(random.beta(20 * mean, 20 * (1 - mean), 10)):
