@@ -163,6 +163,11 @@ def _object_sync(task: _Task) -> int:
     return mirror.state().dropna(subset="digest").count()
 
 
+def _object_download(task: _Task) -> int:
+    copies = object_loads.download_folder(task.spark, task.source["root"], task.prefix, task.root)
+    return copies.listing("").count()
+
+
 def _feed_download(task: _Task) -> int:
     servers = open_feeds(task.spark, task.source)
     if "range" in task.settings:
@@ -175,6 +180,8 @@ def _feed_download(task: _Task) -> int:
 
 def _feed_landing(task: _Task) -> int:
     servers, zone = open_feeds(task.spark, task.source), LandingZone(task.spark, task.root)
+    if task.settings.get("repair"):
+        feed_landing.repair_zone(servers, zone)
     if zone.versions().isEmpty():
         feed_landing.feed_backfill(servers, zone, task.settings.get("initial_versions", 10))
     else:
@@ -204,6 +211,7 @@ _KINDS: dict[str, Callable[[_Task], int]] = {
     "object_snapshot": _object_snapshot,
     "object_dated_load": _object_dated_load,
     "object_sync": _object_sync,
+    "object_download": _object_download,
     "feed_download": _feed_download,
     "feed_landing": _feed_landing,
     "feed_import": _feed_import,

@@ -70,6 +70,19 @@ def test_a_feed_task_starts_with_a_backfill_and_then_follows_the_pointer(
     assert_rows(held, [(2, 1), (4, 4), (3, 5)])
 
 
+def test_a_later_run_can_repair_the_zone_and_copy_it_as_files(spark, config, root):
+    config["tasks"]["feeds"]["repair"] = True
+    source = {"root": root, "prefix": "gtfs/feed_id="}
+    config["tasks"]["copy"] = {"kind": "object_download", "source": source}
+    run_tasks(spark, config, root, DAY, only=["feeds"])
+    (landed,) = Path(root).rglob("feed.zip")
+    landed.unlink()
+    for task in ("feeds", "copy"):
+        run_tasks(spark, config, root, DAY.replace(day=9), only=[task])
+    restored, copied = (file.read_bytes() for file in Path(root).rglob("feed.zip"))
+    assert restored == copied
+
+
 def test_the_command_line_runs_chosen_tasks(spark, config, tmp_path, root, capsys):
     config["tasks"]["numbers"]["sheet"] = "${sheet}"
     path = tmp_path / "tasks.json"
