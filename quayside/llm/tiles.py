@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import groups
 from quayside.operators.components import connected_components
-from quayside.operators.groups import with_group_totals
 from quayside.operators.lookup import look_up
 
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -99,9 +98,9 @@ def sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def least_ids(links: DataFrame) -> DataFrame:
     """For each ``id`` that links lead to a smaller one, the least of them as ``component_id``."""
-    labelled = with_group_totals(
-        connected_components(links), ["label"], "node", component_id=(F.min, F.col("node"))
-    )
+    labels = connected_components(links)
+    least = labels.groupBy("label").agg(F.min("node").alias("component_id"))
+    labelled = look_up(labels, least, ["label"], "node")
     return labelled.where(F.col("node") != F.col("component_id")).select(
         F.col("node").alias("id"), "component_id"
     )
