@@ -10,7 +10,8 @@ full shingle sets, in three steps that keep large groups of copies cheap:
 1. Equal sets are reduced to one.
 2. Every member of a bucket is compared with the bucket's first member.
 3. Where a bucket still spans several components, the members outside its largest component are
-   compared with all the others. So no link inside a bucket is lost.
+   compared with all the others, unless too many of their shingles are theirs alone for any link.
+   So no link inside a bucket is lost.
 """
 
 from __future__ import annotations
@@ -33,13 +34,15 @@ from quayside.llm.tiles import Columns, deal_tiles, least_ids, map_tiles, sides,
 from quayside.llm.words import shingle_sets
 from quayside.operators.components import connected_components
 from quayside.operators.lookup import look_up
-from quayside.runtime import materialize, materialize_result
+from quayside.runtime import materialize, materialize_counted, materialize_result
 
 _PERMUTATIONS_PER_BAND = 4
 _SHINGLES_PER_STEP = 1024
 # A block holds about so many shingles, and each document counts as 500 more.
 _BLOCK_SHINGLES = 500_000
 _DOCUMENT_OVERHEAD = 500
+# With more blocks of probes than this in a bucket, counting shingles is cheaper than comparing.
+_CROWD_BLOCKS = 4
 
 
 class MinMaxHasher:
@@ -154,7 +157,8 @@ def _links(texts: DataFrame, signed: DataFrame, width: int, threshold: Fraction)
     )
     to_first = _confirm(stars, F.col("id") == F.col("bucket"), sets, threshold)
     labels = materialize(connected_components(to_first).toDF("id", "label"))
-    across = _confirm(_unsettled(members, labels), F.col("label") != F.col("main"), sets, threshold)
+    unsettled = _without_loners(_unsettled(members, labels), sets, threshold)
+    across = _confirm(unsettled, F.col("is_probe"), sets, threshold)
     return classed.where(is_copy).select("id", "first").union(labels).union(across)
 
 
@@ -168,7 +172,11 @@ def _first_of_shared(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the ``main`` one of the bucket."""
+    """The members of buckets that span several components; all outside the largest are probes.
+
+    Buckets in which the same component has the majority are merged, so that a large group of near
+    copies is read once and not once per band.
+    """
     rest = look_up(members.where(F.col("id") != F.col("first")), labels, ["id"], "bucket").select(
         "bucket", "id", "n_shingles", F.coalesce("label", "id").alias("label")
     )
@@ -176,18 +184,61 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
         rest.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("parts"))
-        .where(F.col("parts") > 1)
+        .agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("size"))
+        .where(F.col("main.count") < F.col("size"))
     )
-    return materialize(look_up(rest, split.drop("parts"), ["bucket"], "id", "inner"))
+    main, has_majority = F.col("main.label"), 2 * F.col("main.count") >= F.col("size")
+    return materialize(
+        look_up(rest, split, ["bucket"], "id", "inner")
+        .withColumn("bucket", F.when(has_majority, F.xxhash64(main)).otherwise(F.col("bucket")))
+        .select(*rest.columns, (F.col("label") != main).alias("is_probe"))
+        .distinct()
+    )
+
+
+def _without_loners(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Thin out the crowded buckets that a widely shared passage makes, without losing a link.
+
+    A link needs ``threshold`` of a document's shingles to be in the other one too. So a document
+    in which more than the rest is held by nobody else in the crowd has no link there.
+    """
+    crowded, n_crowded = materialize_counted(
+        members.where("is_probe")
+        .groupBy("bucket")
+        .agg((F.sum(_weight()) > _CROWD_BLOCKS * _BLOCK_SHINGLES).alias("is_crowded"))
+        .where("is_crowded")
+    )
+    if not n_crowded:
+        return members
+    flagged = look_up(members, crowded, ["bucket"], "id")
+    crowd = flagged.where("is_crowded").groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
+    repeated_ids = sets.groupBy("id").count().where("count > 1")
+    shareable = F.col("n_shingles") - F.col("count")
+    loners = (
+        look_up(sets, crowd.select("id"), ["id"], "id", "left_semi")
+        .mapInArrow(_single_shingles, "id bigint, shingle bigint")
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("id")
+        .count()
+        .join(crowd, "id")
+        .join(repeated_ids, "id", "left_anti")
+        .where(shareable * threshold.denominator < F.col("n_shingles") * threshold.numerator)
+        .select("id", F.lit(True).alias("is_crowded"))
+    )
+    return materialize(look_up(flagged, loners, ["id", "is_crowded"], "id", "left_anti"))
+
+
+def _weight() -> Column:
+    return F.col("n_shingles") + _DOCUMENT_OVERHEAD
 
 
 def _confirm(
     members: DataFrame, is_probe: Column, sets: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """Links between the ``label``s of similar members, from comparing probes with their buckets."""
-    weight = F.col("n_shingles") + _DOCUMENT_OVERHEAD
-    tiles = deal_tiles(members, weight, _BLOCK_SHINGLES, is_probe)
+    tiles = deal_tiles(members, _weight(), _BLOCK_SHINGLES, is_probe)
     places = tiles.select("id", "label", "tile", "left", "right")
     filled = look_up(sets, places, ["id"], "id", "inner")
     return map_tiles(filled, partial(_spanning_links, threshold), "a bigint, b bigint")
@@ -216,6 +267,12 @@ def _sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"id": batch["id"], "shingles": shingles})
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "shingles"):
+        shingles, borders = from_binary(batch["shingles"], np.int64)
+        yield pa.record_batch({"id": batch["id"].take(owners_of(borders)), "shingle": shingles})
+
+
 def _spanning_links(threshold: Fraction, tile: pa.RecordBatch) -> Columns:
     """Compare left rows with right rows, but never two that are connected already."""
     shingles, borders = from_binary(tile["shingles"], np.uint64)

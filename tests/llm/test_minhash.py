@@ -12,7 +12,7 @@ from quayside.llm import minhash
 from quayside.llm.tiles import deal_tiles
 from quayside.llm.words import shingle_sets
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, least_reachable, numbered, prose
-from tests.support import assert_rows, bag, frame
+from tests.support import assert_rows, bag, frame, shuffled_bytes
 
 
 def shingles_of(text, width):
@@ -54,6 +54,7 @@ def test_least_and_greatest_values_both_estimate_the_similarity():
 
 def test_groups_equal_brute_force_when_buckets_are_cut_into_tiles(spark, monkeypatch):
     monkeypatch.setattr(minhash, "_BLOCK_SHINGLES", 12_000)
+    monkeypatch.setattr(minhash, "_CROWD_BLOCKS", 0.3)
     crowd, passage, run = prose("crowd", 100), prose("passage", 70), prose("run", 600).split()
     texts = [
         # Many of these lie just on either side of the threshold, and their origin is absent.
@@ -67,6 +68,18 @@ def test_groups_equal_brute_force_when_buckets_are_cut_into_tiles(spark, monkeyp
     assert_rows(found, by_brute_force(texts, 3, Fraction(85, 100)))
 
 
+def test_a_passage_in_every_document_costs_no_more_than_linear_traffic(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_BLOCK_SHINGLES", 5_000)
+    passage, traffic = prose("passage", 100), []
+    for n_docs in (500, 2000):
+        docs = numbered(spark, [f"{passage} {prose(seed, 22)}" for seed in range(n_docs)])
+        before = shuffled_bytes(spark)
+        found = minhash.find_near_duplicates(docs, shingle_words=3, threshold=0.85)
+        assert found.where("kept").count() == n_docs
+        traffic.append(shuffled_bytes(spark) - before)
+    assert traffic[1] < 5 * traffic[0]
+
+
 def test_every_probe_meets_every_other_member_in_exactly_one_small_tile(spark):
     rows = [(1, no, no < 12) for no in range(100)] + [(2, 100 + no, no < 2) for no in range(4)]
     members = frame(spark, "bucket bigint, id bigint, probe boolean", *rows)
