@@ -50,11 +50,13 @@ def train_license_classifier(
     text, between = F.col("text"), F.lit(separator)
     n_separators = (F.length(text) - F.length(F.replace(text, between))) / len(separator)
     chosen = F.pmod(F.hash(text), n_separators.cast("int") + 1) + 1
-    sample = bounded_sample(texts, texts.count(), max_background, "text")
     paragraph = F.col("paragraph")
-    background = sample.select(F.split_part(text, between, chosen).alias("paragraph")).where(
-        (F.length(paragraph) <= _MAX_BACKGROUND_CHARS) & ~paragraph.rlike(_LICENCE_CUES)
+    offered = texts.select(
+        F.xxhash64(text).alias("text_hash"), F.split_part(text, between, chosen).alias("paragraph")
     )
+    short = offered.where(F.length(paragraph) <= _MAX_BACKGROUND_CHARS)
+    sample = bounded_sample(short, texts.count(), max_background, "text_hash")
+    background = sample.where(~paragraph.rlike(_LICENCE_CUES))
     return train(sorted({row.paragraph for row in background.collect()}))
 
 
