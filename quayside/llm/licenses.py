@@ -54,7 +54,9 @@ def train_license_classifier(
     offered = texts.select(
         F.xxhash64(text).alias("text_hash"), F.split_part(text, between, chosen).alias("paragraph")
     )
-    short = offered.where(F.length(paragraph) <= _MAX_BACKGROUND_CHARS)
+    # Not a filter, which Spark would evaluate on every document before it samples.
+    is_short = F.length(paragraph) <= _MAX_BACKGROUND_CHARS
+    short = offered.withColumn("paragraph", F.when(is_short, paragraph))
     sample = bounded_sample(short, texts.count(), max_background, "text_hash")
     background = sample.where(~paragraph.rlike(_LICENCE_CUES))
     return train(sorted({row.paragraph for row in background.collect()}))
