@@ -256,13 +256,6 @@ class StoredTable:
         return f"{self.path}/_receipts/{load_no:06d}.json"
 
 
-def _by_folder(files: Iterable[str]) -> defaultdict[str, set[str]]:
-    grouped = defaultdict(set)
-    for file in files:
-        grouped[file.split("/")[0]].add(file)
-    return grouped
-
-
 def _is_in(expression: str, files: Collection[str]) -> Column:
     """``Column.isin`` would call the JVM once per file. The names are already URL-encoded."""
     listed = ", ".join(f"'{file}'" for file in files)
