@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,20 @@ _BYTES_PER_ENTRY = 48
 _HOT_KEYS = 10_000
 _SALTS_PER_PARTITION = 8
 _SAMPLE = 0.01
+# A Bloom filter is made of Spark's bitmaps, which hold 2**15 bits each. A key sets three bits of
+# one bitmap. With the fewest bits per key, about half of the other keys still pass.
+_BITMAP_WIDTH = 15
+_BITS_SET = 3
+_FEWEST_BITS_PER_KEY, _MOST_BITS_PER_KEY = 2, 16
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "left",
+    few_match: bool = False,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys``, where null matches null.
 
@@ -28,15 +40,59 @@ def look_up(
     they are. Beyond that both sides are shuffled, and each frequent key is dealt over as many
     tasks as its share of the rows calls for; ``row_id`` is a column that varies within a key,
     or a key itself if none is frequent. ``how`` is a left, inner, semi or anti join.
+
+    ``few_match`` suits wide rows that mostly have no match. While a Bloom filter of the keys fits
+    in 32 MB, up to about 130 million of them, only the rows that pass it are shuffled. The result
+    is the same, but a left or anti join then reads ``rows`` once more.
     """
     measured = Observation()
     row_bytes = total([_bytes(field) for field in table.schema]) + _BYTES_PER_ENTRY
-    table = materialize(table.observe(measured, F.sum(row_bytes).alias("bytes")))
-    if (measured.get["bytes"] or 0) <= _broadcast_limit(rows.sparkSession):
+    sizes = F.sum(row_bytes).alias("bytes"), F.count("*").alias("rows")
+    table = materialize(table.observe(measured, *sizes))
+    limit = _broadcast_limit(rows.sparkSession)
+    if (measured.get["bytes"] or 0) <= limit:
         return _join(rows, F.broadcast(table), keys, how)
-    if row_id in keys:
-        return _join(rows, table, keys, how)
-    return _salted_join(rows, table, keys, row_id, how)
+
+    def shuffled(some: DataFrame) -> DataFrame:
+        if row_id in keys:
+            return _join(some, table, keys, how)
+        return _salted_join(some, table, keys, row_id, how)
+
+    n_keys = measured.get["rows"]
+    # Equal values of different types hash differently.
+    hash_alike = all(rows.schema[key].dataType == table.schema[key].dataType for key in keys)
+    if not (few_match and hash_alike and n_keys * _FEWEST_BITS_PER_KEY <= 8 * limit):
+        return shuffled(rows)
+    passed, absent = _screen(rows, table, keys, min(n_keys * _MOST_BITS_PER_KEY, 8 * limit))
+    if how in ("inner", "left_semi"):
+        return shuffled(passed)
+    return shuffled(passed).union(_join(absent, table.limit(0), keys, how))
+
+
+def _screen(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], n_bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key surely is not."""
+    number, bitmap = (free_name(rows.columns, name) for name in ("_bitmap_no", "_bitmap"))
+    hashed = F.xxhash64(*map(column, keys))
+    *low, high = (F.shiftrightunsigned(hashed, _BITMAP_WIDTH * n) for n in range(_BITS_SET + 1))
+    places = [bits.bitwiseAND((1 << _BITMAP_WIDTH) - 1) for bits in low]
+    chosen = high % max(n_bits >> _BITMAP_WIDTH, 1)
+    bitmaps = (
+        table.select(chosen.alias(number), F.explode(F.array(*places)).alias("place"))
+        # Otherwise every task would send its own copy of the whole filter.
+        .repartition(number)
+        .groupBy(number)
+        .agg(F.bitmap_construct_agg("place").alias(bitmap))
+    )
+
+    def is_set(place: Column) -> Column:
+        byte = F.substring(bitmap, F.shiftright(place, 3).cast("int") + 1, 1)
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
+
+    passes = reduce(and_, map(is_set, places)).eqNullSafe(True)
+    paired = rows.withColumn(number, chosen).join(F.broadcast(materialize(bitmaps)), number, "left")
+    return paired.where(passes).drop(number, bitmap), paired.where(~passes).drop(number, bitmap)
 
 
 def _salted_join(

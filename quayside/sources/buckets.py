@@ -107,7 +107,7 @@ def _flag_newest(changes: DataFrame, **among: Column) -> DataFrame:
     """The writes, flagged by whether each is its key's newest change among those of a condition.
 
     Keys that changed more than once are found from the narrow columns and looked up during the
-    scan, so the bytes are shuffled only if such keys are too many to broadcast.
+    scan. If they are too many to broadcast, a Bloom filter spares most other bytes the shuffle.
     """
     version = F.struct(*VERSION_ORDER)
     newest = [F.max(F.when(condition, version)).alias(name) for name, condition in among.items()]
@@ -115,5 +115,6 @@ def _flag_newest(changes: DataFrame, **among: Column) -> DataFrame:
     writes = changes.dropna(subset="content")
     is_only = F.col("_n_changes").isNull()
     flags = {name: when & (is_only | (version == F.col(name))) for name, when in among.items()}
-    flagged = look_up(writes, by_key.where("_n_changes > 1"), ["object_key"], "version_id")
+    rewritten = by_key.where("_n_changes > 1")
+    flagged = look_up(writes, rewritten, ["object_key"], "version_id", few_match=True)
     return flagged.withColumns(flags).drop("_n_changes")
