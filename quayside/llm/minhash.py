@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import column
 from quayside.llm.batches import borders_of, from_binary, owners_of, slices, to_binary
-from quayside.llm.rows import id_and_text, take_copies
+from quayside.llm.rows import id_and_text, take_copies, whole_row
 from quayside.llm.tiles import Columns, deal_tiles, least_ids, map_tiles, sides, verdict_columns
 from quayside.llm.words import shingle_sets
 from quayside.operators.components import connected_components
@@ -121,18 +121,22 @@ def drop_near_duplicates(
     """Keep one row of each group that `find_near_duplicates` finds, with its columns unchanged.
 
     Of several rows with a kept id, one stays, chosen by its text. Rows with a null id all stay.
+    Only the ids that lose a row are looked up, so a document without copies is merely scanned.
     """
     found = find_near_duplicates(
         id_and_text(docs, id_column, text_column), shingle_words, threshold, id_column="id"
     )
-    wanted = (
-        found.where(F.col("kept") & F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("key"))
-        .agg(F.lit(1).alias("copies"), F.count("*").alias("n_rows"))
+    losing = materialize(
+        found.dropna(subset="id")
+        .groupBy(F.col("id").alias("key"), "kept")
+        .count()
+        .where("NOT kept OR count > 1")
     )
-    key = column(id_column).cast("bigint")
-    kept = take_copies(docs, key, materialize(wanted), prefer=F.xxhash64(column(text_column)))
-    return kept.union(docs.where(key.isNull()))
+    key, prefer = column(id_column).cast("bigint"), F.xxhash64(column(text_column))
+    keyed = docs.select(key.alias("key"), prefer.alias("prefer"), whole_row(docs))
+    untouched = look_up(keyed, losing.select("key"), ["key"], "prefer", "left_anti", few_match=True)
+    once_each = losing.where("kept").select("key", F.lit(1).alias("copies"))
+    return untouched.select("row.*").union(take_copies(docs, key, once_each, prefer))
 
 
 def _links(texts: DataFrame, signed: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -145,7 +149,8 @@ def _links(texts: DataFrame, signed: DataFrame, width: int, threshold: Fraction)
     members = materialize(
         look_up(banded, _first_of_shared(banded, "bucket"), ["bucket"], "id", "inner").distinct()
     )
-    candidates = look_up(texts, members.select("id").distinct(), ["id"], "id", "left_semi")
+    member_ids = members.select("id").distinct()
+    candidates = look_up(texts, member_ids, ["id"], "id", "left_semi", few_match=True)
     sets = materialize(candidates.mapInArrow(partial(_sets, width), "id bigint, shingles binary"))
 
     ends = F.array(F.struct("id", "n_shingles"), F.struct(F.col("first").alias("id"), "n_shingles"))

@@ -3,18 +3,19 @@
 After Rosén, "On sampling with probability proportional to size" (1997). Every document first gets
 the whole copies that its source is certain to need. For the rest of the target, documents are
 ranked by random odds divided by their inclusion odds, and taken in that order until the sample has
-its fixed size. No Python runs on the executors, and no text is shuffled to draw the sample.
+its fixed size. No Python runs on the executors, and texts are drawn and copied where they lie.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import column
-from quayside.llm.rows import WORD, take_copies, uniform, with_sum_before
+from quayside.functions.columns import column, once
+from quayside.llm.rows import WORD, repeated, take_copies, uniform, whole_row, with_sum_before
 from quayside.operators.lookup import look_up
 from quayside.runtime import materialize
 
@@ -71,12 +72,8 @@ def plan_mix(
         .alias("preference"),
     )
     sized = materialize(sized).withColumn("preference", F.coalesce("preference", F.log1p("size")))
-    sources = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("mass")
-    )
-    targets = _targets(sources, weight, budget, max_copies)
     return (
-        _drawn(_ranked(look_up(sized, targets, ["source"], "id"), seed))
+        _sample(sized, weight, budget, max_copies, seed)
         .withColumn("copies", F.col("whole_copies") + F.col("drawn").cast("bigint"))
         .select(
             F.col("id").alias(id_column),
@@ -86,6 +83,17 @@ def plan_mix(
     )
 
 
+def _sample(
+    sized: DataFrame, weight: Column, budget: float | None, max_copies: int, seed: int
+) -> DataFrame:
+    """Add to each row its source's figures, its ``rank`` and whether it is ``drawn``."""
+    sources = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("mass")
+    )
+    targets = _targets(sources, weight, budget, max_copies)
+    return _drawn(_ranked(look_up(sized, targets, ["source"], "id"), seed))
+
+
 def _targets(
     sources: DataFrame, weight: Column, budget: float | None, max_copies: int
 ) -> DataFrame:
@@ -173,13 +181,33 @@ def mix_documents(
 ) -> DataFrame:
     """The mix itself, by words: each row as often as `plan_mix` takes it, its columns unchanged.
 
+    A rank can be computed again from the row alone, so the plan need not be joined to the texts:
+    a second scan compares each rank with one cut per source, that of its first refused document.
+    Only the few documents that were drawn beyond the cut are looked up.
+
     Copies keep their id. Rows are told apart by id, source and text, so null and repeated ids do
-    no harm; rows that agree in all three pool their copies.
+    no harm; rows that agree in all three may stand in for each other.
     """
     text, source = column(text_column), column(source_column)
     key = F.struct(column(id_column).alias("id"), F.xxhash64(source, F.lit(0), text).alias("hash"))
-    keyed = docs.select(key.alias("key"), source.alias("source"), word_count(text).alias("size"))
-    settings = {"budget": budget, "max_copies": max_copies, "seed": seed}
-    plan = plan_mix(keyed, weight, F.col("size"), id_column="key", **settings)
-    wanted = plan.groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
-    return take_copies(docs, key, materialize(wanted), prefer=F.lit(0))
+    sized = docs.select(
+        key.alias("id"),
+        source.cast("string").alias("source"),
+        once(word_count(text).cast("bigint")).alias("size"),
+        whole_row(docs),
+    ).withColumn("preference", F.log1p("size"))
+    plan = materialize(_sample(materialize(sized.drop("row")), weight, budget, max_copies, seed))
+    refused = F.when(F.col("drawn"), math.inf).otherwise(F.col("rank"))
+    cuts = plan.groupBy("source", "source_size", "mass", "rest", "whole_copies").agg(
+        F.min(refused).alias("cut")
+    )
+    is_ahead = F.col("rank") < F.col("cut")
+    beyond = (
+        look_up(plan.where("drawn"), cuts.select("source", "cut"), ["source"], "id")
+        .where(~is_ahead)
+        .groupBy(F.col("id").alias("key"))
+        .agg(F.count("*").alias("copies"))
+    )
+    ranked = _ranked(look_up(sized, cuts, ["source"], "id"), seed)
+    most = repeated(ranked, F.col("whole_copies") + is_ahead.cast("bigint"))
+    return most.union(take_copies(docs, key, beyond, prefer=F.lit(0)))

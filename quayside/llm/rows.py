@@ -63,26 +63,27 @@ def with_sum_before(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     before = F.col("_earlier") + F.sum(value).over(within) - F.col(value)
-    return blocked.join(blocks, [key, "_block"]).select(*rows.columns, before.alias("before"))
+    # Were the rows broadcast instead, they would end up where their key's sums are, in one task.
+    joined = blocked.join(blocks.hint("merge"), [key, "_block"])
+    return joined.select(*rows.columns, before.alias("before"))
 
 
 def take_copies(docs: DataFrame, key: Column, wanted: DataFrame, prefer: Column) -> DataFrame:
-    """Repeat documents as ``wanted`` says, with their columns unchanged.
+    """Pick a few documents out of many and repeat them, with their columns unchanged.
 
-    ``wanted`` has one row per ``key`` with its ``copies`` and with ``n_rows``, the number of rows
-    that have it. Of several such rows, the one with the greatest ``prefer`` is copied; only those
-    rows are grouped.
+    ``wanted`` has one row per ``key`` with its positive number of ``copies``. Of several rows with
+    that key, the one with the greatest ``prefer`` is copied.
     """
     keyed = docs.select(key.alias("key"), prefer.alias("prefer"), whole_row(docs))
-    wanted = wanted.where(F.col("copies") > 0)
-    single, several = (
-        look_up(keyed, wanted.where(which).select("key", "copies"), ["key"], "prefer", "inner")
-        for which in (F.col("n_rows") == 1, F.col("n_rows") > 1)
-    )
-    chosen = several.groupBy("key", "copies").agg(F.max_by("row", F.struct("prefer")).alias("row"))
-    return (
-        single.select("row", "copies")
-        .union(chosen.select("row", "copies"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
+    chosen = (
+        look_up(keyed, wanted, ["key"], "prefer", "inner", few_match=True)
+        .groupBy("key", "copies")
+        .agg(F.max_by("row", F.struct("prefer")).alias("row"))
     )
+    return repeated(chosen, F.col("copies"))
+
+
+def repeated(rows: DataFrame, copies: Column) -> DataFrame:
+    """The columns that `whole_row` packed, so many times each."""
+    times = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
+    return rows.select("row", times).select("row.*")

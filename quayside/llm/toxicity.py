@@ -119,7 +119,8 @@ def drop_toxic(
     keyed = docs.select(
         text_hash.alias("text_hash"), column(id_column).alias("id"), whole_row(docs)
     )
-    return look_up(keyed, rejected, ["text_hash"], "id", "left_anti").select("row.*")
+    kept = look_up(keyed, rejected, ["text_hash"], "id", "left_anti", few_match=True)
+    return kept.select("row.*")
 
 
 class Voters:

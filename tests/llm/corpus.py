@@ -7,7 +7,9 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from quayside.operators import lookup
+from quayside.runtime import materialize
+from tests.support import frame, shuffled_bytes
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 # Names that the operators use for their own working and result columns.
@@ -69,6 +71,17 @@ def with_clashing_columns(rows):
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 
 
+def shuffled_share(docs, operator, monkeypatch):
+    """What an operator shuffles if only tiny tables are broadcast, against one shuffle of all."""
+    monkeypatch.setattr(lookup, "_broadcast_limit", lambda spark: 8192)
+    spark, docs, costs = docs.sparkSession, materialize(docs), []
+    for step in (operator, lambda rows: rows.repartition("doc_id")):
+        before = shuffled_bytes(spark)
+        step(docs).write.format("noop").mode("overwrite").save()
+        costs.append(shuffled_bytes(spark) - before)
+    return costs[0] / costs[1]
+
+
 def least_reachable(ids, links):
     neighbours, least = defaultdict(list), {}
     for a, b in links:

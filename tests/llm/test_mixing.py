@@ -3,8 +3,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm.mixing import cycled_weights, named_weights, plan_mix, word_count
-from tests.llm.corpus import ODD_DOCUMENTS, documents, words_of
+from quayside.llm.mixing import cycled_weights, mix_documents, named_weights, plan_mix, word_count
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, shuffled_share, words_of
 from tests.support import assert_rows, frame
 from tests.test_skew import largest_share
 
@@ -73,3 +73,22 @@ def test_a_source_without_weight_is_left_out_even_if_the_budget_is_not_met(spark
     docs = documents(spark, (1, "x", None), (2, "x", "unnamed"))
     plan = plan_mix(docs, named_weights({None: 2}), F.lit(1), budget=10)
     assert_rows(plan.select("doc_id", "target", "copies"), [(1, 3, 3), (2, 0, 0)])
+
+
+def test_the_mix_holds_each_document_as_often_as_planned(spark):
+    # Long documents leave gaps to fill, and the cut of source d falls among equal rows.
+    rows = [(no, prose(no, no % 9 if no % 7 else 400), "abc"[no % 3]) for no in range(10, 400)]
+    docs = documents(spark, *rows, *[(0, prose(0, 70), "d")] * 60, *ODD_DOCUMENTS[:4])
+    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("source", F.lit(0), "text"))
+    weight = cycled_weights(WEIGHTS)
+    plan = plan_mix(docs.withColumn("doc_id", key), weight, word_count(F.col("text")))
+    planned = [(row.doc_id.id,) for row in plan.collect() for _ in range(row.copies)]
+    assert planned.count((0,)) % 60
+    assert_rows(mix_documents(docs, weight).select("doc_id"), planned)
+
+
+def test_texts_stay_in_place_if_the_plan_cannot_be_broadcast(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = documents(spark, *((no, prose(no, 500), "abc"[no % 3]) for no in range(1500)))
+    weight = cycled_weights(WEIGHTS)
+    assert shuffled_share(docs, lambda rows: mix_documents(rows, weight), monkeypatch) < 0.15
