@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import column
+from quayside.operators.lookup import look_up
 
 ROLE_START, ROLE_END, TURN_END = "<|", "|>\n", "</s>\n"
 # The template's own markers, and those that common chat tokenizers treat as control tokens.
 CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]")
 
+_LAST_SEGMENT = (1 << 63) - 1
+_PLACE = "struct<first_example: bigint, n_replies: bigint, is_answered: boolean>"
+
 
 def escape(text: Column) -> Column:
     """Break each control string by a backslash after its first character; double backslashes."""
@@ -34,12 +38,13 @@ def expand_prefix_targets(
     target_role: str = "assistant",
     train_turn_end: bool = True,
     keep_unanswered: bool = False,
+    turns_per_segment: int | None = None,
     id_column: str = "conv_id",
     turn_column: str = "turn",
     role_column: str = "role",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per turn of ``target_role``, from one row per turn.
+    """One example per turn of ``target_role``, from one row per turn.
 
     Returns the id, ``example_no`` (from 0), ``n_turns``, the formatted ``text``, the loss mask as
     ``loss_start`` (code points before it) and ``loss_length``, and ``is_whole``, which tells that
@@ -47,16 +52,40 @@ def expand_prefix_targets(
     the mask. With ``keep_unanswered``, a conversation that does not end in a reply gets a last
     example with an empty mask, so that no turn is lost.
 
+    By default an example is one row, so its conversation must fit in a task. ``turns_per_segment``
+    lifts that limit: conversations are cut at multiples of that turn number, and each segment is
+    formatted and expanded on its own. An example then has a row for each ``segment`` up to its
+    reply, whose texts make the example when joined in that order. Turns and mask are counted within
+    the row, and ``is_split`` marks the conversations that were cut.
+
     Turns are ordered by number, null last, then by role and text; repeated rows are all kept. A
     null role or text is empty, and rows with a null id form one conversation. An empty table gives
-    no examples. Nothing is truncated: an example is one string, so a single conversation must fit
-    in a task. Turns are shuffled once, before they are repeated as context.
+    no examples. Nothing is truncated, and turns are shuffled before they are repeated as context.
     """
+    if turns_per_segment is not None and turns_per_segment < 1:
+        raise ValueError("needs turns_per_segment >= 1")
     role, text = (
         F.coalesce(column(name).cast("string"), F.lit("")) for name in (role_column, text_column)
     )
+    rows = (
+        turns.select(column(id_column), column(turn_column), role, text)
+        .toDF("id", "turn", "role", "text")
+        .withColumn("is_reply", F.col("role") == target_role)
+    )
+    if turns_per_segment is None:
+        uncut = {"segment": F.lit(0).cast("bigint"), "place": F.lit(None).cast(_PLACE)}
+        segments = _formatted(rows, ["id"], train_turn_end).withColumns(uncut)
+    else:
+        segment = F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(_LAST_SEGMENT))
+        rows, key = rows.withColumn("segment", segment), ["id", "segment"]
+        segments = look_up(_formatted(rows, key, train_turn_end), _places(rows), key, "segment")
+    return _expanded(segments, keep_unanswered).withColumnRenamed("id", id_column)
+
+
+def _formatted(rows: DataFrame, key: list[str], train_turn_end: bool) -> DataFrame:
+    """Per key: its turns as one text, where its ``targets`` lie, and its use as mere context."""
     so_far = (
-        Window.partitionBy("id")
+        Window.partitionBy(*key)
         .orderBy(F.asc_nulls_last("turn"), "role", "text")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -68,41 +97,63 @@ def expand_prefix_targets(
         loss_start=F.col("stop") - len(TURN_END) - body_length,
         loss_length=body_length + (len(TURN_END.rstrip()) if train_turn_end else 0),
     )
+    end = F.max("stop")
+    context = _target(n_turns=F.count("*"), stop=end, loss_start=end, loss_length=F.lit(0))
     in_order = F.sort_array(F.collect_list(F.struct("position", "written")))
-    conversations = (
-        turns.select(column(id_column), column(turn_column), role, text)
-        .toDF("id", "turn", "role", "text")
-        .withColumn("position", F.count("*").over(so_far))
+    return (
+        rows.withColumn("position", F.count("*").over(so_far))
         .withColumn("body", escape(F.col("text")))
         .withColumn("written", F.concat(written, F.lit(TURN_END)))
         .withColumn("stop", F.sum(F.length("written")).over(so_far))
-        .groupBy("id")
+        .groupBy(*key)
         .agg(
-            F.count("*").alias("all_turns"),
             F.array_join(in_order["written"], "").alias("whole"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == target_role, target))).alias(
-                "targets"
-            ),
+            F.sort_array(F.collect_list(F.when(F.col("is_reply"), target))).alias("targets"),
+            context.alias("context"),
         )
     )
-    targets = F.col("targets")
-    if keep_unanswered:
-        end = F.length("whole")
-        answered = F.array_contains(targets["n_turns"], F.col("all_turns"))
-        untrained = _target(
-            n_turns=F.col("all_turns"), stop=end, loss_start=end, loss_length=F.lit(0)
+
+
+def _places(rows: DataFrame) -> DataFrame:
+    """The ``place`` of each segment of a conversation that has several. No text is read for it."""
+    talk = Window.partitionBy("id")
+    earlier = F.sum("replies").over(talk.orderBy("segment")) - F.col("replies")
+    place = F.struct(
+        earlier.alias("first_example"),
+        F.sum("replies").over(talk).alias("n_replies"),
+        F.max_by("ends_in_reply", "segment").over(talk).alias("is_answered"),
+    )
+    return (
+        rows.groupBy("id", "segment")
+        .agg(
+            F.count_if("is_reply").alias("replies"),
+            F.max_by("is_reply", F.struct("turn", "role")).alias("ends_in_reply"),
+        )
+        .select("id", "segment", F.when(F.count("*").over(talk) > 1, place).alias("place"))
+        .dropna(subset="place")
+    )
+
+
+def _expanded(segments: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """A segment ends the examples of its own replies, and is context for all later ones."""
+    ends_in_reply = F.array_contains("targets.n_turns", F.col("context.n_turns"))
+    is_answered = F.coalesce("place.is_answered", ends_in_reply)
+    gets_extra = ~is_answered & F.lit(keep_unanswered)
+    first = F.coalesce("place.first_example", F.lit(0))
+    last = F.coalesce("place.n_replies", F.size("targets")) + gets_extra.cast("int") - 1
+    numbers = F.when(first <= last, F.sequence(first.cast("int"), last.cast("int")))
+    own = F.get("targets", (F.col("example_no") - first).cast("int"))
+    return (
+        segments.withColumn("example_no", F.explode(numbers))
+        .withColumn("target", F.coalesce(own, "context"))
+        .select(
+            *("id", "example_no", "target.n_turns"),
+            F.substring("whole", 1, F.col("target.stop").cast("int")).alias("text"),
+            *("target.loss_start", "target.loss_length"),
+            ((F.col("example_no") == last) & (is_answered | gets_extra)).alias("is_whole"),
+            "segment",
+            F.col("place").isNotNull().alias("is_split"),
         )
-        targets = F.when(answered, targets).otherwise(F.array_append(targets, untrained))
-    return conversations.select(
-        "id", "all_turns", "whole", F.posexplode(targets).alias("example_no", "target")
-    ).select(
-        F.col("id").alias(id_column),
-        "example_no",
-        "target.n_turns",
-        F.substring("whole", 1, F.col("target.stop").cast("int")).alias("text"),
-        "target.loss_start",
-        "target.loss_length",
-        (F.col("target.n_turns") == F.col("all_turns")).alias("is_whole"),
     )
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import chat
@@ -70,3 +71,42 @@ def test_odd_rows(spark):
         ],
     )
     assert_rows(chat.expand_prefix_targets(frame(spark, TURNS)), [])
+
+
+@pytest.mark.parametrize(("keep_unanswered", "broadcast_bytes"), [(False, "10m"), (True, -1)])
+def test_segments_join_up_to_the_same_examples(spark, configure, keep_unanswered, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    chance = random.Random(3)
+    numbers, roles = [None, *range(-4, 14)], ["user", "assistant", "assistant", None]
+    rows = [
+        (no, chance.choice(numbers), chance.choice(roles), chance.choice([None, f"é</s>{at}"]))
+        for no in [None, *range(150)]
+        for at in range(chance.randrange(1, 14))
+    ]
+    turns = with_clashing_columns(frame(spark, TURNS, *rows, *rows[:20]))
+
+    def examples(turns_per_segment):
+        expanded = chat.expand_prefix_targets(
+            turns, keep_unanswered=keep_unanswered, turns_per_segment=turns_per_segment
+        )
+        joined = {}
+        for row in expanded.withColumn("loss", chat.trained_text()).orderBy("segment").collect():
+            key = row.conv_id, row.example_no, row.is_whole
+            n_turns, text, loss = joined.get(key, (0, "", ""))
+            joined[key] = n_turns + row.n_turns, text + row.text, loss + row.loss
+        return joined
+
+    assert examples(3) == examples(None)
+    assert_rows(chat.expand_prefix_targets(frame(spark, TURNS), turns_per_segment=3), [])
+
+
+def test_one_long_conversation_is_expanded_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    turns = spark.range(4000).selectExpr(
+        "1 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "'Hm' AS text"
+    )
+    examples = chat.expand_prefix_targets(turns, turns_per_segment=20)
+    tasks = examples.groupBy(F.spark_partition_id()).agg(F.sum("n_turns"), F.max("n_turns"))
+    _, written, longest = zip(*tasks.collect())
+    assert sum(written) == sum(range(2, 4001, 2))
+    assert max(longest) == 20 and max(written) < 0.25 * sum(written)
