@@ -3,7 +3,15 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_DOCUMENTS, documents, edited, prose
+from tests.llm.corpus import (
+    CLASHING,
+    DOCUMENTS,
+    ODD_DOCUMENTS,
+    documents,
+    edited,
+    prose,
+    shuffled_share,
+)
 from tests.llm.test_packing import check_windows
 from tests.llm.test_toxicity import LABELS, labelled_rows
 from tests.support import assert_rows, bag, frame
@@ -64,3 +72,18 @@ def test_mixing_repeats_odd_rows_unchanged(spark, folder):
 @pytest.mark.parametrize("stage", STAGES)
 def test_an_empty_input_gives_an_empty_output(spark, folder, stage):
     assert_rows(STAGES[stage](spark, documents(spark), folder), [])
+
+
+def test_near_dedup_shuffles_only_documents_that_have_copies(spark, folder, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    single = [(no, prose(no, 12_000), "a") for no in range(100)]
+    originals = [(no, prose(no, 100), "a") for no in range(100, 260)]
+    copies = [(no + 1000, edited(text, no, 1), "a") for no, text, _ in originals]
+
+    def deduplicate(docs):
+        kept = STAGES["near_dedup"](spark, docs, folder)
+        assert_rows(kept.select("doc_id"), [(no,) for no in range(260)])
+        return kept
+
+    docs = documents(spark, *single, *originals, *copies).repartition(8)
+    assert shuffled_share(docs, deduplicate, monkeypatch) < 0.6
