@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayside.operators import lookup
 from quayside.operators.lookup import look_up
 from quayside.runtime import materialize
+from quayside.sources.buckets import VersionedBucket
 from tests.support import assert_rows, frame, shuffled_bytes
 
 
@@ -48,3 +49,12 @@ def test_rows_without_a_match_are_not_shuffled(spark, configure):
         return shuffled_bytes(spark) - before
 
     assert cost(few_match=True) < 0.1 * cost(few_match=False)
+
+
+def test_a_bucket_with_many_rewritten_keys_gives_its_current_objects(spark):
+    first = [(f"k{no}", no, b"first") for no in range(2000)]
+    later = [(f"k{no}", 2000 + no, b"later" if no % 2 else None) for no in range(400)]
+    history = frame(spark, "object_key string, version_id bigint, content binary", *first, *later)
+    bucket = VersionedBucket(history.withColumn("last_modified", F.timestamp_seconds("version_id")))
+    current = bucket.objects("k").select("object_key", "version_id", "content")
+    assert_rows(current, later[1::2] + first[400:])
