@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from quayside.llm.dom import HEADINGS, PROSE_TAGS
-from quayside.llm.wrappers import BLOCKS, CHARS, LINK_CHARS, PAGES, Node, is_constant
+from quayside.llm.wrappers import BLOCKS, CHARS, CONSTANT, LINK_CHARS, PAGES, Node
 
 # The characters outside links that a page has in a slot, on average.
 Prose = Mapping[Node, float]
@@ -36,12 +36,12 @@ _MARKED_SHARE, _UNMARKED_SHARE = 0.2, 0.6
 
 
 def content_slots(tree: Node) -> list[int]:
-    """The numbers of the slots that hold the article. Furniture is cut out of ``tree``."""
+    """The numbers of the article's slots, by their summaries. Furniture is cut out of ``tree``."""
     numbers = {slot: number for number, slot in enumerate(tree.slots())}
     prose = {
         slot: (slot.tally[CHARS] - slot.tally[LINK_CHARS]) / slot.tally[PAGES] for slot in numbers
     }
-    varying = {slot: size for slot, size in prose.items() if not is_constant(slot)}
+    varying = {slot: size for slot, size in prose.items() if not slot.tally[CONSTANT]}
     if varying:
         # A constant slot that most pages of this layout lack belongs to a much copied article.
         usual = max(varying, key=varying.get).tally[PAGES]

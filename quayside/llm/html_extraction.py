@@ -1,17 +1,20 @@
 """Extract the main text of web pages by wrapper induction.
 
 All pages of a host are aligned into one wrapper, which shows what is constant across the site and
-what varies. Each page is then aligned with its wrapper, and its content slots are read out.
+what varies. Each layout is then aligned with its wrapper, and its pages' content slots are read
+out. A page is sent only what is known of its own slots, however large the wrapper is.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby, repeat
+from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +23,15 @@ from quayside.functions.columns import column
 from quayside.llm import wrappers
 from quayside.llm.batches import slices
 from quayside.llm.content_slots import content_slots
-from quayside.llm.dom import Page, Shape, parse_page
-from quayside.llm.wrappers import Node
+from quayside.llm.dom import parse_page
+from quayside.llm.wrappers import PAGES
 from quayside.operators.lookup import look_up
+from quayside.runtime import materialize
 
-_MERGE_SALTS = 256
-_REMEMBERED_SITES, _REMEMBERED_LAYOUTS = 128, 512
+_SALTS = 256
+_BATCH_BYTES = 1 << 20
+_REMEMBERED_LAYOUTS = 512
+_PARSED = "shape string, slots array<array<int>>, blocks array<string>, link_chars array<int>"
 
 
 def induce_wrappers(
@@ -33,17 +39,11 @@ def induce_wrappers(
 ) -> DataFrame:
     """Learn one ``wrapper`` (JSON) per ``host`` from all of its ``site_pages``.
 
-    Tasks merge the pages that they read, and their wrappers are merged in two steps, so no HTML is
-    shuffled and a host may hold any share of the pages. Pages without a host or text play no part.
+    Tasks tally the pages that they read by layout, and all layouts are merged in two steps, so no
+    HTML is shuffled and a host may hold any share of the pages. A wrapper grows with the distinct
+    nodes of its host, and one task holds it whole. Pages without a host or text play no part.
     """
-    given = pages.select(_host(url_column).alias("host"), _html(html_column))
-    schema = "host string, site_pages bigint, wrapper string"
-    merged = given.where(F.col("host") != "").mapInArrow(_learn, schema)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS))], ["host"]):
-        gathered = merged.repartition(*keys)
-        in_order = gathered.sortWithinPartitions("host", F.desc("site_pages"), "wrapper")
-        merged = in_order.mapInArrow(_merge_by_host, schema)
-    return merged
+    return _induce(_outlines(pages, url_column, html_column))
 
 
 def extract_main_text(
@@ -63,18 +63,21 @@ def extract_main_text(
     alone; so are pages of a site where next to nothing varies, as with copies. Null and repeated
     ids pass through. An empty table gives no rows.
     """
+    outlines = _outlines(pages, url_column, html_column)
     if site_wrappers is None:
-        site_wrappers = induce_wrappers(pages, url_column, html_column)
+        site_wrappers = _induce(outlines)
     given = pages.select(
         column(id_column).alias("id"),
         column(url_column).cast("string").alias("url"),
         _host(url_column).alias("host"),
         _html(html_column),
     )
-    schema = given.select("id", "url").schema.toDDL() + ", text string"
+    carried = given.select("id", "url").schema.toDDL()
+    parsed = given.mapInArrow(_parse, f"{carried}, host string, {_PARSED}")
+    known = _summarize_layouts(outlines, site_wrappers)
     return (
-        look_up(given, site_wrappers.select("host", "wrapper"), ["host"], "id")
-        .mapInArrow(_extract, schema)
+        look_up(parsed.withColumn("layout", _layout()), known, ["host", "layout"], "id")
+        .mapInArrow(_extract, f"{carried}, text string")
         .select(
             F.col("id").alias(id_column),
             *("url", "text"),
@@ -92,72 +95,166 @@ def _html(html_column: str) -> Column:
     return F.coalesce(column(html_column).cast("string"), F.lit("")).alias("html")
 
 
-def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _layout() -> Column:
+    return F.unhex(F.md5("shape"))
+
+
+def _salt() -> Column:
+    return F.pmod(F.xxhash64("shape"), F.lit(_SALTS))
+
+
+def _outlines(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
+    """The pages without their texts: ``host``, ``shape`` (JSON) and the ``measured`` slots."""
+    given = pages.select(_host(url_column).alias("host"), _html(html_column))
+    schema = "host string, shape string, measured binary"
+    return materialize(given.where(F.col("host") != "").mapInArrow(_outline, schema))
+
+
+def _induce(outlines: DataFrame) -> DataFrame:
+    """Layouts are merged in an order that does not depend on how the pages are partitioned."""
+    schema = "host string, site_pages bigint, wrapper string"
+    return (
+        outlines.select("host", "shape", "measured")
+        .mapInArrow(_tally, "host string, shape string, tallies binary")
+        .withColumn("salt", _salt())
+        .repartition("host", "salt")
+        .sortWithinPartitions("host", "salt", "shape")
+        .mapInArrow(_merge_layouts, schema)
+        .repartition("host")
+        .sortWithinPartitions("host", F.desc("site_pages"), "wrapper")
+        .mapInArrow(_merge_by_host, schema)
+    )
+
+
+def _summarize_layouts(outlines: DataFrame, site_wrappers: DataFrame) -> DataFrame:
+    """Per ``host`` and ``layout``, the ``summaries`` of its slots.
+
+    A host's layouts are dealt into groups, and each group is preceded by one copy of the wrapper.
+    """
+    layouts = outlines.select("host", "shape").distinct().withColumn("salt", _salt())
+    salts = layouts.groupBy("host").agg(F.collect_set("salt").alias("salts"))
+    dealt = site_wrappers.join(salts.hint("merge"), "host")
+    return (
+        dealt.select("host", F.explode("salts").alias("salt"), "wrapper")
+        .unionByName(layouts.withColumn("layout", _layout()), allowMissingColumns=True)
+        .repartition("host", "salt")
+        .sortWithinPartitions("host", "salt", F.asc_nulls_first("layout"))
+        .mapInArrow(_summarize, "host string, layout binary, summaries binary")
+    )
+
+
+def _rows(batches: Iterator[pa.RecordBatch], large_column: str) -> Iterator[dict]:
+    return (row for batch in slices(batches, large_column) for row in batch.to_pylist())
+
+
+def _batched(rows: Iterable[tuple], *names: str) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches, by the length of their last value."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1])
+        if size >= _BATCH_BYTES:
+            yield pa.record_batch(list(map(list, zip(*held))), list(names))
+            held, size = [], 0
+    if held:
+        yield pa.record_batch(list(map(list, zip(*held))), list(names))
+
+
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outlines() -> Iterator[tuple]:
+        for row in _rows(batches, "html"):
+            if (page := parse_page(row["html"])).blocks:
+                measured = wrappers.measure_slots(page.slots, page.blocks, page.link_chars)
+                yield row["host"], json.dumps(page.shape), measured.tobytes()
+
+    return _batched(outlines(), "host", "shape", "measured")
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages of equal shape align one to one, so only distinct shapes need tree matching."""
-    for batch in slices(batches, "html"):
-        sites = defaultdict(lambda: defaultdict(list))
-        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            if (page := parse_page(html)).blocks:
-                sites[host][page.shape].append(page)
-        learnt = []
-        for host, layouts in sites.items():
-            wrapper = wrappers.empty_wrapper()
-            for alike in sorted(layouts.values(), key=len, reverse=True):
-                tallies = iter(wrappers.tally_slots(alike))
-                wrappers.merge(wrapper, wrappers.tree_of(alike[0].shape, tallies))
-            learnt.append((host, sum(map(len, layouts.values())), wrappers.to_json(wrapper)))
-        yield from _wrapper_rows(learnt)
+    for batch in slices(batches, "measured"):
+        layouts = defaultdict(list)
+        for row in batch.to_pylist():
+            layouts[row["host"], row["shape"]].append(wrappers.read_summaries(row["measured"]))
+        tallied = ((*key, wrappers.tally_slots(alike).tobytes()) for key, alike in layouts.items())
+        yield from _batched(tallied, "host", "shape", "tallies")
+
+
+def _merge_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged() -> Iterator[tuple]:
+        for (host, _), rows in groupby(_rows(batches, "tallies"), itemgetter("host", "salt")):
+            wrapper, site_pages = wrappers.empty_wrapper(), 0
+            for shape, parts in groupby(rows, itemgetter("shape")):
+                tallies = sum(wrappers.read_tallies(part["tallies"]) for part in parts)
+                wrappers.merge(wrapper, wrappers.tree_of(json.loads(shape), iter(tallies)))
+                site_pages += int(tallies[0, PAGES])
+            yield host, site_pages, wrappers.to_json(wrapper)
+
+    return _batched(merged(), "host", "site_pages", "wrapper")
 
 
 def _merge_by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in slices(batches, "wrapper") for row in batch.to_pylist())
-    merged = []
-    for host, parts in groupby(rows, itemgetter("host")):
-        wrapper, site_pages = wrappers.empty_wrapper(), 0
-        for part in parts:
-            wrappers.merge(wrapper, wrappers.from_json(part["wrapper"]))
-            site_pages += part["site_pages"]
-        merged.append((host, site_pages, wrappers.to_json(wrapper)))
-        if len(merged) == 100:
-            yield from _wrapper_rows(merged)
-            merged = []
-    yield from _wrapper_rows(merged)
+    def merged() -> Iterator[tuple]:
+        for host, parts in groupby(_rows(batches, "wrapper"), itemgetter("host")):
+            wrapper, site_pages = wrappers.empty_wrapper(), 0
+            for part in parts:
+                wrappers.merge(wrapper, wrappers.from_json(part["wrapper"]), any_order=True)
+                site_pages += part["site_pages"]
+            yield host, site_pages, wrappers.to_json(wrapper)
+
+    return _batched(merged(), "host", "site_pages", "wrapper")
 
 
-def _wrapper_rows(rows: list[tuple[str, int, str]]) -> Iterator[pa.RecordBatch]:
-    if rows:
-        yield pa.record_batch(list(map(list, zip(*rows))), ["host", "site_pages", "wrapper"])
+def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarized() -> Iterator[tuple]:
+        host = wrapper = None
+        for row in _rows(batches, "wrapper"):
+            if row["wrapper"] and row["host"] != host:
+                host, wrapper = row["host"], wrappers.from_json(row["wrapper"])
+            elif row["shape"] and row["host"] == host:
+                summaries = wrappers.summarize_slots(wrapper, json.loads(row["shape"]))
+                yield host, row["layout"], summaries.tobytes()
+
+    return _batched(summarized(), "host", "layout", "summaries")
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    numbers = pa.list_(pa.int32())
+    for batch in slices(batches, "html"):
+        shapes, slots, blocks, link_chars = zip(*map(parse_page, batch["html"].to_pylist()))
+        parsed = {
+            **{name: batch[name] for name in ("id", "url", "host")},
+            "shape": pa.array(map(json.dumps, shapes), pa.string()),
+            "slots": pa.array(slots, pa.list_(numbers)),
+            "blocks": pa.array(blocks, pa.list_(pa.string())),
+            "link_chars": pa.array(link_chars, numbers),
+        }
+        yield pa.record_batch(parsed)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    read_wrapper = lru_cache(_REMEMBERED_SITES)(wrappers.from_json)
+    def content(shape: str, summaries: np.ndarray) -> list[int]:
+        return content_slots(wrappers.tree_of(json.loads(shape), iter(summaries)))
 
     @lru_cache(_REMEMBERED_LAYOUTS)
-    def known_layout(shape: Shape, wrapper: str) -> list[int] | None:
-        """The content of a shape that the wrapper covers does not depend on the page."""
-        tree = wrappers.tree_of(shape, repeat(0))
-        return content_slots(tree) if _adopt_tallies(tree, read_wrapper(wrapper)) else None
-
-    def main_text(page: Page, wrapper: str | None) -> str:
-        slots = known_layout(page.shape, wrapper) if wrapper else None
-        if slots is None:
-            tree = wrappers.tree_of(page.shape, iter(wrappers.tally_slots([page])))
-            if wrapper:
-                _adopt_tallies(tree, read_wrapper(wrapper))
-            slots = content_slots(tree)
-        blocks = sorted(block for slot in slots for block in page.slots[slot])
-        return "\n\n".join([page.blocks[block] for block in blocks])
+    def usual_content(shape: str, summaries: bytes) -> list[int]:
+        return content(shape, wrappers.read_summaries(summaries))
 
-    for batch in slices(batches, "html"):
-        pages = map(parse_page, batch["html"].to_pylist())
-        texts = map(main_text, pages, (wrapper.as_py() for wrapper in batch["wrapper"]))
-        yield batch.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-
-def _adopt_tallies(tree: Node, wrapper: Node) -> bool:
-    """Give a page's slots the tallies of the site's matching ones; tell whether all found one."""
-    unmatched = set(tree.slots())
-    for known, slot in wrappers.match_trees(wrapper, tree)[1]:
-        slot.tally = known.tally
-        unmatched.discard(slot)
-    return not unmatched
+    def main_text(row: dict) -> str:
+        shape, summaries = row["shape"], row["summaries"]
+        own = wrappers.measure_slots(row["slots"], row["blocks"], row["link_chars"])
+        site = wrappers.read_summaries(summaries) if summaries else own
+        is_own = site[:, PAGES] == 0
+        if summaries and not is_own.any():
+            slots = usual_content(shape, summaries)
+        else:
+            slots = content(shape, np.where(is_own[:, None], own, site))
+        blocks = sorted(block for slot in slots for block in row["slots"][slot])
+        return "\n\n".join([row["blocks"][block] for block in blocks])
+
+    for batch in batches:
+        step = max(len(batch) * _BATCH_BYTES // max(batch.nbytes, 1), 1)
+        for start in range(0, len(batch), step):
+            part = batch.slice(start, step)
+            texts = pa.array(map(main_text, part.to_pylist()), pa.string())
+            yield part.select(["id", "url"]).append_column("text", texts)

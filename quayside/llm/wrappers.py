@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from itertools import count, takewhile
+from operator import itemgetter
 from string import digits
 
 import numpy as np
 import xxhash
 
-from quayside.llm.dom import TEXT, Page, Shape
+from quayside.llm.dom import TEXT, Shape
 
-# A wrapper stops taking in new nodes at this size. Pages keep them, as slots that vary.
-_MAX_NODES = 1000
 # A slot is constant if at least so many pages have it, and if two of them hold the same text there
 # with this probability.
 _MIN_PAGES = 3
@@ -24,7 +24,10 @@ _MIN_AGREEMENT = 0.6
 
 # The tally of a text slot: its pages, blocks, characters and those in links; then 64 sums of random
 # signs drawn from its texts, whose squares estimate how often two pages agree (an AMS sketch).
-PAGES, BLOCKS, CHARS, LINK_CHARS, _SIGNS = 0, 1, 2, 3, slice(4, None)
+PAGES, BLOCKS, CHARS, LINK_CHARS, _SIGNS = 0, 1, 2, 3, slice(4, 68)
+# A summary of a tally has, in the place of those sums, whether the slot is constant and the digest
+# of its text.
+CONSTANT, DIGEST, _SUMMARY_WIDTH = 4, 5, 6
 
 
 class Node:
@@ -49,28 +52,38 @@ class Node:
             return [self]
         return [found for child in self.children for found in child.find(*tags)]
 
-    def size(self) -> int:
-        return 1 + sum(child.size() for child in self.children)
-
 
 def tree_of(shape: Shape, tallies: Iterator[np.ndarray]) -> Node:
     label, children = shape
-    tally = next(tallies) if shape == TEXT else None
+    tally = next(tallies) if label == TEXT[0] else None
     return Node(label, [tree_of(child, tallies) for child in children], tally)
 
 
-def tally_slots(pages: Sequence[Page]) -> np.ndarray:
-    """One tally per slot, over pages of the same shape."""
-    sizes, digests = [], []
-    for page in pages:
-        for slot in page.slots:
-            text = "".join([page.blocks[block] for block in slot])
-            in_links = sum([page.link_chars[block] for block in slot])
-            sizes.append((1, len(slot), len(text), in_links))
-            digests.append(xxhash.xxh3_64_digest(text.encode(errors="replace")))
-    bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8)).reshape(-1, 64)
-    tallies = np.hstack([np.array(sizes, np.int64).reshape(-1, 4), bits.view(np.int8) * 2 - 1])
-    return tallies.reshape(len(pages), len(pages[0].slots), tallies.shape[1]).sum(axis=0)
+def measure_slots(slots: list[list[int]], blocks: list[str], link_chars: list[int]) -> np.ndarray:
+    """One summary per slot of a single page."""
+    summaries = []
+    for slot in slots:
+        text = "".join([blocks[block] for block in slot])
+        in_links = sum([link_chars[block] for block in slot])
+        digest = xxhash.xxh3_64_intdigest(text.encode(errors="replace"))
+        summaries.append((1, len(slot), len(text), in_links, False, digest))
+    return read_summaries(np.array(summaries, "<u8").tobytes())
+
+
+def read_summaries(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, "<i8").reshape(-1, _SUMMARY_WIDTH)
+
+
+def tally_slots(pages: Sequence[np.ndarray]) -> np.ndarray:
+    """One tally per slot, over the measured slots of pages of the same shape."""
+    measured = np.stack(pages)
+    bits = np.unpackbits(measured[:, :, DIGEST:].copy().view(np.uint8), axis=2)
+    signs = 2 * bits.sum(axis=0, dtype=np.int64) - len(pages)
+    return np.hstack([measured[:, :, :CONSTANT].sum(axis=0), signs])
+
+
+def read_tallies(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.int64).reshape(-1, _SIGNS.stop)
 
 
 def to_json(wrapper: Node) -> str:
@@ -91,11 +104,21 @@ def from_json(text: str) -> Node:
     return node(json.loads(text))
 
 
-def is_constant(slot: Node) -> bool:
-    pages = float(slot.tally[PAGES])
+def summarize_slots(wrapper: Node, shape: Shape) -> np.ndarray:
+    """For each slot of a shape, the summary of the wrapper's matching one, or else zeros."""
+    tree = tree_of(shape, count())
+    summaries = np.zeros((len(list(tree.slots())), _SUMMARY_WIDTH), "<i8")
+    for known, slot in _match_in_any_order(wrapper, tree):
+        if (tally := known.tally) is not None:
+            summaries[slot.tally, :DIGEST] = *tally[:CONSTANT], _is_constant(tally)
+    return summaries
+
+
+def _is_constant(tally: np.ndarray) -> bool:
+    pages = float(tally[PAGES])
     if pages < _MIN_PAGES:
         return False
-    agreeing_pairs = np.mean(slot.tally[_SIGNS].astype(float) ** 2) - pages
+    agreeing_pairs = np.mean(tally[_SIGNS].astype(float) ** 2) - pages
     return agreeing_pairs >= _MIN_AGREEMENT * pages * (pages - 1)
 
 
@@ -107,11 +130,20 @@ def match_trees(ours: Node, theirs: Node) -> tuple[int, list[tuple[Node, Node]]]
     """
     if ours.label != theirs.label and (ours.tag != theirs.tag or not ours.words & theirs.words):
         return 0, []
+    # Equal subtrees at the start pair best with each other, and a child that can pair with nothing
+    # changes no score. Only the rest need the table, whose cost is quadratic.
+    matched, n_equal = [(ours, theirs)], 0
+    for pairs in takewhile(bool, map(_pair_equal_trees, ours.children, theirs.children)):
+        matched += pairs
+        n_equal += 1
+    settled = 2 * len(matched) - (ours.label != theirs.label)
+    our_rest = _pairable(ours.children[n_equal:], theirs.children[n_equal:])
+    their_rest = _pairable(theirs.children[n_equal:], our_rest)
     # Each cell holds a score and a linked list of the children's pairings that reach it.
-    row = [(0, None)] * (len(theirs.children) + 1)
-    for our_child in ours.children:
+    row = [(0, None)] * (len(their_rest) + 1)
+    for our_child in our_rest:
         above, row = row, [(0, None)]
-        for place, their_child in enumerate(theirs.children):
+        for place, their_child in enumerate(their_rest):
             best = row[place] if row[place][0] > above[place + 1][0] else above[place + 1]
             if our_child.tag == their_child.tag:
                 score, pairs = match_trees(our_child, their_child)
@@ -119,27 +151,64 @@ def match_trees(ours: Node, theirs: Node) -> tuple[int, list[tuple[Node, Node]]]
                     best = (above[place][0] + score, (pairs, above[place][1]))
             row.append(best)
     score, chain = row[-1]
-    matched = [(ours, theirs)]
     while chain:
         pairs, chain = chain
         matched += pairs
-    return score + 1 + (ours.label == theirs.label), matched
-
-
-def merge(wrapper: Node, other: Node) -> Node:
-    """Add the tallies of matching slots, and insert the nodes that the wrapper lacks in order."""
-    _, pairs = match_trees(wrapper, other)
-    partner, room = {theirs: ours for ours, theirs in pairs}, _MAX_NODES - wrapper.size()
+    return settled + score, matched
+
+
+def _pair_equal_trees(ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
+    """All nodes in pairs, or none if the trees differ."""
+    pairs = [(ours, theirs)]
+    for one, other in pairs:
+        if one.label != other.label or len(one.children) != len(other.children):
+            return []
+        pairs.extend(zip(one.children, other.children))
+    return pairs
+
+
+def _pairable(nodes: list[Node], others: list[Node]) -> list[Node]:
+    if not nodes or not others:
+        return []
+    labels = {other.label for other in others}
+    words = {word for other in others for word in other.words}
+    return [node for node in nodes if node.label in labels or not words.isdisjoint(node.words)]
+
+
+def _match_in_any_order(ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
+    """The pairs of `match_trees`, and those of the children that it left over."""
+    _, pairs = match_trees(ours, theirs)
+    taken = {node for pair in pairs for node in pair}
+    for one, other in pairs:
+        left = [child for child in other.children if child not in taken]
+        free = [node for node in _pairable(one.children, left) if node not in taken]
+        for child in left:
+            matches = (match_trees(node, child) for node in free if node not in taken)
+            _, more = max(matches, key=itemgetter(0), default=(0, []))
+            pairs.extend(more)
+            taken.update(node for pair in more for node in pair)
+    return pairs
+
+
+def merge(wrapper: Node, other: Node, any_order: bool = False) -> Node:
+    """Add the tallies of matching slots, and insert the nodes that the wrapper lacks in order.
+
+    Two wrappers need ``any_order``: nodes that share no page stand in an arbitrary order in each.
+    """
+    pairs = _match_in_any_order(wrapper, other) if any_order else match_trees(wrapper, other)[1]
+    partner = {theirs: ours for ours, theirs in pairs}
     for ours, theirs in pairs:
         if ours.tally is not None:
             ours.tally = ours.tally + theirs.tally
-        place = 0
+        last, following = None, {}
         for child in theirs.children:
             if child in partner:
-                place = ours.children.index(partner[child], place) + 1
-            elif (size := child.size()) <= room:
-                ours.children.insert(place, child)
-                place, room = place + 1, room - size
+                last = partner[child]
+            else:
+                following.setdefault(last, []).append(child)
+        if following:
+            later = [new for old in ours.children for new in (old, *following.get(old, ()))]
+            ours.children = following.get(None, []) + later
     return wrapper
 
 

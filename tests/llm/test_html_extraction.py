@@ -93,6 +93,38 @@ def test_templates_are_learnt_across_tasks_and_serve_later_crawls(spark, configu
     assert_rows(extracted, [(*row[:2], text, len(text)) for row, text in zip(rows, texts)])
 
 
+def assert_texts(spark, cases):
+    rows = [(no, f"http://site.invalid/{no}", markup) for no, (markup, _) in enumerate(cases)]
+    extracted = extract_main_text(frame(spark, PAGES, *rows).repartition(3))
+    assert_rows(extracted.select("page_id", "text"), list(enumerate(text for _, text in cases)))
+
+
+def test_every_layout_of_a_site_with_thousands_of_nodes_is_learnt(spark):
+    pages = (page_of("bare", no) for no in range(0, 2700, 3))
+    cases = [
+        (f"<section class=kind{n // 3}x>{row[2]}</section>", text)
+        for n, (row, text) in enumerate(pages)
+    ]
+    assert_texts(spark, cases)
+
+
+def test_a_template_is_learnt_inside_a_container_of_over_a_thousand_nodes(spark):
+    cases = []
+    for no in range(4):
+        parts = [(f"Part {n} of {no}", prose(f"{no} {n}", 10)) for n in range(300 + no)]
+        body = "".join(f"<h2>{heading}</h2><p>{text}</p>" for heading, text in parts)
+        markup = f"<div><div>{prose('notice', 40)}</div>{body}<div>Our imprint</div></div>"
+        cases.append((markup, "\n\n".join(sum(parts, ()))))
+    assert_texts(spark, cases)
+
+
+def test_wrappers_do_not_depend_on_partitions(spark):
+    rows = [(no, "http://a.invalid/", page_of(s, no)[0][2]) for s in LAYOUTS for no in range(12)]
+    pages = frame(spark, PAGES, *rows)
+    one, many = (induce_wrappers(pages.repartition(n)).collect() for n in (1, 5))
+    assert one == many
+
+
 def test_odd_rows(spark):
     article, long = "<nav>Menu</nav><article><h1>Title</h1><p>😀 text</article>", prose(1, 200_000)
     cases = [
