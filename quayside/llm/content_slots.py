@@ -47,7 +47,7 @@ def content_slots(tree: Node) -> list[int]:
         usual = max(varying, key=varying.get).tally[PAGES]
         varying |= {slot: size for slot, size in prose.items() if slot.tally[PAGES] < usual / 2}
 
-    _remove_furniture(tree, varying, _weight(tree, varying))
+    remove_furniture(tree, varying, _weight(tree, varying))
     if _weight(tree, varying) < _LEAST_VARYING * _weight(tree, prose):
         varying = prose
     _remove_records(tree, varying)
@@ -62,7 +62,7 @@ def _is_links(slot: Node) -> bool:
     return slot.tally[LINK_CHARS] > _MENU_LINKS * slot.tally[CHARS]
 
 
-def _remove_furniture(node: Node, prose: Prose, all_prose: float) -> None:
+def remove_furniture(node: Node, prose: Prose, all_prose: float) -> None:
     def is_furniture(child: Node) -> bool:
         if child.tally is not None:
             return _is_links(child) and (node.tag == "li" or node.tag not in PROSE_TAGS)
@@ -78,7 +78,7 @@ def _remove_furniture(node: Node, prose: Prose, all_prose: float) -> None:
     kept = []
     for child in node.children:
         if not is_furniture(child):
-            _remove_furniture(child, prose, all_prose)
+            remove_furniture(child, prose, all_prose)
             kept.append(child)
         elif node.tag in ("article", "main") and "header" in {child.tag, *child.words}:
             kept += child.find("h1")

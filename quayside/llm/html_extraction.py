@@ -18,26 +18,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.functions.columns import column
 from quayside.llm import wrappers
 from quayside.llm.batches import slices
 from quayside.llm.content_slots import content_slots
 from quayside.llm.dom import parse_page
-from quayside.llm.wrappers import PAGES
+from quayside.llm.page_copies import copy_marks, without_copies
+from quayside.llm.wrappers import CONSTANT, DIGEST, PAGES
 from quayside.operators.lookup import look_up
 from quayside.runtime import materialize
 
 _SALTS = 256
 _BATCH_BYTES = 1 << 20
 _REMEMBERED_LAYOUTS = 512
+_OUTLINE = pa.schema(
+    {
+        "host": pa.string(),
+        "shape": pa.string(),
+        "measured": pa.binary(),
+        "marks": pa.list_(pa.struct({"mark": pa.int64(), "version": pa.int64()})),
+    }
+)
 _PARSED = "shape string, slots array<array<int>>, blocks array<string>, link_chars array<int>"
 
 
 def induce_wrappers(
     pages: DataFrame, url_column: str = "url", html_column: str = "html"
 ) -> DataFrame:
-    """Learn one ``wrapper`` (JSON) per ``host`` from all of its ``site_pages``.
+    """Learn one ``wrapper`` (JSON) per ``host`` from its ``site_pages``; copies count once.
 
     Tasks tally the pages that they read by layout, and all layouts are merged in two steps, so no
     HTML is shuffled and a host may hold any share of the pages. A wrapper grows with the distinct
@@ -56,7 +66,8 @@ def extract_main_text(
     """One row per input row: id, ``url``, the article as ``text``, and its ``n_chars``.
 
     Blocks are joined by an empty line. ``site_wrappers`` may come from an earlier crawl; by default
-    they are induced from ``pages``.
+    they are induced from ``pages``. A slot is cut as template only from pages that hold the site's
+    usual text in it.
 
     Null or empty HTML gives an empty text, and long or deeply nested pages are read whole. A page
     without a host, or on a site of under three pages, has no template and is judged by its layout
@@ -104,17 +115,18 @@ def _salt() -> Column:
 
 
 def _outlines(pages: DataFrame, url_column: str, html_column: str) -> DataFrame:
-    """The pages without their texts: ``host``, ``shape`` (JSON) and the ``measured`` slots."""
+    """The pages without their texts: ``shape`` (JSON), ``measured`` slots and copy ``marks``."""
     given = pages.select(_host(url_column).alias("host"), _html(html_column))
-    schema = "host string, shape string, measured binary"
-    return materialize(given.where(F.col("host") != "").mapInArrow(_outline, schema))
+    outlines = given.where(F.col("host") != "").mapInArrow(_outline, from_arrow_schema(_OUTLINE))
+    return materialize(outlines.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _induce(outlines: DataFrame) -> DataFrame:
     """Layouts are merged in an order that does not depend on how the pages are partitioned."""
     schema = "host string, site_pages bigint, wrapper string"
     return (
-        outlines.select("host", "shape", "measured")
+        without_copies(outlines)
+        .select("host", "shape", "measured")
         .mapInArrow(_tally, "host string, shape string, tallies binary")
         .withColumn("salt", _salt())
         .repartition("host", "salt")
@@ -161,13 +173,15 @@ def _batched(rows: Iterable[tuple], *names: str) -> Iterator[pa.RecordBatch]:
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def outlines() -> Iterator[tuple]:
-        for row in _rows(batches, "html"):
-            if (page := parse_page(row["html"])).blocks:
+    for batch in slices(batches, "html"):
+        outlines = []
+        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            if (page := parse_page(html)).blocks:
                 measured = wrappers.measure_slots(page.slots, page.blocks, page.link_chars)
-                yield row["host"], json.dumps(page.shape), measured.tobytes()
-
-    return _batched(outlines(), "host", "shape", "measured")
+                marks = copy_marks(page, measured)
+                outlines.append((host, json.dumps(page.shape), measured.tobytes(), marks))
+        if outlines:
+            yield pa.record_batch(list(map(list, zip(*outlines))), schema=_OUTLINE)
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +258,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shape, summaries = row["shape"], row["summaries"]
         own = wrappers.measure_slots(row["slots"], row["blocks"], row["link_chars"])
         site = wrappers.read_summaries(summaries) if summaries else own
-        is_own = site[:, PAGES] == 0
+        departs = (site[:, CONSTANT] == 1) & (site[:, DIGEST] != own[:, DIGEST])
+        is_own = departs | (site[:, PAGES] == 0)
         if summaries and not is_own.any():
             slots = usual_content(shape, summaries)
         else:

@@ -26,7 +26,7 @@ _MIN_AGREEMENT = 0.6
 # signs drawn from its texts, whose squares estimate how often two pages agree (an AMS sketch).
 PAGES, BLOCKS, CHARS, LINK_CHARS, _SIGNS = 0, 1, 2, 3, slice(4, 68)
 # A summary of a tally has, in the place of those sums, whether the slot is constant and the digest
-# of its text.
+# of its usual text.
 CONSTANT, DIGEST, _SUMMARY_WIDTH = 4, 5, 6
 
 
@@ -111,6 +111,8 @@ def summarize_slots(wrapper: Node, shape: Shape) -> np.ndarray:
     for known, slot in _match_in_any_order(wrapper, tree):
         if (tally := known.tally) is not None:
             summaries[slot.tally, :DIGEST] = *tally[:CONSTANT], _is_constant(tally)
+            # A text that most pages hold decides the sign of every sum, so these spell its digest.
+            summaries[slot.tally, DIGEST:] = np.packbits(tally[_SIGNS] > 0).view("<i8")
     return summaries
 
 

@@ -118,6 +118,31 @@ def test_a_template_is_learnt_inside_a_container_of_over_a_thousand_nodes(spark)
     assert_texts(spark, cases)
 
 
+def bare_page(title, body):
+    parts = {"notice": prose("notice", 40), "menu": "", "title": title, "body": f"<p>{body}</p>"}
+    return LAYOUTS["bare"].format(**parts), f"{title}\n\n{body}"
+
+
+@pytest.mark.parametrize(("n_copies", "edit"), [(45, "edit{}"), (495, "edit{}"), (45, "")])
+def test_a_much_copied_article_is_no_template(spark, n_copies, edit):
+    words = prose("copied", 90).split()
+    edited = ([*words[: n % 90], edit.format(n), *words[n % 90 :]] for n in range(n_copies))
+    copies = [bare_page("A popular title", " ".join(filter(None, body))) for body in edited]
+    others = [bare_page(prose(no, 4), prose(f"body {no}", 90)) for no in range(5)]
+    assert_texts(spark, copies + others)
+
+
+def test_a_page_keeps_its_own_text_in_a_constant_slot(spark):
+    bodies = [prose(f"body {no}", 90) for no in range(30)]
+    usual = [(bare_page("The site's name", body)[0], body) for body in bodies]
+    assert_texts(spark, [*usual, bare_page("A title of its own", prose("own", 90))])
+
+
+def test_a_long_notice_does_not_make_short_articles_copies(spark):
+    bodies = [prose(f"body {no}", 12) for no in range(10)]
+    assert_texts(spark, [(bare_page("The site's name", body)[0], body) for body in bodies])
+
+
 def test_wrappers_do_not_depend_on_partitions(spark):
     rows = [(no, "http://a.invalid/", page_of(s, no)[0][2]) for s in LAYOUTS for no in range(12)]
     pages = frame(spark, PAGES, *rows)
