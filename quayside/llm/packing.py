@@ -26,7 +26,7 @@ from quayside.llm.rows import uniform, with_sum_before
 from quayside.llm.tokens import Encoder
 from quayside.operators.groups import number_within
 from quayside.operators.lookup import look_up
-from quayside.runtime import materialize
+from quayside.runtime import materialize, materialize_counted
 
 ID_TYPE = "<u4"
 _SHARE_UNITS = 1 << 26
@@ -43,6 +43,7 @@ class RoundRobin:
 
     def __init__(self, lengths: Sequence[int], weights: Sequence[float], window: int):
         self.window, self._lengths = window, list(lengths)
+        self.last_queue, self.full_rounds = len(lengths) - 1, sum(lengths) // window
         shares = [max(weight / (sum(weights) or 1), 1 / window) for weight in weights]
         self._quanta = [round(share * _SHARE_UNITS) for share in shares]
         self._order = sorted(
@@ -56,8 +57,7 @@ class RoundRobin:
         own, earlier = np.zeros_like(room), np.zeros_like(room)
         for queue in self._order:
             length, quantum = self._lengths[queue], self._quanta[queue]
-            whole, part = np.divmod(room, later_quanta)
-            earned = whole * quantum + (part * quantum + later_quanta // 2) // later_quanta
+            earned = _earned(room, quantum, later_quanta)
             later_tokens, later_quanta = later_tokens - length, later_quanta - quantum
             sent = np.clip(earned, room - later_tokens, length)
             asked = queues == queue
@@ -65,14 +65,63 @@ class RoundRobin:
             room = room - sent
         return own, earlier
 
-    def round_of(self, queues: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The round, from 0, in which a queue sends the token at a position."""
-        rounds = np.zeros(len(queues), np.int64)
-        for bit in reversed(range((sum(self._lengths) // self.window).bit_length())):
+
+class NestedRoundRobin:
+    """The schedule of some documents, with the outer one's last queue divided among its sources.
+
+    Their queues are numbered from that last one on, and are the leaves of a binary tree. Each fork
+    is a round-robin of two, so a document needs only the ``forks`` on the way to its own leaf: per
+    level, the tokens on the first side and on both.
+    """
+
+    def __init__(self, outer: RoundRobin, queues: np.ndarray, forks: pa.Array):
+        self._outer, self._queues = outer, np.minimum(queues, outer.last_queue)
+        self._leaves = queues - outer.last_queue
+        self._forks = forks.flatten().to_numpy()
+        lengths = forks.value_lengths().fill_null(0).to_numpy()
+        self._starts, self._depth = borders_of(lengths), lengths.max() // 2
+
+    def sent(self, docs: np.ndarray, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As `RoundRobin.sent`, for the queues of these documents."""
+        own, earlier = self._outer.sent(self._queues[docs], rounds)
+        nested = np.flatnonzero(self._leaves[docs] >= 0)
+        leaves, starts = self._leaves[docs[nested]], self._starts[docs[nested]]
+        for level in range(self._depth):
+            first, both = self._forks[starts + 2 * level], self._forks[starts + 2 * level + 1]
+            room, quantum = own[nested], np.rint(first / both * _SHARE_UNITS).astype(np.int64)
+            sent = np.clip(_earned(room, quantum, _SHARE_UNITS), room - (both - first), first)
+            is_second = (leaves >> level) & 1
+            own[nested] = np.where(is_second, room - sent, sent)
+            earlier[nested] += is_second * sent
+        return own, earlier
+
+    def round_of(self, docs: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The round, from 0, in which a document's queue sends the token at a position."""
+        rounds = np.zeros(len(docs), np.int64)
+        for bit in reversed(range(self._outer.full_rounds.bit_length())):
             later = rounds + (1 << bit)
-            rounds = np.where(self.sent(queues, later)[0] <= positions, later, rounds)
+            rounds = np.where(self.sent(docs, later)[0] <= positions, later, rounds)
         return rounds
 
+    def visits(self, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a document and a round in which it may send; never more than it has tokens."""
+        docs = np.arange(len(begin))
+        first_round = self.round_of(docs, begin)
+        n_rounds = self.round_of(docs, end - 1) - first_round + 1
+        n_visits = np.minimum(n_rounds, end - begin)
+        doc, rounds = np.repeat(docs, n_visits), ranges(first_round, n_visits)
+        # A queue that earns under a token per round skips rounds, so its tokens are looked up.
+        if (sparse := (n_visits < n_rounds)[doc]).any():
+            rounds[sparse] = self.round_of(doc[sparse], ranges(begin, n_visits)[sparse])
+        is_new = np.concatenate([[True], (np.diff(doc) > 0) | (np.diff(rounds) > 0)])
+        return doc[is_new], rounds[is_new]
+
+
+def _earned(room: np.ndarray, quantum: np.ndarray | int, all_quanta: int) -> np.ndarray:
+    """The rounded share of the room, without overflow."""
+    whole, part = np.divmod(room, all_quanta)
+    return whole * quantum + (part * quantum + all_quanta // 2) // all_quanta
+
 
 def pack_by_mixture(
     docs: DataFrame,
@@ -90,9 +139,11 @@ def pack_by_mixture(
 
     ``weights`` gives the sources' target shares of every window. Sources that it does not name
     share a queue of weight 0. Without weights the shares are those of the whole input, so that all
-    queues last to the end; the ``max_queues`` largest sources then get a queue each and the rest
-    share one. A queue earns at least one token per window, and no token is ever left out. Within a
-    queue, documents are in a random order that depends only on their ids and the seed.
+    queues last to the end; the ``max_queues`` largest sources are then scheduled directly and the
+    rest within one shared queue. Each of these queues earns at least one token per window. In the
+    shared one, every source has its own deficit and a share in proportion to its tokens, however
+    many sources there are. No token is ever left out. Within a source, documents are in a random
+    order that depends only on their ids and the seed.
 
     Returns one row per piece: id, ``copy``, ``source``, ``doc_tokens``, its ``start`` and
     ``length`` in the document, its ``sequence_id`` and ``offset`` there, and its ``ids`` as
@@ -116,9 +167,16 @@ def pack_by_mixture(
             _extended(texts.drop("text"), "doc_tokens bigint, ids binary"),
         ).withColumn("row", F.monotonically_increasing_id())
     )
-    queue, schedule = _plan_queues(encoded, weights, max_queues, window)
-    places = _places_in_queues(encoded.drop("ids").withColumn("queue", queue), seed)
-    queued = look_up(encoded, places, ["row"], "row", "inner")
+    queue, schedule, is_shared = _plan_queues(encoded, weights, max_queues, window)
+    rows = encoded.drop("ids").withColumn("queue", queue)
+    if is_shared:
+        nested = _nest_sources(rows.where(F.col("queue") == schedule.last_queue))
+        rows = look_up(rows, nested.select("source", "leaf"), ["source"], "row")
+        rows = rows.withColumn("queue", F.col("queue") + F.coalesce("leaf", F.lit(0)))
+        encoded = look_up(encoded, nested.select("source", "forks"), ["source"], "row")
+    else:
+        encoded = encoded.withColumn("forks", F.lit(None).cast("array<bigint>"))
+    queued = look_up(encoded, _places_in_queues(rows, seed), ["row"], "row", "inner")
     pieces = queued.mapInArrow(
         partial(_cut, schedule, stored_type), _extended(queued.select(_CARRIED), _PIECE)
     )
@@ -164,8 +222,8 @@ def _encode(
 
 def _plan_queues(
     encoded: DataFrame, weights: Mapping[str | None, float] | None, max_queues: int, window: int
-) -> tuple[Column, RoundRobin]:
-    """The queue of a row, and the schedule. The last queue holds all sources without their own."""
+) -> tuple[Column, RoundRobin, bool]:
+    """The outer queue of a row, the schedule, and whether any source is left for the last queue."""
     if weights is None:
         by_source = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
         largest = by_source.orderBy(F.desc("tokens"), "source").limit(max_queues)
@@ -177,7 +235,30 @@ def _plan_queues(
     tokens = dict(encoded.groupBy(queue.alias("queue")).agg(F.sum("doc_tokens")).collect())
     lengths = [tokens.get(number, 0) for number in range(len(names) + 1)]
     shares = lengths if weights is None else [*weights.values(), 0]
-    return queue, RoundRobin(lengths, shares, window)
+    return queue, RoundRobin(lengths, shares, window), lengths[-1] > 0
+
+
+def _nest_sources(rows: DataFrame) -> DataFrame:
+    """Per ``source`` of one queue: its ``leaf`` and its ``forks`` in a `NestedRoundRobin`."""
+    sizes = rows.groupBy("queue", "source").agg(F.sum("doc_tokens").alias("tokens"))
+    ranked = sizes.withColumns({"rank": uniform("source"), "one": F.lit(1)})
+    sources, n_sources = materialize_counted(ranked)
+    levels = F.sequence(F.lit(0), F.lit(max((n_sources - 1).bit_length() - 1, 0)))
+    steps = materialize(
+        with_sum_before(sources, "queue", "rank", ["source"], "one")
+        .select("source", "tokens", F.col("before").alias("leaf"), F.explode(levels).alias("level"))
+        .withColumn("fork", F.expr("leaf % shiftleft(1L, level)"))
+    )
+    forks = steps.groupBy("level", "fork").agg(
+        F.sum(F.col("tokens") * (1 - F.getbit("leaf", "level"))).alias("first"),
+        F.sum("tokens").alias("both"),
+    )
+    way = F.sort_array(F.collect_list(F.struct("level", F.array("first", "both").alias("sizes"))))
+    return materialize(
+        look_up(steps, forks, ["level", "fork"], "leaf", "inner")
+        .groupBy("source", "leaf")
+        .agg(F.flatten(way["sizes"]).alias("forks"))
+    )
 
 
 def _places_in_queues(rows: DataFrame, seed: int) -> DataFrame:
@@ -193,17 +274,16 @@ def _places_in_queues(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _cut(
-    schedule: RoundRobin, stored_type: str, batches: Iterator[pa.RecordBatch]
+    outer: RoundRobin, stored_type: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "ids"):
-        queue, begin = batch["queue"].to_numpy(), batch["before"].to_numpy()
+        schedule = NestedRoundRobin(outer, batch["queue"].to_numpy(), batch["forks"])
+        begin = batch["before"].to_numpy()
         end = begin + batch["doc_tokens"].to_numpy()
-        first_round = schedule.round_of(queue, begin)
-        n_rounds = schedule.round_of(queue, end - 1) - first_round + 1
-        doc, rounds = np.repeat(np.arange(len(batch)), n_rounds), ranges(first_round, n_rounds)
+        doc, rounds = schedule.visits(begin, end)
 
-        sent_before, others_before = schedule.sent(queue[doc], rounds)
-        sent_after, others_after = schedule.sent(queue[doc], rounds + 1)
+        sent_before, others_before = schedule.sent(doc, rounds)
+        sent_after, others_after = schedule.sent(doc, rounds + 1)
         start = np.maximum(sent_before, begin[doc])
         length = np.minimum(sent_after, end[doc]) - start
         ids, _ = from_binary(batch["ids"], stored_type)

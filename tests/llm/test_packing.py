@@ -86,6 +86,24 @@ def test_windows_hold_the_target_shares_while_the_sources_last(spark):
         assert piece.offset in window.offsets
 
 
+def test_each_of_hundreds_of_sources_has_its_share_of_every_window(spark):
+    rows = [(no, prose(no, 100), f"source {no % 200}") for no in range(600)]
+    rows += [(600, "a b", None), (601, "a b c", "tiny")]
+    pieces = pack_by_mixture(frame(spark, DOCUMENTS, *rows), tokenizer_file(), 2).collect()
+    check_windows(pieces, 4096)
+    held, totals, placed = defaultdict(Counter), Counter(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.sequence_id):
+        assert piece.start == placed[piece.doc_id]
+        placed[piece.doc_id] += piece.length
+        held[piece.sequence_id][piece.source] += piece.length
+        totals[piece.source] += piece.length
+    assert len(placed) == len(rows) and len(held) > 10
+    assert placed == {piece.doc_id: piece.doc_tokens for piece in pieces}
+    shares = [4096 * n_tokens / totals.total() for n_tokens in totals.values()]
+    for number in range(len(held) - 1):
+        assert [held[number][source] for source in totals] == pytest.approx(shares, abs=2)
+
+
 def test_odd_rows_come_back_whole(spark):
     pieces = pack_by_mixture(documents(spark, *ODD_DOCUMENTS), tokenizer_file(), 2, max_queues=2)
     pieces, rebuilt = pieces.collect(), defaultdict(list)
