@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from quayside.sinks.table import StoredTable
 
 # What Spark calls the folder of rows that have no value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_DIRECTORY = "regexp_replace(_file, '[^/]*$', '')"
+_DIRECTORY = "left(_file, length(_file) - length(substring_index(_file, '/', -1)))"
 
 
 class _Share(NamedTuple):
@@ -32,9 +31,10 @@ def compact(table: StoredTable, folder: str, value: Column, target_bytes: int =
     """Put every row in the folder ``<folder>=<value>``, in files of about ``target_bytes``.
 
     Returns the number of files replaced. Folders that are in place already are left alone, unless
-    their files are under half the target and there is something to merge them with. There is one
-    write, which shuffles only directories that hold several values, and readers switch to the
-    packed files in one step. Call the table's ``expire`` afterwards to remove the replaced ones.
+    their files are under half the target and there is something to merge them with. Rows stream
+    into the packed files, one task for each, and are shuffled only if a directory holds several
+    values. Readers switch to the packed files in one step. Call the table's ``expire`` afterwards
+    to remove the replaced ones.
     """
     text = F.coalesce(F.nullif(value.cast("string"), F.lit("")), F.lit(_NO_VALUE))
     by_value, n_values = defaultdict(list), Counter()
@@ -49,7 +49,7 @@ def compact(table: StoredTable, folder: str, value: Column, target_bytes: int =
         if misplaced or _files_for(small, target_bytes) < sum(s.n_files for s in small):
             replaced.update(share.folder for share in misplaced + small)
 
-    parts, n_replaced = [], 0.0
+    parts, n_replaced = {}, 0.0
     for name, shares in by_value.items():
         if moving := [share for share in shares if share.folder in replaced]:
             directories = [share.directory for share in moving]
@@ -57,10 +57,10 @@ def compact(table: StoredTable, folder: str, value: Column, target_bytes: int =
             rows = rows.where(text == name).drop("_file", "_file_bytes")
             is_mixed = any(n_values[directory] > 1 for directory in directories)
             deal = rows.repartition if is_mixed else rows.coalesce
-            parts.append(deal(_files_for(moving, target_bytes)).withColumn(folder, F.lit(name)))
+            parts[name] = deal(_files_for(moving, target_bytes))
             n_replaced += sum(share.n_files for share in moving)
     if parts:
-        table.repack(replaced, reduce(DataFrame.union, parts), folder)
+        table.repack(replaced, parts, folder)
     return round(n_replaced)
 
 

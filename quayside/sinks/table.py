@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import column, quoted
 from quayside.operators.incremental import Mark, high_water_mark
-from quayside.runtime import counted, local_rows, writer
+from quayside.runtime import counted, local_rows, parallelism, side_by_side, writer
 from quayside.storage import paths
 
 log = logging.getLogger(__name__)
@@ -131,12 +131,20 @@ class StoredTable:
         """Put ``rows`` in the place of everything that ``files`` hold."""
         return self._load(self._loads_without(files), self._conform(rows), progress or {})
 
-    def repack(self, folders: Collection[str], rows: DataFrame, by: str) -> None:
-        """Put ``rows`` in the place of some folders, as one new folder per value of ``by``."""
+    def repack(self, folders: Collection[str], parts: Mapping[str, DataFrame], by: str) -> None:
+        """Replace some folders by ``parts``, the rows for each new folder ``<by>=<value>``.
+
+        The parts are written side by side, each straight to its folder. A partitioned write of
+        their union would sort every row in memory, and Spark may put all parts into one task.
+        """
         load = self._new_folder()
-        writer(rows).parquet(f"{self.path}/{load}", partitionBy=by)
-        names = paths.names_in(self.spark, f"{self.path}/{load}")
-        packed = [_Load(f"{load}/{name}", [by], []) for name in names if "=" in name]
+
+        def pack(value: str) -> _Load:
+            folder = f"{load}/{paths.partition_name(by, value)}"
+            writer(parts[value].drop(by)).parquet(f"{self.path}/{folder}")
+            return _Load(folder, [by], [])
+
+        packed = side_by_side(self.spark, pack, sorted(parts), parallelism(self.spark))
         kept = [earlier for earlier in self._loads if earlier.folder not in folders]
         self._issue_receipt(kept + packed, self.schema, {})
 

@@ -11,6 +11,7 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 _SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\.spark-staging.*|\..*\.crc|\w+=.*")
+_RESERVED_IN_PARTITIONS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -72,6 +73,14 @@ def folder_name(name: str) -> str:
     return re.sub(r"[^\w\- ]", lambda odd: quote(odd[0], safe="").replace(".", "%2E"), name)
 
 
+def partition_name(name: str, value: str) -> str:
+    """The folder ``<name>=<value>``, escaped so that Spark reads the value back from it."""
+    return "=".join(
+        _RESERVED_IN_PARTITIONS.sub(lambda odd: f"%{ord(odd[0]):02X}", text)
+        for text in (name, value)
+    )
+
+
 def verbatim(path: str) -> str:
     """Escape the characters that Spark's readers would expand as a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

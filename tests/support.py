@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import io
+import uuid
 import warnings
 import zipfile
 from collections import Counter
@@ -64,6 +65,22 @@ def shuffled_bytes(spark):
     return context.statusStore().executorList(True).head().totalShuffleWrite()
 
 
+@contextmanager
+def writing_stages(spark):
+    """A list that afterwards holds the metrics of each stage in which the block wrote rows."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    ran = map(context.statusStore().lastStageAttempt, {no for job in jobs for no in job.stageIds})
+    stages.extend(stage for stage in ran if stage.outputRecords())
+
+
 @contextmanager
 def stop_before(control_file):
     """Expect the block to be cut short just before it creates a matching control file."""

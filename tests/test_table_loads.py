@@ -17,7 +17,16 @@ from quayside.queries.sales import coffee_landing_compaction
 from quayside.sinks.merge import replace_keys, upsert
 from quayside.sinks.table import StoredTable
 from tests.odd_rows import SKIPPED_HOUR
-from tests.support import assert_rows, bag, failing_once, frame, plan_of, run_sql, stop_before
+from tests.support import (
+    assert_rows,
+    bag,
+    failing_once,
+    frame,
+    plan_of,
+    run_sql,
+    stop_before,
+    writing_stages,
+)
 
 
 @pytest.fixture
@@ -295,6 +304,31 @@ def test_compaction_moves_large_files_too_and_leaves_finished_folders_alone(spar
     assert_rows(StoredTable(spark, root).read(), source)
 
 
+def test_compaction_streams_each_packed_file_through_a_task_of_its_own(spark, root):
+    table = StoredTable(spark, root, ["day"])
+    source = spark.range(0, 2100, numPartitions=1).selectExpr("id", "int(id / 100) AS day")
+    table.append(source)
+    with writing_stages(spark) as stages:
+        compact(table, "week", F.floor(F.col("day") / 7))
+    assert sum(stage.peakExecutionMemory() for stage in stages) == 0
+    assert sum(stage.numTasks() for stage in stages) == 3
+    assert_rows(table.read(), source)
+
+
+def test_compaction_keeps_values_that_a_folder_name_must_escape(spark, root):
+    shops = ["a/b", "../c", "50%", "%2F", "x=y:z", "it's #1?", "[*]{^}\\", "a b+c", "a\tb", None]
+    source = frame(spark, "id int, shop string", *enumerate(shops))
+    table = StoredTable(spark, root, ["shop"])
+    for _ in range(2):
+        table.append(source)
+    landed = {folder.name for folder in Path(root).glob("*/shop=*")}
+    assert compact(table, "shop", F.col("shop")) == 2 * len(shops)
+    table.expire()
+    assert sorted(folder.name for folder in Path(root).glob("*/shop=*")) == sorted(landed)
+    assert compact(table, "shop", F.col("shop")) == 0
+    assert_rows(StoredTable(spark, root).read(), source.union(source))
+
+
 def test_daily_files_are_compacted_by_month(spark, data_dir):
     months = list(bag(coffee_landing_compaction(spark, data_dir)))
     _, expected = run_sql(
