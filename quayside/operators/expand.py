@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import starmap
 
@@ -18,7 +18,10 @@ from quayside.functions.columns import quoted
 Expander = Callable[..., Iterable[tuple]]
 
 _BATCH_ROWS = 10_000
-_BATCH_BYTES = 32 << 20
+# A batch is copied several times on its way out, by every worker of every chained step.
+_BATCH_BYTES = 1 << 20
+# Roughly what Python needs for a value beside its content.
+_OBJECT_BYTES = 48
 
 
 def expand_rows(
@@ -45,12 +48,13 @@ def expand_rows(
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, made, n_bytes = [], [], 0
+            kept_bytes = sum(v.nbytes for v in batch.columns[: len(kept)]) // max(len(batch), 1)
             arguments = ([v.as_py() for v in values] for values in zip(*batch.columns[len(kept) :]))
             for origin, expanded in enumerate(_call_each(expand, arguments, threads)):
                 for row in expanded:
                     origins.append(origin)
                     made.append(row)
-                    n_bytes += sum(len(value) for value in row if isinstance(value, bytes))
+                    n_bytes += kept_bytes + _size(row)
                     if len(made) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
                         yield assemble(batch, origins, made)
                         origins, made, n_bytes = [], [], 0
@@ -61,6 +65,17 @@ def expand_rows(
     return ordered.mapInArrow(expand_batches, schema)
 
 
+def _size(values: Collection) -> int:
+    """About how many bytes the values take in memory, nested ones included."""
+    n_bytes = _OBJECT_BYTES * len(values)
+    for value in values:
+        if isinstance(value, (str, bytes)):
+            n_bytes += len(value)
+        elif isinstance(value, (tuple, list, dict)):
+            n_bytes += _size(value.items() if isinstance(value, dict) else value)
+    return n_bytes
+
+
 def _call_each(expand: Expander, arguments: Iterable[list], threads: int) -> Iterator[Iterable]:
     """The results in order. No more than ``threads`` of them are ever held."""
     if threads == 1:
