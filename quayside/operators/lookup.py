stream_db_replica: stop rereading batches and unchanged rows

Symptom: Following 200,000 changes to 1.16 million rows read 19.9 million rows and shuffled each touched table whole on every batch.
Evidence: The event log shows 12 to 13 scans of each batch, and three whole-row scans of the touched files in each merge: for the matching rows, the range sample and the range shuffle.
Fix: Split a batch by table in one pass. While the keys found fit a broadcast, merges copy unchanged rows without a shuffle; they skip first-copy rows when looking for newer ones, and small batches skip the key dedup and the range shuffle.
Effect: at 1 GB of input CPU 1652 -> 1044 s, shuffle 1.21 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.43 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5044 -> 4246 s, shuffle 7.08 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 18.78 -> 8.92 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1546 -> 984 s, shuffle 1.19 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.43 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -69,6 +69,12 @@ def look_up(
     return shuffled(passed).union(_join(absent, table.limit(0), keys, how))
 
 
+def fits_broadcast(table: DataFrame) -> Column:
+    """An aggregate that says whether these columns are as small as `look_up` would broadcast."""
+    row_bytes = total([_bytes(field) for field in table.schema]) + _BYTES_PER_ENTRY
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= _broadcast_limit(table.sparkSession)
+
+
 def _screen(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], n_bits: int
 ) -> tuple[DataFrame, DataFrame]:

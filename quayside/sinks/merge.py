@@ -1,9 +1,12 @@
 """Changing a stored table by key.
 
 The keys that are really in the table are found first, from the key columns alone, and stored.
-They are usually few, and Spark then knows it: whole rows are not shuffled just to be compared,
-and only the files that hold such a key are rewritten. Merges write each file with a range of keys,
+Only the files that hold such a key are rewritten. Merges write many changed rows in ranges of keys,
 so that changes to neighbouring keys, such as the most recent ones, touch few files.
+
+The keys found are usually few enough to broadcast. The other rows of their files are then copied
+without a shuffle and keep their neighbours. Otherwise the join scatters those rows, and a merge
+deals them into ranges too.
 """
 
 from __future__ import annotations
@@ -16,9 +19,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import column, literal, quoted
 from quayside.operators.groups import latest_per_key, with_keys_in, without_keys_in
+from quayside.operators.lookup import fits_broadcast
 from quayside.runtime import materialize, materialize_counted
 from quayside.sinks.table import Progress, StoredTable
 
+# Up to so many changes make about one file, and overload no task even if they share one key.
+_FEW_CHANGES = 100_000
+
 
 class _Overlap(NamedTuple):
     """The files that hold some keys, and the rows in them with and without one of these keys."""
@@ -26,6 +33,7 @@ class _Overlap(NamedTuple):
     files: list[str]
     matching: DataFrame
     others: DataFrame
+    is_broadcast: bool
 
 
 def merge(
@@ -34,14 +42,21 @@ def merge(
     keys: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
     progress: Progress | None = None,
+    rivals: Column | None = None,
+    n_changes: int | None = None,
 ) -> None:
     """Store what ``resolve`` makes of the changes together with the stored rows of their keys.
 
-    ``changes`` is read twice; materialize it if it is costly.
+    With ``rivals``, it gets only the stored rows that meet this condition; the rest of a changed
+    key's rows are just replaced. ``changes`` is read twice; materialize it if it is costly.
+    Give ``n_changes`` if it is known, since few changes need two shuffles less.
     """
-    overlap = _find(table, changes.select(*map(quoted, keys)))
-    contested = changes.unionByName(overlap.matching) if overlap else changes
-    _rewrite(table, overlap, resolve(contested), progress, cluster_by=keys)
+    few = n_changes is not None and n_changes <= _FEW_CHANGES
+    contested = changes
+    if overlap := _find(table, changes.select(*map(quoted, keys)), few):
+        stored = overlap.matching if rivals is None else overlap.matching.where(rivals)
+        contested = changes.unionByName(stored)
+    _rewrite(table, overlap, resolve(contested), progress, cluster_by=keys, few=few)
 
 
 def upsert(
@@ -50,17 +65,20 @@ def upsert(
     keys: Sequence[str],
     order: Sequence[str],
     deleted: Column | None = None,
+    rivals: Column | None = None,
+    n_changes: int | None = None,
 ) -> None:
     """Per key, keep the row with the greatest ``order``, or none if that row is ``deleted``.
 
     Deleted keys leave no trace, so with ``deleted`` changes must be applied oldest batch first.
+    ``rivals`` narrows the scan for stored rows that may beat a change, and must hold for them all.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
         winners = latest_per_key(rows, keys, order)
         return winners if deleted is None else winners.where(~deleted.eqNullSafe(True))
 
-    merge(table, changes, keys, newest)
+    merge(table, changes, keys, newest, rivals=rivals, n_changes=n_changes)
 
 
 def replace_keys(table: StoredTable, keys: DataFrame, rows: DataFrame) -> None:
@@ -83,18 +101,22 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return without_keys_in(rows, seen) if n_seen else rows
 
 
-def _find(table: StoredTable, keys: DataFrame) -> _Overlap | None:
+def _find(table: StoredTable, keys: DataFrame, few: bool = False) -> _Overlap | None:
     if not table.exists:
         return None
-    held = with_keys_in(table.read_with_files().where(table.partitions_like(keys)), keys.distinct())
+    wanted = keys if few else keys.distinct()
+    held = with_keys_in(table.read_with_files().where(table.partitions_like(keys)), wanted)
     # Only file names are gathered, and Spark already holds those of every file that it scans.
     seen = Observation()
     noted = held.select(*map(quoted, keys.columns), "_file").distinct()
-    found = materialize(noted.observe(seen, F.collect_set("_file").alias("files")).drop("_file"))
+    measures = F.collect_set("_file").alias("files"), fits_broadcast(keys).alias("fits")
+    found = materialize(noted.observe(seen, *measures).drop("_file"))
     if not (files := seen.get["files"]):
         return None
+    if is_broadcast := seen.get["fits"]:
+        found = F.broadcast(found)
     rows = table.read(files)
-    return _Overlap(files, with_keys_in(rows, found), without_keys_in(rows, found))
+    return _Overlap(files, with_keys_in(rows, found), without_keys_in(rows, found), is_broadcast)
 
 
 def _rewrite(
@@ -103,11 +125,18 @@ def _rewrite(
     rows: DataFrame,
     progress: Progress | None,
     cluster_by: Sequence[str] = (),
+    few: bool = False,
 ) -> None:
-    if overlap:
-        rows = overlap.others.unionByName(rows)
+    def with_others(some: DataFrame) -> DataFrame:
+        return some.unionByName(overlap.others) if overlap else some
+
+    def in_ranges(some: DataFrame) -> DataFrame:
+        return some.repartitionByRange(*map(column, cluster_by)) if cluster_by else some
+
     if table.partition_by:
-        rows = rows.hint("rebalance", *table.partition_by)
-    elif cluster_by:
-        rows = rows.repartitionByRange(*map(column, cluster_by))
+        rows = with_others(rows).hint("rebalance", *table.partition_by)
+    elif overlap and overlap.is_broadcast:
+        rows = with_others(rows if few else in_ranges(rows))
+    else:
+        rows = in_ranges(with_others(rows))
     table.rewrite(overlap.files if overlap else [], rows, progress)

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.functions.columns import column, first_match
-from quayside.runtime import side_by_side
+from quayside.functions.columns import column, first_match, free_name
+from quayside.runtime import side_by_side, staged
 from quayside.sinks.merge import unseen, upsert
 from quayside.sinks.table import StoredTable
 from quayside.sources.database import Database, db_table_scan
@@ -71,20 +71,36 @@ class Replica:
         return StoredTable(self.spark, f"{self.root}/quarantine").read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        """Spark pushes no filter into a batch, so it is read once and split by table."""
         spark = batch.sparkSession
+        # Spark sorts the rows once a task's open files, one per table and one for the quarantine,
+        # reach this limit. The session is the stream's own copy, not the caller's.
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", len(self.keys) + 2)
+        target, seen = free_name(batch.columns, "target"), Observation()
+        routed = batch.withColumn(target, F.when(F.col("fault").isNull(), F.col("table_name")))
+        counts = F.array(*(F.count_if(F.col(target) == name) for name in self.keys))
+        with staged(routed.observe(seen, counts.alias("counts")), [target]) as split:
+            n_changes = {name: n for name, n in zip(self.keys, seen.get["counts"]) if n}
+
+            def apply(name: str) -> None:
+                self._apply(name, split.where(F.col(target) == name).drop(target), n_changes[name])
+
+            side_by_side(spark, apply, n_changes)
+            self._set_aside(split.where(F.col(target).isNull()).drop(target))
+
+    def _apply(self, name: str, changes: DataFrame, n_changes: int) -> None:
+        table = self._table(changes.sparkSession, name)
         is_delete = F.col("operation") == "delete"
         notes = dict(zip(_NOTES, [F.col("committed_at"), F.col("change_id"), is_delete]))
-        usable = batch.where(F.col("fault").isNull()).withColumns(notes)
-
-        def apply(name: str) -> None:
-            table = self._table(spark, name)
-            own = usable.where(F.col("table_name") == name).to(table.schema.toNullable())
-            upsert(table, own, [self.keys[name]], ["_committed_at", "_change_id"])
-
-        written = [row.table_name for row in usable.select("table_name").distinct().collect()]
-        side_by_side(spark, apply, written)
-        quarantine = StoredTable(spark, f"{self.root}/quarantine")
-        faulty = batch.where(F.col("fault").isNotNull()).dropDuplicates(["change_id"])
+        own = changes.withColumns(notes).to(table.schema.toNullable())
+        order = ["_committed_at", "_change_id"]
+        # Rows of the first copy lose to any change, and Parquet's statistics skip their files.
+        was_changed = F.col("_deleted").isNotNull()
+        upsert(table, own, [self.keys[name]], order, rivals=was_changed, n_changes=n_changes)
+
+    def _set_aside(self, changes: DataFrame) -> None:
+        quarantine = StoredTable(changes.sparkSession, f"{self.root}/quarantine")
+        faulty = changes.dropDuplicates(["change_id"])
         if quarantine.exists:
             faulty = unseen(faulty, quarantine.read(), ["change_id"])
         quarantine.append(faulty)

@@ -68,6 +68,15 @@ def shuffled_bytes(spark):
 @contextmanager
 def writing_stages(spark):
     """A list that afterwards holds the metrics of each stage in which the block wrote rows."""
+    writing = []
+    with all_stages(spark) as stages:
+        yield writing
+    writing.extend(stage for stage in stages if stage.outputRecords())
+
+
+@contextmanager
+def all_stages(spark):
+    """A list that afterwards holds the metrics of each stage of the block."""
     context, tag, stages = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
     spark.sparkContext.addJobTag(tag)
     try:
@@ -78,7 +87,7 @@ def writing_stages(spark):
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
     ran = map(context.statusStore().lastStageAttempt, {no for job in jobs for no in job.stageIds})
-    stages.extend(stage for stage in ran if stage.outputRecords())
+    stages.extend(ran)
 
 
 @contextmanager

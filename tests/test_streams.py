@@ -22,9 +22,13 @@ from quayside.sources.parquet import ParquetDatabase
 from quayside.streaming import feeds, objects, students, tables
 from quayside.streaming.inbox import drain, read_inbox, replay
 from quayside.streaming.replica import Replica
-from tests.support import assert_rows, frame, stop_before
+from tests.support import all_stages, assert_rows, frame, stop_before
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 1, 2)
+CHANGES = (
+    "change_id bigint, committed_at timestamp_ntz, table_name string, operation string,"
+    " id bigint, target string"
+)
 
 
 def run_with_a_stop(spark, root, job, schema, deliveries, stop_at="_receipts"):
@@ -41,6 +45,17 @@ def count_keys(root):
     return partial(tables.keep_totals, path=f"{root}/table", keys=["key"], totals=totals)
 
 
+def replica_of(source, root, names):
+    """A replica of tables that all hold ``source``, and a function that sends it one batch."""
+    spark = source.sparkSession
+    for name in names:
+        source.write.parquet(f"{root}/{name}.parquet")
+    replica = Replica(spark, f"{root}/replica", dict.fromkeys(names, "id"))
+    replica.copy_from(ParquetDatabase(spark, root))
+    stream = f"{root}/inbox", CHANGES, partial(replica.follow, checkpoint=f"{root}/checkpoint")
+    return replica, lambda *changes: replay([frame(spark, CHANGES, *changes)], *stream)
+
+
 def test_each_key_is_appended_once(spark, root):
     job = partial(tables.append_once, path=f"{root}/table", keys=["key"])
     run_with_a_stop(spark, root, job, "key int", [[(1,), (1,)], [(1,), (2,)], [(2,), (0,), (1,)]])
@@ -85,6 +100,40 @@ def test_a_replica_follows_changes_in_any_order(spark, root):
     assert_rows(replica.quarantine().select("change_id", "fault"), faults)
 
 
+def test_a_replica_reads_a_batch_once_and_each_table_only_its_share(spark, root):
+    _, send = replica_of(spark.range(1).withColumn("target", F.lit("old")), root, "abc")
+    with all_stages(spark) as stages:
+        send(*((no, LATE, "abcx"[no % 4], "insert", no, "new") for no in range(4000)))
+    assert 4000 < sum(stage.inputRecords() for stage in stages) < 3.1 * 4000
+    (split,) = (stage for stage in stages if stage.inputRecords() == 4000)
+    assert split.peakExecutionMemory() == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_replica_does_not_shuffle_or_search_its_unchanged_rows(spark, root):
+    replica, send = replica_of(spark.range(20_000).withColumn("target", F.lit("old")), root, "t")
+    for first in (0, 1):
+        with all_stages(spark) as stages:
+            send(*((no, LATE, "t", "update", no, "new") for no in range(first, 20_000, 500)))
+        # Once for the keys, and once to copy the rows.
+        assert 20_000 < sum(stage.inputRecords() for stage in stages) < 2.1 * 20_000
+        assert sum(stage.shuffleWriteRecords() for stage in stages) < 1000
+    assert_rows(replica.read("t").groupBy("target").count(), [("old", 19_920), ("new", 80)])
+
+
+def test_a_replica_with_repeated_and_null_ids_and_an_empty_batch(spark, root):
+    untouched = [(None, "a"), (1, "b")] * 2
+    source = frame(spark, "id bigint, target string", *untouched, (2, "c"), (2, "c"))
+    replica, send = replica_of(source.coalesce(1), root, "t")
+    send((1, None, "t", "delete", 1, None))
+    assert_rows(replica.quarantine(), [])
+    send((None, LATE, "t", "update", 2, "new"), (2, LATE, None, None, 1, "odd"))
+    send((3, EARLY, "t", "delete", 2, None), (4, LATE, "", "insert", 1, ""))
+    assert_rows(replica.read("t").drop("change_id"), [*untouched, (2, "new")])
+    faulty = [(2, LATE, None, None, 1, "odd"), (4, LATE, "", "insert", 1, "")]
+    assert_rows(replica.quarantine(), [(*change, "unknown_table") for change in faulty])
+
+
 def test_a_file_with_an_old_modification_time_is_still_read(spark, root):
     job = partial(tables.append_once, path=f"{root}/table", keys=["id"], checkpoint=f"{root}/state")
     replay([spark.range(1)], f"{root}/inbox", "id bigint", job)

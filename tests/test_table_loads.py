@@ -18,6 +18,7 @@ from quayside.sinks.merge import replace_keys, upsert
 from quayside.sinks.table import StoredTable
 from tests.odd_rows import SKIPPED_HOUR
 from tests.support import (
+    all_stages,
     assert_rows,
     bag,
     failing_once,
@@ -174,6 +175,28 @@ def test_changes_to_recent_keys_touch_few_of_the_merged_files(spark, table, conf
     assert len(table.unused_paths()) <= 2 and table.read().count() == 32_020
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_scattered_changes_leave_neighbouring_keys_together(
+    spark, table, configure, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    upsert(table, spark.range(32_000).withColumn("at", F.lit(1)), ["id"], ["at"])
+    upsert(table, spark.range(0, 32_000, 500).withColumn("at", F.lit(2)), ["id"], ["at"])
+    assert table.read_with_files().where("id > 31500").select("_file").distinct().count() == 1
+    assert_rows(table.read().groupBy("at").count(), [(1, 31_936), (2, 64)])
+
+
+@pytest.mark.parametrize("few_changes, n_shuffles", [(4, 2), (3, 4)])
+def test_few_changes_need_fewer_shuffles(spark, table, rows, monkeypatch, few_changes, n_shuffles):
+    monkeypatch.setattr("quayside.sinks.merge._FEW_CHANGES", few_changes)
+    table.append(rows((1, 1), (2, 1), (None, 5)))
+    with all_stages(spark) as stages:
+        upsert(table, rows((1, 2), (1, 3), (None, 4), (4, 1)), ["key"], ["at"], n_changes=4)
+    assert sum(stage.shuffleWriteRecords() > 0 for stage in stages) == n_shuffles
+    assert_rows(table.read(), [(1, 3), (2, 1), (None, 5), (4, 1)])
+
+
 def test_a_run_deletes_only_unused_files_that_it_wrote(spark, root, table, rows, monkeypatch):
     table.append(rows((1, 1)).coalesce(1))
     monkeypatch.setattr("quayside.sinks.table._own_folders", set())
