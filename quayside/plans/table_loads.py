coffee_upsert: read the source once per run

Symptom: Three merges of 2 million sales read 21.1 million rows.
Evidence: The event log shows two full scans of the source in each later run, for keys and for rows, and a scan for stored rows that cannot win, since every change lies beyond the mark.
Fix: Store the increment for the length of the merge, and leave out the scan for competing stored rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 1116 s, shuffle 3.25 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.57 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4952 -> 3951 s, shuffle 19.57 -> 14.03 GB, spill 0.71 -> 0.72 GB, read 20.71 -> 15.61 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1236 -> 1236 s, shuffle 3.25 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.57 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -18,7 +18,7 @@ from quayside.operators.changes import compare_groups
 from quayside.operators.groups import latest_per_key, with_keys_in
 from quayside.operators.incremental import Mark, not_yet_loaded
 from quayside.operators.profile import row_checksum
-from quayside.runtime import materialize_counted, side_by_side
+from quayside.runtime import materialize_counted, side_by_side, temporary_steps
 from quayside.sinks.exports import (
     Routed,
     export_with_quarantine,
@@ -138,10 +138,16 @@ def incremental_upsert(
     """Apply the source rows beyond the destination's mark to a table of each key's newest row.
 
     A delete can leave the mark a little behind. The rows after it are then applied again, which
-    changes nothing.
+    changes nothing. The source is read once.
     """
-    changes = not_yet_loaded(source, cursor, destination.mark(cursor))
-    upsert(destination, changes, keys, [cursor], deleted)
+    changes, n_changes = not_yet_loaded(source, cursor, destination.mark(cursor)), None
+    with temporary_steps(source.sparkSession):
+        if destination.exists:
+            changes, n_changes = materialize_counted(changes)
+        # Every change lies beyond the mark, so no stored row can beat it.
+        upsert(
+            destination, changes, keys, [cursor], deleted, rivals=F.lit(False), n_changes=n_changes
+        )
 
 
 def lookback_reload(source: DataFrame, folder: str, day: str, since: date | None) -> DataFrame:

@@ -243,6 +243,28 @@ def test_deletes_and_revivals_can_be_applied_again(table, rows):
         assert_rows(table.read(), expected)
 
 
+def test_an_incremental_upsert_reads_its_source_once(spark, table):
+    late = spark.range(100).selectExpr("id * 200 AS id", "2 AS at")
+    source = spark.range(20_000).withColumn("at", F.lit(1)).union(late)
+    incremental_upsert(source.where("at = 1"), table, "at", ["id"])
+    # A source that cannot filter, so every pass counts all of its rows.
+    unfiltered = source.mapInArrow(lambda batches: batches, source.schema)
+    with all_stages(spark) as stages:
+        incremental_upsert(unfiltered, table, "at", ["id"])
+    # The source, and the table's mark, keys and unchanged rows.
+    assert 20_000 < sum(stage.inputRecords() for stage in stages) < 4.1 * 20_000
+    assert_rows(table.read().groupBy("at").count(), [(1, 19_900), (2, 100)])
+
+
+def test_an_incremental_upsert_with_nulls_repeats_and_nothing_new(table, rows):
+    untouched = [(1, None), (1, None)]
+    table.append(rows(*untouched, (2, None), (2, None), (None, None)).coalesce(1))
+    source = rows((2, 1), (2, 1), (None, 2), (None, 3), (3, None))
+    for seen in (source, source, rows()):
+        incremental_upsert(seen, table, "at", ["key"])
+        assert_rows(table.read(), [*untouched, (2, 1), (None, 3)])
+
+
 def test_replaced_keys_without_new_rows_vanish(table, rows):
     table.append(rows((1, 1), (1, 2), (2, 1), (3, 1)).coalesce(1))
     replace_keys(table, rows((1, 0), (2, 0)).select("key"), rows((1, 9)))
