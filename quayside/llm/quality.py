@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import column, once, total
-from quayside.llm.rows import WORD, id_and_text, whole_row
+from quayside.llm.rows import id_and_text, whole_row
+
+# In Java this equals `rows.WORD`, and the built-in class is matched much faster than its ranges.
+_WORD = r"\S+"
 
 
 @dataclass(frozen=True)
@@ -92,19 +95,21 @@ def build_ledger(
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
+        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _words_in_repeats(words, F.col("starts"), F.col("last_words")),
     }
     measured = F.struct(*(value.cast("bigint").alias(name) for name, value in measurements.items()))
     failures = total([F.when(F.expr(rule.fails), 1 << rule.bit).otherwise(0) for rule in rules])
     return (
         id_and_text(docs, id_column, text_column)
-        .withColumn("lines", once(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))))
-        .withColumn("words", once(F.regexp_extract_all(text, F.lit(WORD), 0)))
+        .withColumn("lines", once(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))))
+        .withColumn("words", once(F.regexp_extract_all(text, F.lit(_WORD), 0)))
         .withColumn("windows", once(_sorted_windows(words)))
+        .withColumn("starts", once(F.col("windows.at")))
+        .withColumn("last_words", once(F.col("windows.c")))
         .select("id", F.inline(F.array(measured)))
         .select(F.col("id").alias(id_column), *measurements, failures.alias("failures"))
     )
@@ -114,22 +119,27 @@ def _sorted_windows(words: Column) -> Column:
     """Every three words with their position, sorted so that equal windows are neighbours."""
     n_windows = F.size(words) - 2
     shifted = [F.slice(words, start, n_windows).alias(name) for start, name in enumerate("abc", 1)]
-    windows = F.arrays_zip(*shifted, F.sequence(F.lit(1), n_windows).alias("at"))
+    windows = F.arrays_zip(*shifted, F.sequence(F.lit(0), n_windows - 1).alias("at"))
     return F.when(n_windows > 1, F.sort_array(windows))
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    def equals_previous(index: Column) -> Column:
-        this, previous = windows[index], windows[index - 1]
-        return (this.c == previous.c) & (this.b == previous.b) & (this.a == previous.a)
+def _words_in_repeats(words: Column, starts: Column, last_words: Column) -> Column:
+    """Takes the position and the last word of each of the `_sorted_windows`.
+
+    Spark interprets lambdas, so they get these flat arrays rather than the windows' structs. Most
+    neighbours already differ in their last word.
+    """
 
-    def covered(index: Column) -> Column:
-        starts = (windows[index]["at"], windows[index - 1]["at"])
-        return F.array(*(start + step for start in starts for step in range(3)))
+    def equals_next(index: Column) -> Column:
+        this, other = starts[index], starts[index + 1]
+        begin_alike = (words[this + 1] == words[other + 1]) & (words[this] == words[other])
+        return (last_words[index] == last_words[index + 1]) & begin_alike
 
-    repeats = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), equals_previous)
-    positions = F.array_distinct(F.flatten(F.transform(repeats, covered)))
-    return F.when(windows.isNull(), 0).otherwise(F.size(positions))
+    repeats = F.filter(F.sequence(F.lit(0), F.size(starts) - 2), equals_next)
+    pairs = F.transform(repeats, lambda index: F.array(starts[index], starts[index + 1]))
+    repeated = F.array_distinct(F.flatten(pairs))
+    covered = F.flatten(F.transform(repeated, lambda start: F.array(start, start + 1, start + 2)))
+    return F.when(starts.isNull(), 0).otherwise(F.size(F.array_distinct(covered)))
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -31,6 +32,25 @@ def test_measurements_equal_brute_force_on_odd_and_random_texts(spark):
     assert_rows(ledger.select(BASE), [(no, *measure(text)) for no, text, _ in rows])
 
 
+def test_only_ascii_white_space_parts_words_and_odd_rows_pass_through(spark):
+    signs = [*map(chr, range(0x100)), "\u0301", "\u2003", "\u2028", "\u3000", "字", "𝐀", "😀"]
+    rows = [(7, f"a{sign}b\n{sign}\n{sign}", "a") for sign in signs] + [(None, None, "a")] * 2
+
+    def non_letters(text):
+        return sum(unicodedata.category(sign)[0] not in "LM" for sign in "".join(words_of(text)))
+
+    assert_rows(
+        quality.build_ledger(documents(spark, *rows)).select(*BASE, "n_non_letters"),
+        [(no, *measure(text), non_letters(text)) for no, text, _ in rows],
+    )
+
+
+def test_repeats_are_counted_without_unpacking_every_window(spark, capsys):
+    plan = plan_of(quality.build_ledger(documents(spark, *ODD_DOCUMENTS[:4])), capsys)
+    interpreted = [step for step in plan.splitlines() if "lambdafunction" in step]
+    assert interpreted and not any("windows#" in step for step in interpreted)
+
+
 def test_policies_and_ablations_need_only_the_ledger(spark, root):
     clean = prose(1, 80)
     texts = [clean, prose(2, 9), clean.upper(), clean.replace(" ", " | "), prose(3, 9).upper()]
